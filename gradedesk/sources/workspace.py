@@ -1,0 +1,28 @@
+"""Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gradedesk.sources.files import Folder
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured is None and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gradedesk-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that every executor can reach and that lasts as long as the application."""
+    return Folder(spark, _shared_folder(spark)).create_temporary_child(purpose)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
