@@ -8,31 +8,40 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gradedesk.session import build_session
-from tests.support import settings
+from tests.awkward_data import awkward_tables
+from tests.support import AS_IF_LARGE, FAR_TIME_ZONE, settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("gradedesk-tests", {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"})
+    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = build_session("gradedesk-tests", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: many slices, salted joins and no automatic broadcasts."""
-    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def far_time_zone(spark: SparkSession) -> Iterator[None]:
-    """A session zone with daylight saving, in which 2023-03-12 02:30 doesn't exist."""
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with settings(spark, FAR_TIME_ZONE):
         yield

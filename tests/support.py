@@ -15,6 +15,11 @@ from pyspark.sql.types import StructType
 from gradedesk.schemas import INPUT_TABLES
 from gradedesk.sources.tables import table_path
 
+# Small inputs take the paths of large ones: many slices, salted joins and no automatic broadcasts.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# A zone with a half-hour offset and daylight saving, in which 2023-03-12 02:30 doesn't exist.
+FAR_TIME_ZONE = {"spark.sql.session.timeZone": "America/St_Johns"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

@@ -1,21 +1,40 @@
 """Every query that SQL can state gives exactly the rows that DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gradedesk.queries.catalog import QUERIES
 from gradedesk.queries.sql import duckdb_sql, has_duckdb_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, FAR_TIME_ZONE, assert_same_rows, run_sql
+
+SETTINGS_BY_FOLDER = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE | FAR_TIME_ZONE, "empty_dir": {}}
+
 
-STATED = [name for name in QUERIES if has_duckdb_sql(name)]
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries' columns and rows. Small jobs mostly wait for Spark, so several run at once."""
 
+    def run(name, folder, data_dir):
+        session = spark.newSession()
+        for setting, value in SETTINGS_BY_FOLDER[folder].items():
+            session.conf.set(setting, value)
+        result = QUERIES[name](session, data_dir)
+        return result.columns, result.collect()
 
-def assert_matches_sql(spark, name, data_dir):
-    columns, rows = run_sql(data_dir, duckdb_sql(name))
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, rows)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, **case, data_dir=request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_root, name):
-    assert_matches_sql(spark, name, str(data_root / "sf0.01"))
+@pytest.mark.parametrize("folder", SETTINGS_BY_FOLDER)
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_duckdb_sql(name)])
+def test_query_matches_sql(request, results, name, folder):
+    columns, rows = results[name, folder].result()
+    expected_columns, expected_rows = run_sql(request.getfixturevalue(folder), duckdb_sql(name))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
