@@ -23,4 +23,8 @@ def error_list(codes: Mapping[str, Column]) -> Column:
 
 def body_errors(malformed: Column, codes: Mapping[str, Column]) -> Column:
     """The errors of a request body: `(body, malformed)` alone if it can't be read, else one per field."""
-    return F.when(malformed, error_list({"body": F.lit("malformed")})).otherwise(error_list(codes))
+    return (
+        F.when(malformed, error_list({"body": F.lit("malformed")}))
+        .when(F.coalesce(*codes.values()).isNull(), F.array())
+        .otherwise(error_list(codes))
+    )

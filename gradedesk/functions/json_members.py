@@ -6,39 +6,25 @@ from the string "85".
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
+def with_members(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
+    """Add `members`, a struct with one variant per name, which is null unless `text` is one strict JSON object.
 
-def strict_object(text: Column, names: Sequence[str]) -> Column:
-    """A struct with one variant per name, or null unless `text` is exactly one strict JSON object.
-
-    Of a repeated name the last counts. Spark's parser ignores whatever follows the first value, so
-    the text is parsed between two seals, and both must come out intact. A seal holds the text's
-    own hash, which no text can imitate.
+    Of a repeated name the last counts. Spark offers that only as a session setting, which is turned
+    on here; all it changes is that `parse_json` no longer fails on such objects.
     """
-    checksum = F.xxhash64(text)
-    sealed = F.concat(
-        F.lit('{"items":[{"_seal":'),
-        checksum.cast("string"),
-        F.lit("},"),
-        text,
-        F.lit(',{"_seal":'),
-        checksum.cast("string"),
-        F.lit("}]}"),
-    )
-    members = ", ".join(f"`{name}` variant" for name in (*names, "_seal"))
-    parsed = F.from_json(sealed, f"items array<struct<{members}>>, damaged string", _STRICT)
-
-    def unseal(envelope: Column) -> Column:
-        items = envelope["items"]
-        first, last = (F.try_variant_get(F.get(items, place)["_seal"], "$", "long") for place in (0, 2))
-        return F.when(envelope["damaged"].isNull() & (first == checksum) & (last == checksum), F.get(items, 1))
-
-    # The lambda binds the parsed envelope to a name, so the text is parsed once.
-    return F.transform(F.array(parsed), unseal)[0]
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores whatever follows the first value, so the text is parsed as an array item with a
+    # seal behind it. The seal is the text's own hash, which no text can imitate.
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    layout = ", ".join(f"`{name}`: variant" for name in names)
+    intact = F.try_variant_get("members", "$[1]", "long") == seal
+    members = F.when(intact, F.try_variant_get("members", "$[0]", f"struct<{layout}>"))
+    return rows.withColumn("members", sealed).withColumn("members", members)
 
 
 def is_explicit_null(member: Column) -> Column:

@@ -21,4 +21,4 @@ def low_score_label() -> Column:
 
 def folded(spelling: Column) -> Column:
     """Lower case, with every run of spacing made one space and outer spaces removed."""
-    return F.trim(F.regexp_replace(F.lower(spelling), r"[ \t\n\r ]+", " "))
+    return F.trim(F.regexp_replace(F.lower(spelling), r"[ \t\n\r\u00a0]+", " "))

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gradedesk.functions.json_members import as_number, as_text
-from gradedesk.schemas import SCORE_FIELDS
+from gradedesk.schemas import PERSON, SCORE_FIELDS
 
 # Inclusive bounds of each field: the length in code points for text, the value for the score.
 BOUNDS = {"lastname": (1, 100), "firstname": (1, 100), "faculty": (1, 50), "course": (1, 100), "score": (0, 100)}
@@ -41,6 +41,11 @@ def is_complete() -> Column:
     return reduce(operator.and_, (F.col(field).isNotNull() for field in SCORE_FIELDS))
 
 
+def person_key() -> dict[str, Column]:
+    """Two columns with a 128-bit hash of the person, which shuffle and sort far faster than three texts."""
+    return {f"person_{half}": F.xxhash64(F.lit(half), *PERSON) for half in ("high", "low")}
+
+
 def json_score(member: Column) -> Column:
     """The whole number that a JSON member gives as `85`, `85.0`, `"85"` or a boolean, else null.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradedesk.functions.errors import first_code
-from gradedesk.functions.json_members import as_text, as_texts, strict_object
+from gradedesk.functions.json_members import as_text, as_texts, with_members
 from gradedesk.functions.times import epoch_micros, iso_date, iso_time
 from gradedesk.operators.columns import select_once
 from gradedesk.operators.joins import Summary, lookup
@@ -38,7 +38,7 @@ def judge_files(files: DataFrame, appeals: DataFrame) -> DataFrame:
     """
     members = F.col("members")
     documents = (
-        files.withColumn("members", strict_object(F.col("file_text"), APPEALS.names))
+        with_members(files, F.col("file_text"), APPEALS.names)
         .withColumns({name: (as_texts if name == "issues" else as_text)(members[name]) for name in APPEALS.names})
         .withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
     )
@@ -78,7 +78,7 @@ def resubmissions(appeals: DataFrame) -> DataFrame:
         .filter(F.col("copies") > 1)
         .select("content", F.col("original.appeal_id").alias("original_id"), F.col("original.micros").alias("since"))
     )
-    copies = Summary(originals).attach_to(stamps, ["content"], spread_by=["appeal_id"])
+    copies = Summary(originals, ["content"]).attach_to(stamps, spread_by=["appeal_id"])
     repeats = checkpointed(copies.filter(F.col("appeal_id") != F.col("original_id")).drop("content"))
     seconds_after = F.call_function("div", F.col("micros") - F.col("since"), F.lit(1_000_000))
     return numbered_within(repeats, "repeat_no", ["original_id"], ["micros", "appeal_id"]).select(

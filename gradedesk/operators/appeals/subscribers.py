@@ -10,6 +10,7 @@ from gradedesk.functions.sketches import distinct_estimate, distinct_sketch, mer
 from gradedesk.operators.components import connected_components
 from gradedesk.operators.joins import Summary
 from gradedesk.schemas import CONTACT_FIELDS
+from gradedesk.session import shuffle_width
 from gradedesk.sources.workspace import checkpointed
 
 _TRAILING_DAYS = (1, 7, 28)
@@ -62,19 +63,20 @@ def identity_groups(appeals: DataFrame) -> DataFrame:
     shared = (
         pairs.filter(F.col("email") != "")
         .groupBy("email")
-        .agg(F.min("node").alias("neighbour"), F.count("*").alias("nodes"))
+        .agg(F.min("node").alias("other"), F.count("*").alias("nodes"))
         .filter(F.col("nodes") > 1)
     )
-    edges = Summary(shared).attach_to(pairs, ["email"], spread_by=["node"]).filter(F.col("node") != F.col("neighbour"))
+    links = Summary(shared, ["email"]).attach_to(pairs.withColumnRenamed("node", "one"), spread_by=["one"])
+    components = connected_components(links.filter(F.col("one") != F.col("other")))
     nodes = checkpointed(
         pairs.groupBy("node")
         .agg(*totals)
-        .join(connected_components(edges), "node", "left")
+        .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    groups = Summary(nodes.groupBy("component").agg(*totals))
-    node_groups = groups.attach_to(nodes.select("node", "component"), ["component"], spread_by=["node"])
-    members = Summary(node_groups.drop("component")).attach_to(contacts, ["node"], spread_by=["appeal_id"])
+    groups = Summary(nodes.groupBy("component").agg(*totals), ["component"])
+    node_groups = groups.attach_to(nodes.select("node", "component"), spread_by=["node"]).drop("component")
+    members = Summary(node_groups, ["node"]).attach_to(contacts, spread_by=["appeal_id"])
     return members.select("appeal_id", "group_id", "group_size")
 
 
@@ -112,9 +114,8 @@ def frequent_subscribers(appeals: DataFrame, share: float = 0.002) -> DataFrame:
         "approx_top_k", subscriber_of(F.col("phone")), F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
     )
     # One sketch per task is merged at the end, so their number is tied to the cluster rather than to the input.
-    tasks = int(appeals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        appeals.coalesce(tasks)
+        appeals.coalesce(shuffle_width(appeals))
         .agg(most_frequent.alias("top"), F.count("*").alias("total_appeals"))
         .select(F.inline("top").alias("subscriber", "appeal_estimate"), "total_appeals")
         .filter(F.col("appeal_estimate") > 0.75 * share * F.col("total_appeals"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gradedesk.functions.appeal_rules import issue_set, subscriber_of
 from gradedesk.functions.times import age_in_years, epoch_micros, hour_start, whole_seconds
+from gradedesk.session import shuffle_width
 
 _HOURS_PER_WEEK = 168
 _MICROS_PER_HOUR = 3_600_000_000
@@ -68,6 +69,5 @@ def report_delay_quantiles(appeals: DataFrame, accuracy: int = 10_000) -> DataFr
     estimates = F.percentile_approx("delay", [percent / 100 for percent in _DELAY_PERCENTILES], accuracy)
     columns = (estimates[place].alias(f"p{percent}_seconds") for place, percent in enumerate(_DELAY_PERCENTILES))
     # A reason's summaries, one per task, are merged in one place, so their number is tied to the cluster.
-    tasks = int(appeals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    delays = per_issue(appeals.coalesce(tasks).select("issues", delay.alias("delay")))
+    delays = per_issue(appeals.coalesce(shuffle_width(appeals)).select("issues", delay.alias("delay")))
     return delays.groupBy("issue").agg(F.count("*").alias("appeal_count"), *columns)

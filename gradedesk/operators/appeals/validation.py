@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gradedesk.functions import international_emails as emails
 from gradedesk.functions.appeal_rules import APPEAL_RULES, MAX_EMAIL_LENGTH, Rule, first_unknown_issue
 from gradedesk.functions.errors import body_errors, error_list, first_code
-from gradedesk.functions.json_members import is_missing, strict_object
+from gradedesk.functions.json_members import is_missing, with_members
 from gradedesk.functions.times import age_in_years, iso_date, iso_time
 from gradedesk.operators.columns import select_once
 from gradedesk.schemas import APPEAL_FIELDS
@@ -32,7 +32,7 @@ def apply_rules(requests: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     Before a rule's own faults come `malformed` (the body is no JSON object), `missing` and `bad_type`.
     """
     members = F.col("members")
-    parsed = requests.withColumn("members", strict_object(F.col("body"), list(rules)))
+    parsed = with_members(requests, F.col("body"), list(rules))
     given = parsed.withColumns({f"{field}_given": rule.read(members[field]) for field, rule in rules.items()})
     cleaned = given.withColumns({field: rule.clean(F.col(f"{field}_given")) for field, rule in rules.items()})
     malformed = members.isNull()

@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Like `select`, but later filters use the selected values instead of computing them again.
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but later filters use the new column's value instead of computing it again.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, which
     would parse a JSON body once for every mention of one of its fields. No filter moves past a generator.
     """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Like `select`, with every column shielded from later filters as by `with_column_once`."""
     return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))

@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from gradedesk.operators.joins import Summary
 
+_ENDS = ["one", "other"]
 
-def _both_ways(one: Column, other: Column) -> Column:
-    forward = F.struct(one.alias("node"), other.alias("neighbour"))
-    backward = F.struct(other.alias("node"), one.alias("neighbour"))
-    return F.inline(F.array(forward, backward))
 
-
-def _leaders(arcs: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For every node, the best of itself, its best neighbour and that neighbour's best neighbour.
 
     Best means lowest by a seeded hash, so chains shrink by a constant factor however they are
@@ -24,42 +20,39 @@ def _leaders(arcs: DataFrame, seed: int) -> DataFrame:
     def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(name, F.lit(seed)).alias("rank"), F.col(name).alias("name"))
 
-    best = Summary(arcs.groupBy("node").agg(F.min(ranked("neighbour"))["name"].alias("best")))
-    one_step = best.rows.select(F.col("node").alias("start"), F.col("best").alias("node"))
-    two_steps = best.attach_to(one_step, ["node"], spread_by=["start"])
+    arcs = edges.select(_ENDS).union(edges.select(_ENDS[::-1])).toDF("node", "neighbour")
+    best = Summary(arcs.groupBy("node").agg(F.min(ranked("neighbour"))["name"].alias("best")), ["node"])
+    two_steps = best.attach_to(best.rows.toDF("start", "node"), spread_by=["start"])
     leader = F.least(ranked("start"), ranked("node"), ranked("best"))["name"]
     return two_steps.select(F.col("start").alias("node"), leader.alias("leader"))
 
 
-def _contract(arcs: DataFrame, leaders: Summary) -> DataFrame:
+def _contract(edges: DataFrame, leaders: Summary) -> DataFrame:
     """The graph whose nodes are the leaders."""
-    ends = ["tail", "head"]
-    led = arcs.select(F.col("node").alias("tail"), F.col("neighbour").alias("head"))
-    for end in ends:
-        found = leaders.attach_to(led.withColumn("node", F.col(end)), ["node"], spread_by=ends)
-        led = found.withColumnRenamed("leader", f"{end}_leader")
-    contracted = led.select(F.col("tail_leader").alias("node"), F.col("head_leader").alias("neighbour"))
-    return contracted.filter(F.col("node") != F.col("neighbour")).distinct()
+    for end in _ENDS:
+        edges = leaders.attach_to(edges.withColumn("node", F.col(end)), spread_by=_ENDS)
+        edges = edges.withColumnRenamed("leader", f"{end}_leader")
+    ends = [F.col(f"{end}_leader") for end in _ENDS]
+    return edges.filter(ends[0] != ends[1]).select(F.least(*ends), F.greatest(*ends)).toDF(*_ENDS).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each `node` of the undirected `edges(node, neighbour)` to a `component`, named by one of its nodes.
+    """Map each `node` of the undirected `edges(one, other)` to a `component`, named by one of its nodes.
 
     Every pass merges neighbourhoods into their leaders and works on a much smaller graph than the
     one before, so a chain of n nodes needs about log n passes. This follows the local contraction
     of Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
     """
-    arcs = Summary(edges.select(_both_ways(F.col("node"), F.col("neighbour"))).distinct())
+    graph = Summary(edges.select(_ENDS), _ENDS)
     levels = []
     for seed in count():
-        levels.append(Summary(_leaders(arcs.rows, seed)))
-        arcs = Summary(_contract(arcs.rows, levels[-1]))
-        if arcs.row_count == 0:
+        levels.append(Summary(_leaders(graph.rows, seed), ["node"]))
+        graph = Summary(_contract(graph.rows, levels[-1]), _ENDS)
+        if graph.row_count == 0:
             break
 
     resolved = levels.pop()
     for level in reversed(levels):
-        members = level.rows.select(F.col("node").alias("member"), F.col("leader").alias("node"))
-        followed = resolved.attach_to(members, ["node"], spread_by=["member"], how="left")
-        resolved = Summary(followed.select(F.col("member").alias("node"), F.coalesce("leader", "node").alias("leader")))
-    return resolved.rows.withColumnRenamed("leader", "component")
+        followed = resolved.attach_to(level.rows.toDF("member", "node"), spread_by=["member"], how="left")
+        resolved = Summary(followed.select("member", F.coalesce("leader", "node")).toDF("node", "leader"), ["node"])
+    return resolved.rows.toDF("node", "component")

@@ -1,29 +1,49 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+`spread_by` always names columns that tell the rows of one key apart; their hash is the salt.
+"""
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gradedesk.session import shuffle_width
 from gradedesk.sources.workspace import checkpointed
 
 _SALT = "_salt"
+_SMALLEST_HOT_SHARE = 1e-4
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: Sequence[str], how: str = "left"
+    calls: DataFrame, table: DataFrame, key: Sequence[str], *, spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join `rows`, in which any key may be hot, to a `table` of any size with few rows per key.
+    """Join `calls`, in which any key may be hot, to a far larger `table` with few rows per key.
 
-    Each key's rows are salted by the hash of `spread_by`, columns that tell them apart. Only the
-    table rows that are asked for are copied, once for each salt in use, so cold keys cost nothing
-    extra and a handful of keys can be broadcast to a huge table.
+    Only the table rows that are asked for are copied, once for each salt in use. When the calls are
+    few, their keys are broadcast and the table isn't shuffled at all, which an outer join alone can't do.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    answers = salted.select(*on, _SALT).distinct().join(table, list(on))
-    return salted.join(answers, [*on, _SALT], how).drop(_SALT)
+    salted = calls.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(calls))))
+    answers = salted.select(*key, _SALT).distinct().join(table, list(key))
+    return salted.join(answers.repartition(*key, _SALT), [*key, _SALT], how).drop(_SALT)
+
+
+def salted_join(
+    details: DataFrame, table: DataFrame, key: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `details` to a large `table` with one row per key, spreading the hot keys over all tasks.
+
+    A first pass over the keys, in bounded memory, finds every one that could fill half a task.
+    """
+    width = shuffle_width(details)
+    key_hash = F.xxhash64(*(F.col(name).cast(details.schema[name].dataType) for name in key))
+    hashes = details.select(key_hash.alias("hash")).coalesce(width)
+    hot = hashes.freqItems(["hash"], max(0.5 / width, _SMALLEST_HOT_SHARE)).first()[0]
+    salts = F.when(key_hash.isin(hot), width).otherwise(1).cast("long")
+    spread = details.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies, [*key, _SALT], how).drop(_SALT)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -32,26 +52,49 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _total_bytes(columns: Sequence[str]) -> Column:
+    row_bytes = F.octet_length(F.struct(*columns).cast("string")) + 8 * len(columns)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
 class Summary:
-    """A per-key aggregate, computed once and measured, so that it can be joined back to its detail rows.
+    """An aggregate by `key`, computed once and measured, so that it can be joined back to a large table.
 
-    Spark can't estimate the size of an aggregate and would shuffle all the detail rows before it
-    found out. A summary is broadcast if it proves to be within the session's
-    `spark.sql.autoBroadcastJoinThreshold`, and goes through a salted `lookup` if not.
+    Spark can't estimate the size of an aggregate and would shuffle the large table before it found
+    out. A summary is broadcast only if it proves to be within the session's
+    `spark.sql.autoBroadcastJoinThreshold`, and joined through a shuffle if not.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        self.key = list(key)
         measures = Observation()
-        row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns)))
-        self.rows = checkpointed(rows.observe(measures, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
-        measured = measures.get
+        sizes = F.count("*").alias("rows"), _total_bytes(rows.columns).alias("all"), _total_bytes(key).alias("keys")
+        self.rows = checkpointed(rows.observe(measures, *sizes))
+        measured, limit = measures.get, _broadcast_limit(rows.sparkSession)
         self.row_count = measured["rows"]
-        self._is_small = (measured["bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
-
-    def attach_to(
-        self, details: DataFrame, on: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
-    ) -> DataFrame:
-        """`details` with the summary's columns; the arguments are those of `lookup`."""
-        if self._is_small:
-            return details.join(F.broadcast(self.rows), list(on), how)
-        return lookup(details, self.rows, on, spread_by=spread_by, how=how)
+        self._rows_are_small = measured["all"] <= limit
+        self._keys_are_small = measured["keys"] <= limit
+
+    def attach_to(self, details: DataFrame, *, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """`details`, in which any key may be hot, with the summary's columns."""
+        if self._rows_are_small:
+            return details.join(F.broadcast(self.rows), self.key, how)
+        return salted_join(details, self.rows, self.key, spread_by=spread_by, how=how)
+
+    def pair_with(self, table: DataFrame) -> DataFrame:
+        """The summary's rows joined to their matches in a `table` that has one row per key."""
+        if self._rows_are_small:
+            return table.join(F.broadcast(self.rows), self.key)
+        return self.matching(table).join(self.rows, self.key)
+
+    def matching(self, table: DataFrame) -> DataFrame:
+        """The rows of `table` whose key is in the summary."""
+        return table.join(self._keys(), self.key, "left_semi")
+
+    def not_matching(self, table: DataFrame) -> DataFrame:
+        """The rows of `table` whose key isn't in the summary."""
+        return table.join(self._keys(), self.key, "left_anti")
+
+    def _keys(self) -> DataFrame:
+        keys = self.rows.select(self.key)
+        return F.broadcast(keys) if self._keys_are_small else keys

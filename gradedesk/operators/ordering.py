@@ -16,41 +16,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from gradedesk.operators.columns import with_column_once
+
 _SLICE = "_slice"
 
 
 class _Slices:
     """Consecutive key ranges of a DataFrame, at most one per shuffle partition."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        key_rows = rows.select(*keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
         self._key = F.struct(*keys)
         ranges = (
-            key_rows.repartitionByRange(*keys)
+            rows.repartitionByRange(*keys)
             .groupBy(F.spark_partition_id())
             .agg(
                 F.to_json(F.min(self._key)).alias("first_key"),
                 F.to_json(F.max(self._key)).alias("last_key"),
-                F.count("*").alias("size"),
+                (F.sum(weight) if weight else F.count("*")).alias("size"),
             )
         )
         self._ranges = sorted(ranges.collect())
         self.sizes = [found.size for found in self._ranges] or [0]
         first_keys = ",".join(found.first_key for found in self._ranges)
-        self.first_keys = F.from_json(F.lit(f"[{first_keys}]"), ArrayType(key_rows.schema))
-
-    def index(self) -> Column:
-        """The slice of each row, found by binary search."""
-
-        def advance(index: Column, stride: Column) -> Column:
-            return F.when(F.get(self.first_keys, index + stride) <= self._key, index + stride).otherwise(index)
+        self.first_keys = F.from_json(F.lit(f"[{first_keys}]"), ArrayType(rows.select(*keys).schema))
 
-        strides = [1 << power for power in reversed(range(len(self.sizes).bit_length()))]
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their slice, found by a binary search that is unrolled to stay in generated code."""
+        rows = rows.withColumn(_SLICE, F.lit(0))
+        for power in reversed(range(len(self.sizes).bit_length())):
+            probe = F.col(_SLICE) + 2**power
+            reached = F.get(self.first_keys, probe) <= self._key
+            rows = rows.withColumn(_SLICE, F.when(reached, probe).otherwise(F.col(_SLICE)))
+        return rows
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """`rows` with their slice, each slice in a partition of its own."""
-        return rows.withColumn(_SLICE, self.index()).repartitionById(len(self.sizes), _SLICE)
+        return self.locate(rows).repartitionById(len(self.sizes), _SLICE)
 
     def cut_through(self, group: Sequence[str]) -> bool:
         """Whether some value of the leading key columns `group` spans a cut."""
@@ -61,11 +62,17 @@ class _Slices:
         return any(group_of(left.last_key) == group_of(right.first_key) for left, right in pairwise(self._ranges))
 
 
-def numbered(rows: DataFrame, name: str, order: Sequence[str], *, first: int = 1) -> DataFrame:
-    """Add the column `name`, which counts all rows from `first` by the unique key `order`, without gaps."""
-    slices = _Slices(rows, order)
+def numbered(
+    rows: DataFrame, name: str, order: Sequence[str], *, first: int = 1, weight: str | None = None
+) -> DataFrame:
+    """Add the column `name`, which counts all rows from `first` by the unique key `order`, without gaps.
+
+    If `weight` names a column, each row takes up that many numbers and is given the first of them.
+    """
+    slices = _Slices(rows, order, weight)
     starts = F.from_json(F.lit(json.dumps(list(accumulate(slices.sizes[:-1], initial=first)))), "array<long>")
-    within_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order)) - 1
+    in_slice = Window.partitionBy(_SLICE).orderBy(*order)
+    within_slice = F.sum(weight).over(in_slice) - F.col(weight) if weight else F.row_number().over(in_slice) - 1
     return slices.distribute(rows).withColumn(name, F.get(starts, F.col(_SLICE)) + within_slice).drop(_SLICE)
 
 
@@ -117,7 +124,7 @@ def _carries(
         F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name) for name, value in latest.items()
     )
     tails = (
-        rows.withColumn(_SLICE, slices.index() + 1)
+        with_column_once(slices.locate(rows), _SLICE, F.col(_SLICE) + 1)
         .filter(continues)
         .groupBy(_SLICE, *group)
         .agg(F.count("*").alias("_rows"), *last_values)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradedesk.functions.averages import mean_score
-from gradedesk.operators.joins import lookup
+from gradedesk.operators.joins import Summary, lookup
 from gradedesk.operators.ordering import with_preceding
 from gradedesk.schemas import SCORE_FIELDS
 from gradedesk.sources.workspace import checkpointed
@@ -31,9 +31,9 @@ def _corrected(field: str) -> Column:
     return F.coalesce(F.col("new")[field], field).alias(field)
 
 
-def corrected_records(students: DataFrame, newest: DataFrame) -> DataFrame:
-    """The records that `newest_values` names, as they stand afterwards. Unknown ids give nothing."""
-    return students.join(newest, "id").select("id", *map(_corrected, SCORE_FIELDS))
+def corrected_records(students: DataFrame, newest: Summary) -> DataFrame:
+    """The records that a summary of `newest_values` names, as they stand afterwards. Unknown ids give nothing."""
+    return newest.pair_with(students).select("id", *map(_corrected, SCORE_FIELDS))
 
 
 def with_found(calls: DataFrame, students: DataFrame) -> DataFrame:
@@ -72,9 +72,9 @@ def faculty_average_shift(students: DataFrame, changes: DataFrame) -> DataFrame:
     return movements.withColumns(means).drop("total_before", "total_after")
 
 
-def shifted_totals(totals: DataFrame, students: DataFrame, newest: DataFrame) -> DataFrame:
+def shifted_totals(totals: DataFrame, students: DataFrame, newest: Summary) -> DataFrame:
     """The `faculty_totals` of the faculties that `newest` touches, found without recounting the others."""
-    movements = _faculty_movements(students.join(newest, "id"))
+    movements = _faculty_movements(newest.pair_with(students))
     known = movements.join(totals, "faculty", "left").fillna(0, ["row_count", "score_total"])
     return known.select(
         "faculty",
@@ -108,9 +108,8 @@ def row_history(students: DataFrame, changes: DataFrame) -> DataFrame:
         effective.drop("after"), ["id"], ["seq"], count="version_no", latest={"from_seq": F.col("seq")}
     ).select("id", "version_no", "from_seq", F.col("seq").alias("to_seq"), "before.*")
     last_changes = effective.groupBy("id").agg(
-        F.count("*").alias("versions"), F.max("seq").alias("from_seq"), F.max_by("after", "seq").alias("new")
+        F.count("*").alias("version_no"), F.max("seq").alias("from_seq"), F.max_by("after", "seq").alias("after")
     )
-    current = students.join(last_changes, "id", "left").select(
-        "id", F.coalesce("versions", F.lit(0)).alias("version_no"), "from_seq", *map(_corrected, SCORE_FIELDS)
-    )
-    return superseded.unionByName(current, allowMissingColumns=True)
+    current = Summary(last_changes.select("id", "version_no", "from_seq", "after.*"), ["id"])
+    untouched = current.not_matching(students).withColumn("version_no", F.lit(0))
+    return superseded.unionByName(current.rows, allowMissingColumns=True).unionByName(untouched, allowMissingColumns=True)

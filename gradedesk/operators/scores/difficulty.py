@@ -9,82 +9,86 @@ The vectors are DataFrames, so neither people nor courses have to fit on one mac
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradedesk.functions.score_rules import in_bounds
+from gradedesk.functions.score_rules import in_bounds, person_key
 from gradedesk.operators.joins import Summary
-from gradedesk.schemas import PERSON
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.sources.workspace import cached, checkpointed
 
 _MAX_PASSES = 1000
 # Means nearer to 0 than this are held to the accuracy of this one, as no relative error can be met at 0.
 _SMALLEST_MEAN = 1e-4
 
 
-def _unexplained(amount: Column, penalty: float) -> Column:
-    """What remains of a cell's `amount` once its person's effect has taken its share.
+def _person_total(amount: Column) -> Column:
+    """The sum over a person's cells, of which there is at most one per course."""
+    return F.sum(amount).over(Window.partitionBy(*person_key()))
 
-    The window runs over a person's cells, of which there is at most one per course.
-    """
-    person = Window.partitionBy("person")
-    return amount - F.col("rows") * F.sum(amount).over(person) / (F.sum("rows").over(person) + penalty)
 
+def _unexplained(amount: Column) -> Column:
+    """What remains of a cell's `amount` once its person's effect has taken its share."""
+    return amount - F.col("share") * _person_total(amount)
 
-def _initial_state(cells: DataFrame, mean: float, penalty: float) -> DataFrame:
-    """Per course: its figures, the system's row sum and diagonal, and the solver's vectors at effect 0."""
-    rows = F.col("rows")
-    shares = cells.withColumns(
-        {
-            "residual": _unexplained(F.col("total") - rows * mean, penalty),
-            "row_sum": _unexplained(rows.cast("double"), penalty),
-            "diagonal": rows * (1 - rows / (F.sum(rows).over(Window.partitionBy("person")) + penalty)),
-        }
+
+def _cells(students: DataFrame, penalty: float) -> DataFrame:
+    """Per person and course: `rows`, their score `total`, and the `share` that they have in the person's effect."""
+    return (
+        students.filter(in_bounds("score"))
+        .withColumns(person_key())
+        .groupBy(*person_key(), "course")
+        .agg(F.count("*").alias("rows"), F.sum("score").alias("total"))
+        .withColumn("share", F.col("rows") / (_person_total(F.col("rows")) + penalty))
     )
-    courses = shares.groupBy("course").agg(
-        F.sum(rows).alias("row_count"),
-        (F.sum("total") / F.sum(rows)).alias("raw_mean"),
-        F.sum("residual").alias("residual"),
-        (F.sum("row_sum") + penalty).alias("row_sum"),
-        (F.sum("diagonal") + penalty).alias("diagonal"),
+
+
+def _initial_state(cells: DataFrame, penalty: float) -> DataFrame:
+    """Per course: its figures, the system's row sum and diagonal, and the solver's vectors at effect 0."""
+    rows, share = F.col("rows"), F.col("share")
+    mean = cells.agg(F.coalesce(F.sum("total") / F.sum(rows), F.lit(0.0))).first()[0]
+    return (
+        cells.withColumn("residual", _unexplained(F.col("total") - rows * mean))
+        .groupBy("course")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            (F.sum("total") / F.sum(rows)).alias("raw_mean"),
+            (penalty * (F.sum(share) + 1)).alias("row_sum"),
+            (F.sum(rows * (1 - share)) + penalty).alias("diagonal"),
+            F.lit(mean).alias("adjusted_mean"),
+            F.sum("residual").alias("residual"),
+            F.lit(0.0).alias("direction"),
+        )
     )
-    return courses.withColumns({"adjusted_mean": F.lit(mean), "direction": F.lit(0.0)})
 
 
 def _with_response(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
     """Add `response`, the system's matrix times `direction`. This is the one pass over the cells."""
-    directed = Summary(state.select("course", "direction")).attach_to(cells, ["course"], spread_by=["person"])
-    pushes = directed.select("course", _unexplained(F.col("rows") * F.col("direction"), penalty).alias("push"))
+    directed = Summary(state.select("course", "direction"), ["course"]).attach_to(cells, spread_by=list(person_key()))
+    pushes = directed.select("course", _unexplained(F.col("rows") * F.col("direction")).alias("push"))
     per_course = pushes.groupBy("course").agg(F.sum("push").alias("push"))
     response = F.col("push") + penalty * F.col("direction")
     return state.join(per_course, "course").withColumn("response", response).drop("push")
 
 
-def fit_course_difficulty(students: DataFrame, penalty: float = 5.0, tolerance: float = 5e-4) -> DataFrame:
-    """Per course with in-bounds scores: `row_count`, `raw_mean` and `adjusted_mean`.
+def _solve(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Improve the state until it is provably within `tolerance`.
 
-    `penalty` weighs the squares of all effects. Every adjusted mean is within the relative
-    `tolerance` of its exact value: the matrix has no positive entry off its diagonal and positive
-    row sums, so no course's error exceeds the largest ratio of a residual to its row sum.
+    The matrix has positive row sums and no positive entry off its diagonal, so no course's error
+    exceeds the largest ratio of a residual to its row sum. The preconditioner is the diagonal plus a
+    common `shift` of all courses, which is the direction that would otherwise settle last.
     """
-    if penalty <= 0:
-        raise ValueError(f"penalty must be positive, got {penalty}")
-    cells = checkpointed(
-        students.filter(in_bounds("score"))
-        .groupBy(F.struct(*PERSON).alias("person"), "course")
-        .agg(F.count("*").alias("rows"), F.sum("score").alias("total"))
-    )
-    mean = cells.agg(F.coalesce(F.sum("total") / F.sum("rows"), F.lit(0.0))).first()[0]
-    state = checkpointed(_initial_state(cells, mean, penalty))
-
     residual, direction = F.col("residual"), F.col("direction")
     scaled_residual = residual / F.col("diagonal")
-    relative_error = F.max(F.abs(residual) / F.col("row_sum")) / F.greatest(
-        F.min(F.abs("adjusted_mean")), F.lit(_SMALLEST_MEAN)
+    common_shift = F.sum(residual) / F.sum("row_sum")
+    progress = (
+        common_shift,
+        F.sum(residual * scaled_residual) + F.sum(residual) * common_shift,
+        F.max(F.abs(residual) / F.col("row_sum")) / F.greatest(F.min(F.abs("adjusted_mean")), F.lit(_SMALLEST_MEAN)),
     )
+    state = checkpointed(_initial_state(cells, penalty))
     previous_energy = float("inf")
     for _pass in range(_MAX_PASSES):
-        energy, error = state.agg(F.sum(residual * scaled_residual), relative_error).first()
-        if error is None or error <= tolerance:
-            return state.select("course", "row_count", "raw_mean", "adjusted_mean")
-        turned = state.withColumn("direction", scaled_residual + direction * (energy / previous_energy))
+        shift, energy, relative_error = state.agg(*progress).first()
+        if relative_error is None or relative_error <= tolerance:
+            return state
+        turned = state.withColumn("direction", scaled_residual + shift + direction * (energy / previous_energy))
         state = checkpointed(_with_response(turned, cells, penalty))
         stride = energy / state.agg(F.sum(direction * F.col("response"))).first()[0]
         state = state.withColumns(
@@ -95,3 +99,16 @@ def fit_course_difficulty(students: DataFrame, penalty: float = 5.0, tolerance:
         )
         previous_energy = energy
     raise RuntimeError(f"the course effects did not settle within {_MAX_PASSES} passes")
+
+
+def fit_course_difficulty(students: DataFrame, penalty: float = 5.0, tolerance: float = 5e-4) -> DataFrame:
+    """Per course with in-bounds scores: `row_count`, `raw_mean` and `adjusted_mean`.
+
+    `penalty` weighs the squares of all effects. Every adjusted mean is within the relative
+    `tolerance` of its exact value.
+    """
+    if penalty <= 0:
+        raise ValueError(f"penalty must be positive, got {penalty}")
+    # The cache keeps the cells partitioned and sorted by person, so the passes don't shuffle them again.
+    with cached(_cells(students, penalty)) as cells:
+        return _solve(cells, penalty, tolerance).select("course", "row_count", "raw_mean", "adjusted_mean")

@@ -25,11 +25,8 @@ def assign_ids(records: DataFrame, order: Sequence[str], students: DataFrame) ->
 
 def whole_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the batches without any null field, each with `batch_rows`, and the refused batches."""
-    sizes = Summary(
-        batches.groupBy("batch_id").agg(
-            F.count("*").alias("batch_rows"), F.count_if(~is_complete()).alias("incomplete_rows")
-        )
-    )
+    counts = F.count("*").alias("batch_rows"), F.count_if(~is_complete()).alias("incomplete_rows")
+    sizes = Summary(batches.groupBy("batch_id").agg(*counts), ["batch_id"])
     refused = F.col("incomplete_rows") > 0
-    accepted = sizes.attach_to(batches, ["batch_id"], spread_by=["seq"]).filter(~refused).drop("incomplete_rows")
+    accepted = sizes.attach_to(batches, spread_by=["seq"]).filter(~refused).drop("incomplete_rows")
     return accepted, sizes.rows.filter(refused)

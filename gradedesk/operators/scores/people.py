@@ -47,7 +47,7 @@ def top_students(students: DataFrame, places: int = 10, min_rows: int = 5) -> Da
         .select("faculty", "mean_score", (F.sum("tied").over(downwards) - F.col("tied") + 1).alias("place"))
         .filter(F.col("place") <= places)
     )
-    winners = Summary(winning_means).attach_to(people, ["faculty", "mean_score"], spread_by=PERSON)
+    winners = Summary(winning_means, ["faculty", "mean_score"]).attach_to(people, spread_by=PERSON)
     return winners.select("faculty", "lastname", "firstname", "score_rows", "mean_score", "place")
 
 

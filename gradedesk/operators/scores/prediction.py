@@ -10,14 +10,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradedesk.functions.score_rules import LOW_SCORE, MAX_SCORE, MIN_SCORE, in_bounds
+from gradedesk.functions.score_rules import LOW_SCORE, MAX_SCORE, MIN_SCORE, in_bounds, person_key
 from gradedesk.operators.evaluation import Evaluation
 from gradedesk.operators.joins import Summary
-from gradedesk.schemas import PERSON
+from gradedesk.sources.workspace import checkpointed
 
 _HOLD_OUT_EVERY = 5
-# Each effect explains what the coarser ones before it left over.
-_FACTORS = {"faculty": ("faculty",), "course": ("course",), "person": PERSON}
 # An effect is shrunk as if its group had this many more rows that showed no effect.
 _PRIOR_ROWS = 2
 # Effects are whole thousandths of a point, so their sums don't depend on the order of addition.
@@ -34,31 +32,23 @@ class ScoreModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "ScoreModel":
-        """Learn the effects from score records, with one aggregation per factor."""
+        """Learn from score records. Each effect explains what the coarser ones before it left over."""
         mean = training.agg(F.sum("score") / F.count("*")).first()[0]
         model = cls((MIN_SCORE + MAX_SCORE) / 2 if mean is None else mean, {})
-        for factor, keys in _FACTORS.items():
-            effect = F.sum(_residual()) / (F.count("*") + _PRIOR_ROWS)
-            groups = model._fitted(training).groupBy(*keys)
-            effects = groups.agg(F.rint(effect).cast("long").alias(f"{factor}_effect"), F.count("*").alias(f"{factor}_rows"))
-            model = cls(model.mean, model.effects | {factor: Summary(effects)})
+        effect = F.rint(F.sum(_residual()) / (F.count("*") + _PRIOR_ROWS)).cast("long")
+        for factor, key in {"faculty": ["faculty"], "course": ["course"], "person": list(person_key())}.items():
+            groups = model.predict(training).groupBy(key)
+            effects = groups.agg(effect.alias(f"{factor}_effect"), F.count("*").alias(f"{factor}_rows"))
+            model = cls(model.mean, model.effects | {factor: Summary(effects, key)})
         return model
 
-    def _fitted(self, records: DataFrame) -> DataFrame:
-        fitted = F.lit(round(self.mean * _SCALE)).cast("long")
-        for factor, effects in self.effects.items():
-            records = effects.attach_to(records, _FACTORS[factor], spread_by=["id"], how="left")
-            fitted += F.coalesce(f"{factor}_effect", F.lit(0))
-        return records.withColumn("fitted", fitted)
-
     def predict(self, records: DataFrame) -> DataFrame:
-        """Add `predicted_score` to records that have an `id`, both names, a faculty and a course."""
-        return self._fitted(records).select(*records.columns, _as_score(F.col("fitted")))
-
-    def predict_left_out(self, training: DataFrame) -> DataFrame:
-        """Like `predict` for the training records, but without each one's own share in its person's effect."""
-        own_share = _residual() / (F.col("person_rows") - 1 + _PRIOR_ROWS)
-        return self._fitted(training).select(*training.columns, _as_score(F.col("fitted") - own_share))
+        """Add `predicted_score`, and the effects behind it, to records with an id, names, faculty and course."""
+        records = records.withColumns(person_key()).withColumn("fitted", F.lit(round(self.mean * _SCALE)))
+        for factor, effects in self.effects.items():
+            records = effects.attach_to(records, spread_by=["id"], how="left")
+            records = records.withColumn("fitted", F.col("fitted") + F.coalesce(f"{factor}_effect", F.lit(0)))
+        return records.withColumn("predicted_score", _as_score(F.col("fitted")))
 
 
 def _residual() -> Column:
@@ -66,7 +56,12 @@ def _residual() -> Column:
 
 
 def _as_score(fitted: Column) -> Column:
-    return F.least(F.greatest(fitted / _SCALE, F.lit(MIN_SCORE)), F.lit(MAX_SCORE)).alias("predicted_score")
+    return F.least(F.greatest(fitted / _SCALE, F.lit(MIN_SCORE)), F.lit(MAX_SCORE))
+
+
+def _left_out_prediction() -> Column:
+    """A training record's prediction without its own share in its person's effect."""
+    return _as_score(F.col("fitted") - _residual() / (F.col("person_rows") - 1 + _PRIOR_ROWS))
 
 
 def _examples(students: DataFrame) -> DataFrame:
@@ -78,7 +73,7 @@ def predict_scores(students: DataFrame) -> Evaluation:
     """The expected score of every record, with the held-out error beside that of the training mean."""
     examples = _examples(students)
     model = ScoreModel.fit(examples.filter(~F.col("held_out")))
-    predictions = model.predict(examples).select("id", "held_out", "score", "predicted_score")
+    predictions = checkpointed(model.predict(examples).select("id", "held_out", "score", "predicted_score"))
 
     def root_mean_square_error(predicted: Column) -> Column:
         return F.sqrt(F.avg((F.col("score") - predicted) ** 2))
@@ -133,16 +128,14 @@ def _as_risk(chance: Column) -> Column:
 def predict_low_score_risk(students: DataFrame) -> Evaluation:
     """The chance that each record is low: its predicted score, put through a fitted logistic curve."""
     examples = _examples(students)
-    training = examples.filter(~F.col("held_out"))
-    model = ScoreModel.fit(training)
-    histogram = (
-        model.predict_left_out(training)
-        .groupBy(F.rint("predicted_score"))
-        .agg(F.count("*"), F.count_if("is_low"))
-    )
+    model = ScoreModel.fit(examples.filter(~F.col("held_out")))
+    # The curve is fitted to left-out predictions, which are as uncertain as those for new records.
+    score_bin = F.rint(_left_out_prediction()).alias("score_bin")
+    scored = checkpointed(model.predict(examples).select("id", "held_out", "is_low", "predicted_score", score_bin))
+    histogram = scored.filter(~F.col("held_out")).groupBy("score_bin").agg(F.count("*"), F.count_if("is_low"))
     points, rows, low_rows = np.array(sorted(histogram.collect()), dtype=float).reshape(-1, 3).T
     intercept, slope = _risk_curve(points, rows, low_rows)
     risk = _as_risk(1 / (1 + F.exp(-intercept - slope * F.col("predicted_score"))))
-    predictions = model.predict(examples).select("id", "held_out", "is_low", risk.alias("risk"))
+    predictions = scored.select("id", "held_out", "is_low", risk.alias("risk"))
     low_share = float(low_rows.sum() / max(rows.sum(), 1))
     return Evaluation(predictions, _risk_measures(predictions.filter("held_out"), low_share))

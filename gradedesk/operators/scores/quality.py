@@ -46,25 +46,20 @@ def spelling_variants(students: DataFrame) -> DataFrame:
 
 
 def in_pages(students: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Add `page_skip`, the number of records on earlier pages, and `item_no`, the place within the page."""
+    """Add `page_skip`, the number of records on earlier pages, `item_no` within the page, and `in_bounds`."""
     if page_size < 1:
         raise ValueError(f"page_size must be positive, got {page_size}")
     place = F.col("position") % page_size
-    paged = with_position(students).withColumns({"page_skip": F.col("position") - place, "item_no": place + 1})
-    return paged.drop("position")
+    placed = with_position(students.withColumn("in_bounds", first_bounds_code().isNull()))
+    return placed.withColumns({"page_skip": F.col("position") - place, "item_no": place + 1}).drop("position")
 
 
-def page_health(students: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """One row per page. A page with an unsound record isn't servable to a client that checks the bounds."""
-    flags = students.select("id", first_bounds_code().isNotNull().alias("unsound"))
-    return (
-        in_pages(flags, page_size)
-        .groupBy("page_skip")
-        .agg(
-            F.min("id").alias("first_id"),
-            F.max("id").alias("last_id"),
-            F.count("*").alias("row_count"),
-            F.count_if("unsound").alias("bad_rows"),
-        )
-        .withColumn("servable", F.col("bad_rows") == 0)
+def page_health(paged: DataFrame) -> DataFrame:
+    """One row per page of `in_pages`. A client that checks the bounds can't be served a page with a bad row."""
+    pages = paged.groupBy("page_skip").agg(
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.count("*").alias("row_count"),
+        F.count_if(~F.col("in_bounds")).alias("bad_rows"),
     )
+    return pages.withColumn("servable", F.col("bad_rows") == 0)

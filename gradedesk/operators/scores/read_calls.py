@@ -26,8 +26,8 @@ def answer_lookups(students: DataFrame, requests: DataFrame) -> DataFrame:
 def answer_faculty_averages(students: DataFrame, requests: DataFrame) -> DataFrame:
     """For every `faculty_average` call, the faculty's size and mean, telling an unknown one from a mean of 0."""
     calls = _calls_on(requests, "faculty_average").select("request_id", "faculty")
-    means = Summary(statistics.faculty_means(statistics.faculty_totals(students)))
-    return means.attach_to(calls, ["faculty"], spread_by=["request_id"], how="left").select(
+    means = Summary(statistics.faculty_means(statistics.faculty_totals(students)), ["faculty"])
+    return means.attach_to(calls, spread_by=["request_id"], how="left").select(
         "request_id",
         "faculty",
         F.col("row_count").isNotNull().alias("found"),

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradedesk.functions.errors import body_errors, first_code
-from gradedesk.functions.json_members import as_text, is_explicit_null, is_missing, strict_object
+from gradedesk.functions.json_members import as_text, is_explicit_null, is_missing, with_members
 from gradedesk.functions.score_rules import bounds_code, json_score
 from gradedesk.operators.columns import select_once
+from gradedesk.operators.joins import Summary
 from gradedesk.operators.ordering import numbered, with_preceding
 from gradedesk.operators.scores.corrections import with_found
 from gradedesk.schemas import SCORE_FIELDS
@@ -40,9 +41,10 @@ def judge_calls(requests: DataFrame) -> DataFrame:
     """Add the body's five fields, its `errors`, and `sets_null`, whether it gives a field as null.
 
     A POST needs all five fields, while a PUT may leave any out. Other calls have no errors.
+    The raw `body` is kept only where it is invalid.
     """
     has_body = method_is("POST", "PUT")
-    parsed = requests.withColumn("members", F.when(has_body, strict_object(F.col("body"), SCORE_FIELDS)))
+    parsed = with_members(requests, F.when(has_body, F.col("body")), SCORE_FIELDS)
     members = {field: F.col("members")[field] for field in SCORE_FIELDS}
     values = {field: json_score(member) if field == "score" else as_text(member) for field, member in members.items()}
     if_missing = F.when(method_is("POST"), "missing")
@@ -57,7 +59,8 @@ def judge_calls(requests: DataFrame) -> DataFrame:
             "score": F.col("score").try_cast("int"),
         }
     )
-    return select_once(judged, "seq", "http_method", "student_id", "body", *SCORE_FIELDS, "errors", "sets_null")
+    invalid_body = F.when(~is_valid(), F.col("body")).alias("body")
+    return select_once(judged, "seq", "http_method", "student_id", invalid_body, *SCORE_FIELDS, "errors", "sets_null")
 
 
 def body_failures(requests: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def _events(students: DataFrame, calls: DataFrame, last_id: int) -> DataFrame:
     """The calls under the `id` that they concern, plus a seq-less creation of each stored record among those."""
     created = numbered(calls.filter(creates_record()), "id", ["seq"], first=last_id + 1)
     others = calls.filter(~creates_record()).withColumn("id", F.col("student_id"))
-    stored = students.join(others.select("id").distinct(), "id", "left_semi")
+    stored = Summary(others.select("id").distinct(), ["id"]).matching(students)
     births = created.unionByName(stored, allowMissingColumns=True).withColumn("is_birth", F.lit(True))
     return births.unionByName(others.withColumn("is_birth", F.lit(False)))
 

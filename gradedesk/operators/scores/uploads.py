@@ -11,7 +11,7 @@ from gradedesk.functions.csv_fields import column_index, column_names, raw_field
 from gradedesk.functions.errors import first_code
 from gradedesk.functions.score_rules import csv_score, first_bounds_code
 from gradedesk.operators.joins import Summary
-from gradedesk.operators.ordering import numbered_within
+from gradedesk.operators.ordering import numbered, numbered_within
 from gradedesk.schemas import SCORE_FIELDS
 from gradedesk.sources.workspace import checkpointed
 
@@ -40,8 +40,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     is_record = (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != "")
     split = (
-        Summary(_layouts(lines))
-        .attach_to(lines, ["file_id"], spread_by=["line_no"])
+        Summary(_layouts(lines), ["file_id"])
+        .attach_to(lines, spread_by=["line_no"])
         .withColumns({"is_record": is_record, "raw": raw_fields(F.col("line_text"))})
     )
     texts = {field: unquote(F.get("raw", F.col("indexes")[place])) for place, field in enumerate(CSV_COLUMNS)}
@@ -51,7 +51,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         bad_score=F.col("is_record") & F.col("score").isNull(),
     )
     typed = split.withColumns(texts).withColumn("score", csv_score(F.col("score")))
-    return typed.select(*LINE_KEY, "line_text", "is_record", *SCORE_FIELDS, fault.alias("fault"))
+    return typed.select(*lines.columns, "is_record", *SCORE_FIELDS, fault.alias("fault"))
 
 
 def file_receipts(parsed: DataFrame) -> DataFrame:
@@ -68,12 +68,25 @@ def file_receipts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def whole_file_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records of the files that have no fault at all, and the receipts of all files."""
-    parsed = checkpointed(parse_lines(lines).drop("line_text"))
-    receipts = Summary(file_receipts(parsed))
-    judged = receipts.attach_to(parsed.filter("is_record"), ["file_id"], spread_by=["line_no"])
-    return judged.filter(F.col("outcome") == "loaded").select(*LINE_KEY, *SCORE_FIELDS), receipts.rows
+def _loadable_files(receipts: DataFrame) -> DataFrame:
+    return receipts.filter(F.col("outcome") == "loaded").select("file_id", "rows_loaded")
+
+
+def _records_of(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    return Summary(files, ["file_id"]).attach_to(parsed.filter("is_record"), spread_by=["line_no"])
+
+
+def numbered_records(parsed: DataFrame, receipts: DataFrame, first_id: int) -> DataFrame:
+    """The records of the files that load, with consecutive ids from `first_id` by file and line.
+
+    Lines that already carry `record_no`, their count from 1 among their file's records, aren't
+    shuffled: it is enough to number the files.
+    """
+    files = _loadable_files(receipts)
+    if "record_no" not in parsed.columns:
+        return numbered(_records_of(files, parsed), "id", LINE_KEY, first=first_id)
+    files = numbered(files, "first_id", ["file_id"], first=first_id, weight="rows_loaded")
+    return _records_of(files, parsed).withColumn("id", F.col("first_id") + (F.col("record_no") - 1))
 
 
 def judge_records(lines: DataFrame) -> DataFrame:
@@ -85,12 +98,13 @@ def judge_records(lines: DataFrame) -> DataFrame:
 
 def reconcile(lines: DataFrame, students: DataFrame) -> DataFrame:
     """For each distinct record of the loadable files, its copies there, in the table, and still missing."""
-    records, _receipts = whole_file_records(lines)
-    in_files = records.groupBy(*SCORE_FIELDS).agg(F.count("*").alias("file_rows"))
-    in_table = students.groupBy(*SCORE_FIELDS).agg(F.count("*").alias("table_rows"))
+    parsed = parse_lines(lines)
+    records = _records_of(_loadable_files(file_receipts(parsed)), parsed)
+    copies = records.select(*SCORE_FIELDS, "line_no").unionByName(students, allowMissingColumns=True)
     return (
-        in_files.join(in_table, list(SCORE_FIELDS), "left")
-        .fillna(0, ["table_rows"])
+        copies.groupBy(*SCORE_FIELDS)
+        .agg(F.count("line_no").alias("file_rows"), F.count("id").alias("table_rows"))
+        .filter(F.col("file_rows") > 0)
         .withColumn("missing_rows", F.greatest(F.col("file_rows") - F.col("table_rows"), F.lit(0)))
     )
 
@@ -109,7 +123,7 @@ def repeat_uploads(lines: DataFrame) -> DataFrame:
             F.count("*").alias("line_count"), F.concat_ws(":", *map(F.sum, words)).alias("fingerprint")
         )
     )
-    firsts = Summary(files.groupBy("fingerprint").agg(F.min("file_id").alias("first_file_id")))
-    return firsts.attach_to(files, ["fingerprint"], spread_by=["file_id"]).select(
+    firsts = Summary(files.groupBy("fingerprint").agg(F.min("file_id").alias("first_file_id")), ["fingerprint"])
+    return firsts.attach_to(files, spread_by=["file_id"]).select(
         "file_id", "line_count", "first_file_id", (F.col("file_id") != F.col("first_file_id")).alias("is_repeat")
     )

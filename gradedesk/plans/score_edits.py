@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradedesk.functions.score_rules import is_complete
+from gradedesk.operators.joins import Summary
 from gradedesk.operators.scores import corrections, inserts, record_calls
 from gradedesk.operators.scores.record_calls import creates_record, method_is
 from gradedesk.plans.score_table import open_score_table
 from gradedesk.schemas import SCORE_FIELDS
-from gradedesk.sources.stored_table import REMOVED, Step
+from gradedesk.sources.stored_table import REMOVED, Step, StoredTable
 from gradedesk.sources.workspace import checkpointed
 
 REFUSED_BATCHES = "refused_batches"
@@ -58,24 +59,26 @@ def create_records(requests: DataFrame, location: str) -> DataFrame:
     return created.unionByName(refused.select("seq", "created"), allowMissingColumns=True)
 
 
+def _merge_changes(table: StoredTable, changes: DataFrame) -> None:
+    newest = Summary(corrections.newest_values(changes), ["id"])
+    table.merge(corrections.corrected_records(table.read(), newest))
+
+
 def patch_records(requests: DataFrame, location: str) -> DataFrame:
     """Set exactly the fields present in each valid PUT. Returns the outcome of every patch."""
     table = open_score_table(requests.sparkSession, location)
-    students = table.read()
-    patches = checkpointed(record_calls.judge_patches(students, requests))
+    patches = checkpointed(record_calls.judge_patches(table.read(), requests))
     outcomes = table.log(PATCH_OUTCOMES, patches.select("seq", "student_id", "outcome", "errors"))
-    newest = corrections.newest_values(patches.filter(F.col("outcome") == "applied"))
-    table.merge(corrections.corrected_records(students, newest))
+    _merge_changes(table, patches.filter(F.col("outcome") == "applied"))
     return outcomes
 
 
 def correct_records(changes: DataFrame, location: str) -> DataFrame:
     """Apply typed corrections, where null means keep. Returns for each change whether its id was `found`."""
     table = open_score_table(changes.sparkSession, location)
-    students = table.read()
     delivered = changes.select("seq", "student_id").distinct()
-    outcomes = table.log(CORRECTION_OUTCOMES, corrections.with_found(delivered, students))
-    table.merge(corrections.corrected_records(students, corrections.newest_values(changes)))
+    outcomes = table.log(CORRECTION_OUTCOMES, corrections.with_found(delivered, table.read()))
+    _merge_changes(table, changes)
     return outcomes
 
 

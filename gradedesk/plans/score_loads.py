@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradedesk import schemas
 from gradedesk.functions.score_rules import LOW_SCORE
 from gradedesk.operators.scores import listings, selection, uploads
-from gradedesk.operators.scores.inserts import assign_ids
+from gradedesk.operators.scores.inserts import assign_ids, largest_id
 from gradedesk.plans.score_table import clear_scores, open_score_table
 from gradedesk.sources.csv_uploads import read_uploads
 from gradedesk.sources.stored_table import Step, StoredTable
@@ -31,8 +31,9 @@ def load_whole_files(
     the file and line behind each new id are logged under `LINE_ORIGINS`.
     """
     table = open_score_table(lines.sparkSession, location)
-    records, receipts = uploads.whole_file_records(lines)
-    new = assign_ids(records, uploads.LINE_KEY, table.read())
+    parsed = uploads.parse_lines(lines)
+    receipts = checkpointed(uploads.file_receipts(parsed))
+    new = uploads.numbered_records(parsed, receipts, largest_id(table.read()) + 1)
     table.log(LOAD_RECEIPTS, _for_log(receipts), step)
     if trace_lines:
         table.log(LINE_ORIGINS, _for_log(new.select("id", *uploads.LINE_KEY)), step)

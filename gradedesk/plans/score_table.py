@@ -27,8 +27,9 @@ def compact_table(spark: SparkSession, location: str) -> None:
 
 def export_pages(students: DataFrame, folder: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Write every record as JSON with its page and place into a new folder, and describe each page."""
-    write_json_lines(quality.in_pages(students, page_size), folder)
-    return quality.page_health(students, page_size)
+    paged = quality.in_pages(students, page_size)
+    write_json_lines(paged.drop("in_bounds"), folder)
+    return quality.page_health(paged)
 
 
 def serve_pages(students: DataFrame, requests: DataFrame, refusals: str) -> DataFrame:

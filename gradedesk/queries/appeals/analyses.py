@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradedesk.operators.appeals import archive, forecast, subscribers, trends
 from gradedesk.plans.model_reports import report_measures
 from gradedesk.sources.stored_table import StoredTable
-from gradedesk.sources.tables import read_table
+from gradedesk.sources.tables import read_for_parsing, read_table
 from gradedesk.sources.workspace import scratch_folder
 from gradedesk.streaming.appeals import stream_episodes, stream_hourly_counts
 from gradedesk.streaming.replay import Replay, scattered_by
@@ -55,7 +55,7 @@ def appeal_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_hourly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counts per reason and hour after the requests have arrived as a stream."""
     location = scratch_folder(spark, "hourly-counts")
-    replay = Replay.of_records(read_table(spark, data_dir, "appeal_requests"), scattered_by("request_id"))
+    replay = Replay.of_records(read_for_parsing(spark, data_dir, "appeal_requests"), scattered_by("request_id"))
     replay.run(stream_hourly_counts, location=location)
     return StoredTable(spark, location).read()
 

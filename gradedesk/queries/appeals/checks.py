@@ -3,54 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradedesk.operators.appeals import intake_quality, validation
-from gradedesk.sources.tables import read_table
+from gradedesk.sources.tables import read_for_parsing
 
 
 def appeals_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw body as seven typed columns, with what is missing or mistyped."""
-    return validation.conform(read_table(spark, data_dir, "appeal_requests"))
+    return validation.conform(read_for_parsing(spark, data_dir, "appeal_requests"))
 
 
 def check_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each last and first name is a capitalized Cyrillic word."""
-    return validation.check_names(read_table(spark, data_dir, "appeal_requests"))
+    return validation.check_names(read_for_parsing(spark, data_dir, "appeal_requests"))
 
 
 def check_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each birth date is real, past and plausible, and the age that it gives."""
-    return validation.check_birth_dates(read_table(spark, data_dir, "appeal_requests"))
+    return validation.check_birth_dates(read_for_parsing(spark, data_dir, "appeal_requests"))
 
 
 def clean_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone number without punctuation, if it has the right form."""
-    return validation.check_field(read_table(spark, data_dir, "appeal_requests"), "phone")
+    return validation.check_field(read_for_parsing(spark, data_dir, "appeal_requests"), "phone")
 
 
 def check_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ASCII e-mail address, trimmed and with its domain in lower case, if it is well-formed."""
-    return validation.check_field(read_table(spark, data_dir, "appeal_requests"), "email")
+    return validation.check_field(read_for_parsing(spark, data_dir, "appeal_requests"), "email")
 
 
 def check_emails_international(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address under the international rules, which allow display names and refuse reserved domains."""
-    return validation.check_international_emails(read_table(spark, data_dir, "appeal_requests"))
+    return validation.check_international_emails(read_for_parsing(spark, data_dir, "appeal_requests"))
 
 
 def check_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list of reasons without repeats, or the first reason that isn't allowed."""
-    return validation.check_issues(read_table(spark, data_dir, "appeal_requests"))
+    return validation.check_issues(read_for_parsing(spark, data_dir, "appeal_requests"))
 
 
 def check_issue_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each problem time in UTC, and whether it lay in the future when it was reported."""
-    return validation.check_issue_times(read_table(spark, data_dir, "appeal_requests"))
+    return validation.check_issue_times(read_for_parsing(spark, data_dir, "appeal_requests"))
 
 
 def intake_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's requests failed, by field and error."""
-    return intake_quality.error_rates(validation.judge(read_table(spark, data_dir, "appeal_requests")))
+    return intake_quality.error_rates(validation.judge(read_for_parsing(spark, data_dir, "appeal_requests")))
 
 
 def rejected_request_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rejected subscribers got through within a day, and which need calling back."""
-    return intake_quality.recoveries(validation.judge(read_table(spark, data_dir, "appeal_requests")))
+    return intake_quality.recoveries(validation.judge(read_for_parsing(spark, data_dir, "appeal_requests")))

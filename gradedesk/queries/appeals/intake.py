@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradedesk.plans import appeal_store, subscriber_directory
 from gradedesk.schemas import APPEALS
 from gradedesk.sources.json_lines import write_json_lines
-from gradedesk.sources.tables import read_table, table_path
+from gradedesk.sources.tables import read_for_parsing, read_table, table_path
 from gradedesk.sources.workspace import scratch_folder
 from gradedesk.streaming.appeals import stream_intake
 from gradedesk.streaming.replay import Replay, scattered_by
@@ -15,14 +15,14 @@ from gradedesk.streaming.replay import Replay, scattered_by
 def appeals_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts of the valid requests, after all have been landed as files and taken in."""
     folder = scratch_folder(spark, "intake")
-    write_json_lines(read_table(spark, data_dir, "appeal_requests"), f"{folder}/landing")
+    write_json_lines(read_for_parsing(spark, data_dir, "appeal_requests"), f"{folder}/landing")
     return appeal_store.run_intake(spark, f"{folder}/landing", f"{folder}/store", f"{folder}/quarantine")
 
 
 def appeals_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the requests have arrived as a stream that is stopped and resumed."""
     folder = scratch_folder(spark, "intake")
-    replay = Replay.of_records(read_table(spark, data_dir, "appeal_requests"), scattered_by("request_id"))
+    replay = Replay.of_records(read_for_parsing(spark, data_dir, "appeal_requests"), scattered_by("request_id"))
     replay.run(stream_intake, store=f"{folder}/store", quarantine=f"{folder}/quarantine")
     return appeal_store.open_appeal_store(spark, f"{folder}/store").read()
 
@@ -32,7 +32,7 @@ def appeals_intake_incremental(spark: SparkSession, data_dir: str, first_run_unt
     folder = scratch_folder(spark, "intake")
     store, quarantine = f"{folder}/store", f"{folder}/quarantine"
     appeal_store.open_appeal_store(spark, store, start_from=table_path(data_dir, "appeals"))
-    requests = read_table(spark, data_dir, "appeal_requests")
+    requests = read_for_parsing(spark, data_dir, "appeal_requests")
     earlier = requests.filter(F.col("received_at") < F.lit(first_run_until).cast("timestamp_ntz"))
     appeal_store.take_in_new(earlier, store, quarantine)
     appeal_store.take_in_new(requests, store, quarantine)
@@ -46,7 +46,7 @@ def appeals_intake_incremental(spark: SparkSession, data_dir: str, first_run_unt
 
 def appeals_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failing field of the requests, as read back from the quarantine."""
-    requests = read_table(spark, data_dir, "appeal_requests")
+    requests = read_for_parsing(spark, data_dir, "appeal_requests")
     return appeal_store.quarantine_rejected(requests, scratch_folder(spark, "quarantine"))
 
 
@@ -67,7 +67,7 @@ def appeal_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each old per-appeal file when it was merged into the stored appeals."""
     folder = scratch_folder(spark, "import")
     appeal_store.open_appeal_store(spark, f"{folder}/store", start_from=table_path(data_dir, "appeals"))
-    files = read_table(spark, data_dir, "appeal_files")
+    files = read_for_parsing(spark, data_dir, "appeal_files")
     return appeal_store.import_files(files, f"{folder}/store", f"{folder}/quarantine")
 
 
@@ -75,5 +75,5 @@ def subscriber_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     """Each subscriber's latest contact details, from the stored appeals and then the accepted requests."""
     location = scratch_folder(spark, "directory")
     subscriber_directory.build_directory(read_table(spark, data_dir, "appeals"), location)
-    subscriber_directory.upsert_requests(read_table(spark, data_dir, "appeal_requests"), location)
+    subscriber_directory.upsert_requests(read_for_parsing(spark, data_dir, "appeal_requests"), location)
     return subscriber_directory.read_directory(spark, location)

@@ -8,7 +8,7 @@ from gradedesk.plans import score_cycle, score_edits
 from gradedesk.plans.score_table import open_score_table
 from gradedesk.queries.scores.inputs import scratch_score_table, stored_scores
 from gradedesk.sources.stored_table import StoredTable
-from gradedesk.sources.tables import read_table, table_path
+from gradedesk.sources.tables import read_for_parsing, read_table, table_path
 from gradedesk.sources.workspace import checkpointed, scratch_folder
 from gradedesk.streaming.replay import Replay, ascending_by, scattered_by
 from gradedesk.streaming.scores import stream_calls, stream_corrections
@@ -29,12 +29,12 @@ def students_bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_student_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failing field of the submitted records and patches."""
-    return record_calls.body_failures(read_table(spark, data_dir, "student_requests"))
+    return record_calls.body_failures(read_for_parsing(spark, data_dir, "student_requests"))
 
 
 def students_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each POST with the record that it created, if it was valid."""
-    requests = read_table(spark, data_dir, "student_requests")
+    requests = read_for_parsing(spark, data_dir, "student_requests")
     return score_edits.create_records(requests, scratch_score_table(spark, data_dir))
 
 
@@ -46,7 +46,7 @@ def _with_call_count(students: DataFrame, calls: DataFrame, name: str) -> DataFr
 def students_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after all PUT calls, with the number of patches applied to each record."""
     location = scratch_score_table(spark, data_dir)
-    outcomes = score_edits.patch_records(read_table(spark, data_dir, "student_requests"), location)
+    outcomes = score_edits.patch_records(read_for_parsing(spark, data_dir, "student_requests"), location)
     applied = outcomes.filter(F.col("outcome") == "applied")
     return _with_call_count(stored_scores(spark, location), applied, "patches_applied")
 
@@ -76,21 +76,21 @@ def students_delete_then_insert(spark: SparkSession, data_dir: str) -> DataFrame
 def students_service_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each call of the mixed log is answered, with the record as it stood right afterwards."""
     students = read_table(spark, data_dir, "students")
-    calls = checkpointed(record_calls.judge_calls(read_table(spark, data_dir, "student_requests")).drop("body"))
+    calls = checkpointed(record_calls.judge_calls(read_for_parsing(spark, data_dir, "student_requests")).drop("body"))
     return record_calls.replies(record_calls.replay(students, calls, inserts.largest_id(students)))
 
 
 def students_service_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the mixed log of calls."""
     location = scratch_score_table(spark, data_dir)
-    score_edits.apply_calls(read_table(spark, data_dir, "student_requests"), location)
+    score_edits.apply_calls(read_for_parsing(spark, data_dir, "student_requests"), location)
     return stored_scores(spark, location)
 
 
 def students_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the mixed log of calls has arrived as a stream that is stopped and resumed."""
     location = scratch_score_table(spark, data_dir)
-    requests = read_table(spark, data_dir, "student_requests")
+    requests = read_for_parsing(spark, data_dir, "student_requests")
     Replay.of_records(requests, ascending_by(requests, "seq")).run(stream_calls, location=location)
     return stored_scores(spark, location)
 
@@ -100,7 +100,7 @@ def students_service_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
     return score_cycle.run_cycle(
         table_path(data_dir, "students"),
         read_table(spark, data_dir, "score_csv_lines"),
-        read_table(spark, data_dir, "student_requests"),
+        read_for_parsing(spark, data_dir, "student_requests"),
         scratch_folder(spark, "scores"),
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gradedesk.operators.ordering import numbered_within
 from gradedesk.operators.scores import uploads
+from gradedesk.operators.scores.inserts import largest_id
 from gradedesk.plans import score_loads
 from gradedesk.queries.scores import inputs
 from gradedesk.schemas import SCORE_FIELDS
@@ -66,6 +67,7 @@ def scores_csv_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records added when the uploads arrive as a stream, each with the file and line that it came from."""
     location = inputs.scratch_score_table(spark, data_dir)
     lines = read_table(spark, data_dir, "score_csv_lines")
+    last_old_id = largest_id(inputs.stored_scores(spark, location))
     Replay.of_uploads(lines, scattered_by("file_id")).run(stream_csv_uploads, location=location)
 
     # The stream knows uploads by name and counts their lines from 1; the archive has numbers of its own for both.
@@ -73,5 +75,6 @@ def scores_csv_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", written_file_id(F.col("file_id")).alias("file_id"), F.col("line_no").alias("place")
     )
     archived = numbered_within(lines.select(*uploads.LINE_KEY), "place", ["file_id"], ["line_no"])
-    added = origins.join(archived, ["file_id", "place"]).join(inputs.stored_scores(spark, location), "id")
+    new = inputs.stored_scores(spark, location).filter(F.col("id") > last_old_id)
+    added = origins.join(archived, ["file_id", "place"]).join(new, "id")
     return added.select(*uploads.LINE_KEY, "id", *SCORE_FIELDS)

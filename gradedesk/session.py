@@ -2,15 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     # Jobs checkpoint intermediate results; a long-running stream would otherwise keep them all.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression costs more than many small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Of a repeated JSON name the last counts, also inside the value of a member.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -19,3 +17,8 @@ _SETTINGS = {
 def build_session(app_name: str = "gradedesk", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width come from spark-submit or `settings`."""
     return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions into which the session of `rows` shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

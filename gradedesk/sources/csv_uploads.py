@@ -12,7 +12,8 @@ from gradedesk.sources.files import Folder
 from gradedesk.sources.landing import decoded_path, landing_reader
 from gradedesk.sources.workspace import checkpointed
 
-_BYTE_ORDER_MARK = "﻿"
+_BLOCK = ["path", "block"]
+_BYTE_ORDER_MARK = "\ufeff"
 _SIGN_BIT = -(2**63)
 
 
@@ -27,24 +28,39 @@ def scan_text(spark: SparkSession, folder: str, *, streaming: bool = False) -> D
     )
 
 
+def _file_id(path: Column, folder: Folder) -> Column:
+    below_folder = F.regexp_replace(path, rf"\A[^/]*(//[^/]*)?(/[^/]+){{{folder.depth()}}}/", "")
+    return decoded_path(F.regexp_replace(below_folder, r"((?:\A|/)upload=[^/]+)/[^/]+\z", "$1"))
+
+
 def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
-    """Turn the unshuffled rows of `scan_text` into numbered lines.
+    """Give the unshuffled rows of `scan_text` their `file_id`, `line_no` and `record_no`.
 
-    Large files are read in many blocks at once. A line's number is its place in its block plus the
-    sizes of the blocks before it, so the lines themselves are never sorted.
+    `line_no` counts a file's lines from 1, and `record_no` its non-empty ones from 0. Large files
+    are read in many blocks at once. A line's number is its place in its block plus the sizes of the
+    blocks before it, so the lines themselves are never sorted.
     """
-    lines = checkpointed(scanned.withColumn("serial", F.monotonically_increasing_id()))
-    below_folder = F.regexp_replace("path", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{Folder(lines.sparkSession, folder).depth()}}}/", "")
-    file_id = decoded_path(F.regexp_replace(below_folder, r"((?:\A|/)upload=[^/]+)/[^/]+\z", "$1"))
-    in_file = Window.partitionBy("file_id").orderBy(F.length("path"), "path", "block")
-    lines_before = F.sum("size").over(in_file) - F.col("size")
-    blocks = (
-        lines.groupBy("path", "block")
-        .agg(file_id.alias("file_id"), F.min("serial").alias("first_serial"), F.count("*").alias("size"))
-        .select("path", "block", "file_id", (lines_before + 1 - F.col("first_serial")).alias("shift"))
+    # A serial advances only where it is evaluated, so the second one skips the empty lines.
+    serials = {
+        "line_no": F.monotonically_increasing_id(),
+        "record_no": F.when(F.col("line_text") != "", F.monotonically_increasing_id()),
+    }
+    lines = checkpointed(scanned.withColumns(serials))
+    file_id = _file_id(F.col("path"), Folder(lines.sparkSession, folder))
+    in_file = Window.partitionBy(file_id).orderBy(F.length("path"), "path", "block")
+
+    def shift(serial: str) -> Column:
+        return F.sum(F.count(serial)).over(in_file) - F.count(serial) - F.min(serial)
+
+    blocks = lines.groupBy(_BLOCK).agg(
+        file_id.alias("file_id"), (shift("line_no") + 1).alias("line_shift"), shift("record_no").alias("record_shift")
+    )
+    return Summary(blocks, _BLOCK).attach_to(lines, spread_by=["line_no"]).select(
+        "file_id",
+        (F.col("line_no") + F.col("line_shift")).alias("line_no"),
+        (F.col("record_no") + F.col("record_shift")).alias("record_no"),
+        "line_text",
     )
-    placed = Summary(blocks).attach_to(lines, ["path", "block"], spread_by=["serial"])
-    return placed.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,10 +83,10 @@ def _keep_leading_marks(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     if lines.filter(text.startswith(_BYTE_ORDER_MARK)).isEmpty():
         return lines
-    firsts = Summary(lines.groupBy("file_id").agg(F.min("line_no").alias("first_no")))
+    firsts = Summary(lines.groupBy("file_id").agg(F.min("line_no").alias("first_no")), ["file_id"])
     marked = (F.col("line_no") == F.col("first_no")) & text.startswith(_BYTE_ORDER_MARK)
     kept = F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
-    return firsts.attach_to(lines, ["file_id"], spread_by=["line_no"]).withColumn("line_text", kept)
+    return firsts.attach_to(lines, spread_by=["line_no"]).withColumn("line_text", kept)
 
 
 def write_uploads(lines: DataFrame, folder: str, *partition_by: str) -> None:

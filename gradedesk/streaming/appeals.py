@@ -12,7 +12,7 @@ from gradedesk.schemas import APPEALS, EPISODES, HOURLY_COUNTS
 from gradedesk.sources.landing import read_appeal_requests, read_records
 from gradedesk.sources.stored_table import REMOVED, Step, StoredTable
 from gradedesk.sources.workspace import checkpointed
-from gradedesk.streaming.batches import for_each_batch, for_each_update
+from gradedesk.streaming.batches import for_each_batch
 
 
 def stream_intake(
@@ -29,7 +29,11 @@ def stream_hourly_counts(
     """Keep a stored count of accepted requests per reason and hour of the problem."""
     counts = StoredTable.open(spark, location, HOURLY_COUNTS, key=["hour_start", "issue"])
     appeals = validation.accepted(validation.judge(read_appeal_requests(spark, landing, streaming=True)))
-    return for_each_update(trends.hourly_counts(appeals), counts.merge, checkpoint, interval)
+
+    def update(changed: DataFrame, step: Step) -> None:
+        counts.merge(checkpointed(changed), step)
+
+    return for_each_batch(trends.hourly_counts(appeals), update, checkpoint, interval, "update")
 
 
 def stream_episodes(
@@ -43,7 +47,7 @@ def stream_episodes(
     stored = StoredTable.open(spark, location, EPISODES, key=["subscriber", "started_at"])
 
     def extend(appeals: DataFrame, step: Step) -> None:
-        changes = episodes.episode_changes(stored.read(), checkpointed(episodes.daily_contacts(appeals)))
+        changes = episodes.episode_changes(stored.read(), appeals)
         stored.merge(changes.withColumnRenamed("absorbed", REMOVED), step)
 
     return for_each_batch(read_records(spark, landing, APPEALS, streaming=True), extend, checkpoint, interval)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gradedesk.sources.stored_table import Step
-from gradedesk.sources.workspace import checkpointed
 
 BatchJob = Callable[[DataFrame, Step], object]
 
@@ -19,6 +18,8 @@ def for_each_batch(
     With an `interval` such as "1 minute" the stream runs until it is stopped; without one it takes
     what has landed and ends. After a failure Spark delivers the last batch again. It then comes with
     the same step, so stored tables that already have it skip the write.
+
+    A job on a streaming aggregate must read each batch exactly once, as that updates the stream's state.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -28,9 +29,3 @@ def for_each_batch(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(run)
     return writer.start(checkpointLocation=checkpoint)
-
-
-def for_each_update(aggregate: DataFrame, job: BatchJob, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Like `for_each_batch` for a streaming aggregate: `job` gets the groups that each batch changed."""
-    # The state store must be updated exactly once per batch, whether the job reads its input twice or skips it.
-    return for_each_batch(aggregate, lambda batch, step: job(checkpointed(batch), step), checkpoint, interval, "update")
