@@ -29,7 +29,7 @@ _TOP_ID = 2**62 + 5
 _HOT_ID = 7
 _LASTNAMES = ["Орлов", "Ёлкина", "Орлов ", "орлов", "", 'О"Нил', "Ли, младший", "😀" * 100, "я" * 101, *"АБВГДЕЖЗ"]
 _FIRSTNAMES = ["Ян", "Ия", "Ян", "Ия", "й", "%s"]
-_FACULTIES = [FEATURED_FACULTY] * 6 + [COMPARED_FACULTY, "", " ", "Ф ф", "ф \tФ ", "ф" * 50, "ф" * 51, "😀", "�"]
+_FACULTIES = [FEATURED_FACULTY] * 6 + [COMPARED_FACULTY, "", " ", "Ф ф", "ф \tФ ", "ф" * 50, "ф" * 51, "😀", "\ufffd"]
 _COURSES = [FEATURED_COURSE] * 4 + [FEATURED_COURSE.upper(), "", "К", "к", "K", '"Ввод", часть 1', "NULL", "\\N"]
 _SCORES = [-(2**31), -1, 0, 29, 30, 31, 100, 101, 2**31 - 1, *[50] * 12, *range(0, 101, 10)]
 
@@ -80,8 +80,8 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
         [f"Оценка,№,{HEADER},", *records(30, lambda record: ["нет", 1, *record])],
         [HEADER],
         ["", HEADER, *records(2)],
-        ["﻿" + HEADER, *records(2)],
-        ["﻿№," + HEADER, *records(2, lambda record: [1, *record])],
+        ["\ufeff" + HEADER, *records(2)],
+        ["\ufeff№," + HEADER, *records(2, lambda record: [1, *record])],
         [HEADER.replace(",", ";"), "а;б;в;г;5"],
         ["Фамилия,Имя"],
         *([HEADER, *records(3), faulty, *records(2), faulty] for faulty in ["а,б,в,г", " ", '"а,б,в,г,5']),
@@ -196,7 +196,7 @@ def _appeals(rng: random.Random) -> list[tuple]:
 
     contents = [content() for _ in range(350)]
     contents += contents[:1] * 150 + rng.choices(contents, k=40)
-    return [(f"{rng.choice('aAя😀�')}{number}", *row, _moment(rng)) for number, row in enumerate(contents)]
+    return [(f"{rng.choice('aAя😀\ufffd')}{number}", *row, _moment(rng)) for number, row in enumerate(contents)]
 
 
 def _appeal_files(appeals: list[tuple]) -> list[tuple]:

@@ -1,18 +1,25 @@
 """Helpers for building inputs and comparing results."""
 
+import io
+import itertools
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradedesk.schemas import INPUT_TABLES
+from gradedesk.sources.stored_table import StoredTable
 from gradedesk.sources.tables import table_path
 
 # Small inputs take the paths of large ones: many slices, salted joins and no automatic broadcasts.
@@ -51,6 +58,14 @@ def write_data_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write UTF-8 files, exactly as given, under their relative paths."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def read_rows(data_dir: str, name: str) -> list[tuple]:
     """The rows of an input table, read without Spark."""
     return [tuple(row.values()) for row in pq.read_table(table_path(data_dir, name)).to_pylist()]
@@ -80,3 +95,37 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
             f"{len(surplus)} unexpected rows, such as {sorted(surplus, key=repr)[:3]}; "
             f"{len(lacking)} missing rows, such as {sorted(lacking, key=repr)[:3]}"
         )
+
+
+def evaluate(spark: SparkSession, texts: Iterable[str], function: Callable[[Column], Column]) -> dict:
+    """The value of a column function for each of the texts."""
+    return dict(frame(spark, zip(texts), "text string").select("text", function(F.col("text"))).collect())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan of `rows`."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+class SimulatedStop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_before_commit(location: str, after: int = 0) -> Iterator[None]:
+    """Stop the enclosed job when its rows for the table at `location` are written but not yet visible.
+
+    The first `after` commits to that table go through.
+    """
+    commit, commits = StoredTable._commit, itertools.count()
+
+    def commit_or_stop(table: StoredTable, *arguments: object) -> None:
+        if table.location == location and next(commits) >= after:
+            raise SimulatedStop("simulated stop")
+        commit(table, *arguments)
+
+    with mock.patch.object(StoredTable, "_commit", commit_or_stop):
+        with pytest.raises((SimulatedStop, StreamingQueryException), match="simulated stop"):
+            yield
