@@ -10,7 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradedesk.operators.appeals import archive
 from gradedesk.operators.scores import listings, selection, statistics
-from gradedesk.plans import appeal_store, score_cycle, score_edits, score_loads, score_table, subscriber_directory
+from gradedesk.plans import (
+    appeal_store,
+    score_cycle,
+    score_edits,
+    score_loads,
+    score_table,
+    single_records,
+    subscriber_directory,
+)
 from gradedesk.queries.catalog import QUERIES
 from gradedesk.session import build_session
 from gradedesk.sources.stored_table import StoredTable
@@ -33,13 +41,20 @@ JOBS = {
     "apply-calls": score_edits.apply_calls,
     "run-cycle": score_cycle.run_cycle,
     "clear-scores": score_table.clear_scores,
+    "add-record": single_records.add_record,
+    "update-record": single_records.update_record,
+    "remove-record": single_records.remove_record,
+    "records": score_table.read_scores,
     "record": selection.by_id,
     "page": selection.page,
     "faculty": selection.by_faculty,
+    "faculty-preview": listings.faculty_preview,
     "low-scores": selection.low_scores,
     "faculty-average": statistics.faculty_average,
+    "faculty-averages": statistics.average_by_faculty,
     "courses": statistics.distinct_courses,
-    "statistics": statistics.table_statistics,
+    "score-statistics": statistics.score_statistics,
+    "table-statistics": statistics.table_statistics,
     "report": listings.score_report,
     "export-pages": score_table.export_pages,
     "serve-pages": score_table.serve_pages,
@@ -81,7 +96,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         hint = None if required else "default: %(default)s"
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        type=int if parameter.annotation is int else str,
+        type=int if parameter.annotation in (int, int | None) else str,
         required=required,
         default=parameter.default,
         help=hint,

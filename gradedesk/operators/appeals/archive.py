@@ -13,7 +13,7 @@ from gradedesk.operators.columns import select_once
 from gradedesk.operators.joins import Summary, lookup
 from gradedesk.operators.ordering import numbered_within
 from gradedesk.schemas import APPEAL_FIELDS, APPEALS
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 _PARSERS = {"birth_date": iso_date, "issue_datetime": iso_time, "created_at": iso_time}
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradedesk.operators.appeals.trends import per_issue
 from gradedesk.operators.evaluation import Evaluation
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 _RECENT_DAYS = 28
 # Growth is shrunk towards none, as if this many more appeals had arrived exactly as usual.

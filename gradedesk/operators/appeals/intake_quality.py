@@ -7,7 +7,7 @@ from gradedesk.functions.appeal_rules import subscriber_of
 from gradedesk.functions.times import epoch_micros, hours
 from gradedesk.operators.appeals.validation import is_accepted
 from gradedesk.operators.ordering import with_preceding
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 
 def error_rates(judged: DataFrame) -> DataFrame:
@@ -51,9 +51,8 @@ def recoveries(judged: DataFrame, within_hours: int = 24) -> DataFrame:
         F.bitwise_not("request_id").alias("id_backwards"),
     )
     acceptance = F.when(F.col("accepted"), F.struct("request_id", "received_at"))
-    walked = with_preceding(
-        checkpointed(timeline), ["subscriber"], ["time_backwards", "accepted", "id_backwards"], latest={"next": acceptance}
-    )
+    backwards = ["time_backwards", "accepted", "id_backwards"]
+    walked = with_preceding(checkpointed(timeline), ["subscriber"], backwards, latest={"next": acceptance})
     in_time = F.col("next.received_at") - F.col("received_at") <= hours(within_hours)
     return walked.filter(~F.col("accepted")).select(
         "request_id",

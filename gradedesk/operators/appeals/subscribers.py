@@ -11,7 +11,7 @@ from gradedesk.operators.components import connected_components
 from gradedesk.operators.joins import Summary
 from gradedesk.schemas import CONTACT_FIELDS
 from gradedesk.session import shuffle_width
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 _TRAILING_DAYS = (1, 7, 28)
 

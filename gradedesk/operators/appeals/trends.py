@@ -43,9 +43,10 @@ def outage_spikes(appeals: DataFrame, min_subscribers: int = 5, factor: int = 8)
     That is at least `min_subscribers`, and at least `factor` times the hourly mean of the week before.
     """
     subscriber = subscriber_of(F.col("phone"))
+    area = F.left(subscriber, F.lit(3)).alias("area")
     hourly = (
         per_issue(appeals)
-        .groupBy(F.left(subscriber, F.lit(3)).alias("area"), "issue", hour_start(F.col("issue_datetime")).alias("hour_start"))
+        .groupBy(area, "issue", hour_start(F.col("issue_datetime")).alias("hour_start"))
         .agg(F.count_distinct(subscriber).alias("subscribers"))
     )
     week_before = (

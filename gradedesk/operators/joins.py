@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gradedesk.session import shuffle_width
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 _SALT = "_salt"
 _SMALLEST_HOT_SHARE = 1e-4

@@ -2,64 +2,70 @@
 
 A window function sends a whole group, or a whole table, through one task. Here the order is first
 cut into slices of about equal size. Each slice is windowed on its own, and one summary row per
-slice carries the state across the cuts. The cuts are fixed in the plan as literals, so a task that
-is run again numbers its rows exactly as before.
+slice carries the state across the cuts. The cuts come from a sample, but only the balance depends
+on it, never the result. They are fixed in the plan as literals, so a task that is run again numbers
+its rows exactly as before.
 
-Key columns must be integers, booleans or strings; nulls sort first.
+The input is read more than once, so checkpoint it if it is costly. Key columns must be numbers,
+booleans or strings; nulls sort first.
 """
 
 import json
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 from gradedesk.operators.columns import with_column_once
+from gradedesk.session import merges_small_partitions, shuffle_width
 
 _SLICE = "_slice"
+_SMALLEST_SLICE = 25_000
+_SAMPLES_PER_SLICE = 60
 
 
-class _Slices:
-    """Consecutive key ranges of a DataFrame, at most one per shuffle partition."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
-        self._key = F.struct(*keys)
-        ranges = (
-            rows.repartitionByRange(*keys)
-            .groupBy(F.spark_partition_id())
-            .agg(
-                F.to_json(F.min(self._key)).alias("first_key"),
-                F.to_json(F.max(self._key)).alias("last_key"),
-                (F.sum(weight) if weight else F.count("*")).alias("size"),
-            )
-        )
-        self._ranges = sorted(ranges.collect())
-        self.sizes = [found.size for found in self._ranges] or [0]
-        first_keys = ",".join(found.first_key for found in self._ranges)
-        self.first_keys = F.from_json(F.lit(f"[{first_keys}]"), ArrayType(rows.select(*keys).schema))
-
-    def locate(self, rows: DataFrame) -> DataFrame:
-        """`rows` with their slice, found by a binary search that is unrolled to stay in generated code."""
-        rows = rows.withColumn(_SLICE, F.lit(0))
-        for power in reversed(range(len(self.sizes).bit_length())):
-            probe = F.col(_SLICE) + 2**power
-            reached = F.get(self.first_keys, probe) <= self._key
-            rows = rows.withColumn(_SLICE, F.when(reached, probe).otherwise(F.col(_SLICE)))
-        return rows
+def _array_literal(items: list, item_type: DataType) -> Column:
+    """A constant array, sent to the JVM in one piece however long it is."""
+    return F.from_json(F.lit(json.dumps(items)), ArrayType(item_type))
+
+
+def _choose_cuts(keys: DataFrame) -> list[Row]:
+    """Distinct, ascending keys that divide the rows evenly into at most one slice per shuffle partition."""
+    size = keys.count()
+    slices = min(shuffle_width(keys), size // _SMALLEST_SLICE if merges_small_partitions(keys) else size)
+    if slices <= 1:
+        return []
+    sample = keys.sample(min(1.0, _SAMPLES_PER_SLICE * slices / size), seed=0).collect()
+    sample.sort(key=lambda key: [(value is not None, value) for value in key])
+    return list(dict.fromkeys(sample[len(sample) * cut // slices] for cut in range(1, slices)))
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """`rows` with their slice, each slice in a partition of its own."""
-        return self.locate(rows).repartitionById(len(self.sizes), _SLICE)
 
-    def cut_through(self, group: Sequence[str]) -> bool:
-        """Whether some value of the leading key columns `group` spans a cut."""
+class _Slices:
+    """Consecutive key ranges of a DataFrame. Slice n ends just before `cuts[n]`."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        key_rows = rows.select(*keys)
+        cuts = _choose_cuts(key_rows)
+        self.count = len(cuts) + 1
+        self.cuts = _array_literal([cut.asDict() for cut in cuts], key_rows.schema)
+        # A binary search for each row's slice, unrolled so that it stays in generated code.
+        self.rows = rows.withColumn(_SLICE, F.lit(0))
+        for power in reversed(range(len(cuts).bit_length())):
+            probe = F.col(_SLICE) + 2**power
+            reached = F.get(self.cuts, probe - 1) <= F.struct(*keys)
+            self.rows = self.rows.withColumn(_SLICE, F.when(reached, probe).otherwise(F.col(_SLICE)))
+        self.rows = with_column_once(self.rows, _SLICE, F.col(_SLICE))
 
-        def group_of(key: str) -> list:
-            return [json.loads(key).get(name) for name in group]
+    def distributed(self) -> DataFrame:
+        """The rows with each slice in a partition of its own."""
+        return self.rows.repartitionById(self.count, _SLICE)
 
-        return any(group_of(left.last_key) == group_of(right.first_key) for left, right in pairwise(self._ranges))
+    def totals_before(self, amount: Column) -> list[int]:
+        """For each slice, the sum of `amount` over all earlier slices."""
+        totals = dict(self.rows.groupBy(_SLICE).agg(F.sum(amount)).collect()) if self.count > 1 else {}
+        return list(accumulate((totals.get(index, 0) for index in range(self.count - 1)), initial=0))
 
 
 def numbered(
@@ -69,11 +75,12 @@ def numbered(
 
     If `weight` names a column, each row takes up that many numbers and is given the first of them.
     """
-    slices = _Slices(rows, order, weight)
-    starts = F.from_json(F.lit(json.dumps(list(accumulate(slices.sizes[:-1], initial=first)))), "array<long>")
-    in_slice = Window.partitionBy(_SLICE).orderBy(*order)
-    within_slice = F.sum(weight).over(in_slice) - F.col(weight) if weight else F.row_number().over(in_slice) - 1
-    return slices.distribute(rows).withColumn(name, F.get(starts, F.col(_SLICE)) + within_slice).drop(_SLICE)
+    slices = _Slices(rows, order)
+    amount = F.col(weight) if weight else F.lit(1)
+    starts = _array_literal([first + total for total in slices.totals_before(amount)], LongType())
+    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    number = F.get(starts, F.col(_SLICE)) + (F.sum(amount).over(so_far) - amount)
+    return slices.distributed().withColumn(name, number).drop(_SLICE)
 
 
 def numbered_within(rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -89,24 +96,23 @@ def with_preceding(
     count: str | None = None,
     latest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Describe, for every row, the rows of its group that come strictly before it by `order`.
+    """Describe, for every row, the rows of its group that come before it by the unique key `order`.
 
     `count` names a new column for their number. `latest` maps new column names to expressions;
     each new column holds the last non-null value of its expression among those rows.
     """
     latest = latest or {}
     slices = _Slices(rows, [*group, *order])
-    in_slice = Window.partitionBy(_SLICE, *group).orderBy(*order)
-    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(_SLICE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     added = {name: F.last(value, ignorenulls=True).over(before) for name, value in latest.items()}
     if count:
-        added[count] = F.row_number().over(in_slice).cast("long") - 1
-    local = slices.distribute(rows).withColumns(added)
-    if not slices.cut_through(group):
+        added[count] = F.count("*").over(before)
+    local = slices.distributed().withColumns(added)
+    if slices.count == 1:
         return local.drop(_SLICE)
 
     # Only the group that a slice starts with can have earlier rows, so there is at most one carry per slice.
-    carries = F.broadcast(_carries(rows, slices, group, order, latest))
+    carries = F.broadcast(_carries(slices, group, order, latest))
     carried = local.join(carries, F.struct(_SLICE, *group) == F.col("_into"), "left")
     completed = {name: F.coalesce(name, F.col("_carry")[name]) for name in latest}
     if count:
@@ -114,24 +120,17 @@ def with_preceding(
     return carried.withColumns(completed).drop(_SLICE, "_into", "_carry")
 
 
-def _carries(
-    rows: DataFrame, slices: _Slices, group: Sequence[str], order: Sequence[str], latest: Mapping[str, Column]
-) -> DataFrame:
+def _carries(slices: _Slices, group: Sequence[str], order: Sequence[str], latest: Mapping[str, Column]) -> DataFrame:
     """For each slice that starts inside a group, the state that the group has reached before it."""
-    next_start = F.get(slices.first_keys, F.col(_SLICE))
-    continues = F.struct(*group) == F.struct(*(next_start[name].alias(name) for name in group))
+    next_cut = F.get(slices.cuts, F.col(_SLICE))
+    continues = F.struct(*group) == F.struct(*(next_cut[name].alias(name) for name in group))
     last_values = (
         F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name) for name, value in latest.items()
     )
-    tails = (
-        with_column_once(slices.locate(rows), _SLICE, F.col(_SLICE) + 1)
-        .filter(continues)
-        .groupBy(_SLICE, *group)
-        .agg(F.count("*").alias("_rows"), *last_values)
-    )
+    tails = slices.rows.filter(continues).groupBy(_SLICE, *group).agg(F.count("*").alias("_rows"), *last_values)
     so_far = Window.partitionBy(*group).orderBy(_SLICE)
     state = F.struct(
         F.sum("_rows").over(so_far).alias("_rows"),
         *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in latest),
     )
-    return tails.select(F.struct(_SLICE, *group).alias("_into"), state.alias("_carry"))
+    return tails.select(F.struct((F.col(_SLICE) + 1).alias(_SLICE), *group).alias("_into"), state.alias("_carry"))

@@ -13,7 +13,7 @@ from gradedesk.functions.averages import mean_score
 from gradedesk.operators.joins import Summary, lookup
 from gradedesk.operators.ordering import with_preceding
 from gradedesk.schemas import SCORE_FIELDS
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 
 def newest_values(changes: DataFrame, fields: Sequence[str] = SCORE_FIELDS) -> DataFrame:
@@ -86,7 +86,8 @@ def shifted_totals(totals: DataFrame, students: DataFrame, newest: Summary) -> D
 def _effective_changes(students: DataFrame, changes: DataFrame) -> DataFrame:
     """`id`, `seq` and the record `before` and `after`, for each change that alters its record."""
     stored = students.select("id", F.struct(*SCORE_FIELDS).alias("stored"))
-    addressed = lookup(changes.withColumnRenamed("student_id", "id"), stored, ["id"], spread_by=["seq"], how="inner")
+    delivered = changes.distinct().withColumnRenamed("student_id", "id")
+    addressed = lookup(delivered, stored, ["id"], spread_by=["seq"], how="inner")
     earlier = {f"earlier_{field}": F.col(field) for field in SCORE_FIELDS}
     replayed = with_preceding(checkpointed(addressed), ["id"], ["seq"], latest=earlier)
     before = {field: F.coalesce(f"earlier_{field}", f"stored.{field}") for field in SCORE_FIELDS}
@@ -112,4 +113,5 @@ def row_history(students: DataFrame, changes: DataFrame) -> DataFrame:
     )
     current = Summary(last_changes.select("id", "version_no", "from_seq", "after.*"), ["id"])
     untouched = current.not_matching(students).withColumn("version_no", F.lit(0))
-    return superseded.unionByName(current.rows, allowMissingColumns=True).unionByName(untouched, allowMissingColumns=True)
+    changed = superseded.unionByName(current.rows, allowMissingColumns=True)
+    return changed.unionByName(untouched, allowMissingColumns=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gradedesk.functions.score_rules import in_bounds, person_key
 from gradedesk.operators.joins import Summary
-from gradedesk.sources.workspace import cached, checkpointed
+from gradedesk.workspace import cached, checkpointed
 
 _MAX_PASSES = 1000
 # Means nearer to 0 than this are held to the accuracy of this one, as no relative error can be met at 0.

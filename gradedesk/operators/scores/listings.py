@@ -9,7 +9,7 @@ from gradedesk.functions.labels import course_label, low_score_label, preview_la
 from gradedesk.functions.score_rules import LOW_SCORE
 from gradedesk.operators.ordering import numbered, numbered_within
 from gradedesk.operators.scores import selection, statistics
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 PREVIEW_SIZE = 5
 
@@ -21,6 +21,11 @@ def _first_records(students: DataFrame, size: int) -> DataFrame:
     return first.select("faculty", F.col("item_no").cast("long"), "id", preview_label().alias("label"))
 
 
+def faculty_preview(students: DataFrame, faculty: str, size: int = PREVIEW_SIZE) -> DataFrame:
+    """One faculty's first `size` records by id as numbered lines."""
+    return _first_records(selection.by_faculty(students, faculty), size)
+
+
 def faculty_previews(students: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
     """Each faculty's first `size` records by id as numbered lines, with the faculty's row count."""
     sizes = students.groupBy("faculty").agg(F.count("*").alias("faculty_rows"))
@@ -61,7 +66,7 @@ def score_report(
     ).unpivot("item_no", None, "section", "amount")
     averages = faculties.select(F.col("faculty").alias("label"), F.col("avg_score").alias("amount"))
     lists = {
-        "preview": _first_records(selection.by_faculty(students, preview_faculty), PREVIEW_SIZE),
+        "preview": faculty_preview(students, preview_faculty),
         "courses": course_listing(students),
         "averages": numbered(averages, "item_no", ["label"]),
         "low_scores": low_scores,

@@ -8,7 +8,7 @@ from gradedesk.functions.score_rules import LOW_SCORE, in_bounds
 from gradedesk.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch, sketch_shard
 from gradedesk.operators.joins import Summary
 from gradedesk.schemas import PERSON
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 
 def transcripts(students: DataFrame) -> DataFrame:
@@ -16,12 +16,13 @@ def transcripts(students: DataFrame) -> DataFrame:
     courses = students.groupBy(*PERSON, "course").agg(
         F.count("*").alias("attempts"), F.sum("score").alias("total"), F.max_by("score", "id").alias("latest")
     )
-    failing = F.when(F.col("latest") < LOW_SCORE, F.col("course"))
-    return courses.groupBy(*PERSON).agg(
+    marked = courses.withColumn("failing", F.when(F.col("latest") < LOW_SCORE, F.col("course")))
+    # A person's courses are scattered by now, so collecting lists before the shuffle would only add a sort.
+    return marked.repartition(*PERSON).groupBy(*PERSON).agg(
         F.sum("attempts").alias("score_rows"),
         F.count("*").alias("course_count"),
         F.count_if(F.col("attempts") > 1).alias("retaken_courses"),
-        F.sort_array(F.collect_list(failing)).alias("failing_courses"),
+        F.sort_array(F.collect_list("failing")).alias("failing_courses"),
         mean_score(F.sum("total"), F.sum("attempts")).alias("avg_score"),
     )
 

@@ -7,13 +7,14 @@ take no part in learning and serve to measure the model.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradedesk.functions.score_rules import LOW_SCORE, MAX_SCORE, MIN_SCORE, in_bounds, person_key
 from gradedesk.operators.evaluation import Evaluation
 from gradedesk.operators.joins import Summary
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.operators.ordering import numbered
+from gradedesk.workspace import checkpointed
 
 _HOLD_OUT_EVERY = 5
 # An effect is shrunk as if its group had this many more rows that showed no effect.
@@ -105,17 +106,19 @@ def _risk_curve(points: np.ndarray, rows: np.ndarray, low_rows: np.ndarray) -> t
 
 
 def _risk_measures(held_out: DataFrame, low_share: float) -> DataFrame:
-    """Area under the ROC curve and log loss. There is at most one distinct risk per thousandth of a point."""
-    levels = held_out.groupBy("risk").agg(F.count_if("is_low").alias("low"), F.count_if(~F.col("is_low")).alias("fine"))
+    """Area under the ROC curve, with ties counting half, and the log loss beside that of `low_share`."""
+    counts = F.count_if("is_low").alias("low"), F.count_if(~F.col("is_low")).alias("fine")
+    levels = checkpointed(held_out.groupBy("risk").agg(*counts))
+    ranked = numbered(levels, "fine_below", ["risk"], first=0, weight="fine")
     low, fine = F.col("low"), F.col("fine")
-    ranked = levels.withColumn("outranked", F.sum(fine).over(Window.orderBy("risk")) - fine / 2)
+    pairs_in_order = F.sum(low * (F.col("fine_below") + fine / 2))
 
     def log_loss(risk: Column) -> Column:
         return -F.sum(low * F.log(risk) + fine * F.log1p(-risk)) / F.sum(low + fine)
 
     return ranked.agg(
         F.coalesce(F.sum(low + fine), F.lit(0)).alias("held_out_rows"),
-        F.try_divide(F.sum(low * F.col("outranked")), F.sum(low).cast("double") * F.sum(fine)).alias("roc_area"),
+        F.try_divide(pairs_in_order, F.sum(low).cast("double") * F.sum(fine)).alias("roc_area"),
         log_loss(F.col("risk")).alias("log_loss"),
         log_loss(_as_risk(F.lit(low_share))).alias("baseline_log_loss"),
     )

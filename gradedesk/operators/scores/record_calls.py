@@ -17,7 +17,7 @@ from gradedesk.operators.joins import Summary
 from gradedesk.operators.ordering import numbered, with_preceding
 from gradedesk.operators.scores.corrections import with_found
 from gradedesk.schemas import SCORE_FIELDS
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 REFUSALS = ("ignored", "invalid", "not_found", "null_violation")
 
@@ -75,9 +75,8 @@ def judge_patches(students: DataFrame, requests: DataFrame) -> DataFrame:
     return with_found(patches, students).withColumn("outcome", outcome.otherwise("applied"))
 
 
-def judge_deletes(students: DataFrame, requests: DataFrame) -> DataFrame:
-    """The DELETE calls with `deleted`, which is true for the first call on each existing record."""
-    calls = requests.filter(method_is("DELETE")).select("seq", "student_id")
+def judge_deletes(students: DataFrame, calls: DataFrame) -> DataFrame:
+    """Add `deleted` to delete calls; it is true for the first call on each existing record."""
     first_calls = calls.groupBy(F.col("student_id").alias("id")).agg(F.min("seq").alias("seq"))
     effective = first_calls.join(students, "id").select("seq", F.lit(True).alias("deleted"))
     return calls.join(effective, "seq", "left").fillna(False, ["deleted"])

@@ -13,7 +13,7 @@ from gradedesk.functions.score_rules import csv_score, first_bounds_code
 from gradedesk.operators.joins import Summary
 from gradedesk.operators.ordering import numbered, numbered_within
 from gradedesk.schemas import SCORE_FIELDS
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 # The header name of each field.
 CSV_COLUMNS = {"lastname": "Фамилия", "firstname": "Имя", "faculty": "Факультет", "course": "Курс", "score": "Оценка"}

@@ -7,7 +7,7 @@ from gradedesk.operators.appeals import archive, validation
 from gradedesk.schemas import QUARANTINED_REQUESTS, STORED_APPEALS
 from gradedesk.sources.landing import read_appeal_requests, read_whole_files
 from gradedesk.sources.stored_table import Step, StoredTable
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 
 def open_appeal_store(spark: SparkSession, store: str, start_from: str | None = None) -> StoredTable:

@@ -11,20 +11,20 @@ from gradedesk.functions.score_rules import is_complete
 from gradedesk.operators.joins import Summary
 from gradedesk.operators.scores import corrections, inserts, record_calls
 from gradedesk.operators.scores.record_calls import creates_record, method_is
-from gradedesk.plans.score_table import open_score_table
+from gradedesk.plans.score_table import LAST_CREATED_ID, open_score_table
 from gradedesk.schemas import SCORE_FIELDS
 from gradedesk.sources.stored_table import REMOVED, Step, StoredTable
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 REFUSED_BATCHES = "refused_batches"
 REFUSED_RECORDS = "refused_records"
 REFUSED_CALLS = "refused_calls"
+LATE_CALLS = "late_calls"
 PATCH_OUTCOMES = "patch_outcomes"
 CORRECTION_OUTCOMES = "correction_outcomes"
 
 _REFUSED_CALL_COLUMNS = ["seq", "http_method", "student_id", "body", "errors", "outcome"]
 _LAST_CALL = "last_call_seq"
-_LAST_ID = "last_created_id"
 
 
 def append_batches(batches: DataFrame, location: str) -> DataFrame:
@@ -50,7 +50,8 @@ def insert_records(records: DataFrame, location: str) -> DataFrame:
 def create_records(requests: DataFrame, location: str) -> DataFrame:
     """Insert the record of every valid POST. Returns for each POST whether it `created` one, and which."""
     table = open_score_table(requests.sparkSession, location)
-    posts = checkpointed(record_calls.judge_calls(requests.filter(method_is("POST"))).withColumn("created", creates_record()))
+    judged = record_calls.judge_calls(requests.filter(method_is("POST")))
+    posts = checkpointed(judged.withColumn("created", creates_record()))
     new = inserts.assign_ids(posts.filter("created"), ["seq"], table.read())
     refused = posts.filter(~F.col("created"))
     table.log(REFUSED_CALLS, refused.withColumn("outcome", F.lit("invalid")).select(_REFUSED_CALL_COLUMNS))
@@ -82,20 +83,25 @@ def correct_records(changes: DataFrame, location: str) -> DataFrame:
     return outcomes
 
 
-def delete_records(requests: DataFrame, location: str) -> DataFrame:
-    """Remove the record named by each DELETE. Returns for every such call whether it `deleted` one."""
-    table = open_score_table(requests.sparkSession, location)
-    outcomes = checkpointed(record_calls.judge_deletes(table.read(), requests))
+def delete_ids(calls: DataFrame, location: str) -> DataFrame:
+    """Remove the records named by `calls(seq, student_id)`. Returns for every call whether it `deleted` one."""
+    table = open_score_table(calls.sparkSession, location)
+    outcomes = checkpointed(record_calls.judge_deletes(table.read(), calls.select("seq", "student_id")))
     table.delete(outcomes.filter("deleted").select(F.col("student_id").alias("id")))
     return outcomes
 
 
+def delete_records(requests: DataFrame, location: str) -> DataFrame:
+    """Remove the record named by each DELETE. Returns for every such call whether it `deleted` one."""
+    return delete_ids(requests.filter(method_is("DELETE")), location)
+
+
 def apply_calls(requests: DataFrame, location: str) -> None:
     """Merge a log of create, patch and delete calls into the table, as if each ran in turn.
 
     The table remembers the highest `seq` that it has taken in and passes over calls up to it, so a
-    log can be applied again, or after it has grown. It also remembers the last id created, which is
-    never given again. Refused calls are logged under `REFUSED_CALLS`.
+    log can be applied again, or after it has grown. It also remembers the last id created, which isn't
+    given again until the table is cleared. Refused calls are logged under `REFUSED_CALLS`.
     """
     table = open_score_table(requests.sparkSession, location)
     calls = checkpointed(record_calls.judge_calls(_calls_after(requests, table.mark(_LAST_CALL))))
@@ -104,13 +110,20 @@ def apply_calls(requests: DataFrame, location: str) -> None:
         return
 
     students = table.read()
-    last_id = inserts.largest_id(students, table.mark(_LAST_ID))
+    last_id = inserts.largest_id(students, table.mark(LAST_CREATED_ID))
     replayed = checkpointed(record_calls.replay(students, calls, last_id).filter(F.col("outcome") != "found"))
     step = Step(_LAST_CALL, last_seq)
     refused = replayed.filter(F.col("outcome").isin(*record_calls.REFUSALS)).select(_REFUSED_CALL_COLUMNS)
     table.log(REFUSED_CALLS, _calls_after(refused, table.companion(REFUSED_CALLS).mark(_LAST_CALL)), step)
     changes = record_calls.net_effect(replayed).withColumnRenamed("deleted", REMOVED)
-    table.merge(changes, step, **{_LAST_ID: last_id + created})
+    table.merge(changes, step, marks={LAST_CREATED_ID: last_id + created})
+
+
+def set_late_calls_aside(requests: DataFrame, location: str, step: Step) -> None:
+    """Log under `LATE_CALLS` the newly arrived calls that `apply_calls` will pass over because their turn has gone."""
+    table = open_score_table(requests.sparkSession, location)
+    last_seq = F.lit(table.mark(_LAST_CALL))
+    table.log(LATE_CALLS, requests.filter(F.col("seq") <= last_seq), step)
 
 
 def _calls_after(calls: DataFrame, seq: int | None) -> DataFrame:

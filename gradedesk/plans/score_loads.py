@@ -7,10 +7,10 @@ from gradedesk import schemas
 from gradedesk.functions.score_rules import LOW_SCORE
 from gradedesk.operators.scores import listings, selection, uploads
 from gradedesk.operators.scores.inserts import assign_ids, largest_id
-from gradedesk.plans.score_table import clear_scores, open_score_table
+from gradedesk.plans.score_table import clear_scores, open_score_table, read_scores
 from gradedesk.sources.csv_uploads import read_uploads
 from gradedesk.sources.stored_table import Step, StoredTable
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 LOAD_RECEIPTS = "load_receipts"
 LINE_ORIGINS = "line_origins"
@@ -98,5 +98,5 @@ def report_from_csv(
     """Load the uploads and return the standard score report of the stored table."""
     selection.check_threshold(threshold)
     load_csv_folder(spark, csv_folder, location)
-    students = open_score_table(spark, location).read()
+    students = read_scores(spark, location)
     return listings.score_report(students, preview_faculty, average_faculty, course, threshold)

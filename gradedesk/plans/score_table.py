@@ -9,15 +9,23 @@ from gradedesk.schemas import STUDENTS
 from gradedesk.sources.json_lines import write_json_lines
 from gradedesk.sources.stored_table import StoredTable
 
+# The mark that keeps the id of a created and deleted record from being given again.
+LAST_CREATED_ID = "last_created_id"
+
 
 def open_score_table(spark: SparkSession, location: str, start_from: str | None = None) -> StoredTable:
     """Open the score table, creating it if absent: empty, or with the Parquet records at `start_from`."""
     return StoredTable.open(spark, location, STUDENTS, key=["id"], start_from=start_from)
 
 
+def read_scores(spark: SparkSession, location: str) -> DataFrame:
+    """All records of an existing score table."""
+    return StoredTable(spark, location).read()
+
+
 def clear_scores(spark: SparkSession, location: str) -> None:
-    """Remove all records and keep the table."""
-    open_score_table(spark, location).truncate()
+    """Remove all records and keep the table. Ids start over at 1."""
+    open_score_table(spark, location).truncate(marks={LAST_CREATED_ID: None})
 
 
 def compact_table(spark: SparkSession, location: str) -> None:

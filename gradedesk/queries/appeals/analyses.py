@@ -6,9 +6,9 @@ from gradedesk.operators.appeals import archive, forecast, subscribers, trends
 from gradedesk.plans.model_reports import report_measures
 from gradedesk.sources.stored_table import StoredTable
 from gradedesk.sources.tables import read_for_parsing, read_table
-from gradedesk.sources.workspace import scratch_folder
 from gradedesk.streaming.appeals import stream_episodes, stream_hourly_counts
 from gradedesk.streaming.replay import Replay, scattered_by
+from gradedesk.workspace import scratch_folder
 
 
 def appeal_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
-WITH files AS (SELECT file_name, CASE WHEN json_valid(file_text) THEN file_text::JSON END AS document FROM appeal_files),
+WITH files AS (
+    SELECT file_name, CASE WHEN json_valid(file_text) THEN file_text::JSON END AS document FROM appeal_files
+),
 well_typed AS (
     SELECT *
     FROM files

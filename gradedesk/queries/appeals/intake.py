@@ -7,9 +7,9 @@ from gradedesk.plans import appeal_store, subscriber_directory
 from gradedesk.schemas import APPEALS
 from gradedesk.sources.json_lines import write_json_lines
 from gradedesk.sources.tables import read_for_parsing, read_table, table_path
-from gradedesk.sources.workspace import scratch_folder
 from gradedesk.streaming.appeals import stream_intake
 from gradedesk.streaming.replay import Replay, scattered_by
+from gradedesk.workspace import scratch_folder
 
 
 def appeals_intake(spark: SparkSession, data_dir: str) -> DataFrame:

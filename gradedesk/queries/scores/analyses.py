@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradedesk.operators.scores import difficulty, people, prediction, quality
 from gradedesk.plans.model_reports import report_measures
 from gradedesk.sources.tables import read_table
-from gradedesk.sources.workspace import scratch_folder
+from gradedesk.workspace import scratch_folder
 
 
 def students_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from gradedesk.operators.scores import corrections, inserts, record_calls
 from gradedesk.plans import score_cycle, score_edits
-from gradedesk.plans.score_table import open_score_table
-from gradedesk.queries.scores.inputs import scratch_score_table, stored_scores
+from gradedesk.plans.score_table import open_score_table, read_scores
+from gradedesk.queries.scores.inputs import scratch_score_table
 from gradedesk.sources.stored_table import StoredTable
 from gradedesk.sources.tables import read_for_parsing, read_table, table_path
-from gradedesk.sources.workspace import checkpointed, scratch_folder
 from gradedesk.streaming.replay import Replay, ascending_by, scattered_by
 from gradedesk.streaming.scores import stream_calls, stream_corrections
+from gradedesk.workspace import checkpointed, scratch_folder
 
 
 def students_table_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a score table, store the records in it, open it again and read it in full."""
     location = scratch_folder(spark, "scores")
     open_score_table(spark, location).append(read_table(spark, data_dir, "students"))
-    return stored_scores(spark, location)
+    return read_scores(spark, location)
 
 
 def students_bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,21 +48,21 @@ def students_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_score_table(spark, data_dir)
     outcomes = score_edits.patch_records(read_for_parsing(spark, data_dir, "student_requests"), location)
     applied = outcomes.filter(F.col("outcome") == "applied")
-    return _with_call_count(stored_scores(spark, location), applied, "patches_applied")
+    return _with_call_count(read_scores(spark, location), applied, "patches_applied")
 
 
 def students_update_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after all corrections, with the number of changes that named each record."""
     location = scratch_score_table(spark, data_dir)
     outcomes = score_edits.correct_records(read_table(spark, data_dir, "student_changes"), location)
-    return _with_call_count(stored_scores(spark, location), outcomes.filter("found"), "changes_applied")
+    return _with_call_count(read_scores(spark, location), outcomes.filter("found"), "changes_applied")
 
 
 def students_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each DELETE removed a record, and how many records the stored table has left."""
     location = scratch_score_table(spark, data_dir)
     outcomes = score_edits.delete_records(read_table(spark, data_dir, "student_requests"), location)
-    return outcomes.withColumn("rows_left", F.lit(stored_scores(spark, location).count()).cast("long"))
+    return outcomes.withColumn("rows_left", F.lit(read_scores(spark, location).count()).cast("long"))
 
 
 def students_delete_then_insert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def students_delete_then_insert(spark: SparkSession, data_dir: str) -> DataFrame
     location = scratch_score_table(spark, data_dir)
     score_edits.delete_records(read_table(spark, data_dir, "student_requests"), location)
     inserted = score_edits.insert_records(read_table(spark, data_dir, "student_batches"), location)
-    return stored_scores(spark, location).join(inserted.select("id", "seq"), "id", "left")
+    return read_scores(spark, location).join(inserted.select("id", "seq"), "id", "left")
 
 
 def students_service_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def students_service_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the mixed log of calls."""
     location = scratch_score_table(spark, data_dir)
     score_edits.apply_calls(read_for_parsing(spark, data_dir, "student_requests"), location)
-    return stored_scores(spark, location)
+    return read_scores(spark, location)
 
 
 def students_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def students_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_score_table(spark, data_dir)
     requests = read_for_parsing(spark, data_dir, "student_requests")
     Replay.of_records(requests, ascending_by(requests, "seq")).run(stream_calls, location=location)
-    return stored_scores(spark, location)
+    return read_scores(spark, location)
 
 
 def students_service_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def students_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_score_table(spark, data_dir)
     replay = Replay.of_records(read_table(spark, data_dir, "student_changes"), scattered_by("seq"))
     replay.run(stream_corrections, location=location)
-    return stored_scores(spark, location)
+    return read_scores(spark, location)
 
 
 def faculty_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """What the score queries start from: their default arguments and scratch copies of the inputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from gradedesk.plans.score_table import open_score_table
 from gradedesk.sources.csv_uploads import write_uploads
 from gradedesk.sources.tables import read_table, table_path
-from gradedesk.sources.workspace import scratch_folder
+from gradedesk.workspace import scratch_folder
 
 FEATURED_FACULTY = "Факультет вельтроники"
 COMPARED_FACULTY = "Институт зорметрии"
@@ -17,11 +17,6 @@ def scratch_score_table(spark: SparkSession, data_dir: str) -> str:
     return open_score_table(spark, scratch_folder(spark, "scores"), table_path(data_dir, "students")).location
 
 
-def stored_scores(spark: SparkSession, location: str) -> DataFrame:
-    """The records now stored at `location`."""
-    return open_score_table(spark, location).read()
-
-
 def restored_uploads(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the data folder's `score_csv_lines` as CSV uploads."""
     folder = f"{scratch_folder(spark, 'uploads')}/csv"

@@ -7,13 +7,14 @@ from gradedesk.operators.ordering import numbered_within
 from gradedesk.operators.scores import uploads
 from gradedesk.operators.scores.inserts import largest_id
 from gradedesk.plans import score_loads
+from gradedesk.plans.score_table import read_scores
 from gradedesk.queries.scores import inputs
 from gradedesk.schemas import SCORE_FIELDS
 from gradedesk.sources.csv_uploads import written_file_id
 from gradedesk.sources.tables import read_table
-from gradedesk.sources.workspace import scratch_folder
 from gradedesk.streaming.replay import Replay, scattered_by
 from gradedesk.streaming.scores import stream_csv_uploads
+from gradedesk.workspace import scratch_folder
 
 
 def scores_csv_load_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def scores_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after every faultless upload has been appended to it."""
     location = inputs.scratch_score_table(spark, data_dir)
     score_loads.load_csv_folder(spark, inputs.restored_uploads(spark, data_dir), location)
-    return inputs.stored_scores(spark, location)
+    return read_scores(spark, location)
 
 
 def scores_csv_load_checked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def scores_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after it has been emptied and filled again from the uploads."""
     location = inputs.scratch_score_table(spark, data_dir)
     score_loads.reload_csv_folder(spark, inputs.restored_uploads(spark, data_dir), location)
-    return inputs.stored_scores(spark, location)
+    return read_scores(spark, location)
 
 
 def scores_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def scores_csv_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records added when the uploads arrive as a stream, each with the file and line that it came from."""
     location = inputs.scratch_score_table(spark, data_dir)
     lines = read_table(spark, data_dir, "score_csv_lines")
-    last_old_id = largest_id(inputs.stored_scores(spark, location))
+    last_old_id = largest_id(read_scores(spark, location))
     Replay.of_uploads(lines, scattered_by("file_id")).run(stream_csv_uploads, location=location)
 
     # The stream knows uploads by name and counts their lines from 1; the archive has numbers of its own for both.
@@ -75,6 +76,6 @@ def scores_csv_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", written_file_id(F.col("file_id")).alias("file_id"), F.col("line_no").alias("place")
     )
     archived = numbered_within(lines.select(*uploads.LINE_KEY), "place", ["file_id"], ["line_no"])
-    new = inputs.stored_scores(spark, location).filter(F.col("id") > last_old_id)
+    new = read_scores(spark, location).filter(F.col("id") > last_old_id)
     added = origins.join(archived, ["file_id", "place"]).join(new, "id")
     return added.select(*uploads.LINE_KEY, "id", *SCORE_FIELDS)

@@ -7,7 +7,7 @@ from gradedesk.operators.scores import listings, read_calls, selection, statisti
 from gradedesk.plans import score_table
 from gradedesk.queries.scores import inputs
 from gradedesk.sources.tables import read_table
-from gradedesk.sources.workspace import scratch_folder
+from gradedesk.workspace import scratch_folder
 
 
 def average_by_faculty(spark: SparkSession, data_dir: str) -> DataFrame:

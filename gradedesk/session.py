@@ -22,3 +22,9 @@ def build_session(app_name: str = "gradedesk", settings: Mapping[str, str] | Non
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions into which the session of `rows` shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def merges_small_partitions(rows: DataFrame) -> bool:
+    """Whether the session of `rows` lets a shuffle of little data use fewer partitions than that."""
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    return all(rows.sparkSession.conf.get(name).lower() == "true" for name in settings)

@@ -1 +1 @@
-"""Reading and writing: input tables, landing folders, stored tables and scratch space."""
+"""Reading and writing: input tables, landing folders, CSV uploads and stored tables."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gradedesk.operators.joins import Summary
 from gradedesk.sources.files import Folder
 from gradedesk.sources.landing import decoded_path, landing_reader
-from gradedesk.sources.workspace import checkpointed
+from gradedesk.workspace import checkpointed
 
 _BLOCK = ["path", "block"]
 _BYTE_ORDER_MARK = "\ufeff"

@@ -25,9 +25,9 @@ class Folder:
         """The number of path segments from the file system's root down to this folder."""
         return self._path.depth()
 
-    def exists(self) -> bool:
-        """Whether anything is there."""
-        return self._system.exists(self._path)
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry called `name`."""
+        return self._system.exists(self._child(name))
 
     def size(self) -> int:
         """The bytes of all files beneath."""
@@ -46,8 +46,6 @@ class Folder:
 
     def names(self) -> list[str]:
         """The visible entries, sorted. Like Spark, this skips names that start with `_` or a dot."""
-        if not self.exists():
-            return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
@@ -72,7 +70,7 @@ class Folder:
     def move(self, name: str, target: "Folder", new_name: str) -> None:
         """Rename an entry into `target` in one step. An existing entry is never replaced."""
         destination = target._child(new_name)
-        if self._system.exists(destination):
+        if target.has(new_name):
             raise FileExistsError(destination.toString())
         if not self._system.rename(self._child(name), destination):
             raise OSError(f"could not move {name} to {destination.toString()}")

@@ -33,8 +33,8 @@ def read_appeal_requests(spark: SparkSession, landing: str, *, streaming: bool =
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name` and `file_text` of every non-empty file directly in a folder of small UTF-8 files."""
-    files = spark.read.text(folder, wholetext=True)
-    return files.select(decoded_path(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("file_text"))
+    name = decoded_path(F.col("_metadata.file_name"))
+    return spark.read.text(folder, wholetext=True).select(name.alias("file_name"), F.col("value").alias("file_text"))
 
 
 def decoded_path(path: Column) -> Column:

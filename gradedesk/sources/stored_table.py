@@ -9,6 +9,7 @@ A table has one writer at a time. Nothing is ever overwritten or removed.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -25,6 +26,9 @@ REMOVED = "_removed"
 _LAYER = "_layer"
 _MAX_LAYERS = 12
 
+# Named numbers that are committed together with the rows and stay until a later write changes them.
+Marks = dict[str, int | None]
+
 
 class Step(NamedTuple):
     """Names one piece of a writer's work, such as a stream's batch. Each writer's numbers increase.
@@ -36,6 +40,22 @@ class Step(NamedTuple):
     number: int
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _newest_version(versions: Folder) -> int:
+    """Versions count up from 1 without gaps, so a search finds the last without listing a stream's thousands."""
+
+    def is_absent(number: int) -> bool:
+        return not versions.has(_version_file(number))
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+
+
 class StoredTable:
     """The newest version of the table at `location`.
 
@@ -47,9 +67,8 @@ class StoredTable:
         self.spark = spark
         self.location = location
         self._versions = Folder(spark, f"{location}/versions")
-        names = self._versions.names()
-        self._number = int(names[-1].removesuffix(".json")) if names else 0
-        self._state = json.loads(self._versions.read_text(names[-1])) if names else None
+        self._number = _newest_version(self._versions)
+        self._state = json.loads(self._versions.read_text(_version_file(self._number))) if self._number else None
 
     @classmethod
     def open(
@@ -101,40 +120,39 @@ class StoredTable:
         columns = self.schema.names
         return self._newest(self._state["layers"]).select(columns)
 
-    def append(self, rows: DataFrame, step: Step | None = None, **marks: int) -> DataFrame:
+    def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
         """Add `rows`, whose keys must be new, and return them as they were stored."""
         if self.has_seen(step):
             return self._scan([]).drop(REMOVED)
-        folder = self._write(rows.select(self.schema.names))
+        folder = self._write(rows.select(self.schema.names).to(self.schema))
         *earlier, newest = self._state["layers"]
-        self._commit([*earlier, [*newest, folder]], step, marks)
+        self._commit([*earlier, [*newest, folder]], step)
         return self._scan([folder]).drop(REMOVED)
 
-    def merge(self, changes: DataFrame, step: Step | None = None, **marks: int) -> None:
+    def merge(self, changes: DataFrame, step: Step | None = None, marks: Marks | None = None) -> None:
         """Insert or replace one row per key, or delete it where the optional column `REMOVED` is true."""
         if not self._state["key"]:
             raise ValueError(f"{self.location} has no key to merge on")
         if self.has_seen(step):
             return
         removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
-        folder = self._write(changes.select(*self.schema.names, removed.alias(REMOVED)))
+        folder = self._write(changes.select(*self.schema.names, removed.alias(REMOVED)).to(self._change_schema()))
         first, *later = [*self._state["layers"], [folder]]
         if len(later) >= _MAX_LAYERS:
             later = [[self._write(self._net_changes(later))]]
         self._commit([first, *later], step, marks)
 
-    def delete(self, keys: DataFrame, step: Step | None = None) -> None:
+    def delete(self, keys: DataFrame) -> None:
         """Remove the rows with the given keys. Unknown keys do no harm."""
-        self.merge(keys.select(self._state["key"]).to(self.schema).withColumn(REMOVED, F.lit(True)), step)
+        self.merge(keys.select(self._state["key"]).to(self.schema).withColumn(REMOVED, F.lit(True)))
 
-    def truncate(self, step: Step | None = None) -> None:
+    def truncate(self, marks: Marks | None = None) -> None:
         """Remove all rows and keep the table."""
-        if not self.has_seen(step):
-            self._commit([[]], step, {})
+        self._commit([[]], marks=marks)
 
     def compact(self) -> None:
         """Rewrite the table as one plain folder, which speeds up reads after many writes."""
-        self._commit([[self._write(self.read())]], None, {})
+        self._commit([[self._write(self.read())]])
 
     def log(self, name: str, rows: DataFrame, step: Step | None = None) -> DataFrame:
         """Append to the table's companion `<location>/<name>`, such as its quarantine or receipts."""
@@ -144,12 +162,15 @@ class StoredTable:
         """The table that `log` writes under `name`."""
         return StoredTable(self.spark, f"{self.location}/{name}")
 
+    def _change_schema(self) -> StructType:
+        return StructType([*self.schema, StructField(REMOVED, BooleanType())])
+
     def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(REMOVED, BooleanType())])
+        schema = self._change_schema()
         if not folders:
             return self.spark.range(0).select().to(schema).limit(0)
         paths = [folder if "/" in folder else f"{self.location}/data/{folder}" for folder in folders]
-        return self.spark.read.load(paths, format=self._state["format"], schema=schema)
+        return self.spark.read.load(paths, format=self._state["format"], schema=schema, mode="FAILFAST")
 
     def _stack(self, layers: dict[int, list[str]]) -> DataFrame:
         scans = (self._scan(folders).withColumn(_LAYER, F.lit(number)) for number, folders in layers.items())
@@ -178,11 +199,11 @@ class StoredTable:
         rows.write.save(f"{self.location}/data/{folder}", format=self._state["format"], **options)
         return folder
 
-    def _commit(self, layers: list[list[str]], step: Step | None, marks: dict[str, int]) -> None:
+    def _commit(self, layers: list[list[str]], step: Step | None = None, marks: Marks | None = None) -> None:
         reached = {step.writer: step.number} if step else {}
-        self._publish(self._state | {"layers": layers, "marks": self._state["marks"] | marks | reached})
+        self._publish(self._state | {"layers": layers, "marks": self._state["marks"] | (marks or {}) | reached})
 
     def _publish(self, state: dict) -> None:
-        self._versions.publish_text(f"{self._number + 1:010d}.json", json.dumps(state))
+        self._versions.publish_text(_version_file(self._number + 1), json.dumps(state))
         self._number += 1
         self._state = state

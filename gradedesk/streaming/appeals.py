@@ -11,16 +11,19 @@ from gradedesk.plans.appeal_store import take_in
 from gradedesk.schemas import APPEALS, EPISODES, HOURLY_COUNTS
 from gradedesk.sources.landing import read_appeal_requests, read_records
 from gradedesk.sources.stored_table import REMOVED, Step, StoredTable
-from gradedesk.sources.workspace import checkpointed
 from gradedesk.streaming.batches import for_each_batch
+from gradedesk.workspace import checkpointed
 
 
 def stream_intake(
     spark: SparkSession, landing: str, store: str, quarantine: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Take in appeal requests as they land. Each ends in the store or in the quarantine, once."""
-    requests = read_appeal_requests(spark, landing, streaming=True)
-    return for_each_batch(requests, lambda batch, step: take_in(batch, store, quarantine, step=step), checkpoint, interval)
+
+    def store_batch(requests: DataFrame, step: Step) -> None:
+        take_in(requests, store, quarantine, step=step)
+
+    return for_each_batch(read_appeal_requests(spark, landing, streaming=True), store_batch, checkpoint, interval)
 
 
 def stream_hourly_counts(

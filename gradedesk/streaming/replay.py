@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gradedesk.sources.csv_uploads import write_uploads
 from gradedesk.sources.files import Folder
 from gradedesk.sources.json_lines import write_json_lines
-from gradedesk.sources.workspace import scratch_folder
+from gradedesk.workspace import scratch_folder
 
 _DELIVERY = "delivery"
 _DELIVERIES = 3

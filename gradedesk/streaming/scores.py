@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gradedesk.functions.averages import mean_score
 from gradedesk.operators.joins import Summary
 from gradedesk.operators.scores import corrections, statistics
-from gradedesk.plans.score_edits import apply_calls
+from gradedesk.plans.score_edits import apply_calls, set_late_calls_aside
 from gradedesk.plans.score_loads import load_whole_files
 from gradedesk.plans.score_table import open_score_table
 from gradedesk.schemas import FACULTY_SUMMARY, STUDENT_CHANGES, STUDENT_REQUESTS
@@ -34,9 +34,18 @@ def stream_csv_uploads(
 def stream_calls(
     spark: SparkSession, landing: str, location: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Apply create, patch and delete calls as they land. Later files must hold higher seqs than earlier ones."""
+    """Apply create, patch and delete calls as they land.
+
+    Later files should hold higher seqs than earlier ones. A call that lands after its turn can't be
+    applied any more and is set aside.
+    """
+
+    def apply_batch(calls: DataFrame, step: Step) -> None:
+        set_late_calls_aside(calls, location, step)
+        apply_calls(calls, location)
+
     calls = read_records(spark, landing, STUDENT_REQUESTS, streaming=True)
-    return for_each_batch(calls, lambda batch, _step: apply_calls(batch, location), checkpoint, interval)
+    return for_each_batch(calls, apply_batch, checkpoint, interval)
 
 
 def _merge_totals(summary: StoredTable, totals: DataFrame, step: Step) -> None:

@@ -172,17 +172,17 @@ def _appeal_requests(rng: random.Random) -> list[tuple]:
         {"issue_datetime": "1969-12-31 23:59:59.9999999"},
         {"issue_datetime": "2023-03-12T02:30"},
     ]
-    return [
-        (
-            request_id,
-            rng.choice([_moment(rng)] * 4 + [datetime(2024, 1, 15), datetime(2024, 1, 20)]),
-            rng.choice([appeal_body(**{"phone": _phone(rng)} | rng.choice([{}] * 12 + spoilt))] * 20 + [None, "{", "5"]),
-        )
-        for request_id in _keys(rng, 400)
-    ]
+    requests = []
+    for request_id in _keys(rng, 400):
+        received_at = rng.choice([_moment(rng)] * 4 + [datetime(2024, 1, 15), datetime(2024, 1, 20)])
+        body = appeal_body(**{"phone": _phone(rng)} | rng.choice([{}] * 12 + spoilt))
+        requests.append((request_id, received_at, rng.choice([body] * 20 + [None, "{", "5"])))
+    return requests
 
 
 def _appeals(rng: random.Random) -> list[tuple]:
+    problem_times = [*(NOW - timedelta(hours=hours) for hours in (0, 168, 169)), datetime(1969, 12, 31, 23, 30, 0, 1)]
+
     def content() -> tuple:
         return (
             rng.choice(["Ёлкина", "Ёлкина\n", "", '"\\ \r\x00😀']),
@@ -191,7 +191,7 @@ def _appeals(rng: random.Random) -> list[tuple]:
             rng.choice([_phone(rng)] * 9 + ["", "55"]),
             rng.choice(["", "", f"u{rng.randrange(900)}@example.org", f"U{rng.randrange(900)}@example.org"]),
             rng.choice([[NETWORK]] * 4 + [[MAIL, PHONE], [PHONE, MAIL, PHONE], [], [None], [None, "", "a; b"]]),
-            rng.choice([NOW, NOW - timedelta(hours=168), NOW - timedelta(hours=169), datetime(1969, 12, 31, 23, 30, 0, 1)]),
+            rng.choice(problem_times),
         )
 
     contents = [content() for _ in range(350)]

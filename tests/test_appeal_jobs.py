@@ -95,7 +95,8 @@ def test_a_second_import_of_an_old_folder_adds_nothing(spark, tmp_path, store, q
     for outcome in ("imported", "present"):
         outcomes = appeal_store.import_folder(spark, folder, store, quarantine).select("file_name", "outcome")
         assert_same_rows(outcomes, zip(files, [outcome, "misnamed", "unreadable"], strict=True))
-        assert_same_rows(StoredTable(spark, store).read().select("appeal_id", "phone"), [("один", "+7 (000) 555-01-00")])
+        appeals = StoredTable(spark, store).read()
+        assert_same_rows(appeals.select("appeal_id", "phone"), [("один", "+7 (000) 555-01-00")])
         assert_same_rows(StoredTable(spark, quarantine).read().drop("outcome"), list(files.items())[1:])
 
 

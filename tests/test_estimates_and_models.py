@@ -64,7 +64,7 @@ def test_rolling_subscribers(spark, data_dir, appeals):
     def trailing(day, length):
         return about(len({phone for back in range(length) for phone in days.get(day - timedelta(back), [])}))
 
-    expected = {day: (len(phones), trailing(day, 1), trailing(day, 7), trailing(day, 28)) for day, phones in days.items()}
+    expected = {day: (len(days[day]), trailing(day, 1), trailing(day, 7), trailing(day, 28)) for day in days}
     assert {row[0]: row[1:] for row in QUERIES["rolling_subscribers_approx"](spark, data_dir).collect()} == expected
 
 
@@ -102,12 +102,10 @@ def test_frequent_subscribers_among_more_than_the_sketch_can_hold(spark):
 
 
 def test_identity_groups(spark, data_dir, appeals):
-    edges = [
-        (("appeal", appeal["appeal_id"]), link)
-        for appeal in appeals
-        for link in (("appeal", appeal["appeal_id"]), ("phone", appeal["phone"][-10:]), ("email", appeal["email"].lower()))
-        if link[1]
-    ]
+    edges = []
+    for appeal in appeals:
+        links = {"appeal": appeal["appeal_id"], "phone": appeal["phone"][-10:], "email": appeal["email"].lower()}
+        edges += [(("appeal", appeal["appeal_id"]), (kind, name)) for kind, name in links.items() if name]
     groups = [[name for kind, name in nodes if kind == "appeal"] for nodes in brute_force.components(edges)]
     expected = [(appeal_id, min(group), len(group)) for group in groups for appeal_id in group]
     assert_same_rows(QUERIES["subscriber_identity_groups"](spark, data_dir), expected)
@@ -135,7 +133,7 @@ def test_course_difficulty(spark, data_dir):
 
 
 def test_course_difficulty_when_courses_are_only_linked_in_a_chain(spark):
-    scores = [(str(person), "", "", str(person + step), 8 * person + 9 * step) for person in range(8) for step in (0, 1)]
+    scores = [(str(link), "", "", str(link + end), 8 * link + 9 * end) for link in range(8) for end in (0, 1)]
     students = [(row_id, *score) for row_id, score in enumerate(scores * 200)]
     assert_ridge_solution(difficulty.fit_course_difficulty(frame(spark, students, STUDENTS)), students)
 
@@ -160,9 +158,8 @@ def test_score_prediction_beats_the_mean_on_held_out_records(spark, sample_dir):
     predictions, measures = prediction.predict_scores(students)
     rows = predictions.toPandas()
     held = rows[rows.held_out]
-    rmse, baseline = (
-        math.sqrt(((held.score - guess) ** 2).mean()) for guess in (held.predicted_score, rows[~rows.held_out].score.mean())
-    )
+    guesses = held.predicted_score, rows[~rows.held_out].score.mean()
+    rmse, baseline = (math.sqrt(((held.score - guess) ** 2).mean()) for guess in guesses)
     assert rmse < 0.9 * baseline
     assert tuple(measures.first()) == pytest.approx((len(held), rmse, baseline))
     blind = prediction.predict_scores(with_other_held_out_scores(students)).predictions
@@ -176,9 +173,8 @@ def test_low_score_risk_ranks_and_calibrates_on_held_out_records(spark, sample_d
     held = rows[rows.held_out]
     low, fine = held[held.is_low].risk.to_numpy()[:, None], held[~held.is_low].risk.to_numpy()
     roc_area = (low > fine).mean() + (low == fine).mean() / 2
-    log_loss, baseline = (
-        -np.log(np.where(held.is_low, risk, 1 - risk)).mean() for risk in (held.risk, rows[~rows.held_out].is_low.mean())
-    )
+    risks = held.risk, rows[~rows.held_out].is_low.mean()
+    log_loss, baseline = (-np.log(np.where(held.is_low, risk, 1 - risk)).mean() for risk in risks)
     assert roc_area > 0.7
     assert log_loss < baseline
     assert tuple(measures.first()) == pytest.approx((len(held), roc_area, log_loss, baseline))
@@ -188,12 +184,13 @@ def test_low_score_risk_ranks_and_calibrates_on_held_out_records(spark, sample_d
 
 def test_volume_forecast(spark, data_dir, appeals):
     dates = [appeal["created_at"].date() for appeal in appeals]
-    counts = Counter((day, issue) for day, appeal in zip(dates, appeals, strict=True) for issue in set(appeal["issues"]))
+    counts = Counter((appeal["created_at"].date(), issue) for appeal in appeals for issue in set(appeal["issues"]))
     calendar = list(pd.date_range(min(dates), max(dates)).date) if dates else []
     training, held_out = calendar[:-14], calendar[-14:]
     issues = {issue for day, issue in counts if day in training} - {None}
     found = QUERIES["appeal_volume_forecast"](spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in found], [(day, issue, counts[day, issue]) for day in held_out for issue in issues])
+    actual_counts = [(day, issue, counts[day, issue]) for day in held_out for issue in issues]
+    assert_same_rows([row[:3] for row in found], actual_counts)
 
     def weekday_mean(day, issue):
         return np.mean([counts[other, issue] for other in training if other.weekday() == day.weekday()] or [0])

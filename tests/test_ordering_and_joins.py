@@ -64,6 +64,7 @@ def test_salted_joins_equal_plain_ones_and_spread_the_hot_key(spark, skewed, as_
     found = join(skewed, table, ["key"], spread_by=["seq"], how=how)
     assert_same_rows(found, skewed.join(table, "key", how))
     assert largest_partition(found) < ROWS / 3
+    assert join(skewed.limit(0), table, ["key"], spread_by=["seq"], how=how).isEmpty()
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [("10MB", True), ("1k", False), ("-1", False)])

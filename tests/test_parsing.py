@@ -83,7 +83,8 @@ def test_iso_times_ignore_the_session_zone(spark, far_time_zone):
 
 def test_rounding_follows_the_exact_binary_value(spark):
     values = spark.range(-2000, 100_001).select((F.col("id") / 1000).alias("value"))
-    assert all(found == round(value, 2) for value, found in values.select("value", two_decimals(F.col("value"))).collect())
+    rounded = values.select("value", two_decimals(F.col("value"))).collect()
+    assert all(found == round(value, 2) for value, found in rounded)
 
 
 def test_mean_score_of_ties_large_totals_and_no_rows(spark):

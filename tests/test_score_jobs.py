@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from gradedesk.operators.scores import selection, statistics
-from gradedesk.plans import score_cycle, score_edits, score_loads, score_table
-from gradedesk.plans.score_table import open_score_table
+from gradedesk.plans import score_cycle, score_edits, score_loads, score_table, single_records
+from gradedesk.plans.score_table import open_score_table, read_scores
 from gradedesk.queries.catalog import QUERIES
 from gradedesk.queries.sql import duckdb_sql
 from gradedesk.schemas import REPORT_REQUESTS, STUDENT_BATCHES, STUDENT_CHANGES, STUDENT_REQUESTS, STUDENTS
@@ -41,10 +41,6 @@ def csv_folder(tmp_path):
     return write_files(tmp_path / "мои uploads", UPLOADS)
 
 
-def stored(spark, location):
-    return open_score_table(spark, location).read()
-
-
 def logged(spark, location, name):
     return open_score_table(spark, location).companion(name).read()
 
@@ -67,7 +63,7 @@ def test_files_load_whole_by_their_own_header_with_a_receipt_each(spark, csv_fol
     assert_same_rows(score_loads.check_csv_folder(spark, csv_folder), receipts)
     assert_same_rows(score_loads.load_csv_folder(spark, csv_folder, location), receipts)
     assert_same_rows(logged(spark, location, score_loads.LOAD_RECEIPTS), receipts)
-    assert_same_rows(stored(spark, location), OLD + with_ids(UPLOADED, 8))
+    assert_same_rows(read_scores(spark, location), OLD + with_ids(UPLOADED, 8))
 
 
 def test_a_file_read_in_many_blocks_keeps_its_line_order(spark, tmp_path, location):
@@ -77,7 +73,7 @@ def test_a_file_read_in_many_blocks_keeps_its_line_order(spark, tmp_path, locati
         assert_same_rows(read_uploads(spark, folder).select("line_no", "line_text"), enumerate(texts, 1))
         score_loads.reload_csv_folder(spark, folder, location)
     scores = [int(text.split(",")[-1]) for text in texts[1:] if text]
-    assert_same_rows(stored(spark, location).select("id", "score"), enumerate(scores, 1))
+    assert_same_rows(read_scores(spark, location).select("id", "score"), enumerate(scores, 1))
 
 
 def test_reloading_again_gives_the_same_table_and_a_wrong_folder_clears_nothing(spark, csv_folder, location):
@@ -85,12 +81,12 @@ def test_reloading_again_gives_the_same_table_and_a_wrong_folder_clears_nothing(
         score_loads.reload_csv_folder(spark, csv_folder, location)
     with pytest.raises(AnalysisException):
         score_loads.reload_csv_folder(spark, csv_folder + "-mistyped", location)
-    assert_same_rows(stored(spark, location), with_ids(UPLOADED, 1))
+    assert_same_rows(read_scores(spark, location), with_ids(UPLOADED, 1))
 
 
 def test_a_checked_load_keeps_sound_lines_and_sets_the_rest_aside(spark, csv_folder, location):
     score_loads.load_csv_folder_checked(spark, csv_folder, location)
-    assert_same_rows(stored(spark, location), OLD + with_ids([("Е", "е", "Ф", "К", 1), UPLOADED[2]], 8))
+    assert_same_rows(read_scores(spark, location), OLD + with_ids([("Е", "е", "Ф", "К", 1), UPLOADED[2]], 8))
     assert_same_rows(
         logged(spark, location, score_loads.REFUSED_LINES),
         [
@@ -109,13 +105,13 @@ def test_a_null_refuses_its_batch_but_only_itself_when_inserted_singly(spark, lo
     assert_same_rows(logged(spark, location, score_edits.REFUSED_BATCHES), [(9, 2, 1)])
     assert_same_rows(score_edits.insert_records(batches, location).select("seq", "id"), [(1, 9), (3, 10)])
     assert_same_rows(logged(spark, location, score_edits.REFUSED_RECORDS), [(2, None, *NEW[1:])])
-    assert_same_rows(stored(spark, location), OLD + with_ids([NEW] * 3, 8))
+    assert_same_rows(read_scores(spark, location), OLD + with_ids([NEW] * 3, 8))
 
 
 def test_created_records_are_stored_under_the_returned_ids(spark, location):
     created = score_edits.create_records(calls(spark, ("POST", None, "{"), ("POST", 3, record_body())), location)
     assert_same_rows(created.select("seq", "id"), [(1, None), (2, 8)])
-    assert_same_rows(stored(spark, location), [*OLD, (8, *NEW)])
+    assert_same_rows(read_scores(spark, location), [*OLD, (8, *NEW)])
     refused = logged(spark, location, score_edits.REFUSED_CALLS)
     assert_same_rows(refused.select("seq", "body", "errors"), [(1, "{", [("body", "malformed")])])
 
@@ -136,23 +132,39 @@ def test_every_patch_and_correction_gets_an_outcome(spark, location):
     score_edits.correct_records(frame(spark, changes, STUDENT_CHANGES), location)
     outcomes = logged(spark, location, score_edits.CORRECTION_OUTCOMES).select("seq", "found")
     assert_same_rows(outcomes, [(1, True), (2, False), (3, False)])
-    assert_same_rows(stored(spark, location), [(3, "", "а", "Ф", "К", 0), OLD[1]])
+    assert_same_rows(read_scores(spark, location), [(3, "", "а", "Ф", "К", 0), OLD[1]])
+
+
+def test_single_records_are_added_updated_and_removed(spark, location):
+    assert_same_rows(single_records.remove_record(spark, location, 7), [(7, True)])
+    assert_same_rows(single_records.remove_record(spark, location, 7), [(7, False)])
+    assert_same_rows(single_records.add_record(spark, location, *NEW), [(4, *NEW)])
+    assert_same_rows(single_records.update_record(spark, location, 4, score=0), [(4, *NEW[:-1], 0)])
+    assert_same_rows(single_records.update_record(spark, location, 7, score=0), [])
+
+
+def test_ids_start_over_once_the_table_is_cleared(spark, location):
+    post = ("POST", None, record_body())
+    score_edits.apply_calls(calls(spark, post), location)
+    score_table.clear_scores(spark, location)
+    score_edits.apply_calls(calls(spark, post, post), location)
+    assert_same_rows(read_scores(spark, location), [(1, *NEW)])
 
 
 def test_a_stopped_delete_leaves_the_old_table(spark, location):
     with stopped_before_commit(location):
         score_edits.delete_records(calls(spark, ("DELETE", 3, None)), location)
-    assert_same_rows(stored(spark, location), OLD)
+    assert_same_rows(read_scores(spark, location), OLD)
 
 
 def test_a_log_applies_once_however_often_it_is_stopped_repeated_or_extended(spark, location):
     log = [("POST", None, record_body()), ("DELETE", 8, None), ("GET", 8, None), ("PUT", 3, '{"score": 0}')]
     with stopped_before_commit(location):
         score_edits.apply_calls(calls(spark, *log[:3]), location)
-    assert_same_rows(stored(spark, location), OLD)
+    assert_same_rows(read_scores(spark, location), OLD)
     for rows in (log, log, [*log, ("POST", None, record_body()), ("HEAD", 3, None)]):
         score_edits.apply_calls(calls(spark, *rows), location)
-    assert_same_rows(stored(spark, location), [(3, "А", "а", "Ф", "К", 0), OLD[1], (9, *NEW)])
+    assert_same_rows(read_scores(spark, location), [(3, "А", "а", "Ф", "К", 0), OLD[1], (9, *NEW)])
     refused = logged(spark, location, score_edits.REFUSED_CALLS).select("seq", "outcome")
     assert_same_rows(refused, [(3, "not_found"), (6, "ignored")])
 
@@ -189,7 +201,7 @@ def test_the_export_holds_every_record_once_with_its_page_and_place(spark, awkwa
 def test_refused_paging_calls_are_reported(spark, location, tmp_path):
     arguments = [(-1, None), (0, 1001), (1, None)]
     requests = frame(spark, [(n, "page", None, None, None, *pair) for n, pair in enumerate(arguments)], REPORT_REQUESTS)
-    pages = score_table.serve_pages(stored(spark, location), requests, str(tmp_path / "refused"))
+    pages = score_table.serve_pages(read_scores(spark, location), requests, str(tmp_path / "refused"))
     assert_same_rows(pages, [(2, 1, *OLD[1])])
     refused = spark.read.json(str(tmp_path / "refused")).select("request_id", "refusal")
     assert_same_rows(refused, [(0, "negative_skip"), (1, "bad_limit")])

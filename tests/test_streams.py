@@ -8,13 +8,14 @@ from gradedesk.plans import score_edits, score_loads
 from gradedesk.queries.catalog import QUERIES
 from gradedesk.queries.scores.inputs import scratch_score_table
 from gradedesk.queries.sql import duckdb_sql
-from gradedesk.schemas import SCORE_FIELDS
+from gradedesk.schemas import SCORE_FIELDS, STUDENT_REQUESTS
 from gradedesk.sources.stored_table import StoredTable
 from gradedesk.sources.tables import read_table
 from gradedesk.streaming import appeals, scores
 from gradedesk.streaming.replay import Replay, ascending_by, scattered_by
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows, run_sql, stopped_before_commit
+from tests.awkward_data import NOW, record_body
+from tests.support import assert_same_rows, frame, read_rows, run_sql, stopped_before_commit
 
 
 def killed_once(stream_job, location):
@@ -80,6 +81,16 @@ def test_calls(spark, awkward_dir):
     refused = StoredTable(spark, location).companion(score_edits.REFUSED_CALLS).read().select("seq", "outcome")
     served = ("created", "applied", "deleted", "found")
     assert_same_rows(refused, [(seq, outcome) for seq, outcome, *_record in replies if outcome not in served])
+    assert StoredTable(spark, location).companion(score_edits.LATE_CALLS).read().isEmpty()
+
+
+def test_a_call_that_lands_after_its_turn_is_set_aside(spark, tmp_path):
+    location = str(tmp_path / "scores")
+    calls = frame(spark, [(seq, NOW, "POST", None, record_body(score=seq)) for seq in (1, 2)], STUDENT_REQUESTS)
+    Replay.of_records(calls, -calls.seq).run(scores.stream_calls, location=location)
+    table = StoredTable(spark, location)
+    assert_same_rows(table.read().select("id", "score"), [(1, 2)])
+    assert_same_rows(table.companion(score_edits.LATE_CALLS).read(), calls.filter("seq = 1"))
 
 
 def test_csv_uploads(spark, awkward_dir, tmp_path):
