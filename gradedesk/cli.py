@@ -89,18 +89,16 @@ def _add_commands(commands, functions: dict[str, Callable]) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    required = parameter.default is inspect.Parameter.empty
+    flag = f"--{parameter.name.replace('_', '-')}"
+    value_type = int if parameter.annotation in (int, int | None) else str
     if parameter.annotation is DataFrame:
-        hint = "a stored table or a Parquet dataset"
+        command.add_argument(flag, required=True, help="a stored table or a Parquet dataset")
+    elif parameter.annotation is bool:
+        command.add_argument(flag, action="store_true")
+    elif parameter.default is inspect.Parameter.empty:
+        command.add_argument(flag, type=value_type, required=True)
     else:
-        hint = None if required else "default: %(default)s"
-    command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=int if parameter.annotation in (int, int | None) else str,
-        required=required,
-        default=parameter.default,
-        help=hint,
-    )
+        command.add_argument(flag, type=value_type, default=parameter.default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -33,10 +33,10 @@ class Rule(NamedTuple):
 
     `read` takes the value out of its JSON member and gives null for a wrong type. `clean` turns it
     into what is stored. `fault` maps the cleaned value and the time of receipt to an error code,
-    or to null when the value is fine.
+    or to null when the value is fine. The defaults accept any string as it is.
     """
 
-    fault: Callable[[Column, Column], Column]
+    fault: Callable[[Column, Column], Column] = lambda _value, _received_at: F.lit(None)
     clean: Callable[[Column], Column] = lambda value: value
     read: Callable[[Column], Column] = as_text
 

@@ -30,6 +30,15 @@ def fetch(appeals: DataFrame, lookups: DataFrame) -> DataFrame:
     return answers.fillna(False, ["found"]).select("lookup_id", "found", *APPEALS.names)
 
 
+def daily_totals(stored: DataFrame) -> DataFrame:
+    """Per day of a store: its appeals, those that came from requests, and its ids, which should be as many."""
+    return stored.groupBy(F.col("created_at").cast("date").alias("created_date")).agg(
+        F.count("*").alias("stored_appeals"),
+        F.count("request_id").alias("new_appeals"),
+        F.count_distinct("appeal_id").alias("distinct_ids"),
+    )
+
+
 def judge_files(files: DataFrame, appeals: DataFrame) -> DataFrame:
     """Give each of `files(file_name, file_text)` an `outcome`, and the imported ones their nine columns.
 

@@ -9,11 +9,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradedesk.functions import international_emails as emails
-from gradedesk.functions.appeal_rules import APPEAL_RULES, MAX_EMAIL_LENGTH, Rule, first_unknown_issue
+from gradedesk.functions.appeal_rules import APPEAL_RULES, Rule, first_unknown_issue
 from gradedesk.functions.errors import body_errors, error_list, first_code
 from gradedesk.functions.json_members import is_missing, with_members
 from gradedesk.functions.times import age_in_years, iso_date, iso_time
+from gradedesk.operators.appeals.emails import with_international_emails
 from gradedesk.operators.columns import select_once
 from gradedesk.schemas import APPEAL_FIELDS
 
@@ -45,17 +45,22 @@ def apply_rules(requests: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     return cleaned.select(*requests.columns, malformed.alias("malformed"), *rules, *codes)
 
 
-def judge(requests: DataFrame) -> DataFrame:
+def judge(requests: DataFrame, international_emails: bool = False) -> DataFrame:
     """Add the request's `errors` and its seven cleaned fields, each null where it fails.
 
     The raw `body` is kept only for rejected requests. A landed record that lacks its id or its time
-    of receipt can't be judged, and is rejected as a malformed `request`.
+    of receipt can't be judged, and is rejected as a malformed `request`. Addresses must be plain
+    ASCII unless `international_emails` is set.
     """
     unidentified = F.isnull("request_id") | F.isnull("received_at")
     errors = F.when(unidentified, error_list({"request": F.lit("malformed")})).otherwise(
         body_errors(F.col("malformed"), {field: _code(field) for field in APPEAL_FIELDS})
     )
-    judged = apply_rules(requests, APPEAL_RULES).withColumn("errors", errors)
+    if international_emails:
+        checked = with_international_emails(apply_rules(requests, APPEAL_RULES | {"email": Rule()}))
+    else:
+        checked = apply_rules(requests, APPEAL_RULES)
+    judged = checked.withColumn("errors", errors)
     rejected_body = F.when(~is_accepted(), F.col("body")).alias("body")
     return select_once(judged, "request_id", "received_at", rejected_body, *map(_if_sound, APPEAL_FIELDS), "errors")
 
@@ -80,17 +85,13 @@ def stamped(appeals: DataFrame) -> DataFrame:
     return appeals.withColumn("appeal_id", F.uuid())
 
 
-def _no_fault(_value: Column, _received_at: Column) -> Column:
-    return F.lit(None)
-
-
 def _unparsed(value: Column, _received_at: Column) -> Column:
     return first_code(bad_format=value.isNull())
 
 
 def conform(requests: DataFrame) -> DataFrame:
     """The seven members as typed but uncleaned columns, with `problems` such as `phone:bad_type`."""
-    rules = {field: Rule(_no_fault, read=rule.read) for field, rule in APPEAL_RULES.items()}
+    rules = {field: Rule(read=rule.read) for field, rule in APPEAL_RULES.items()}
     rules |= {"birth_date": Rule(_unparsed, clean=iso_date), "issue_datetime": Rule(_unparsed, clean=iso_time)}
     problems = (F.when(~F.col("malformed"), F.concat(F.lit(f"{field}:"), _code(field))) for field in APPEAL_FIELDS)
     return apply_rules(requests, rules).select(
@@ -137,34 +138,6 @@ def check_birth_dates(requests: DataFrame) -> DataFrame:
 
 
 def check_international_emails(requests: DataFrame) -> DataFrame:
-    """Per request, the normalized address under the full international rules, else the error `code`.
-
-    `ascii_email` is the form for mail servers without Unicode support, null if the mailbox has none.
-    Beyond the usual codes there are `bad_mailbox`, `bad_domain`, `reserved_domain` and `too_long`.
-    """
-    address, mailbox, ascii_domain = F.col("address"), F.col("mailbox"), F.col("ascii_domain")
-    special = emails.needs_unicode_tables(address)
-    parts = F.when(special, emails.unicode_parts(F.when(special, address))).otherwise(emails.ascii_parts(address))
-    split = (
-        apply_rules(requests, {"email": Rule(_no_fault)})
-        .withColumn("address", emails.bare_address(F.col("email")))
-        .withColumns({"display_name": emails.display_name(F.col("email")), "parts": parts})
-        .select("request_id", "email_code", "display_name", "address", "parts.*")
-    )
-    normalized = F.concat_ws("@", emails.canonical_mailbox(mailbox), "domain")
-    on_the_wire = F.concat_ws("@", emails.canonical_mailbox(mailbox), ascii_domain)
-    fault = first_code(
-        bad_format=~address.rlike(r"\A[^@]++@[^@]++\z"),
-        bad_mailbox=~emails.is_mailbox(mailbox),
-        bad_domain=~emails.is_host_name(ascii_domain),
-        reserved_domain=emails.is_reserved(ascii_domain),
-        too_long=F.greatest(*map(F.octet_length, (address, normalized, on_the_wire))) > MAX_EMAIL_LENGTH,
-    )
-    valid = F.isnull("code")
-    return split.withColumn("code", F.coalesce("email_code", fault)).select(
-        "request_id",
-        F.when(valid, normalized).alias("email"),
-        F.when(valid & mailbox.rlike(r"\A\p{ASCII}+\z"), on_the_wire).alias("ascii_email"),
-        F.when(valid, F.col("display_name")).alias("display_name"),
-        "code",
-    )
+    """Per request, the forms of its address under the international rules, else the error `code`."""
+    checked = with_international_emails(apply_rules(requests, {"email": Rule()}))
+    return checked.select("request_id", "email", "ascii_email", "display_name", _code("email").alias("code"))

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType
 
 from gradedesk.operators.columns import with_column_once
-from gradedesk.session import merges_small_partitions, shuffle_width
+from gradedesk.session import tasks_for
 
 _SLICE = "_slice"
-_SMALLEST_SLICE = 25_000
 _SAMPLES_PER_SLICE = 60
 
 
@@ -34,8 +33,8 @@ def _array_literal(items: list, item_type: DataType) -> Column:
 def _choose_cuts(keys: DataFrame) -> list[Row]:
     """Distinct, ascending keys that divide the rows evenly into at most one slice per shuffle partition."""
     size = keys.count()
-    slices = min(shuffle_width(keys), size // _SMALLEST_SLICE if merges_small_partitions(keys) else size)
-    if slices <= 1:
+    slices = tasks_for(keys, size)
+    if slices == 1:
         return []
     sample = keys.sample(min(1.0, _SAMPLES_PER_SLICE * slices / size), seed=0).collect()
     sample.sort(key=lambda key: [(value is not None, value) for value in key])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gradedesk.functions.averages import mean_score
 from gradedesk.operators.joins import Summary, lookup
 from gradedesk.operators.ordering import with_preceding
+from gradedesk.operators.scores.statistics import faculty_totals
 from gradedesk.schemas import SCORE_FIELDS
 from gradedesk.workspace import checkpointed
 
@@ -42,47 +43,52 @@ def with_found(calls: DataFrame, students: DataFrame) -> DataFrame:
     return lookup(calls, known, ["student_id"], spread_by=["seq"]).fillna(False, ["found"])
 
 
-def _faculty_movements(records: DataFrame) -> DataFrame:
-    """Per faculty, the rows and score total of `records` before and after their `new` values apply."""
-    moved = (F.col("new.faculty") != F.col("faculty")).alias("moved")
-    before = F.struct(F.lit(False).alias("after"), "faculty", "score")
-    after = F.struct(F.lit(True).alias("after"), _corrected("faculty"), _corrected("score"))
-    is_after = F.col("after")
+def _faculty_movements(students: DataFrame, newest: Summary) -> DataFrame:
+    """Per faculty that `newest` touches: the records moved in and out, and the gain of its score total."""
+    moved = F.col("new.faculty") != F.col("faculty")
+    leaving = F.struct(F.lit(-1).alias("sign"), "faculty", "score")
+    arriving = F.struct(F.lit(1).alias("sign"), _corrected("faculty"), _corrected("score"))
+    sign = F.col("sign")
     return (
-        records.select(moved, F.inline(F.array(before, after)))
+        newest.pair_with(students)
+        .select(moved.alias("moved"), F.inline(F.array(leaving, arriving)))
         .groupBy("faculty")
         .agg(
-            F.count_if(~is_after).alias("rows_before"),
-            F.count_if(is_after).alias("rows_after"),
-            F.count_if(is_after & F.col("moved")).alias("moved_in"),
-            F.count_if(~is_after & F.col("moved")).alias("moved_out"),
-            F.sum(F.when(is_after, 0).otherwise(F.col("score"))).alias("total_before"),
-            F.sum(F.when(is_after, F.col("score")).otherwise(0)).alias("total_after"),
+            F.count_if(F.col("moved") & (sign > 0)).alias("moved_in"),
+            F.count_if(F.col("moved") & (sign < 0)).alias("moved_out"),
+            F.sum(F.col("score").cast("long") * sign).alias("gain"),
         )
     )
 
 
-def faculty_average_shift(students: DataFrame, changes: DataFrame) -> DataFrame:
-    """How the changes would move each faculty's size and mean score."""
-    movements = _faculty_movements(students.join(newest_values(changes, ["faculty", "score"]), "id", "left"))
-    means = {
-        "avg_before": mean_score(F.col("total_before"), F.col("rows_before")),
-        "avg_after": mean_score(F.col("total_after"), F.col("rows_after")),
+def _before_and_after(totals: DataFrame, movements: DataFrame, how: str) -> DataFrame:
+    after = {
+        "rows_after": F.col("row_count") + F.col("moved_in") - F.col("moved_out"),
+        "total_after": F.col("score_total") + F.col("gain"),
     }
-    return movements.withColumns(means).drop("total_before", "total_after")
+    return movements.join(totals, "faculty", how).fillna(0).withColumns(after)
 
 
-def shifted_totals(totals: DataFrame, students: DataFrame, newest: Summary) -> DataFrame:
-    """The `faculty_totals` of the faculties that `newest` touches, found without recounting the others."""
-    movements = _faculty_movements(newest.pair_with(students))
-    known = movements.join(totals, "faculty", "left").fillna(0, ["row_count", "score_total"])
-    return known.select(
+def faculty_average_shift(students: DataFrame, changes: DataFrame) -> DataFrame:
+    """How the changes would move each faculty's size and mean score. Only the changed records are joined."""
+    newest = Summary(newest_values(changes, ["faculty", "score"]), ["id"])
+    return _before_and_after(faculty_totals(students), _faculty_movements(students, newest), "full").select(
         "faculty",
-        (F.col("row_count") + F.col("rows_after") - F.col("rows_before")).alias("row_count"),
-        (F.col("score_total") + F.col("total_after") - F.col("total_before")).alias("score_total"),
+        F.col("row_count").alias("rows_before"),
+        "rows_after",
+        "moved_in",
+        "moved_out",
+        mean_score(F.col("score_total"), F.col("row_count")).alias("avg_before"),
+        mean_score(F.col("total_after"), F.col("rows_after")).alias("avg_after"),
     )
 
 
+def shifted_totals(totals: DataFrame, students: DataFrame, newest: Summary) -> DataFrame:
+    """The `faculty_totals` of the faculties that `newest` touches, found without recounting the others."""
+    shifted = _before_and_after(totals, _faculty_movements(students, newest), "left")
+    return shifted.select("faculty", F.col("rows_after").alias("row_count"), F.col("total_after").alias("score_total"))
+
+
 def _effective_changes(students: DataFrame, changes: DataFrame) -> DataFrame:
     """`id`, `seq` and the record `before` and `after`, for each change that alters its record."""
     stored = students.select("id", F.struct(*SCORE_FIELDS).alias("stored"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gradedesk.functions.score_rules import in_bounds, person_key
 from gradedesk.operators.joins import Summary
+from gradedesk.session import tasks_for
 from gradedesk.workspace import cached, checkpointed
 
 _MAX_PASSES = 1000
@@ -35,6 +36,7 @@ def _cells(students: DataFrame, penalty: float) -> DataFrame:
         .withColumns(person_key())
         .groupBy(*person_key(), "course")
         .agg(F.count("*").alias("rows"), F.sum("score").alias("total"))
+        .repartition(tasks_for(students, students.count()), *person_key())
         .withColumn("share", F.col("rows") / (_person_total(F.col("rows")) + penalty))
     )
 

@@ -26,18 +26,20 @@ def store_appeals(appeals: DataFrame, store: str) -> DataFrame:
     return open_appeal_store(appeals.sparkSession, store).append(appeals.to(STORED_APPEALS))
 
 
-def take_in(requests: DataFrame, store: str, quarantine: str, *, step: Step | None = None) -> DataFrame:
+def take_in(
+    requests: DataFrame, store: str, quarantine: str, international_emails: bool = False, *, step: Step | None = None
+) -> DataFrame:
     """Store the valid `requests`, cleaned and under new ids, and quarantine the others with their errors.
 
     Returns the receipts, which are read back from the store and so carry the stored ids.
     """
     spark = requests.sparkSession
-    judged = checkpointed(validation.judge(requests))
+    judged = checkpointed(validation.judge(requests, international_emails))
     open_quarantine(spark, quarantine).append(validation.rejected(judged), step)
     return open_appeal_store(spark, store).append(validation.stamped(validation.accepted(judged)), step)
 
 
-def take_in_new(requests: DataFrame, store: str, quarantine: str) -> DataFrame:
+def take_in_new(requests: DataFrame, store: str, quarantine: str, international_emails: bool = False) -> DataFrame:
     """Like `take_in`, but passing over the requests that an earlier run stored or quarantined."""
     spark = requests.sparkSession
     # A damaged line has no id, so it is known by its text.
@@ -45,12 +47,14 @@ def take_in_new(requests: DataFrame, store: str, quarantine: str) -> DataFrame:
     stored = open_appeal_store(spark, store).read().select(F.col("request_id").cast("string").alias("known_as"))
     handled = open_quarantine(spark, quarantine).read().select(known_as).union(stored.dropna())
     new = requests.select("*", known_as).join(handled, "known_as", "left_anti").drop("known_as")
-    return take_in(new, store, quarantine)
+    return take_in(new, store, quarantine, international_emails)
 
 
-def run_intake(spark: SparkSession, landing: str, store: str, quarantine: str) -> DataFrame:
+def run_intake(
+    spark: SparkSession, landing: str, store: str, quarantine: str, international_emails: bool = False
+) -> DataFrame:
     """Take in the new requests of a landing folder and return their receipts. A rerun stores nothing twice."""
-    return take_in_new(read_appeal_requests(spark, landing), store, quarantine)
+    return take_in_new(read_appeal_requests(spark, landing), store, quarantine, international_emails)
 
 
 def quarantine_rejected(requests: DataFrame, quarantine: str) -> DataFrame:

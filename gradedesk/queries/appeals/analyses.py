@@ -56,7 +56,7 @@ def issue_hourly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counts per reason and hour after the requests have arrived as a stream."""
     location = scratch_folder(spark, "hourly-counts")
     replay = Replay.of_records(read_for_parsing(spark, data_dir, "appeal_requests"), scattered_by("request_id"))
-    replay.run(stream_hourly_counts, location=location)
+    replay.run(stream_hourly_counts, location=location, state_partitions=replay.state_partitions())
     return StoredTable(spark, location).read()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradedesk.operators.appeals import archive
 from gradedesk.plans import appeal_store, subscriber_directory
 from gradedesk.schemas import APPEALS
 from gradedesk.sources.json_lines import write_json_lines
@@ -36,12 +37,7 @@ def appeals_intake_incremental(spark: SparkSession, data_dir: str, first_run_unt
     earlier = requests.filter(F.col("received_at") < F.lit(first_run_until).cast("timestamp_ntz"))
     appeal_store.take_in_new(earlier, store, quarantine)
     appeal_store.take_in_new(requests, store, quarantine)
-    stored = appeal_store.open_appeal_store(spark, store).read()
-    return stored.groupBy(F.col("created_at").cast("date").alias("created_date")).agg(
-        F.count("*").alias("stored_appeals"),
-        F.count("request_id").alias("new_appeals"),
-        F.count_distinct("appeal_id").alias("distinct_ids"),
-    )
+    return archive.daily_totals(appeal_store.open_appeal_store(spark, store).read())
 
 
 def appeals_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,13 +121,15 @@ def students_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the corrections have arrived out of order, as a stream that is stopped and resumed."""
     location = scratch_score_table(spark, data_dir)
     replay = Replay.of_records(read_table(spark, data_dir, "student_changes"), scattered_by("seq"))
-    replay.run(stream_corrections, location=location)
+    replay.run(stream_corrections, location=location, state_partitions=replay.state_partitions())
     return read_scores(spark, location)
 
 
 def faculty_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored faculty summary after it has followed the stream of corrections."""
-    summary = scratch_folder(spark, "faculty-summary")
+    location, summary = scratch_score_table(spark, data_dir), scratch_folder(spark, "faculty-summary")
     replay = Replay.of_records(read_table(spark, data_dir, "student_changes"), scattered_by("seq"))
-    replay.run(stream_corrections, location=scratch_score_table(spark, data_dir), faculty_summary=summary)
+    replay.run(
+        stream_corrections, location=location, state_partitions=replay.state_partitions(), faculty_summary=summary
+    )
     return StoredTable(spark, summary).read().drop("score_total")

@@ -1,9 +1,12 @@
-"""A Spark session with the settings that suit this library's jobs."""
+"""Building a Spark session, and reading the settings by which the jobs size their work."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_FEWEST_ROWS_PER_TASK = 25_000
 _SETTINGS = {
     # Jobs checkpoint intermediate results; a long-running stream would otherwise keep them all.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -14,17 +17,31 @@ _SETTINGS = {
 }
 
 
-def build_session(app_name: str = "gradedesk", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and shuffle width come from spark-submit or `settings`."""
-    return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+def build_session(app_name: str = "gradedesk", overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Master, memory and shuffle width come from spark-submit or `overrides`."""
+    return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions into which the session of `rows` shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
-def merges_small_partitions(rows: DataFrame) -> bool:
-    """Whether the session of `rows` lets a shuffle of little data use fewer partitions than that."""
-    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
-    return all(rows.sparkSession.conf.get(name).lower() == "true" for name in settings)
+def tasks_for(rows: DataFrame, row_count: int) -> int:
+    """How many tasks should share that many rows: the shuffle width, or fewer if the session merges small ones."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    merges = all(rows.sparkSession.conf.get(name).lower() == "true" for name in switches)
+    return max(1, min(shuffle_width(rows), row_count // _FEWEST_ROWS_PER_TASK if merges else row_count))

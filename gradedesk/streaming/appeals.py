@@ -1,4 +1,4 @@
-"""Streams over support appeals. See `batches` for `checkpoint` and `interval`.
+"""Streams over support appeals. See `batches` for the arguments that they share.
 
 None of them sets a watermark: a problem of any age may be reported, so nothing is dropped as late.
 """
@@ -11,23 +11,34 @@ from gradedesk.plans.appeal_store import take_in
 from gradedesk.schemas import APPEALS, EPISODES, HOURLY_COUNTS
 from gradedesk.sources.landing import read_appeal_requests, read_records
 from gradedesk.sources.stored_table import REMOVED, Step, StoredTable
-from gradedesk.streaming.batches import for_each_batch
+from gradedesk.streaming.batches import for_each_batch, for_each_update
 from gradedesk.workspace import checkpointed
 
 
 def stream_intake(
-    spark: SparkSession, landing: str, store: str, quarantine: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    quarantine: str,
+    checkpoint: str,
+    interval: str | None = None,
+    international_emails: bool = False,
 ) -> StreamingQuery:
     """Take in appeal requests as they land. Each ends in the store or in the quarantine, once."""
 
     def store_batch(requests: DataFrame, step: Step) -> None:
-        take_in(requests, store, quarantine, step=step)
+        take_in(requests, store, quarantine, international_emails, step=step)
 
     return for_each_batch(read_appeal_requests(spark, landing, streaming=True), store_batch, checkpoint, interval)
 
 
 def stream_hourly_counts(
-    spark: SparkSession, landing: str, location: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    location: str,
+    checkpoint: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a stored count of accepted requests per reason and hour of the problem."""
     counts = StoredTable.open(spark, location, HOURLY_COUNTS, key=["hour_start", "issue"])
@@ -36,7 +47,7 @@ def stream_hourly_counts(
     def update(changed: DataFrame, step: Step) -> None:
         counts.merge(checkpointed(changed), step)
 
-    return for_each_batch(trends.hourly_counts(appeals), update, checkpoint, interval, "update")
+    return for_each_update(trends.hourly_counts(appeals), update, checkpoint, interval, state_partitions)
 
 
 def stream_episodes(

@@ -3,29 +3,40 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gradedesk.session import SHUFFLE_PARTITIONS, settings, shuffle_width
 from gradedesk.sources.stored_table import Step
 
-BatchJob = Callable[[DataFrame, Step], object]
+BatchJob = Callable[[DataFrame, Step], None]
 
 
-def for_each_batch(
-    stream: DataFrame, job: BatchJob, checkpoint: str, interval: str | None, output_mode: str = "append"
-) -> StreamingQuery:
+def _start(writer: DataStreamWriter, job: BatchJob, checkpoint: str, interval: str | None) -> StreamingQuery:
+    def run(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        job(batch, Step(f"stream {stream_id}", batch_id))
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.trigger(**trigger).foreachBatch(run).start(checkpointLocation=checkpoint)
+
+
+def for_each_batch(stream: DataFrame, job: BatchJob, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start `job` on the batches of `stream`, keeping the progress in the folder `checkpoint`.
 
     With an `interval` such as "1 minute" the stream runs until it is stopped; without one it takes
     what has landed and ends. After a failure Spark delivers the last batch again. It then comes with
     the same step, so stored tables that already have it skip the write.
-
-    A job on a streaming aggregate must read each batch exactly once, as that updates the stream's state.
     """
+    return _start(stream.writeStream, job, checkpoint, interval)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        job(batch, Step(f"stream {stream_id}", batch_id))
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(run)
-    return writer.start(checkpointLocation=checkpoint)
+def for_each_update(
+    aggregate: DataFrame, job: BatchJob, checkpoint: str, interval: str | None, state_partitions: int | None
+) -> StreamingQuery:
+    """Like `for_each_batch` for a streaming aggregate, whose batches hold the groups that have changed.
+
+    The job must read each batch exactly once, as that updates the state. The first start fixes the
+    number of `state_partitions` for good; it defaults to the session's shuffle width.
+    """
+    with settings(aggregate.sparkSession, {SHUFFLE_PARTITIONS: str(state_partitions or shuffle_width(aggregate))}):
+        return _start(aggregate.writeStream.outputMode("update"), job, checkpoint, interval)

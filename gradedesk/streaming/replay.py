@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gradedesk.session import SHUFFLE_PARTITIONS
 from gradedesk.sources.csv_uploads import write_uploads
 from gradedesk.sources.files import Folder
 from gradedesk.sources.json_lines import write_json_lines
@@ -14,6 +15,7 @@ from gradedesk.workspace import scratch_folder
 
 _DELIVERY = "delivery"
 _DELIVERIES = 3
+_BYTES_PER_STATE_PARTITION = 2 * 1024**2
 
 
 def scattered_by(key: str, deliveries: int = _DELIVERIES) -> Column:
@@ -50,13 +52,18 @@ class Replay:
         write(rows.withColumn(_DELIVERY, delivery), f"{replay.folder}/waiting", _DELIVERY)
         return replay
 
-    def run(self, stream_job: Callable[..., StreamingQuery], **locations: str) -> None:
+    def state_partitions(self) -> int:
+        """As many as the files can keep busy. Every partition of a stream's state costs a file per batch."""
+        useful = Folder(self.spark, self.folder).size() // _BYTES_PER_STATE_PARTITION + 1
+        return min(useful, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
+
+    def run(self, stream_job: Callable[..., StreamingQuery], **arguments: object) -> None:
         """Land one delivery at a time. After each, the job resumes from its checkpoint, catches up and stops."""
         waiting, landing = (Folder(self.spark, f"{self.folder}/{name}") for name in ("waiting", "landing"))
         landing.create()
 
         def catch_up() -> None:
-            stream = stream_job(self.spark, landing=landing.uri(), checkpoint=f"{self.folder}/checkpoint", **locations)
+            stream = stream_job(self.spark, landing=landing.uri(), checkpoint=f"{self.folder}/checkpoint", **arguments)
             stream.awaitTermination()
 
         deliveries = sorted(waiting.names(), key=lambda name: int(name.removeprefix(f"{_DELIVERY}=")))

@@ -1,4 +1,4 @@
-"""Streams that keep the stored score table current. See `batches` for `checkpoint` and `interval`."""
+"""Streams that keep the stored score table current. See `batches` for the arguments that they share."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from gradedesk.schemas import FACULTY_SUMMARY, STUDENT_CHANGES, STUDENT_REQUESTS
 from gradedesk.sources.csv_uploads import number_lines, scan_text
 from gradedesk.sources.landing import read_records
 from gradedesk.sources.stored_table import REMOVED, Step, StoredTable
-from gradedesk.streaming.batches import for_each_batch
+from gradedesk.streaming.batches import for_each_batch, for_each_update
 
 
 def stream_csv_uploads(
@@ -59,6 +59,7 @@ def stream_corrections(
     location: str,
     checkpoint: str,
     interval: str | None = None,
+    state_partitions: int | None = None,
     faculty_summary: str | None = None,
 ) -> StreamingQuery:
     """Apply corrections that land late, out of order or twice, so that each field's newest value wins.
@@ -79,4 +80,4 @@ def stream_corrections(
         table.merge(corrections.corrected_records(students, newest), step)
 
     changes = read_records(spark, landing, STUDENT_CHANGES, streaming=True)
-    return for_each_batch(corrections.newest_values(changes), correct, checkpoint, interval, "update")
+    return for_each_update(corrections.newest_values(changes), correct, checkpoint, interval, state_partitions)

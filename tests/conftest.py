@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gradedesk.session import build_session
+from gradedesk.session import build_session, settings
 from tests.awkward_data import awkward_tables
-from tests.support import AS_IF_LARGE, FAR_TIME_ZONE, settings, write_data_folder
+from tests.support import AS_IF_LARGE, FAR_TIME_ZONE, write_data_folder
 
 
 @pytest.fixture(scope="session")

@@ -28,19 +28,6 @@ AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.
 FAR_TIME_ZONE = {"spark.sql.session.timeZone": "America/St_Johns"}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def _arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 

@@ -66,6 +66,14 @@ def test_the_store_holds_the_receipts_as_plain_json_lines(spark, tmp_path, store
     }
 
 
+def test_the_intake_can_follow_the_international_address_rules(spark, tmp_path, store, quarantine):
+    lines = [request_line(n, appeal_body(email=text)) for n, text in enumerate(["Яна <я@ПРИМЕР.рф>", "a@b.test"])]
+    landing = write_files(tmp_path / "landing", {"1.json": "".join(lines)})
+    receipts = appeal_store.run_intake(spark, landing, store, quarantine, international_emails=True)
+    assert_same_rows(receipts.select("email"), [("я@пример.рф",)])
+    assert StoredTable(spark, quarantine).read().first().errors == [("email", "reserved_domain")]
+
+
 def test_intake_runs_store_nothing_twice_even_after_a_stop(spark, tmp_path, store, quarantine):
     damaged = ['{"request_id": 3, "rece', json.dumps({"request_id": 4, "body": appeal_body()})]
     first = request_line(1, appeal_body()) + request_line(2, appeal_body(phone="")) + "\n".join(damaged)

@@ -14,9 +14,10 @@ from gradedesk.operators.appeals import forecast, subscribers
 from gradedesk.operators.scores import difficulty, people, prediction
 from gradedesk.queries.catalog import QUERIES
 from gradedesk.schemas import APPEALS, PERSON, STUDENTS
+from gradedesk.session import settings
 from gradedesk.sources.tables import read_table
 from tests import brute_force
-from tests.support import AS_IF_LARGE, FAR_TIME_ZONE, assert_same_rows, frame, read_rows, settings
+from tests.support import AS_IF_LARGE, FAR_TIME_ZONE, assert_same_rows, frame, read_rows
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from gradedesk.operators.components import connected_components
 from gradedesk.operators.joins import Summary, lookup, salted_join
 from gradedesk.operators.ordering import numbered, numbered_within, with_preceding
+from gradedesk.session import settings
 from tests import brute_force
-from tests.support import assert_same_rows, frame, physical_plan, settings
+from tests.support import assert_same_rows, frame, physical_plan
 
 ROWS = 6000
 

@@ -7,10 +7,11 @@ import pytest
 from gradedesk.operators.appeals import validation
 from gradedesk.operators.scores import uploads
 from gradedesk.queries.catalog import QUERIES
+from gradedesk.session import settings
 from gradedesk.sources.csv_uploads import read_uploads
 from gradedesk.sources.tables import read_table
 from tests.awkward_data import HEADER
-from tests.support import physical_plan, settings, write_files
+from tests.support import physical_plan, write_files
 
 
 @pytest.fixture(autouse=True)

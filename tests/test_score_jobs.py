@@ -12,11 +12,12 @@ from gradedesk.plans.score_table import open_score_table, read_scores
 from gradedesk.queries.catalog import QUERIES
 from gradedesk.queries.sql import duckdb_sql
 from gradedesk.schemas import REPORT_REQUESTS, STUDENT_BATCHES, STUDENT_CHANGES, STUDENT_REQUESTS, STUDENTS
+from gradedesk.session import settings
 from gradedesk.sources.csv_uploads import read_uploads
 from gradedesk.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.awkward_data import HEADER, NOW, VALID_RECORD, record_body
-from tests.support import assert_same_rows, frame, read_rows, run_sql, settings, stopped_before_commit, write_files
+from tests.support import assert_same_rows, frame, read_rows, run_sql, stopped_before_commit, write_files
 
 OLD = [(3, "А", "а", "Ф", "К", 10), (7, "Б", "б", "Ф", "К", 20)]
 NEW = tuple(VALID_RECORD.values())
