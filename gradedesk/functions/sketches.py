@@ -11,9 +11,9 @@ _LOG2_SIZE = 14
 _PARTITIONS_PER_SHARD = 256
 
 
-def distinct_sketch(*columns: Column | str) -> Column:
-    """An aggregate that sketches the distinct combinations of `columns`. Empty text is a value too."""
-    return F.theta_sketch_agg(F.xxhash64(*columns), _LOG2_SIZE)
+def distinct_sketch(hashes: Column | str) -> Column:
+    """An aggregate that sketches distinct 64-bit hashes. Text must be hashed, as a sketch would skip empty text."""
+    return F.theta_sketch_agg(hashes, _LOG2_SIZE)
 
 
 def merged_sketch(sketch: Column | str) -> Column:

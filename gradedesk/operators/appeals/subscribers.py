@@ -87,7 +87,7 @@ def rolling_subscribers(appeals: DataFrame) -> DataFrame:
     """
     days = (
         appeals.groupBy(F.col("created_at").cast("date").alias("day"), sketch_shard())
-        .agg(F.count("*").alias("appeals"), distinct_sketch(subscriber_of(F.col("phone"))).alias("sketch"))
+        .agg(F.count("*").alias("appeals"), distinct_sketch(F.xxhash64(subscriber_of(F.col("phone")))).alias("sketch"))
         .groupBy("day")
         .agg(F.sum("appeals").alias("appeals"), merged_sketch("sketch").alias("sketch"))
     )

@@ -54,9 +54,9 @@ def top_students(students: DataFrame, places: int = 10, min_rows: int = 5) -> Da
 
 def estimate_people(students: DataFrame) -> DataFrame:
     """Estimated distinct people and courses per faculty and, merged from those sketches, overall."""
-    shards = students.groupBy("faculty", sketch_shard()).agg(
-        F.count("*").alias("rows"), distinct_sketch(*PERSON).alias("people"), distinct_sketch("course").alias("courses")
-    )
+    hashed = students.select("faculty", F.xxhash64(*PERSON).alias("people"), F.xxhash64("course").alias("courses"))
+    sketches = (distinct_sketch(name).alias(name) for name in ("people", "courses"))
+    shards = hashed.groupBy("faculty", sketch_shard()).agg(F.count("*").alias("rows"), *sketches)
     return (
         shards.rollup("faculty")
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradedesk.operators.joins import Summary
-from gradedesk.sources.files import Folder
+from gradedesk.sources.files import Folder, spread_if_small
 from gradedesk.sources.landing import decoded_path, landing_reader
 from gradedesk.workspace import checkpointed
 
@@ -45,7 +45,7 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
         "line_no": F.monotonically_increasing_id(),
         "record_no": F.when(F.col("line_text") != "", F.monotonically_increasing_id()),
     }
-    lines = checkpointed(scanned.withColumns(serials))
+    lines = checkpointed(spread_if_small(scanned.withColumns(serials), folder))
     file_id = _file_id(F.col("path"), Folder(lines.sparkSession, folder))
     in_file = Window.partitionBy(file_id).orderBy(F.length("path"), "path", "block")
 

@@ -2,7 +2,10 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_SPLIT_BYTES = 128 * 1024**2
+_SMALLEST_TASK_BYTES = 256 * 1024
 
 
 class Folder:
@@ -74,3 +77,13 @@ class Folder:
             raise FileExistsError(destination.toString())
         if not self._system.rename(self._child(name), destination):
             raise OSError(f"could not move {name} to {destination.toString()}")
+
+
+def spread_if_small(rows: DataFrame, source: str) -> DataFrame:
+    """Deal out `rows` evenly if their files at `source` are too small to give every core a full split.
+
+    That is worth a shuffle only before work that costs far more, such as parsing.
+    """
+    size, cores = Folder(rows.sparkSession, source).size(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else rows

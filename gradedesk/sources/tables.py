@@ -3,11 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradedesk.schemas import INPUT_TABLES
-from gradedesk.sources.files import Folder
-
-# Spark makes no splits under 4 MiB, though a sixteenth of that in packed raw text already keeps a core busy.
-_SMALLEST_SPLIT = 4 * 1024**2
-_SMALLEST_PARSE_TASK = _SMALLEST_SPLIT // 16
+from gradedesk.sources.files import spread_if_small
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,8 +17,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_table`, but a table too small to be split for all cores is dealt out to them first."""
-    rows = read_table(spark, data_dir, name)
-    size, cores = Folder(spark, table_path(data_dir, name)).size(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _SMALLEST_PARSE_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT else rows
+    """Like `read_table`, for a table of raw text that should be parsed by all cores however small it is."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
