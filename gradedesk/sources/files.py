@@ -20,8 +20,10 @@ class Folder:
     def _child(self, name: str):
         return self._make_path(self._path, name)
 
-    def uri(self) -> str:
-        """The absolute location, with its scheme."""
+    def existing_uri(self) -> str:
+        """The absolute location, with its scheme. Fails if nothing is there."""
+        if not self._system.exists(self._path):
+            raise FileNotFoundError(self._path.toString())
         return self._path.toString()
 
     def depth(self) -> int:

@@ -83,12 +83,12 @@ class StoredTable:
     ) -> "StoredTable":
         """Open the table, creating it if it is absent. An existing table is left untouched.
 
-        A new table is empty, or holds the dataset at `start_from`. That dataset is read in place,
-        never copied or changed, so it must stay as it is.
+        A new table is empty, or holds the unpartitioned dataset at `start_from`. That dataset is
+        read in place, never copied or changed, so it must stay as it is.
         """
         table = cls(spark, location)
         if not table.exists():
-            folders = [Folder(spark, start_from).uri()] if start_from else []
+            folders = [Folder(spark, start_from).existing_uri()] if start_from else []
             layout = {"schema": schema.toNullable().jsonValue(), "key": list(key), "format": file_format}
             table._publish(layout | {"layers": [folders], "marks": {}})
         elif table.schema.simpleString() != schema.simpleString():

@@ -61,10 +61,10 @@ class Replay:
         """Land one delivery at a time. After each, the job resumes from its checkpoint, catches up and stops."""
         waiting, landing = (Folder(self.spark, f"{self.folder}/{name}") for name in ("waiting", "landing"))
         landing.create()
+        folders = {"landing": landing.existing_uri(), "checkpoint": f"{self.folder}/checkpoint"}
 
         def catch_up() -> None:
-            stream = stream_job(self.spark, landing=landing.uri(), checkpoint=f"{self.folder}/checkpoint", **arguments)
-            stream.awaitTermination()
+            stream_job(self.spark, **folders, **arguments).awaitTermination()
 
         deliveries = sorted(waiting.names(), key=lambda name: int(name.removeprefix(f"{_DELIVERY}=")))
         for name in deliveries:

@@ -27,7 +27,9 @@ def test_a_new_table_is_empty_and_reopening_keeps_its_rows(spark, table):
     assert_same_rows(reopened(table).read(), [(1, "a")])
 
 
-def test_an_absent_table_or_another_schema_is_an_error(spark, table, tmp_path):
+def test_an_absent_table_or_dataset_or_another_schema_is_an_error(spark, table, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        StoredTable.open(spark, str(tmp_path / "elsewhere"), table.schema, start_from=str(tmp_path / "nothing"))
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path / "elsewhere")).read()
     with pytest.raises(ValueError, match="holds"):

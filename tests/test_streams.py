@@ -1,10 +1,11 @@
 """A stream that is killed in the middle of a batch ends, once resumed, as if nothing had happened."""
 
 import itertools
+import json
 
 import pytest
 
-from gradedesk.plans import score_edits, score_loads
+from gradedesk.plans import score_edits, score_loads, single_records
 from gradedesk.queries.catalog import QUERIES
 from gradedesk.queries.scores.inputs import scratch_score_table
 from gradedesk.queries.sql import duckdb_sql
@@ -14,7 +15,7 @@ from gradedesk.sources.tables import read_table
 from gradedesk.streaming import appeals, scores
 from gradedesk.streaming.replay import Replay, ascending_by, scattered_by
 from tests import brute_force
-from tests.awkward_data import NOW, record_body
+from tests.awkward_data import NOW, VALID_RECORD, record_body
 from tests.support import assert_same_rows, frame, read_rows, run_sql, stopped_before_commit
 
 
@@ -71,6 +72,29 @@ def test_corrections_with_their_summary(spark, awkward_dir, scattered, expected,
     assert_same_rows(StoredTable(spark, summary).read().drop("score_total"), expected("faculty_average_stream"))
 
 
+def test_a_running_stream_keeps_the_summary_current_after_each_file(spark, tmp_path):
+    location, summary = str(tmp_path / "scores"), str(tmp_path / "summary")
+    single_records.add_record(spark, location, **VALID_RECORD)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    checkpoint = str(tmp_path / "progress")
+    stream = scores.stream_corrections(spark, str(landing), location, checkpoint, "100 milliseconds", 1, summary)
+    try:
+        for change, summarized in [
+            ({"seq": 2, "score": 0}, ("Ф", 1, 0, 0.0)),
+            ({"seq": 1, "score": 50, "faculty": "Я"}, ("Я", 1, 0, 0.0)),
+        ]:
+            draft = tmp_path / "draft"
+            draft.write_text(json.dumps(change | {"student_id": 1}))
+            draft.rename(landing / f"{change['seq']}.json")
+            # The first wait may end on a listing that began just before the file landed.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            assert_same_rows(StoredTable(spark, summary).read(), [summarized])
+    finally:
+        stream.stop()
+
+
 def test_calls(spark, awkward_dir):
     location, requests = scratch_score_table(spark, awkward_dir), read_table(spark, awkward_dir, "student_requests")
     replay = Replay.of_records(requests, ascending_by(requests, "seq", deliveries=2))
