@@ -43,7 +43,7 @@ def judge_files(files: DataFrame, appeals: DataFrame) -> DataFrame:
     """Give each of `files(file_name, file_text)` an `outcome`, and the imported ones their nine columns.
 
     The outcome is `unreadable` (no complete, well-typed document), `misnamed` (not called
-    `appeal_<appeal_id>.json`), `present` (already in `appeals`) or `imported`.
+    `appeal_<appeal_id>.json`), `present` (already in `appeals`) or `imported`. Only the first two keep their text.
     """
     members = F.col("members")
     documents = (
@@ -52,18 +52,17 @@ def judge_files(files: DataFrame, appeals: DataFrame) -> DataFrame:
         .withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
     )
     proper_name = F.concat(F.lit("appeal_"), "appeal_id", F.lit(".json"))
-    # File names are unique, while any number of copies may carry the same id.
-    stored = appeals.select(proper_name.alias("file_name"), F.lit(True).alias("stored"))
-    outcome = first_code(
-        unreadable=reduce(operator.or_, map(F.isnull, APPEALS.names)),
-        misnamed=F.col("file_name") != proper_name,
-        present=F.col("stored"),
-    ).otherwise("imported")
+    fault = first_code(
+        unreadable=reduce(operator.or_, map(F.isnull, APPEALS.names)), misnamed=F.col("file_name") != proper_name
+    )
+    faulty_text = F.when(F.col("fault").isNotNull(), F.col("file_text")).alias("file_text")
+    # The join is on file names, which are unique, while any number of copies may carry the same id.
+    stored = appeals.select(proper_name.alias("file_name"), F.lit("present").alias("if_stored"))
     values = (F.when(F.col("outcome") == "imported", F.col(name)).alias(name) for name in APPEALS.names)
     return (
-        select_once(documents, "file_name", "file_text", *APPEALS.names)
+        select_once(documents.withColumn("fault", fault), "file_name", faulty_text, "fault", *APPEALS.names)
         .join(stored, "file_name", "left")
-        .withColumn("outcome", outcome)
+        .withColumn("outcome", F.coalesce("fault", "if_stored", F.lit("imported")))
         .select("file_name", "file_text", "outcome", *values)
     )
 

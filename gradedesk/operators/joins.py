@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gradedesk.session import shuffle_width
 from gradedesk.workspace import checkpointed
@@ -67,13 +68,16 @@ class Summary:
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self.key = list(key)
-        measures = Observation()
-        sizes = F.count("*").alias("rows"), _total_bytes(rows.columns).alias("all"), _total_bytes(key).alias("keys")
-        self.rows = checkpointed(rows.observe(measures, *sizes))
-        measured, limit = measures.get, _broadcast_limit(rows.sparkSession)
+        measures = {"rows": F.count("*"), "row_bytes": _total_bytes(rows.columns), "key_bytes": _total_bytes(key)}
+        if isinstance(rows.schema[key[0]].dataType, IntegralType):
+            measures |= {"lowest": F.min(key[0]), "highest": F.max(key[0])}
+        observation = Observation()
+        self.rows = checkpointed(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+        measured, limit = observation.get, _broadcast_limit(rows.sparkSession)
         self.row_count = measured["rows"]
-        self._rows_are_small = measured["all"] <= limit
-        self._keys_are_small = measured["keys"] <= limit
+        self._rows_are_small = measured["row_bytes"] <= limit
+        self._keys_are_small = measured["key_bytes"] <= limit
+        self._key_range = (measured["lowest"], measured["highest"]) if "lowest" in measured else None
 
     def attach_to(self, details: DataFrame, *, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """`details`, in which any key may be hot, with the summary's columns."""
@@ -84,17 +88,21 @@ class Summary:
     def pair_with(self, table: DataFrame) -> DataFrame:
         """The summary's rows joined to their matches in a `table` that has one row per key."""
         if self._rows_are_small:
-            return table.join(F.broadcast(self.rows), self.key)
+            return self._in_key_range(table).join(F.broadcast(self.rows), self.key)
         return self.matching(table).join(self.rows, self.key)
 
     def matching(self, table: DataFrame) -> DataFrame:
         """The rows of `table` whose key is in the summary."""
-        return table.join(self._keys(), self.key, "left_semi")
+        return self._in_key_range(table).join(self._keys(), self.key, "left_semi")
 
     def not_matching(self, table: DataFrame) -> DataFrame:
         """The rows of `table` whose key isn't in the summary."""
         return table.join(self._keys(), self.key, "left_anti")
 
+    def _in_key_range(self, table: DataFrame) -> DataFrame:
+        """Unlike a join, this filter reaches the scan, which then skips the row groups of far-off ids."""
+        return table.filter(F.col(self.key[0]).between(*self._key_range)) if self._key_range else table
+
     def _keys(self) -> DataFrame:
         keys = self.rows.select(self.key)
         return F.broadcast(keys) if self._keys_are_small else keys

@@ -2,6 +2,9 @@
 
 The input is `lines(file_id, line_no, line_text)`. A file's lowest line is its header and every other
 non-empty line a record. Lines are judged where they lie, so a huge file is as parallel as many small ones.
+
+Lines that were read from a folder are *counted*: `line_no` starts at 1, and `record_no` gives each
+record's place in its file. That saves searching for the header and sorting the records.
 """
 
 from pyspark.sql import DataFrame
@@ -20,9 +23,14 @@ CSV_COLUMNS = {"lastname": "Фамилия", "firstname": "Имя", "faculty": "
 LINE_KEY = ("file_id", "line_no")
 
 
+def _are_counted(lines: DataFrame) -> bool:
+    return "record_no" in lines.columns
+
+
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file, the header's line number and the index of each field's column."""
-    headers = lines.groupBy("file_id").agg(
+    candidates = lines.filter(F.col("line_no") == 1) if _are_counted(lines) else lines
+    headers = candidates.groupBy("file_id").agg(
         F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
     )
     indexes = F.array(*(column_index(F.col("names"), name) for name in CSV_COLUMNS.values()))
@@ -79,11 +87,10 @@ def _records_of(files: DataFrame, parsed: DataFrame) -> DataFrame:
 def numbered_records(parsed: DataFrame, receipts: DataFrame, first_id: int) -> DataFrame:
     """The records of the files that load, with consecutive ids from `first_id` by file and line.
 
-    Lines that already carry `record_no`, their count from 1 among their file's records, aren't
-    shuffled: it is enough to number the files.
+    Counted lines aren't shuffled, as it is enough to number their files.
     """
     files = _loadable_files(receipts)
-    if "record_no" not in parsed.columns:
+    if not _are_counted(parsed):
         return numbered(_records_of(files, parsed), "id", LINE_KEY, first=first_id)
     files = numbered(files, "first_id", ["file_id"], first=first_id, weight="rows_loaded")
     return _records_of(files, parsed).withColumn("id", F.col("first_id") + (F.col("record_no") - 1))

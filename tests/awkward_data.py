@@ -196,7 +196,8 @@ def _appeals(rng: random.Random) -> list[tuple]:
 
     contents = [content() for _ in range(350)]
     contents += contents[:1] * 150 + rng.choices(contents, k=40)
-    return [(f"{rng.choice('aAя😀\ufffd')}{number}", *row, _moment(rng)) for number, row in enumerate(contents)]
+    initials = "aAя😀\N{REPLACEMENT CHARACTER}"
+    return [(f"{rng.choice(initials)}{number}", *row, _moment(rng)) for number, row in enumerate(contents)]
 
 
 def _appeal_files(appeals: list[tuple]) -> list[tuple]:

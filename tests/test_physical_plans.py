@@ -5,6 +5,7 @@ import re
 import pytest
 
 from gradedesk.operators.appeals import validation
+from gradedesk.operators.joins import Summary
 from gradedesk.operators.scores import uploads
 from gradedesk.queries.catalog import QUERIES
 from gradedesk.session import settings
@@ -26,6 +27,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     assert "struct<faculty:string,score:int>" in physical_plan(QUERIES["average_by_faculty"](spark, sample_dir))
 
 
+def test_a_few_changed_ids_narrow_the_scan_of_the_table(spark, sample_dir):
+    changed = Summary(spark.range(40, 43), ["id"]).pair_with(read_table(spark, sample_dir, "students"))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,40\), LessThanOrEqual\(id,42\)", physical_plan(changed))
+
+
 def test_validation_parses_each_body_once_in_the_jvm_without_a_shuffle(spark, sample_dir):
     plan = physical_plan(validation.accepted(validation.judge(read_table(spark, sample_dir, "appeal_requests"))))
     assert plan.count("parseJson") == 1
