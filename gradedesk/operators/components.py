@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradedesk.operators.joins import Summary
+from gradedesk.workspace import written
 
 _ENDS = ["one", "other"]
 
@@ -43,12 +44,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one before, so a chain of n nodes needs about log n passes. This follows the local contraction
     of Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
     """
-    graph = Summary(edges.select(_ENDS), _ENDS)
+    graph = written(edges.select(_ENDS))
     levels = []
     for seed in count():
-        levels.append(Summary(_leaders(graph.rows, seed), ["node"]))
-        graph = Summary(_contract(graph.rows, levels[-1]), _ENDS)
-        if graph.row_count == 0:
+        levels.append(Summary(_leaders(graph, seed), ["node"]))
+        graph = written(_contract(graph, levels[-1]))
+        if graph.isEmpty():
             break
 
     resolved = levels.pop()

@@ -15,6 +15,12 @@ from gradedesk.workspace import checkpointed
 
 _SALT = "_salt"
 _SMALLEST_HOT_SHARE = 1e-4
+# Salts reach the tasks by hash, and only a few of them would land unevenly.
+_FEWEST_SALTS = 64
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return max(shuffle_width(rows), _FEWEST_SALTS)
 
 
 def lookup(
@@ -25,7 +31,7 @@ def lookup(
     Only the table rows that are asked for are copied, once for each salt in use. When the calls are
     few, their keys are broadcast and the table isn't shuffled at all, which an outer join alone can't do.
     """
-    salted = calls.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(calls))))
+    salted = calls.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(_salt_count(calls))))
     answers = salted.select(*key, _SALT).distinct().join(table, list(key))
     return salted.join(answers.repartition(*key, _SALT), [*key, _SALT], how).drop(_SALT)
 
@@ -41,7 +47,7 @@ def salted_join(
     key_hash = F.xxhash64(*(F.col(name).cast(details.schema[name].dataType) for name in key))
     hashes = details.select(key_hash.alias("hash")).coalesce(width)
     hot = hashes.freqItems(["hash"], max(0.5 / width, _SMALLEST_HOT_SHARE)).first()[0]
-    salts = F.when(key_hash.isin(hot), width).otherwise(1).cast("long")
+    salts = F.when(key_hash.isin(hot), _salt_count(details)).otherwise(1).cast("long")
     spread = details.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*key, _SALT], how).drop(_SALT)
@@ -68,13 +74,12 @@ class Summary:
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self.key = list(key)
-        measures = {"rows": F.count("*"), "row_bytes": _total_bytes(rows.columns), "key_bytes": _total_bytes(key)}
+        measures = {"row_bytes": _total_bytes(rows.columns), "key_bytes": _total_bytes(key)}
         if isinstance(rows.schema[key[0]].dataType, IntegralType):
             measures |= {"lowest": F.min(key[0]), "highest": F.max(key[0])}
         observation = Observation()
         self.rows = checkpointed(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
         measured, limit = observation.get, _broadcast_limit(rows.sparkSession)
-        self.row_count = measured["rows"]
         self._rows_are_small = measured["row_bytes"] <= limit
         self._keys_are_small = measured["key_bytes"] <= limit
         self._key_range = (measured["lowest"], measured["highest"]) if "lowest" in measured else None
@@ -105,4 +110,5 @@ class Summary:
 
     def _keys(self) -> DataFrame:
         keys = self.rows.select(self.key)
-        return F.broadcast(keys) if self._keys_are_small else keys
+        # Without a shuffle of the keys, the table could be made to follow their few partitions.
+        return F.broadcast(keys) if self._keys_are_small else keys.repartition(*self.key)

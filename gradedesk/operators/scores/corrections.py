@@ -32,9 +32,14 @@ def _corrected(field: str) -> Column:
     return F.coalesce(F.col("new")[field], field).alias(field)
 
 
-def corrected_records(students: DataFrame, newest: Summary) -> DataFrame:
-    """The records that a summary of `newest_values` names, as they stand afterwards. Unknown ids give nothing."""
-    return newest.pair_with(students).select("id", *map(_corrected, SCORE_FIELDS))
+def touched_records(students: DataFrame, newest: DataFrame) -> DataFrame:
+    """The records that `newest_values` names, each with its `new` values. Unknown ids give nothing."""
+    return Summary(newest, ["id"]).pair_with(students)
+
+
+def corrected_records(touched: DataFrame) -> DataFrame:
+    """The `touched_records` as they stand afterwards."""
+    return touched.select("id", *map(_corrected, SCORE_FIELDS))
 
 
 def with_found(calls: DataFrame, students: DataFrame) -> DataFrame:
@@ -43,15 +48,14 @@ def with_found(calls: DataFrame, students: DataFrame) -> DataFrame:
     return lookup(calls, known, ["student_id"], spread_by=["seq"]).fillna(False, ["found"])
 
 
-def _faculty_movements(students: DataFrame, newest: Summary) -> DataFrame:
-    """Per faculty that `newest` touches: the records moved in and out, and the gain of its score total."""
+def _faculty_movements(touched: DataFrame) -> DataFrame:
+    """Per faculty of the `touched_records`: those moved in and out, and the gain of its score total."""
     moved = F.col("new.faculty") != F.col("faculty")
     leaving = F.struct(F.lit(-1).alias("sign"), "faculty", "score")
     arriving = F.struct(F.lit(1).alias("sign"), _corrected("faculty"), _corrected("score"))
     sign = F.col("sign")
     return (
-        newest.pair_with(students)
-        .select(moved.alias("moved"), F.inline(F.array(leaving, arriving)))
+        touched.select(moved.alias("moved"), F.inline(F.array(leaving, arriving)))
         .groupBy("faculty")
         .agg(
             F.count_if(F.col("moved") & (sign > 0)).alias("moved_in"),
@@ -71,8 +75,8 @@ def _before_and_after(totals: DataFrame, movements: DataFrame, how: str) -> Data
 
 def faculty_average_shift(students: DataFrame, changes: DataFrame) -> DataFrame:
     """How the changes would move each faculty's size and mean score. Only the changed records are joined."""
-    newest = Summary(newest_values(changes, ["faculty", "score"]), ["id"])
-    return _before_and_after(faculty_totals(students), _faculty_movements(students, newest), "full").select(
+    touched = touched_records(students, newest_values(changes, ["faculty", "score"]))
+    return _before_and_after(faculty_totals(students), _faculty_movements(touched), "full").select(
         "faculty",
         F.col("row_count").alias("rows_before"),
         "rows_after",
@@ -83,9 +87,9 @@ def faculty_average_shift(students: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def shifted_totals(totals: DataFrame, students: DataFrame, newest: Summary) -> DataFrame:
-    """The `faculty_totals` of the faculties that `newest` touches, found without recounting the others."""
-    shifted = _before_and_after(totals, _faculty_movements(students, newest), "left")
+def shifted_totals(totals: DataFrame, touched: DataFrame) -> DataFrame:
+    """The new `faculty_totals` of the faculties with `touched_records`, found without recounting the others."""
+    shifted = _before_and_after(totals, _faculty_movements(touched), "left")
     return shifted.select("faculty", F.col("rows_after").alias("row_count"), F.col("total_after").alias("score_total"))
 
 

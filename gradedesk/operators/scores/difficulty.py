@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gradedesk.functions.score_rules import in_bounds, person_key
 from gradedesk.operators.joins import Summary
 from gradedesk.session import tasks_for
-from gradedesk.workspace import cached, checkpointed
+from gradedesk.workspace import cached, written
 
 _MAX_PASSES = 1000
 # Means nearer to 0 than this are held to the accuracy of this one, as no relative error can be met at 0.
@@ -84,14 +84,14 @@ def _solve(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
         F.sum(residual * scaled_residual) + F.sum(residual) * common_shift,
         F.max(F.abs(residual) / F.col("row_sum")) / F.greatest(F.min(F.abs("adjusted_mean")), F.lit(_SMALLEST_MEAN)),
     )
-    state = checkpointed(_initial_state(cells, penalty))
+    state = written(_initial_state(cells, penalty))
     previous_energy = float("inf")
     for _pass in range(_MAX_PASSES):
         shift, energy, relative_error = state.agg(*progress).first()
         if relative_error is None or relative_error <= tolerance:
             return state
         turned = state.withColumn("direction", scaled_residual + shift + direction * (energy / previous_energy))
-        state = checkpointed(_with_response(turned, cells, penalty))
+        state = written(_with_response(turned, cells, penalty))
         stride = energy / state.agg(F.sum(direction * F.col("response"))).first()[0]
         state = state.withColumns(
             {

@@ -12,7 +12,9 @@ from gradedesk.operators.ordering import numbered
 
 def largest_id(students: DataFrame, also_taken: int | None = None) -> int:
     """The largest of the ids in use and `also_taken`, or 0 if there is none."""
-    return students.agg(F.coalesce(F.greatest(F.max("id"), F.lit(also_taken)), F.lit(0))).first()[0]
+    # The filter lets the scan skip every row group that holds no higher id.
+    higher = students if also_taken is None else students.filter(F.col("id") > also_taken)
+    return higher.agg(F.coalesce(F.max("id"), F.lit(also_taken or 0))).first()[0]
 
 
 def assign_ids(records: DataFrame, order: Sequence[str], students: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradedesk.functions.score_rules import is_complete
-from gradedesk.operators.joins import Summary
 from gradedesk.operators.scores import corrections, inserts, record_calls
 from gradedesk.operators.scores.record_calls import creates_record, method_is
 from gradedesk.plans.score_table import LAST_CREATED_ID, open_score_table
@@ -61,8 +60,8 @@ def create_records(requests: DataFrame, location: str) -> DataFrame:
 
 
 def _merge_changes(table: StoredTable, changes: DataFrame) -> None:
-    newest = Summary(corrections.newest_values(changes), ["id"])
-    table.merge(corrections.corrected_records(table.read(), newest))
+    touched = corrections.touched_records(table.read(), corrections.newest_values(changes))
+    table.merge(corrections.corrected_records(touched))
 
 
 def patch_records(requests: DataFrame, location: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradedesk.functions.averages import mean_score
-from gradedesk.operators.joins import Summary
 from gradedesk.operators.scores import corrections, statistics
 from gradedesk.plans.score_edits import apply_calls, set_late_calls_aside
 from gradedesk.plans.score_loads import load_whole_files
@@ -15,6 +14,7 @@ from gradedesk.sources.csv_uploads import number_lines, scan_text
 from gradedesk.sources.landing import read_records
 from gradedesk.sources.stored_table import REMOVED, Step, StoredTable
 from gradedesk.streaming.batches import for_each_batch, for_each_update
+from gradedesk.workspace import checkpointed
 
 
 def stream_csv_uploads(
@@ -72,12 +72,13 @@ def stream_corrections(
     if summary:
         _merge_totals(summary, statistics.faculty_totals(table.read()), Step("first count", 1))
 
-    def correct(changed: DataFrame, step: Step) -> None:
-        students, newest = table.read(), Summary(changed, ["id"])
+    def correct(newest: DataFrame, step: Step) -> None:
+        touched = corrections.touched_records(table.read(), newest)
         # The summary goes first: should the batch be repeated, it still needs the records as they were.
         if summary:
-            _merge_totals(summary, corrections.shifted_totals(summary.read(), students, newest), step)
-        table.merge(corrections.corrected_records(students, newest), step)
+            touched = checkpointed(touched)
+            _merge_totals(summary, corrections.shifted_totals(summary.read(), touched), step)
+        table.merge(corrections.corrected_records(touched), step)
 
     changes = read_records(spark, landing, STUDENT_CHANGES, streaming=True)
     return for_each_update(corrections.newest_values(changes), correct, checkpoint, interval, state_partitions)

@@ -30,6 +30,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, for the state that a loop carries from pass to pass.
+
+    A checkpoint inherits Spark's size estimate, which every join multiplies. After a dozen passes
+    that number has millions of digits and planning stalls on it. Files have a real size.
+    """
+    folder = f"{scratch_folder(rows.sparkSession, 'pass')}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. What an executor loses is computed again."""

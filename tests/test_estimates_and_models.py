@@ -133,9 +133,9 @@ def test_course_difficulty(spark, data_dir):
     assert_ridge_solution(QUERIES["course_difficulty_fit"](spark, data_dir), read_rows(data_dir, "students"))
 
 
-def test_course_difficulty_when_courses_are_only_linked_in_a_chain(spark):
-    scores = [(str(link), "", "", str(link + end), 8 * link + 9 * end) for link in range(8) for end in (0, 1)]
-    students = [(row_id, *score) for row_id, score in enumerate(scores * 200)]
+def test_course_difficulty_when_a_long_chain_of_courses_needs_dozens_of_passes(spark):
+    scores = [(str(link), "", "", str(link + end), link + 9 * end) for link in range(60) for end in (0, 1)]
+    students = [(row_id, *score) for row_id, score in enumerate(scores * 1000)]
     assert_ridge_solution(difficulty.fit_course_difficulty(frame(spark, students, STUDENTS)), students)
 
 

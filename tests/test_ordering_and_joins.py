@@ -77,6 +77,11 @@ def test_a_summary_is_broadcast_only_within_the_limit(spark, skewed, limit, broa
         assert_same_rows(attached, skewed.join(counts, "key"))
 
 
+def test_a_chain_that_needs_a_dozen_passes_is_one_component(spark):
+    chain = spark.range(100_000).select(F.col("id").alias("one"), (F.col("id") + 1).alias("other"))
+    assert_same_rows(connected_components(chain).groupBy("component").count().drop("component"), [(100_001,)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     rng = random.Random(5)
     edges = [(f"chain{n:04d}", f"chain{n + 1:04d}") for n in range(1000)]
