@@ -17,6 +17,7 @@ from gradedesk.operators.joins import Summary
 from gradedesk.operators.ordering import numbered, with_preceding
 from gradedesk.operators.scores.corrections import with_found
 from gradedesk.schemas import SCORE_FIELDS
+from gradedesk.sources.files import in_full_files
 from gradedesk.workspace import checkpointed
 
 REFUSALS = ("ignored", "invalid", "not_found", "null_violation")
@@ -86,7 +87,7 @@ def _events(students: DataFrame, calls: DataFrame, last_id: int) -> DataFrame:
     """The calls under the `id` that they concern, plus a seq-less creation of each stored record among those."""
     created = numbered(calls.filter(creates_record()), "id", ["seq"], first=last_id + 1)
     others = calls.filter(~creates_record()).withColumn("id", F.col("student_id"))
-    stored = Summary(others.select("id").distinct(), ["id"]).matching(students)
+    stored = in_full_files(Summary(others.select("id").distinct(), ["id"]).matching(students))
     births = created.unionByName(stored, allowMissingColumns=True).withColumn("is_birth", F.lit(True))
     return births.unionByName(others.withColumn("is_birth", F.lit(False)))
 

@@ -40,8 +40,13 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
-def tasks_for(rows: DataFrame, row_count: int) -> int:
-    """How many tasks should share that many rows: the shuffle width, or fewer if the session merges small ones."""
+def merges_small_partitions(rows: DataFrame) -> bool:
+    """Whether the session of `rows` lets a shuffle of little data use fewer partitions than that."""
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
-    merges = all(rows.sparkSession.conf.get(name).lower() == "true" for name in switches)
-    return max(1, min(shuffle_width(rows), row_count // _FEWEST_ROWS_PER_TASK if merges else row_count))
+    return all(rows.sparkSession.conf.get(name).lower() == "true" for name in switches)
+
+
+def tasks_for(rows: DataFrame, row_count: int) -> int:
+    """How many tasks should share that many rows: the shuffle width, or fewer if each would get too little."""
+    useful = row_count // _FEWEST_ROWS_PER_TASK if merges_small_partitions(rows) else row_count
+    return max(1, min(shuffle_width(rows), useful))

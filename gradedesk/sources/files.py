@@ -1,9 +1,11 @@
-"""The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
+"""File operations that DataFrames don't offer, and sizing partitions to suit the files read and written."""
 
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradedesk.session import merges_small_partitions
+
 _SPLIT_BYTES = 128 * 1024**2
 _SMALLEST_TASK_BYTES = 256 * 1024
 
@@ -81,6 +83,11 @@ class Folder:
             raise OSError(f"could not move {name} to {destination.toString()}")
 
 
+def in_full_files(rows: DataFrame) -> DataFrame:
+    """Regroup `rows` by size before a write. Rows picked from a huge scan would leave a tiny file per task."""
+    return rows.hint("rebalance") if merges_small_partitions(rows) else rows
+
+
 def spread_if_small(rows: DataFrame, source: str) -> DataFrame:
     """Deal out `rows` evenly if their files at `source` are too small to give every core a full split.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from gradedesk.sources import json_lines
-from gradedesk.sources.files import Folder
+from gradedesk.sources.files import Folder, in_full_files
 
 REMOVED = "_removed"
 _LAYER = "_layer"
@@ -136,7 +136,8 @@ class StoredTable:
         if self.has_seen(step):
             return
         removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
-        folder = self._write(changes.select(*self.schema.names, removed.alias(REMOVED)).to(self._change_schema()))
+        rows = changes.select(*self.schema.names, removed.alias(REMOVED)).to(self._change_schema())
+        folder = self._write(in_full_files(rows))
         first, *later = [*self._state["layers"], [folder]]
         if len(later) >= _MAX_LAYERS:
             later = [[self._write(self._net_changes(later))]]
@@ -156,7 +157,7 @@ class StoredTable:
 
     def log(self, name: str, rows: DataFrame, step: Step | None = None) -> DataFrame:
         """Append to the table's companion `<location>/<name>`, such as its quarantine or receipts."""
-        return StoredTable.open(self.spark, f"{self.location}/{name}", rows.schema).append(rows, step)
+        return StoredTable.open(self.spark, f"{self.location}/{name}", rows.schema).append(in_full_files(rows), step)
 
     def companion(self, name: str) -> "StoredTable":
         """The table that `log` writes under `name`."""

@@ -11,6 +11,7 @@ from gradedesk.plans.score_loads import load_whole_files
 from gradedesk.plans.score_table import open_score_table
 from gradedesk.schemas import FACULTY_SUMMARY, STUDENT_CHANGES, STUDENT_REQUESTS
 from gradedesk.sources.csv_uploads import number_lines, scan_text
+from gradedesk.sources.files import in_full_files
 from gradedesk.sources.landing import read_records
 from gradedesk.sources.stored_table import REMOVED, Step, StoredTable
 from gradedesk.streaming.batches import for_each_batch, for_each_update
@@ -76,7 +77,7 @@ def stream_corrections(
         touched = corrections.touched_records(table.read(), newest)
         # The summary goes first: should the batch be repeated, it still needs the records as they were.
         if summary:
-            touched = checkpointed(touched)
+            touched = checkpointed(in_full_files(touched))
             _merge_totals(summary, corrections.shifted_totals(summary.read(), touched), step)
         table.merge(corrections.corrected_records(touched), step)
 

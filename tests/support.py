@@ -26,6 +26,7 @@ from gradedesk.sources.tables import table_path
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 # A zone with a half-hour offset and daylight saving, in which 2023-03-12 02:30 doesn't exist.
 FAR_TIME_ZONE = {"spark.sql.session.timeZone": "America/St_Johns"}
+_SPARK_TYPES = {"varchar": "string", "varchar[]": "array<string>", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def _arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
@@ -58,13 +59,14 @@ def read_rows(data_dir: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(table_path(data_dir, name)).to_pylist()]
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives for `statement` over a data folder."""
+def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, as Spark would list them in `dtypes`, and the rows of `statement` over a data folder."""
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             database.read_parquet(table_path(data_dir, name)).create_view(name)
         result = database.sql(statement)
-        return result.columns, result.fetchall()
+        types = [_SPARK_TYPES.get(name, name) for name in map(str.lower, map(str, result.types))]
+        return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 def _frozen(value: object) -> object:

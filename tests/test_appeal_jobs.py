@@ -66,6 +66,12 @@ def test_the_store_holds_the_receipts_as_plain_json_lines(spark, tmp_path, store
     }
 
 
+def test_an_offset_that_leads_before_the_year_one_survives_the_store(spark, tmp_path, store, quarantine):
+    line = request_line(1, appeal_body(issue_datetime="0001-01-01T00:00+03:00"))
+    receipts = appeal_store.run_intake(spark, write_files(tmp_path / "landing", {"1.json": line}), store, quarantine)
+    assert_same_rows(receipts.select(F.col("issue_datetime").cast("string")), [("0000-12-31 21:00:00",)])
+
+
 def test_the_intake_can_follow_the_international_address_rules(spark, tmp_path, store, quarantine):
     lines = [request_line(n, appeal_body(email=text)) for n, text in enumerate(["Яна <я@ПРИМЕР.рф>", "a@b.test"])]
     landing = write_files(tmp_path / "landing", {"1.json": "".join(lines)})

@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives exactly the rows that DuckDB does."""
+"""Every query that SQL can state gives exactly the columns, types and rows that DuckDB does."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,7 +20,7 @@ def results(request, spark):
         for setting, value in SETTINGS_BY_FOLDER[folder].items():
             session.conf.set(setting, value)
         result = QUERIES[name](session, data_dir)
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

@@ -93,6 +93,20 @@ def test_every_failing_field_is_reported_but_a_malformed_body_only_once(spark):
     assert_same_rows(validation.judge(requests).select("request_id", "errors"), expected)
 
 
+@pytest.mark.parametrize("international_emails", [False, True])
+def test_huge_values_are_judged_in_full_without_stopping_the_job(spark, international_emails):
+    many = 200_000
+    accepted = [
+        appeal_body(lastname="Я" + "н" * many, phone="-" * many + "80005550100", note="я" * many),
+        appeal_body(issues=[MAIL] * 20_000, issue_datetime="2020-01-01T00:00:00." + "1" * many),
+    ]
+    emails = ["я." * many + "a@b.org", "a@" + "b-b." * many + "org", "a " * many + "<", '"' + '\\"' * many, "<" * many]
+    rejected = [appeal_body(lastname="Я" + "н" * many + "!"), "[" * many, *(appeal_body(email=text) for text in emails)]
+    requests = frame(spark, [(n, NOW, body) for n, body in enumerate(accepted + rejected)], APPEAL_REQUESTS)
+    judged = validation.judge(requests, international_emails).select("request_id", validation.is_accepted())
+    assert_same_rows(judged, enumerate([True] * len(accepted) + [False] * len(rejected)))
+
+
 @pytest.mark.parametrize("field", ["phone", "email", "issues"])
 def test_cleaning_twice_equals_cleaning_once(spark, sample_dir, field):
     checked = validation.check_field(read_table(spark, sample_dir, "appeal_requests"), field)
