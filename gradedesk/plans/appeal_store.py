@@ -1,6 +1,10 @@
 """Taking appeals into their store, and getting them out again."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gradedesk.operators.appeals import archive, validation
@@ -9,6 +13,8 @@ from gradedesk.sources.landing import read_appeal_requests, read_whole_files
 from gradedesk.sources.stored_table import Step, StoredTable
 from gradedesk.workspace import checkpointed
 
+_log = logging.getLogger(__name__)
+
 
 def open_appeal_store(spark: SparkSession, store: str, start_from: str | None = None) -> StoredTable:
     """Open the appeal store. An absent one is created as JSON, or as Parquet on the appeals at `start_from`."""
@@ -26,6 +32,15 @@ def store_appeals(appeals: DataFrame, store: str) -> DataFrame:
     return open_appeal_store(appeals.sparkSession, store).append(appeals.to(STORED_APPEALS))
 
 
+@contextmanager
+def _tallied(judged: DataFrame) -> Iterator[DataFrame]:
+    """Count the judged requests while the block reads them, and log how they were divided."""
+    tally, accepted = Observation(), validation.is_accepted()
+    counts = {"requests": F.count("*"), "accepted": F.count_if(accepted), "rejected": F.count_if(~accepted)}
+    yield judged.observe(tally, *(count.alias(name) for name, count in counts.items()))
+    _log.info("%(requests)d requests: %(accepted)d accepted, %(rejected)d rejected", tally.get)
+
+
 def take_in(
     requests: DataFrame, store: str, quarantine: str, international_emails: bool = False, *, step: Step | None = None
 ) -> DataFrame:
@@ -34,7 +49,8 @@ def take_in(
     Returns the receipts, which are read back from the store and so carry the stored ids.
     """
     spark = requests.sparkSession
-    judged = checkpointed(validation.judge(requests, international_emails))
+    with _tallied(validation.judge(requests, international_emails)) as counted:
+        judged = checkpointed(counted)
     open_quarantine(spark, quarantine).append(validation.rejected(judged), step)
     return open_appeal_store(spark, store).append(validation.stamped(validation.accepted(judged)), step)
 
@@ -59,8 +75,9 @@ def run_intake(
 
 def quarantine_rejected(requests: DataFrame, quarantine: str) -> DataFrame:
     """Set the invalid `requests` aside without storing the valid ones. Returns a row per failing field."""
-    rejected = validation.rejected(validation.judge(requests))
-    return open_quarantine(requests.sparkSession, quarantine).append(rejected).select("request_id", F.inline("errors"))
+    with _tallied(validation.judge(requests)) as judged:
+        stored = open_quarantine(requests.sparkSession, quarantine).append(validation.rejected(judged))
+    return stored.select("request_id", F.inline("errors"))
 
 
 def fetch_appeals(lookups: DataFrame, store: str) -> DataFrame:

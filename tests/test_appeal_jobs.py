@@ -16,7 +16,7 @@ from gradedesk.schemas import APPEALS, STORED_APPEALS
 from gradedesk.sources.stored_table import StoredTable
 from gradedesk.sources.tables import read_table
 from tests.awkward_data import MAIL, NETWORK, NOW, appeal_body
-from tests.support import assert_same_rows, run_sql, stopped_before_commit, write_files
+from tests.support import assert_same_rows, read_rows, run_sql, stopped_before_commit, write_files
 
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
@@ -47,6 +47,16 @@ def test_every_valid_request_is_stored_under_an_id_of_its_own(request, spark, fa
     assert all(map(UUID.fullmatch, ids))
 
 
+def test_accepted_and_quarantined_requests_add_up_to_the_input(spark, awkward_dir, quarantine, caplog):
+    caplog.set_level("INFO", "gradedesk")
+    appeal_store.quarantine_rejected(read_table(spark, awkward_dir, "appeal_requests"), quarantine)
+    requests = read_rows(awkward_dir, "appeal_requests")
+    accepted = {row[0] for row in run_sql(awkward_dir, duckdb_sql("accepted_appeals"))[1]}
+    rejected = [row for row in requests if row[0] not in accepted]
+    assert_same_rows(StoredTable(spark, quarantine).read().drop("errors"), rejected)
+    assert f"{len(requests)} requests: {len(accepted)} accepted, {len(rejected)} rejected" in caplog.messages
+
+
 def test_the_store_holds_the_receipts_as_plain_json_lines(spark, tmp_path, store, quarantine):
     landing = write_files(tmp_path / "landing", {"1.json": request_line(1, appeal_body())})
     receipt = appeal_store.run_intake(spark, landing, store, quarantine).first()
