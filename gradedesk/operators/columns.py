@@ -1,7 +1,11 @@
 """Control over how often a costly column is evaluated."""
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -16,3 +20,13 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Like `select`, with every column shielded from later filters as by `with_column_once`."""
     return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` mentions it, also inside lambdas."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def array_literal(items: list, item_type: DataType) -> Column:
+    """A constant array, sent to the JVM in one piece however long it is."""
+    return F.from_json(F.lit(json.dumps(items)), ArrayType(item_type))

@@ -10,26 +10,20 @@ The input is read more than once, so checkpoint it if it is costly. Key columns
 booleans or strings; nulls sort first.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
+from pyspark.sql.types import LongType
 
-from gradedesk.operators.columns import with_column_once
+from gradedesk.operators.columns import array_literal, with_column_once
 from gradedesk.session import tasks_for
 
 _SLICE = "_slice"
 _SAMPLES_PER_SLICE = 60
 
 
-def _array_literal(items: list, item_type: DataType) -> Column:
-    """A constant array, sent to the JVM in one piece however long it is."""
-    return F.from_json(F.lit(json.dumps(items)), ArrayType(item_type))
-
-
 def _choose_cuts(keys: DataFrame) -> list[Row]:
     """Distinct, ascending keys that divide the rows evenly into at most one slice per shuffle partition."""
     size = keys.count()
@@ -48,7 +42,7 @@ class _Slices:
         key_rows = rows.select(*keys)
         cuts = _choose_cuts(key_rows)
         self.count = len(cuts) + 1
-        self.cuts = _array_literal([cut.asDict() for cut in cuts], key_rows.schema)
+        self.cuts = array_literal([cut.asDict() for cut in cuts], key_rows.schema)
         # A binary search for each row's slice, unrolled so that it stays in generated code.
         self.rows = rows.withColumn(_SLICE, F.lit(0))
         for power in reversed(range(len(cuts).bit_length())):
@@ -76,7 +70,7 @@ def numbered(
     """
     slices = _Slices(rows, order)
     amount = F.col(weight) if weight else F.lit(1)
-    starts = _array_literal([first + total for total in slices.totals_before(amount)], LongType())
+    starts = array_literal([first + total for total in slices.totals_before(amount)], LongType())
     so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     number = F.get(starts, F.col(_SLICE)) + (F.sum(amount).over(so_far) - amount)
     return slices.distributed().withColumn(name, number).drop(_SLICE)
