@@ -58,15 +58,12 @@ def ascii_parts(address: Column) -> Column:
 def unicode_parts(address: Column) -> Column:
     """The composed `mailbox` with the domain's Unicode and ASCII forms, which are null if IDNA refuses it.
 
-    With the optional `idna` package this follows IDNA 2008, otherwise the standard library's IDNA 2003.
+    This follows IDNA 2008, by the `idna` package, which only executors that check such addresses need.
     """
 
     def domain_forms(domain: str) -> tuple[str, str]:
-        try:
-            import idna
-        except ImportError:
-            encoded = domain.encode("idna").lower()
-            return encoded.decode("idna"), encoded.decode()
+        import idna
+
         encoded = idna.encode(domain, uts46=True)
         return idna.decode(encoded), encoded.decode()
 

@@ -9,6 +9,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradedesk.operators.columns import let
+
+_SURROGATE = r"u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_UP_TO_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|{_SURROGATE_PAIR}|\\(?!{_SURROGATE}).)*+)\\{_SURROGATE}"
+
+# The variant parser gives up on 1,000 digits or levels and on very long names and strings, which no shorter text has.
+_SHORTEST_CAPPED_TEXT = 1000
+# Member names of 100 or more characters are blanked before the second reading, so no text can hold these two.
+_LONGEST_NAME = 99
+_SEAL, _REFUSED = (name.ljust(_LONGEST_NAME + 1, "_") for name in ("seal", "refused"))
+_UNCAPPED = {
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+    "columnNameOfCorruptRecord": _REFUSED,
+}
+_STRING_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+# Matches every string. The groups leave out the content of a long member name.
+_STRING = rf'(?s)(")(?:{_STRING_CHARACTER}{{{_LONGEST_NAME + 1},}}+(?="\s*+:)|((?:[^"\\]++|\\.)*+))("?)'
+
+
+def _without_lone_surrogates(text: Column) -> Column:
+    """Half a surrogate pair would decode to `?`, which many rules accept. It becomes U+FFFD instead."""
+    replaced = F.regexp_replace(text, _UP_TO_LONE_SURROGATE, "$1\ufffd")
+    return F.when(text.contains("\\ud") | text.contains("\\uD"), replaced).otherwise(text)
+
+
+def _members_without_caps(text: Column, seal: Column, names: Sequence[str]) -> Column:
+    """A slower way to `members`, with a reader that skips unknown members of any size."""
+
+    def members(document: Column) -> Column:
+        def member(name: str) -> Column:
+            # A value too deep to be copied as text would overflow the stack as a variant. Any nested one can stand in.
+            too_deep = F.from_json(document, f"`{name}` string, `{_REFUSED}` string", _UNCAPPED)[_REFUSED].isNotNull()
+            nested = F.to_variant_object(F.array(F.array(F.lit(0))))
+            value = F.from_json(document, f"`{name}` variant", _UNCAPPED)[name]
+            return F.when(too_deep, nested).otherwise(value).alias(name)
+
+        sealed = F.concat(F.lit("["), document, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+        items = F.from_json(sealed, f"array<struct<{_SEAL}: long>>", _UNCAPPED)
+        is_one_object = document.rlike(r"\A\s*+\{") & (F.get(items, 1)[_SEAL] == seal)
+        return F.when(is_one_object, F.struct(*map(member, names)))
+
+    return let(F.regexp_replace(text, _STRING, "$1$2$3"), members)
+
 
 def with_members(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
     """Add `members`, a struct with one variant per name, which is null unless `text` is one strict JSON object.
@@ -19,12 +64,15 @@ def with_members(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFra
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows the first value, so the text is parsed as an array item with a
     # seal behind it. The seal is the text's own hash, which no text can imitate.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    source, seal = F.col("_json"), F.xxhash64("_json")
+    sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]")))
     layout = ", ".join(f"`{name}`: variant" for name in names)
     intact = F.try_variant_get("members", "$[1]", "long") == seal
+    maybe_capped = F.isnull("members") & (F.octet_length(source) >= _SHORTEST_CAPPED_TEXT)
     members = F.when(intact, F.try_variant_get("members", "$[0]", f"struct<{layout}>"))
-    return rows.withColumn("members", sealed).withColumn("members", members)
+    members = members.when(maybe_capped, _members_without_caps(source, seal, names))
+    parsed = rows.withColumn("_json", _without_lone_surrogates(text)).withColumn("members", sealed)
+    return parsed.withColumn("members", members).drop("_json")
 
 
 def is_explicit_null(member: Column) -> Column:

@@ -115,6 +115,12 @@ def test_cleaning_twice_equals_cleaning_once(spark, sample_dir, field):
     assert_same_rows(twice.select("request_id", field), enumerate(once))
 
 
+def test_half_a_surrogate_pair_is_not_taken_for_a_question_mark(spark):
+    body = '{"email": "a\\ud83db@example.org"}'
+    checked = validation.check_field(frame(spark, [(1, NOW, body)], APPEAL_REQUESTS), "email")
+    assert_same_rows(checked, [(1, None, "bad_format")])
+
+
 def test_international_addresses(spark):
     valid = {
         " Yana@EXAMPLE.org ": ("Yana@example.org", "Yana@example.org", None),
@@ -123,6 +129,7 @@ def test_international_addresses(spark):
         '"Ёлкина, \\"Я\\"" < yana@example.org > ': ("yana@example.org", "yana@example.org", 'Ёлкина, "Я"'),
         "<yana@example.org>": ("yana@example.org", "yana@example.org", None),
         "yana@ПРИМЕР.рф": ("yana@пример.рф", "yana@xn--e1afmkfd.xn--p1ai", None),
+        "a@faß.de": ("a@faß.de", "a@xn--fa-hia.de", None),
         "yana@XN--e1afmkfd.xn--p1ai": ("yana@пример.рф", "yana@xn--e1afmkfd.xn--p1ai", None),
         "Маи\N{COMBINING BREVE}я@example\N{IDEOGRAPHIC FULL STOP}org": ("Майя@example.org", None, None),
     }
@@ -168,9 +175,11 @@ def test_on_the_sample_the_international_rules_add_only_named_and_non_ascii_addr
 def test_scores_in_record_bodies(spark):
     scores = {85: ["85", "85.0", "8.5e1", '"85"', '"+085"', '"85.00"'], 1: ["true"], 0: ["false", "-0.0"], 100: ["1E2"]}
     codes = {
-        "out_of_range": ["-1", "101", '"-1"', "4294967381", "9" * 400, f'"{"9" * 400}"', "1e400"],
+        "out_of_range": ["-1", "101", '"-1"', "4294967381", "9" * 400, "9" * 1001, f'"{"9" * 400}"', "1e400"],
         "bad_type": ["85.5", "100.5", '"85.5"', '""', '"8e1"', '"NaN"', '"85d"', '"true"', "[85]", '{"a": 1, "a": 2}'],
     }
+    scores[85].append("85." + "0" * 2000)
+    codes["bad_type"].append("[" * 50_000 + "]" * 50_000)
     expected = {text: (score, []) for score, texts in scores.items() for text in texts}
     expected |= {text: (None, [("score", code)]) for code, texts in codes.items() for text in texts}
     calls = [(seq, NOW, "PUT", 1, f'{{"score": {text}}}') for seq, text in enumerate(expected)]
