@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gradedesk.operators.appeals import archive
 from gradedesk.operators.scores import listings, selection, statistics
 from gradedesk.plans import (
     appeal_store,
@@ -21,6 +20,7 @@ from gradedesk.plans import (
 )
 from gradedesk.queries.catalog import QUERIES
 from gradedesk.session import build_session
+from gradedesk.sources.net_changes import current_rows
 from gradedesk.sources.stored_table import StoredTable
 from gradedesk.streaming import appeals as appeal_streams
 from gradedesk.streaming import scores as score_streams
@@ -31,6 +31,7 @@ JOBS = {
     "load-csv": score_loads.load_csv_folder,
     "load-csv-checked": score_loads.load_csv_folder_checked,
     "reload-csv": score_loads.reload_csv_folder,
+    "export-csv": score_loads.export_faculty_files,
     "report-from-csv": score_loads.report_from_csv,
     "append-batches": score_edits.append_batches,
     "insert-records": score_edits.insert_records,
@@ -58,12 +59,14 @@ JOBS = {
     "report": listings.score_report,
     "export-pages": score_table.export_pages,
     "serve-pages": score_table.serve_pages,
+    "open-appeals": appeal_store.open_appeal_store,
     "intake": appeal_store.run_intake,
     "import-appeals": appeal_store.import_folder,
-    "appeal": archive.by_id,
+    "appeal": appeal_store.fetch_appeal,
     "fetch-appeals": appeal_store.fetch_appeals,
     "build-directory": subscriber_directory.build_directory,
     "upsert-directory": subscriber_directory.upsert_requests,
+    "log": score_table.read_log,
     "compact": score_table.compact_table,
     "stream-csv": score_streams.stream_csv_uploads,
     "stream-calls": score_streams.stream_calls,
@@ -118,7 +121,7 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     if parameter.annotation is not DataFrame:
         return value
     table = StoredTable(spark, value)
-    return table.read() if table.exists() else spark.read.parquet(value)
+    return current_rows(table) if table.exists() else spark.read.parquet(value)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds one header to every file of a read and can't tell a short line from empty
 fields, so uploads are read as text and split here. A field that starts with a double quote may hold
-commas and doubled quotes, and ends with its line if never closed. Elsewhere a quote is plain text.
+commas, line ends and doubled quotes, and ends with its line if never closed. Elsewhere a quote is plain text.
 """
 
 from pyspark.sql import Column
@@ -12,6 +12,42 @@ from pyspark.sql import functions as F
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf',((?:"{_INSIDE_QUOTES}"?+)?+[^,]*+)'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
+_OPEN_AT_END = rf'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(rf"\A{_OPEN_AT_END}")
+
+
+def is_well_quoted(record: Column) -> Column:
+    """Whether every field either lies wholly in quotes or has neither a quote nor a line feed."""
+    return F.concat(F.lit(","), record).rlike(rf'\A(?:,(?:"{_INSIDE_QUOTES}"|[^",\n]*+))*+\z')
+
+
+def has_single_quote_mark(line: Column) -> Column:
+    """Whether a line has a double quote that isn't doubled, and so can't lie wholly inside a quoted field."""
+    return line.contains('"') & ~line.rlike(rf"\A{_INSIDE_QUOTES}\z")
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field ends that field, with a quote before a comma or its own end."""
+    return line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,|\r?\z)')
+
+
+def reopens_quote(line: Column) -> Column:
+    """Whether such a line goes on to end inside another quoted field."""
+    return line.rlike(rf'\A{_INSIDE_QUOTES}",{_OPEN_AT_END}')
+
+
+def csv_record(texts: Column) -> Column:
+    """An array of texts as one record, with quotes where they are needed."""
+
+    def quoted(text: Column) -> Column:
+        escaped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]'), escaped).otherwise(text)
+
+    return F.array_join(F.transform(texts, quoted), ",", "")
 
 
 def raw_fields(line: Column) -> Column:
@@ -27,9 +63,9 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
-def column_names(header: Column) -> Column:
-    """The names in a header line."""
-    return F.transform(raw_fields(header), unquote)
+def field_texts(line: Column) -> Column:
+    """The texts of all fields of a line."""
+    return F.transform(raw_fields(line), unquote)
 
 
 def column_index(names: Column, name: str) -> Column:

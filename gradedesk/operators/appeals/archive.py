@@ -18,11 +18,6 @@ from gradedesk.workspace import checkpointed
 _PARSERS = {"birth_date": iso_date, "issue_datetime": iso_time, "created_at": iso_time}
 
 
-def by_id(appeals: DataFrame, appeal_id: str) -> DataFrame:
-    """The appeal with exactly this id, or no rows."""
-    return appeals.filter(F.col("appeal_id") == appeal_id)
-
-
 def fetch(appeals: DataFrame, lookups: DataFrame) -> DataFrame:
     """For every lookup, delivered however often, whether its id was `found` and the appeal as stored."""
     calls = lookups.select("lookup_id", "appeal_id").distinct()

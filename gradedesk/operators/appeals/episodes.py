@@ -19,7 +19,7 @@ def _combined() -> list[Column]:
     ]
 
 
-def _daily_contacts(appeals: DataFrame) -> DataFrame:
+def daily_contacts(appeals: DataFrame) -> Summary:
     """One stretch of contact per subscriber and day, with the columns of an episode.
 
     Appeals of the same day always share an episode, so the busiest number is reduced to a row a day.
@@ -32,21 +32,20 @@ def _daily_contacts(appeals: DataFrame) -> DataFrame:
         F.lit(1).alias("appeal_count"),
         issue_set(F.col("issues")).alias("issues"),
     )
-    return single.groupBy("subscriber", "day").agg(*_combined()).drop("day")
+    return Summary(single.groupBy("subscriber", "day").agg(*_combined()).drop("day"), ["subscriber"])
 
 
-def episode_changes(episodes: DataFrame, appeals: DataFrame) -> DataFrame:
-    """What new `appeals`, however late, do to the known `episodes`.
+def episode_changes(episodes: DataFrame, contacts: DataFrame) -> DataFrame:
+    """What new `daily_contacts`, however late, do to the known `episodes` of their subscribers.
 
     There is a row for each episode that they open or extend, and one with `absorbed` set for each
     known episode that has become part of an episode with an earlier start.
     """
-    contacts = Summary(_daily_contacts(appeals), ["subscriber"])
-    known = contacts.matching(episodes).withColumn("known_start", F.col("started_at"))
+    known = episodes.withColumn("known_start", F.col("started_at"))
     timeline = Window.partitionBy("subscriber").orderBy("started_at")
     quiet_since = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     united = (
-        known.unionByName(contacts.rows, allowMissingColumns=True)
+        known.unionByName(contacts, allowMissingColumns=True)
         .withColumn("after_gap", F.col("started_at") - quiet_since > hours(_MAX_GAP_HOURS))
         .withColumn("episode", F.count_if("after_gap").over(timeline))
         .groupBy("subscriber", "episode")

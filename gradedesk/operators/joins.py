@@ -53,6 +53,12 @@ def salted_join(
     return spread.join(copies, [*key, _SALT], how).drop(_SALT)
 
 
+def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose integer `key` isn't in the long history `seen`, of which only their range is scanned."""
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return rows.join(seen.select(key).filter(F.col(key).between(lowest, highest)), key, "left_anti")
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
@@ -96,6 +102,10 @@ class Summary:
             return self._in_key_range(table).join(F.broadcast(self.rows), self.key)
         return self.matching(table).join(self.rows, self.key)
 
+    def onto(self, table: DataFrame) -> DataFrame:
+        """All of a `table` that has one row per key, with the summary's columns where it has the key."""
+        return table.join(F.broadcast(self.rows) if self._rows_are_small else self.rows, self.key, "left")
+
     def matching(self, table: DataFrame) -> DataFrame:
         """The rows of `table` whose key is in the summary."""
         return self._in_key_range(table).join(self._keys(), self.key, "left_semi")

@@ -17,29 +17,33 @@ from gradedesk.schemas import SCORE_FIELDS
 from gradedesk.workspace import checkpointed
 
 
-def newest_values(changes: DataFrame, fields: Sequence[str] = SCORE_FIELDS) -> DataFrame:
-    """Per `id`, the struct `new` with each field's non-null value of the highest seq.
+def newest_of(fields: Sequence[str] = SCORE_FIELDS) -> Column:
+    """The struct `new`, with each field's non-null value of the highest seq in a group of changes.
 
     Applying that equals applying the changes one by one. It is a plain aggregate, so it combines
     before the shuffle and works on streams too.
     """
     newest = (F.max_by(field, F.when(F.col(field).isNotNull(), F.col("seq"))).alias(field) for field in fields)
-    addressed = changes.filter(F.col("student_id").isNotNull())
-    return addressed.groupBy(F.col("student_id").alias("id")).agg(F.struct(*newest).alias("new"))
+    return F.struct(*newest).alias("new")
+
+
+def _per_record(changes: DataFrame, *aggregates: Column) -> Summary:
+    return Summary(changes.groupBy(F.col("student_id").alias("id")).agg(*aggregates), ["id"])
 
 
 def _corrected(field: str) -> Column:
     return F.coalesce(F.col("new")[field], field).alias(field)
 
 
-def touched_records(students: DataFrame, newest: DataFrame) -> DataFrame:
-    """The records that `newest_values` names, each with its `new` values. Unknown ids give nothing."""
-    return Summary(newest, ["id"]).pair_with(students)
+def corrected_records(touched: DataFrame, *further: str) -> DataFrame:
+    """Records that have been joined to their `new` values, as they stand afterwards."""
+    return touched.select("id", *map(_corrected, SCORE_FIELDS), *further)
 
 
-def corrected_records(touched: DataFrame) -> DataFrame:
-    """The `touched_records` as they stand afterwards."""
-    return touched.select("id", *map(_corrected, SCORE_FIELDS))
+def corrected_table(students: DataFrame, changes: DataFrame, count: str) -> DataFrame:
+    """All records after the changes, each delivered once, with their number in the column `count`, by one join."""
+    touched = _per_record(changes, newest_of(), F.count("*").alias(count)).onto(students)
+    return corrected_records(touched, count).fillna(0, [count])
 
 
 def with_found(calls: DataFrame, students: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def with_found(calls: DataFrame, students: DataFrame) -> DataFrame:
 
 
 def _faculty_movements(touched: DataFrame) -> DataFrame:
-    """Per faculty of the `touched_records`: those moved in and out, and the gain of its score total."""
+    """Per faculty of the records with `new` values: those moved in and out, and the gain of its score total."""
     moved = F.col("new.faculty") != F.col("faculty")
     leaving = F.struct(F.lit(-1).alias("sign"), "faculty", "score")
     arriving = F.struct(F.lit(1).alias("sign"), _corrected("faculty"), _corrected("score"))
@@ -75,7 +79,7 @@ def _before_and_after(totals: DataFrame, movements: DataFrame, how: str) -> Data
 
 def faculty_average_shift(students: DataFrame, changes: DataFrame) -> DataFrame:
     """How the changes would move each faculty's size and mean score. Only the changed records are joined."""
-    touched = touched_records(students, newest_values(changes, ["faculty", "score"]))
+    touched = _per_record(changes, newest_of(["faculty", "score"])).pair_with(students)
     return _before_and_after(faculty_totals(students), _faculty_movements(touched), "full").select(
         "faculty",
         F.col("row_count").alias("rows_before"),
@@ -88,7 +92,7 @@ def faculty_average_shift(students: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def shifted_totals(totals: DataFrame, touched: DataFrame) -> DataFrame:
-    """The new `faculty_totals` of the faculties with `touched_records`, found without recounting the others."""
+    """The new `faculty_totals` of the faculties with `touched` records, found without recounting the others."""
     shifted = _before_and_after(totals, _faculty_movements(touched), "left")
     return shifted.select("faculty", F.col("rows_after").alias("row_count"), F.col("total_after").alias("score_total"))
 

@@ -46,11 +46,11 @@ def spelling_variants(students: DataFrame) -> DataFrame:
 
 
 def in_pages(students: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Add `page_skip`, the number of records on earlier pages, `item_no` within the page, and `in_bounds`."""
+    """Add `page_skip`, the number of records on earlier pages, and `item_no` within the page."""
     if page_size < 1:
         raise ValueError(f"page_size must be positive, got {page_size}")
     place = F.col("position") % page_size
-    placed = with_position(students.withColumn("in_bounds", first_bounds_code().isNull()))
+    placed = with_position(students)
     return placed.withColumns({"page_skip": F.col("position") - place, "item_no": place + 1}).drop("position")
 
 
@@ -60,6 +60,6 @@ def page_health(paged: DataFrame) -> DataFrame:
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
         F.count("*").alias("row_count"),
-        F.count_if(~F.col("in_bounds")).alias("bad_rows"),
+        F.count(first_bounds_code()).alias("bad_rows"),
     )
     return pages.withColumn("servable", F.col("bad_rows") == 0)

@@ -69,11 +69,11 @@ def body_failures(requests: DataFrame) -> DataFrame:
     return judge_calls(requests.filter(method_is("POST", "PUT"))).select("seq", "http_method", F.inline("errors"))
 
 
-def judge_patches(students: DataFrame, requests: DataFrame) -> DataFrame:
-    """The PUT calls with their fields and `outcome`, each judged against the table as it stands."""
-    patches = checkpointed(judge_calls(requests.filter(method_is("PUT"))).drop("body"))
+def patch_outcomes(students: DataFrame, patches: DataFrame) -> DataFrame:
+    """The `outcome` of each judged PUT against the table as it stands, of which only the ids are read."""
+    found = with_found(patches.select("seq", "student_id", "errors", "sets_null"), students)
     outcome = first_code(invalid=~is_valid(), not_found=~F.col("found"), null_violation=F.col("sets_null"))
-    return with_found(patches, students).withColumn("outcome", outcome.otherwise("applied"))
+    return found.select("seq", "student_id", outcome.otherwise("applied").alias("outcome"), "errors")
 
 
 def judge_deletes(students: DataFrame, calls: DataFrame) -> DataFrame:
@@ -83,29 +83,33 @@ def judge_deletes(students: DataFrame, calls: DataFrame) -> DataFrame:
     return calls.join(effective, "seq", "left").fillna(False, ["deleted"])
 
 
-def _events(students: DataFrame, calls: DataFrame, last_id: int) -> DataFrame:
-    """The calls under the `id` that they concern, plus a seq-less creation of each stored record among those."""
+def addressed_ids(calls: DataFrame) -> Summary:
+    """The ids of the stored records that the judged `calls` may concern."""
+    return Summary(calls.filter(~creates_record()).select(F.col("student_id").alias("id")).distinct(), ["id"])
+
+
+def _events(stored: DataFrame, calls: DataFrame, last_id: int) -> DataFrame:
+    """The calls under the `id` that they concern, plus a seq-less creation of each `stored` record."""
     created = numbered(calls.filter(creates_record()), "id", ["seq"], first=last_id + 1)
     others = calls.filter(~creates_record()).withColumn("id", F.col("student_id"))
-    stored = in_full_files(Summary(others.select("id").distinct(), ["id"]).matching(students))
-    births = created.unionByName(stored, allowMissingColumns=True).withColumn("is_birth", F.lit(True))
+    births = created.unionByName(in_full_files(stored), allowMissingColumns=True).withColumn("is_birth", F.lit(True))
     return births.unionByName(others.withColumn("is_birth", F.lit(False)))
 
 
-def replay(students: DataFrame, calls: DataFrame, last_id: int) -> DataFrame:
+def replay(stored: DataFrame, calls: DataFrame, last_id: int) -> DataFrame:
     """Give each of the judged `calls` its `outcome`, `id` and record, as if they had run one by one.
 
     New records get consecutive ids after `last_id`. Since an id is never given twice, a record
     exists exactly when the last creation or DELETE of its id was the creation, and each field holds
     the last value written to it. Both are running values, so no loop over a record's calls is needed.
-    `calls` is read several times and should be checkpointed.
+    `stored` are the records with the `addressed_ids`. `calls` is read several times and should be checkpointed.
     """
     is_birth = F.col("is_birth")
     writes = is_birth | (method_is("PUT") & is_valid() & ~F.col("sets_null"))
     written = {field: F.when(writes, F.col(field)) for field in SCORE_FIELDS}
     state = {f"earlier_{field}": value for field, value in written.items()}
     state["exists"] = F.when(is_birth, True).when(method_is("DELETE"), False)
-    events = with_preceding(checkpointed(_events(students, calls, last_id)), ["id"], ["seq"], latest=state)
+    events = with_preceding(checkpointed(_events(stored, calls, last_id)), ["id"], ["seq"], latest=state)
 
     outcome = first_code(
         ignored=~method_is("POST", "GET", "PUT", "DELETE"),

@@ -10,7 +10,7 @@ record's place in its file. That saves searching for the header and sorting the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradedesk.functions.csv_fields import column_index, column_names, raw_fields, unquote
+from gradedesk.functions.csv_fields import column_index, csv_record, field_texts, raw_fields, unquote
 from gradedesk.functions.errors import first_code
 from gradedesk.functions.score_rules import csv_score, first_bounds_code
 from gradedesk.operators.joins import Summary
@@ -35,7 +35,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
     )
     indexes = F.array(*(column_index(F.col("names"), name) for name in CSV_COLUMNS.values()))
     return (
-        headers.withColumn("names", column_names(F.col("header")))
+        headers.withColumn("names", field_texts(F.col("header")))
         .select("file_id", "header_no", indexes.alias("indexes"))
         .withColumn("lacks_column", F.exists("indexes", lambda index: index.isNull()))
     )
@@ -44,7 +44,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with `is_record`, the five fields and the `fault` that keeps it from loading, if any.
 
-    A fault is `missing_column` (on all lines of such a file), `short_line` or `bad_score`.
+    A fault is `not_utf8`, `missing_column` (on all lines of such a file), `short_line` or `bad_score`.
     """
     is_record = (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != "")
     split = (
@@ -54,6 +54,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     texts = {field: unquote(F.get("raw", F.col("indexes")[place])) for place, field in enumerate(CSV_COLUMNS)}
     fault = first_code(
+        not_utf8=~F.is_valid_utf8("line_text"),
         missing_column=F.col("lacks_column"),
         short_line=F.col("is_record") & (F.size("raw") <= F.array_max("indexes")),
         bad_score=F.col("is_record") & F.col("score").isNull(),
@@ -64,9 +65,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def file_receipts(parsed: DataFrame) -> DataFrame:
     """Per file of `parse_lines`, whether it loads and how many rows, or why it is refused and where."""
-    lacks_column = F.col("fault").eqNullSafe("missing_column")
+    whole_file = {fault: F.bool_or(F.col("fault").eqNullSafe(fault)) for fault in ("not_utf8", "missing_column")}
     bad_line = F.when(F.col("fault") != "missing_column", F.col("line_no"))
-    outcome = first_code(missing_column=F.bool_or(lacks_column), bad_line=F.count(bad_line) > 0).otherwise("loaded")
+    outcome = first_code(**whole_file, bad_line=F.count(bad_line) > 0).otherwise("loaded")
     return parsed.groupBy("file_id").agg(
         outcome.alias("outcome"),
         F.count_if("is_record").alias("record_count"),
@@ -76,6 +77,24 @@ def file_receipts(parsed: DataFrame) -> DataFrame:
     )
 
 
+def with_unread_files(receipts: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add receipts for the files of `listing(file_id, hidden)` that gave no line: `hidden_name` or `empty_file`."""
+    outcome = first_code(hidden_name=F.col("hidden")).otherwise("empty_file").alias("outcome")
+    unread = listing.join(receipts, "file_id", "left_anti").select("file_id", outcome)
+    complete = receipts.unionByName(unread, allowMissingColumns=True)
+    return complete.fillna(0, ["record_count", "rows_loaded", "bad_lines"])
+
+
+def faculty_files(students: DataFrame) -> DataFrame:
+    """The lines of one CSV file per faculty, in id order after a header. A file's id is the lowest id in it."""
+    files = Summary(students.groupBy("faculty").agg(F.min("id").alias("file_id")), ["faculty"])
+    record = csv_record(F.array(*(F.col(field).cast("string") for field in SCORE_FIELDS)))
+    records = files.attach_to(students, spread_by=["id"]).select("file_id", F.col("id").alias("line_no"), record)
+    # A null line number sorts before every id.
+    headers = files.rows.select("file_id", F.lit(None), F.lit(",".join(CSV_COLUMNS.values())))
+    return records.union(headers).toDF(*LINE_KEY, "line_text")
+
+
 def _loadable_files(receipts: DataFrame) -> DataFrame:
     return receipts.filter(F.col("outcome") == "loaded").select("file_id", "rows_loaded")
 

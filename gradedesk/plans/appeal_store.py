@@ -1,25 +1,31 @@
 """Taking appeals into their store, and getting them out again."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gradedesk.operators.appeals import archive, validation
+from gradedesk.operators.joins import unseen
 from gradedesk.schemas import QUARANTINED_REQUESTS, STORED_APPEALS
 from gradedesk.sources.landing import read_appeal_requests, read_whole_files
-from gradedesk.sources.stored_table import Step, StoredTable
+from gradedesk.sources.stored_table import Buckets, StoredTable
 from gradedesk.workspace import checkpointed
 
 _log = logging.getLogger(__name__)
 
+# The Parquet log in which a store or quarantine lists its requests, so that no run has to parse its JSON.
+_HANDLED = "handled_requests"
 
-def open_appeal_store(spark: SparkSession, store: str, start_from: str | None = None) -> StoredTable:
-    """Open the appeal store. An absent one is created as JSON, or as Parquet on the appeals at `start_from`."""
-    file_format = "parquet" if start_from else "json"
-    return StoredTable.open(spark, store, STORED_APPEALS, file_format=file_format, start_from=start_from)
+
+def open_appeal_store(spark: SparkSession, store: str, start_from: str | None = None, buckets: int = 32) -> StoredTable:
+    """Open the appeal store. An absent one is created as JSON, or as Parquet on the appeals at `start_from`.
+
+    A fetch by id reads one of the `buckets`, whose number is fixed at creation; give a large store thousands.
+    """
+    layout = {"file_format": "parquet" if start_from else "json", "buckets": Buckets("appeal_id", buckets)}
+    return StoredTable.open(spark, store, STORED_APPEALS, start_from=start_from, **layout)
 
 
 def open_quarantine(spark: SparkSession, quarantine: str) -> StoredTable:
@@ -32,52 +38,70 @@ def store_appeals(appeals: DataFrame, store: str) -> DataFrame:
     return open_appeal_store(appeals.sparkSession, store).append(appeals.to(STORED_APPEALS))
 
 
-@contextmanager
-def _tallied(judged: DataFrame) -> Iterator[DataFrame]:
-    """Count the judged requests while the block reads them, and log how they were divided."""
+def _judged(requests: DataFrame, international_emails: bool = False) -> DataFrame:
+    """Judge the requests once, and log how they were divided."""
     tally, accepted = Observation(), validation.is_accepted()
     counts = {"requests": F.count("*"), "accepted": F.count_if(accepted), "rejected": F.count_if(~accepted)}
-    yield judged.observe(tally, *(count.alias(name) for name, count in counts.items()))
+    judged = validation.judge(requests, international_emails)
+    judged = checkpointed(judged.observe(tally, *(count.alias(name) for name, count in counts.items())))
     _log.info("%(requests)d requests: %(accepted)d accepted, %(rejected)d rejected", tally.get)
+    return judged
 
 
-def take_in(
-    requests: DataFrame, store: str, quarantine: str, international_emails: bool = False, *, step: Step | None = None
-) -> DataFrame:
-    """Store the valid `requests`, cleaned and under new ids, and quarantine the others with their errors.
+def _identities(requests: DataFrame) -> DataFrame:
+    """What each request is known by: its id or, for a damaged line without one, the digest of its text."""
+    digest = F.when(F.isnull("request_id"), F.sha2(F.concat_ws("", "body"), 256))
+    return requests.withColumn("line_digest", digest)
 
-    Returns the receipts, which are read back from the store and so carry the stored ids.
-    """
-    spark = requests.sparkSession
-    with _tallied(validation.judge(requests, international_emails)) as counted:
-        judged = checkpointed(counted)
-    open_quarantine(spark, quarantine).append(validation.rejected(judged), step)
-    return open_appeal_store(spark, store).append(validation.stamped(validation.accepted(judged)), step)
+
+def _unhandled(requests: DataFrame, *tables: StoredTable) -> DataFrame:
+    """The earliest delivery of each request that none of the `tables` holds."""
+    earliest = F.min(F.struct("received_at", "body")).alias("earliest")
+    new = _identities(requests).groupBy("request_id", "line_digest").agg(earliest)
+    if histories := [table.read_log(_HANDLED) for table in tables if table.has_log(_HANDLED)]:
+        new, handled, damaged = checkpointed(new), reduce(DataFrame.union, histories), F.isnull("request_id")
+        new_lines = new.filter(damaged).join(handled.filter(damaged), "line_digest", "left_anti")
+        new = unseen(new.filter(~damaged), handled, "request_id").unionByName(new_lines)
+    return new.select("request_id", "earliest.*")
 
 
-def take_in_new(requests: DataFrame, store: str, quarantine: str, international_emails: bool = False) -> DataFrame:
-    """Like `take_in`, but passing over the requests that an earlier run stored or quarantined."""
+def _append_requests(table: StoredTable, rows: DataFrame, judged: DataFrame) -> DataFrame:
+    with table.one_commit():
+        table.log(_HANDLED, _identities(judged).select("request_id", "line_digest"))
+        return table.append(rows)
+
+
+def take_in(requests: DataFrame, store: str, quarantine: str, international_emails: bool = False) -> DataFrame:
+    """Store the valid `requests`, cleaned and under new ids, and quarantine the others with their errors.
+
+    A request is taken in once, however often it comes in this or any other run. Returns the receipts
+    of the new appeals, which are read back from the store and so carry the stored ids.
+    """
     spark = requests.sparkSession
-    # A damaged line has no id, so it is known by its text.
-    known_as = F.coalesce(F.col("request_id").cast("string"), F.sha2(F.concat_ws("", "body"), 256)).alias("known_as")
-    stored = open_appeal_store(spark, store).read().select(F.col("request_id").cast("string").alias("known_as"))
-    handled = open_quarantine(spark, quarantine).read().select(known_as).union(stored.dropna())
-    new = requests.select("*", known_as).join(handled, "known_as", "left_anti").drop("known_as")
-    return take_in(new, store, quarantine, international_emails)
+    appeals, set_aside = open_appeal_store(spark, store), open_quarantine(spark, quarantine)
+    judged = _judged(_unhandled(requests, appeals, set_aside), international_emails)
+    rejected, valid = validation.rejected(judged), judged.filter(validation.is_accepted())
+    _append_requests(set_aside, rejected, rejected)
+    return _append_requests(appeals, validation.stamped(validation.accepted(judged)), valid)
 
 
 def run_intake(
     spark: SparkSession, landing: str, store: str, quarantine: str, international_emails: bool = False
 ) -> DataFrame:
     """Take in the new requests of a landing folder and return their receipts. A rerun stores nothing twice."""
-    return take_in_new(read_appeal_requests(spark, landing), store, quarantine, international_emails)
+    return take_in(read_appeal_requests(spark, landing), store, quarantine, international_emails)
 
 
 def quarantine_rejected(requests: DataFrame, quarantine: str) -> DataFrame:
-    """Set the invalid `requests` aside without storing the valid ones. Returns a row per failing field."""
-    with _tallied(validation.judge(requests)) as judged:
-        stored = open_quarantine(requests.sparkSession, quarantine).append(validation.rejected(judged))
-    return stored.select("request_id", F.inline("errors"))
+    """Set the new, invalid `requests` aside without storing the valid ones. Returns a row per failing field."""
+    set_aside = open_quarantine(requests.sparkSession, quarantine)
+    rejected = validation.rejected(_judged(_unhandled(requests, set_aside)))
+    return _append_requests(set_aside, rejected, rejected).select("request_id", F.inline("errors"))
+
+
+def fetch_appeal(spark: SparkSession, store: str, appeal_id: str) -> DataFrame:
+    """The appeal with exactly this id, or no rows. Only the id's bucket of the store is read."""
+    return StoredTable(spark, store).find(appeal_id)
 
 
 def fetch_appeals(lookups: DataFrame, store: str) -> DataFrame:

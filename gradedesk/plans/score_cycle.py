@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradedesk.operators.scores.statistics import table_statistics
 from gradedesk.plans.score_edits import apply_calls
 from gradedesk.plans.score_loads import load_whole_files
-from gradedesk.plans.score_table import clear_scores, open_score_table
+from gradedesk.plans.score_table import clear_scores, open_for_batch, open_score_table
 from gradedesk.sources.stored_table import Step, StoredTable
 
 STAGE_STATISTICS = "stage_statistics"
@@ -19,17 +19,24 @@ def run_cycle(start_from: str, lines: DataFrame, requests: DataFrame, location:
     logged, and repeating an unfinished one does no harm, so a restart goes on where it stopped.
     """
     spark = lines.sparkSession
+
+    def load_once() -> None:
+        table, step = open_for_batch(spark, location), Step("cycle load", 1)
+        if not table.has_seen(step):
+            with table.one_commit(step):
+                load_whole_files(table, lines)
+
     stages = {
-        "opened": lambda _step: open_score_table(spark, location, start_from),
-        "loaded": lambda step: load_whole_files(lines, location, step=step),
-        "changed": lambda _step: apply_calls(requests, location),
-        "cleared": lambda _step: clear_scores(spark, location),
+        "opened": lambda: open_score_table(spark, location, start_from),
+        "loaded": load_once,
+        "changed": lambda: apply_calls(requests, location),
+        "cleared": lambda: clear_scores(spark, location),
     }
-    finished = StoredTable(spark, location).companion(STAGE_STATISTICS)
     for number, (stage, run_stage) in enumerate(stages.items()):
-        step = Step("cycle", number)
-        if not finished.has_seen(step):
-            run_stage(step)
+        finished = Step("cycle", number)
+        if not StoredTable(spark, location).has_seen(finished):
+            run_stage()
             table = StoredTable(spark, location)
-            table.log(STAGE_STATISTICS, table_statistics(table.read()).select(F.lit(stage).alias("stage"), "*"), step)
-    return StoredTable(spark, location).companion(STAGE_STATISTICS).read()
+            with table.one_commit(finished):
+                table.log(STAGE_STATISTICS, table_statistics(table.read()).select(F.lit(stage).alias("stage"), "*"))
+    return StoredTable(spark, location).read_log(STAGE_STATISTICS)

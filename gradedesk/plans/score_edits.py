@@ -1,18 +1,21 @@
 """Inserting, updating and deleting records of the stored score table.
 
-Every job logs its refusals or outcomes in a companion table first and changes the score table last,
-in a single commit. A job that stops early therefore leaves the old table as it was.
+Every job commits its outcomes or refusals together with the rows, so one that stops early leaves neither behind.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gradedesk.functions.score_rules import is_complete
+from gradedesk.operators.joins import Summary, unseen
 from gradedesk.operators.scores import corrections, inserts, record_calls
 from gradedesk.operators.scores.record_calls import creates_record, method_is
-from gradedesk.plans.score_table import LAST_CREATED_ID, open_score_table
+from gradedesk.plans.score_table import LAST_CREATED_ID, open_for_batch
 from gradedesk.schemas import SCORE_FIELDS
-from gradedesk.sources.stored_table import REMOVED, Step, StoredTable
+from gradedesk.sources.net_changes import REMOVED, current_rows, rewrite
+from gradedesk.sources.stored_table import StoredTable
 from gradedesk.workspace import checkpointed
 
 REFUSED_BATCHES = "refused_batches"
@@ -24,69 +27,74 @@ CORRECTION_OUTCOMES = "correction_outcomes"
 
 _REFUSED_CALL_COLUMNS = ["seq", "http_method", "student_id", "body", "errors", "outcome"]
 _LAST_CALL = "last_call_seq"
+_HANDLED_CALLS = "handled_calls"
 
 
 def append_batches(batches: DataFrame, location: str) -> DataFrame:
     """Append each batch of typed records whole, unless one of its fields is null. Returns the added rows."""
-    table = open_score_table(batches.sparkSession, location)
+    table = open_for_batch(batches.sparkSession, location)
     accepted, refused = inserts.whole_batches(batches)
     new = inserts.assign_ids(accepted, ["batch_id", "seq"], table.read())
-    table.log(REFUSED_BATCHES, refused)
-    table.append(new)
-    return new.select("id", *SCORE_FIELDS, "batch_id", "seq", "batch_rows")
+    with table.one_commit():
+        table.log(REFUSED_BATCHES, refused)
+        return table.append(new.select("id", *SCORE_FIELDS, "batch_id", "seq", "batch_rows"))
 
 
 def insert_records(records: DataFrame, location: str) -> DataFrame:
     """Insert typed records in `seq` order, refusing only those with a null field. Returns them with their ids."""
-    table = open_score_table(records.sparkSession, location)
+    table = open_for_batch(records.sparkSession, location)
     records = records.select("seq", *SCORE_FIELDS)
-    new = inserts.assign_ids(records.filter(is_complete()), ["seq"], table.read())
-    table.log(REFUSED_RECORDS, records.filter(~is_complete()))
-    table.append(new)
+    with table.one_commit():
+        table.log(REFUSED_RECORDS, records.filter(~is_complete()))
+        new = table.append(inserts.assign_ids(records.filter(is_complete()), ["seq"], table.read()))
     return new.select("seq", "id", *SCORE_FIELDS)
 
 
 def create_records(requests: DataFrame, location: str) -> DataFrame:
     """Insert the record of every valid POST. Returns for each POST whether it `created` one, and which."""
-    table = open_score_table(requests.sparkSession, location)
+    table = open_for_batch(requests.sparkSession, location)
     judged = record_calls.judge_calls(requests.filter(method_is("POST")))
     posts = checkpointed(judged.withColumn("created", creates_record()))
-    new = inserts.assign_ids(posts.filter("created"), ["seq"], table.read())
-    refused = posts.filter(~F.col("created"))
-    table.log(REFUSED_CALLS, refused.withColumn("outcome", F.lit("invalid")).select(_REFUSED_CALL_COLUMNS))
-    table.append(new)
+    valid, refused = posts.filter("created").select("seq", "created", *SCORE_FIELDS), posts.filter(~F.col("created"))
+    with table.one_commit():
+        table.log(REFUSED_CALLS, refused.withColumn("outcome", F.lit("invalid")).select(_REFUSED_CALL_COLUMNS))
+        new = table.append(inserts.assign_ids(valid, ["seq"], table.read()))
     created = new.select("seq", "created", "id", *SCORE_FIELDS)
     return created.unionByName(refused.select("seq", "created"), allowMissingColumns=True)
 
 
-def _merge_changes(table: StoredTable, changes: DataFrame) -> None:
-    touched = corrections.touched_records(table.read(), corrections.newest_values(changes))
-    table.merge(corrections.corrected_records(touched))
-
-
 def patch_records(requests: DataFrame, location: str) -> DataFrame:
-    """Set exactly the fields present in each valid PUT. Returns the outcome of every patch."""
-    table = open_score_table(requests.sparkSession, location)
-    patches = checkpointed(record_calls.judge_patches(table.read(), requests))
-    outcomes = table.log(PATCH_OUTCOMES, patches.select("seq", "student_id", "outcome", "errors"))
-    _merge_changes(table, patches.filter(F.col("outcome") == "applied"))
-    return outcomes
+    """Set exactly the fields present in each valid PUT, and log every patch under `PATCH_OUTCOMES`.
+
+    Returns the table as stored, with the number of `patches_applied` to each record.
+    """
+    table = open_for_batch(requests.sparkSession, location)
+    patches = checkpointed(record_calls.judge_calls(requests.filter(method_is("PUT"))).drop("body"))
+    applicable = patches.filter(record_calls.is_valid() & ~F.col("sets_null"))
+    with table.one_commit():
+        table.log(PATCH_OUTCOMES, record_calls.patch_outcomes(table.read(), patches))
+        return table.replace(corrections.corrected_table(table.read(), applicable, "patches_applied"))
 
 
 def correct_records(changes: DataFrame, location: str) -> DataFrame:
-    """Apply typed corrections, where null means keep. Returns for each change whether its id was `found`."""
-    table = open_score_table(changes.sparkSession, location)
-    delivered = changes.select("seq", "student_id").distinct()
-    outcomes = table.log(CORRECTION_OUTCOMES, corrections.with_found(delivered, table.read()))
-    _merge_changes(table, changes)
-    return outcomes
+    """Apply typed corrections, where null means keep, and log under `CORRECTION_OUTCOMES` which ids were found.
+
+    Returns the table as stored, with the number of `changes_applied` to each record.
+    """
+    table = open_for_batch(changes.sparkSession, location)
+    delivered = changes.select("seq", "student_id", *SCORE_FIELDS).distinct()
+    with table.one_commit():
+        calls = changes.select("seq", "student_id").distinct()
+        table.log(CORRECTION_OUTCOMES, corrections.with_found(calls, table.read()))
+        return table.replace(corrections.corrected_table(table.read(), delivered, "changes_applied"))
 
 
 def delete_ids(calls: DataFrame, location: str) -> DataFrame:
     """Remove the records named by `calls(seq, student_id)`. Returns for every call whether it `deleted` one."""
-    table = open_score_table(calls.sparkSession, location)
-    outcomes = checkpointed(record_calls.judge_deletes(table.read(), calls.select("seq", "student_id")))
-    table.delete(outcomes.filter("deleted").select(F.col("student_id").alias("id")))
+    table = open_for_batch(calls.sparkSession, location)
+    outcomes = record_calls.judge_deletes(table.read(), calls.select("seq", "student_id"))
+    named = Summary(calls.select(F.col("student_id").alias("id")).distinct(), ["id"])
+    table.replace(named.not_matching(table.read()))
     return outcomes
 
 
@@ -98,32 +106,35 @@ def delete_records(requests: DataFrame, location: str) -> DataFrame:
 def apply_calls(requests: DataFrame, location: str) -> None:
     """Merge a log of create, patch and delete calls into the table, as if each ran in turn.
 
-    The table remembers the highest `seq` that it has taken in and passes over calls up to it, so a
-    log can be applied again, or after it has grown. It also remembers the last id created, which isn't
-    given again until the table is cleared. Refused calls are logged under `REFUSED_CALLS`.
+    The table remembers every `seq` that it has handled and passes over only those, so a log can be
+    applied again, or after it has grown. Any other call whose turn has gone is logged under `LATE_CALLS`,
+    and refused calls under `REFUSED_CALLS`. A created id isn't given again until the table is cleared.
     """
-    table = open_score_table(requests.sparkSession, location)
-    calls = checkpointed(record_calls.judge_calls(_calls_after(requests, table.mark(_LAST_CALL))))
-    last_seq, created = calls.agg(F.max("seq"), F.count_if(creates_record())).first()
-    if last_seq is None:
+    table = open_for_batch(requests.sparkSession, location)
+    with table.one_commit():
+        take_calls(table, requests, rewrite)
+
+
+def take_calls(table: StoredTable, requests: DataFrame, store: Callable[[StoredTable, DataFrame], None]) -> None:
+    """The work of `apply_calls` within an open commit. `store` is given the net change of each record."""
+    if (reached := table.mark(_LAST_CALL)) is not None:
+        passed = requests.filter(F.col("seq") <= reached)
+        late = table.log(LATE_CALLS, unseen(passed, table.read_log(_HANDLED_CALLS), "seq"))
+        requests = requests.filter(F.col("seq") > reached)
+    else:
+        late = requests.limit(0)
+
+    tally, measures = Observation(), (F.max("seq").alias("last_seq"), F.count_if(creates_record()).alias("created"))
+    calls = checkpointed(record_calls.judge_calls(requests).observe(tally, *measures))
+    table.log(_HANDLED_CALLS, calls.select("seq").union(late.select("seq")))
+    if tally.get["last_seq"] is None:
         return
 
-    students = table.read()
-    last_id = inserts.largest_id(students, table.mark(LAST_CREATED_ID))
-    replayed = checkpointed(record_calls.replay(students, calls, last_id).filter(F.col("outcome") != "found"))
-    step = Step(_LAST_CALL, last_seq)
-    refused = replayed.filter(F.col("outcome").isin(*record_calls.REFUSALS)).select(_REFUSED_CALL_COLUMNS)
-    table.log(REFUSED_CALLS, _calls_after(refused, table.companion(REFUSED_CALLS).mark(_LAST_CALL)), step)
-    changes = record_calls.net_effect(replayed).withColumnRenamed("deleted", REMOVED)
-    table.merge(changes, step, marks={LAST_CREATED_ID: last_id + created})
-
-
-def set_late_calls_aside(requests: DataFrame, location: str, step: Step) -> None:
-    """Log under `LATE_CALLS` the newly arrived calls that `apply_calls` will pass over because their turn has gone."""
-    table = open_score_table(requests.sparkSession, location)
-    last_seq = F.lit(table.mark(_LAST_CALL))
-    table.log(LATE_CALLS, requests.filter(F.col("seq") <= last_seq), step)
-
-
-def _calls_after(calls: DataFrame, seq: int | None) -> DataFrame:
-    return calls if seq is None else calls.filter(F.col("seq") > seq)
+    last_id = inserts.largest_id(current_rows(table), table.mark(LAST_CREATED_ID))
+    stored = current_rows(table, record_calls.addressed_ids(calls))
+    replayed = checkpointed(record_calls.replay(stored, calls, last_id).filter(F.col("outcome") != "found"))
+    refused = replayed.filter(F.col("outcome").isin(*record_calls.REFUSALS))
+    table.log(REFUSED_CALLS, refused.select(_REFUSED_CALL_COLUMNS))
+    store(table, record_calls.net_effect(replayed).withColumnRenamed("deleted", REMOVED))
+    table.set_mark(_LAST_CALL, tally.get["last_seq"])
+    table.set_mark(LAST_CREATED_ID, last_id + tally.get["created"])

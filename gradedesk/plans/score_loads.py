@@ -7,9 +7,9 @@ from gradedesk import schemas
 from gradedesk.functions.score_rules import LOW_SCORE
 from gradedesk.operators.scores import listings, selection, uploads
 from gradedesk.operators.scores.inserts import assign_ids, largest_id
-from gradedesk.plans.score_table import clear_scores, open_score_table, read_scores
-from gradedesk.sources.csv_uploads import read_uploads
-from gradedesk.sources.stored_table import Step, StoredTable
+from gradedesk.plans.score_table import clear_scores, open_for_batch, read_scores
+from gradedesk.sources.csv_uploads import list_uploads, number_lines, read_uploads, scan_text, write_uploads
+from gradedesk.sources.stored_table import StoredTable
 from gradedesk.workspace import checkpointed
 
 LOAD_RECEIPTS = "load_receipts"
@@ -23,27 +23,31 @@ def _for_log(rows: DataFrame) -> DataFrame:
 
 
 def load_whole_files(
-    lines: DataFrame, location: str, *, step: Step | None = None, trace_lines: bool = False
+    table: StoredTable, lines: DataFrame, *, listing: DataFrame | None = None, trace_lines: bool = False
 ) -> DataFrame:
-    """Append every faultless file among `lines`, with consecutive ids by file and line.
+    """Append every faultless file among `lines`, with consecutive ids by file and line. Each line is parsed once.
 
-    Returns the receipt of every file, as also logged under `LOAD_RECEIPTS`. With `trace_lines`,
-    the file and line behind each new id are logged under `LINE_ORIGINS`.
+    Returns the receipt of every file, and of every other one in `listing`. The receipts are logged under
+    `LOAD_RECEIPTS` in the same commit. With `trace_lines`, the origin of each new id is logged under `LINE_ORIGINS`.
     """
-    table = open_score_table(lines.sparkSession, location)
-    parsed = uploads.parse_lines(lines)
+    parsed = checkpointed(uploads.parse_lines(lines).drop("line_text"))
     receipts = checkpointed(uploads.file_receipts(parsed))
     new = uploads.numbered_records(parsed, receipts, largest_id(table.read()) + 1)
-    table.log(LOAD_RECEIPTS, _for_log(receipts), step)
-    if trace_lines:
-        table.log(LINE_ORIGINS, _for_log(new.select("id", *uploads.LINE_KEY)), step)
-    table.append(new, step)
-    return receipts
+    if listing is not None:
+        receipts = uploads.with_unread_files(receipts, listing)
+    with table.one_commit():
+        if trace_lines:
+            table.log(LINE_ORIGINS, _for_log(new).select(schemas.LINE_ORIGINS.names))
+        table.append(new.select(schemas.STUDENTS.names))
+        return table.log(LOAD_RECEIPTS, _for_log(receipts))
 
 
 def line_origins(spark: SparkSession, location: str) -> DataFrame:
-    """The `file_id` and `line_no` behind every `id` that was loaded with `trace_lines`."""
-    return StoredTable.open(spark, f"{location}/{LINE_ORIGINS}", schemas.LINE_ORIGINS).read()
+    """The `file_id`, `line_no` and `record_no` behind every `id` that was loaded with `trace_lines`."""
+    table = StoredTable(spark, location)
+    if not table.has_log(LINE_ORIGINS):
+        return table.read().limit(0).to(schemas.LINE_ORIGINS)
+    return table.read_log(LINE_ORIGINS)
 
 
 def load_sound_lines(lines: DataFrame, location: str) -> DataFrame:
@@ -52,25 +56,38 @@ def load_sound_lines(lines: DataFrame, location: str) -> DataFrame:
     The others are logged with their text under `REFUSED_LINES`. Returns every record's outcome,
     with the id and fields of the loaded ones.
     """
-    table = open_score_table(lines.sparkSession, location)
+    table = open_for_batch(lines.sparkSession, location)
     judged = checkpointed(uploads.judge_records(lines))
     is_sound = F.col("outcome") == "loaded"
-    new = assign_ids(judged.filter(is_sound), uploads.LINE_KEY, table.read())
+    new = assign_ids(judged.filter(is_sound).drop("line_text"), uploads.LINE_KEY, table.read())
     refused = judged.filter(~is_sound).select(*uploads.LINE_KEY, "line_text", "outcome")
-    table.log(REFUSED_LINES, _for_log(refused))
-    table.append(new)
-    loaded = new.select(*uploads.LINE_KEY, "outcome", "id", *schemas.SCORE_FIELDS)
+    with table.one_commit():
+        table.log(REFUSED_LINES, _for_log(refused))
+        stored = table.append(new)
+    loaded = stored.select(*uploads.LINE_KEY, "outcome", "id", *schemas.SCORE_FIELDS)
     return loaded.unionByName(refused.drop("line_text"), allowMissingColumns=True)
 
 
+def _lines_and_listing(spark: SparkSession, csv_folder: str) -> tuple[DataFrame, DataFrame]:
+    scanned = scan_text(spark, csv_folder)
+    return number_lines(scanned, csv_folder), list_uploads(scanned, csv_folder)
+
+
 def check_csv_folder(spark: SparkSession, csv_folder: str) -> DataFrame:
     """Tell for each upload how many rows it would add, or why it would be refused. Nothing is loaded."""
-    return uploads.file_receipts(uploads.parse_lines(read_uploads(spark, csv_folder)))
+    lines, listing = _lines_and_listing(spark, csv_folder)
+    return uploads.with_unread_files(checkpointed(uploads.file_receipts(uploads.parse_lines(lines))), listing)
 
 
-def load_csv_folder(spark: SparkSession, csv_folder: str, location: str) -> DataFrame:
+def load_csv_folder(spark: SparkSession, csv_folder: str, location: str, trace_lines: bool = False) -> DataFrame:
     """Load each upload whole or not at all, and return its receipt. Bounds aren't checked and repeats load again."""
-    return load_whole_files(read_uploads(spark, csv_folder), location)
+    lines, listing = _lines_and_listing(spark, csv_folder)
+    return load_whole_files(open_for_batch(spark, location), lines, listing=listing, trace_lines=trace_lines)
+
+
+def export_faculty_files(students: DataFrame, csv_folder: str) -> None:
+    """Write each faculty's records as a CSV file that `load_csv_folder` reads back, into a new folder."""
+    write_uploads(uploads.faculty_files(students), csv_folder)
 
 
 def load_csv_folder_checked(spark: SparkSession, csv_folder: str, location: str) -> DataFrame:
@@ -81,9 +98,9 @@ def load_csv_folder_checked(spark: SparkSession, csv_folder: str, location: str)
 def reload_csv_folder(spark: SparkSession, csv_folder: str, location: str) -> DataFrame:
     """Empty the table and load it from the uploads, with ids starting over. Returns the receipts."""
     # The uploads are read first, so that a mistyped folder doesn't leave the table empty.
-    lines = read_uploads(spark, csv_folder)
+    lines, listing = _lines_and_listing(spark, csv_folder)
     clear_scores(spark, location)
-    return load_whole_files(lines, location)
+    return load_whole_files(open_for_batch(spark, location), lines, listing=listing)
 
 
 def report_from_csv(

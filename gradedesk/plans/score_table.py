@@ -7,6 +7,7 @@ from gradedesk.operators.scores import quality, read_calls
 from gradedesk.operators.scores.selection import DEFAULT_PAGE_SIZE
 from gradedesk.schemas import STUDENTS
 from gradedesk.sources.json_lines import write_json_lines
+from gradedesk.sources.net_changes import NET_CHANGES, current_rows, rewrite
 from gradedesk.sources.stored_table import StoredTable
 
 # The mark that keeps the id of a created and deleted record from being given again.
@@ -18,26 +19,43 @@ def open_score_table(spark: SparkSession, location: str, start_from: str | None
     return StoredTable.open(spark, location, STUDENTS, key=["id"], start_from=start_from)
 
 
+def open_for_batch(spark: SparkSession, location: str) -> StoredTable:
+    """Open the score table for a batch job, first folding in any changes that a stream has left beside it."""
+    table = open_score_table(spark, location)
+    if table.has_log(NET_CHANGES):
+        rewrite(table)
+    return table
+
+
 def read_scores(spark: SparkSession, location: str) -> DataFrame:
     """All records of an existing score table."""
-    return StoredTable(spark, location).read()
+    return current_rows(StoredTable(spark, location))
+
+
+def read_log(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """One of the logs of any stored table, such as `load_receipts` or `refused_calls`."""
+    return StoredTable(spark, location).read_log(name)
 
 
 def clear_scores(spark: SparkSession, location: str) -> None:
     """Remove all records and keep the table. Ids start over at 1."""
-    open_score_table(spark, location).truncate(marks={LAST_CREATED_ID: None})
+    table = open_score_table(spark, location)
+    with table.one_commit():
+        table.truncate()
+        table.drop_log(NET_CHANGES)
+        table.set_mark(LAST_CREATED_ID, None)
 
 
 def compact_table(spark: SparkSession, location: str) -> None:
-    """Rewrite any stored table as one folder, which speeds up reads after many writes."""
-    StoredTable(spark, location).compact()
+    """Rewrite any stored table as one folder, which speeds up reads after many appends or a long stream."""
+    rewrite(StoredTable(spark, location))
 
 
 def export_pages(students: DataFrame, folder: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Write every record as JSON with its page and place into a new folder, and describe each page."""
+    """Write every record as JSON with its page and place into a new folder, and describe each page as written."""
     paged = quality.in_pages(students, page_size)
-    write_json_lines(paged.drop("in_bounds"), folder)
-    return quality.page_health(paged)
+    write_json_lines(paged, folder)
+    return quality.page_health(students.sparkSession.read.json(folder, paged.schema, mode="FAILFAST"))
 
 
 def serve_pages(students: DataFrame, requests: DataFrame, refusals: str) -> DataFrame:

@@ -1,47 +1,43 @@
 """The stored directory with one row of latest contact details per subscriber."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradedesk.operators.appeals import validation
 from gradedesk.operators.appeals.subscribers import combine_entries, directory_entries
+from gradedesk.operators.joins import Summary, unseen
 from gradedesk.schemas import STORED_APPEALS, SUBSCRIBER_DIRECTORY
 from gradedesk.sources.stored_table import Step, StoredTable
 
-_INBOX = "inbox"
-_DELIVERY = "delivery"
+_HANDLED = "handled_requests"
+_BUILT = Step("build", 1)
 
 
 def _open_directory(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable.open(spark, location, SUBSCRIBER_DIRECTORY, key=["subscriber"])
 
 
-def _merge(directory: StoredTable, entries: DataFrame, step: Step) -> None:
-    known = directory.read().join(entries.select("subscriber").distinct(), "subscriber", "left_semi")
-    directory.merge(combine_entries(known.unionByName(entries)), step)
+def _enter(directory: StoredTable, appeals: DataFrame) -> None:
+    entries = Summary(combine_entries(directory_entries(appeals.to(STORED_APPEALS))), directory.key)
+    updated = combine_entries(entries.matching(directory.read()).unionByName(entries.rows))
+    directory.replace(entries.not_matching(directory.read()).unionByName(updated))
 
 
 def build_directory(appeals: DataFrame, location: str) -> None:
     """Enter the appeals that were stored before requests were first upserted. Only the first build counts."""
-    entries = directory_entries(appeals.to(STORED_APPEALS))
-    _merge(_open_directory(appeals.sparkSession, location), entries, Step("build", 1))
+    directory = _open_directory(appeals.sparkSession, location)
+    if not directory.has_seen(_BUILT):
+        with directory.one_commit(_BUILT):
+            _enter(directory, appeals)
 
 
 def upsert_requests(requests: DataFrame, location: str) -> None:
-    """Update known subscribers and insert new ones from the valid `requests`, counting each request once.
-
-    New requests first go to the directory's inbox as a numbered delivery, and the directory then
-    takes in all deliveries that it hasn't seen. A stop in between neither loses nor doubles any.
-    """
+    """Update known subscribers and insert new ones from the valid `requests`, counting each request once."""
     directory = _open_directory(requests.sparkSession, location)
-    inbox = directory.companion(_INBOX)
-    new = requests.join(inbox.read(), "request_id", "left_anti") if inbox.exists() else requests
-    entries = directory_entries(validation.accepted(validation.judge(new)).to(STORED_APPEALS))
-    step = Step(_DELIVERY, (inbox.mark(_DELIVERY) or 0) + 1)
-    directory.log(_INBOX, entries.withColumn(_DELIVERY, F.lit(step.number)), step)
-
-    waiting = directory.companion(_INBOX).read().filter(F.col(_DELIVERY) > (directory.mark(_DELIVERY) or 0))
-    _merge(directory, waiting.drop(_DELIVERY), step)
+    if directory.has_log(_HANDLED):
+        requests = unseen(requests, directory.read_log(_HANDLED), "request_id")
+    with directory.one_commit():
+        directory.log(_HANDLED, requests.select("request_id"))
+        _enter(directory, validation.accepted(validation.judge(requests)))
 
 
 def read_directory(spark: SparkSession, location: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradedesk.operators.appeals import archive, forecast, subscribers, trends
 from gradedesk.plans.model_reports import report_measures
+from gradedesk.sources.net_changes import current_rows
 from gradedesk.sources.stored_table import StoredTable
 from gradedesk.sources.tables import read_for_parsing, read_table
 from gradedesk.streaming.appeals import stream_episodes, stream_hourly_counts
@@ -65,4 +66,4 @@ def appeal_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_folder(spark, "episodes")
     replay = Replay.of_records(read_table(spark, data_dir, "appeals"), scattered_by("appeal_id"))
     replay.run(stream_episodes, location=location)
-    return StoredTable(spark, location).read()
+    return current_rows(StoredTable(spark, location))

@@ -36,6 +36,11 @@ def check_emails_international(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.check_international_emails(read_for_parsing(spark, data_dir, "appeal_requests"))
 
 
+def international_form_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address sent through the second form, which takes any script, under the international rules."""
+    return validation.check_international_emails(read_for_parsing(spark, data_dir, "international_requests"))
+
+
 def check_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list of reasons without repeats, or the first reason that isn't allowed."""
     return validation.check_issues(read_for_parsing(spark, data_dir, "appeal_requests"))

@@ -1,8 +1,12 @@
 """Queries that store appeals, in batches or as a stream, and read them back."""
 
+from functools import reduce
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradedesk.functions.times import epoch_micros
 from gradedesk.operators.appeals import archive
 from gradedesk.plans import appeal_store, subscriber_directory
 from gradedesk.schemas import APPEALS
@@ -35,8 +39,8 @@ def appeals_intake_incremental(spark: SparkSession, data_dir: str, first_run_unt
     appeal_store.open_appeal_store(spark, store, start_from=table_path(data_dir, "appeals"))
     requests = read_for_parsing(spark, data_dir, "appeal_requests")
     earlier = requests.filter(F.col("received_at") < F.lit(first_run_until).cast("timestamp_ntz"))
-    appeal_store.take_in_new(earlier, store, quarantine)
-    appeal_store.take_in_new(requests, store, quarantine)
+    appeal_store.take_in(earlier, store, quarantine)
+    appeal_store.take_in(requests, store, quarantine)
     return archive.daily_totals(appeal_store.open_appeal_store(spark, store).read())
 
 
@@ -59,6 +63,30 @@ def appeals_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return appeal_store.fetch_appeals(read_table(spark, data_dir, "appeal_lookups"), store)
 
 
+def appeal_fetch_one(spark: SparkSession, data_dir: str, first_append_until: str = "2023-12-01") -> DataFrame:
+    """Single fetches from a JSON store filled in two appends: the oldest and newest appeal, and two wrong ids."""
+    store, appeals = scratch_folder(spark, "appeals"), read_table(spark, data_dir, "appeals")
+    earlier = F.col("created_at") < F.lit(first_append_until).cast("timestamp_ntz")
+    for part in (earlier, ~earlier):
+        appeal_store.store_appeals(appeals.filter(part), store)
+
+    ends = (F.min(F.struct(sign * epoch_micros(F.col("created_at")), "appeal_id"))["appeal_id"] for sign in (1, -1))
+    oldest, newest = appeals.agg(*ends).first()
+    asked = {"unknown": "no-such-appeal"}
+    if oldest is not None:
+        asked |= {"oldest": oldest, "newest": newest, "padded": f"{oldest} "}
+
+    def answer(call: str, appeal_id: str) -> DataFrame:
+        return appeal_store.fetch_appeal(spark, store, appeal_id).agg(
+            F.lit(call).alias("call"),
+            F.lit(appeal_id).alias("appeal_id"),
+            (F.count("*") > 0).alias("found"),
+            *(F.first(name).alias(name) for name in APPEALS.names[1:]),
+        )
+
+    return reduce(DataFrame.union, starmap(answer, asked.items()))
+
+
 def appeal_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each old per-appeal file when it was merged into the stored appeals."""
     folder = scratch_folder(spark, "import")

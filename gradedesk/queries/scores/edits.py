@@ -18,7 +18,7 @@ def students_table_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a score table, store the records in it, open it again and read it in full."""
     location = scratch_folder(spark, "scores")
     open_score_table(spark, location).append(read_table(spark, data_dir, "students"))
-    return read_scores(spark, location)
+    return open_score_table(spark, location).read()
 
 
 def students_bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,24 +38,16 @@ def students_create(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_edits.create_records(requests, scratch_score_table(spark, data_dir))
 
 
-def _with_call_count(students: DataFrame, calls: DataFrame, name: str) -> DataFrame:
-    counts = calls.groupBy(F.col("student_id").alias("id")).agg(F.count("*").alias(name))
-    return students.join(counts, "id", "left").fillna(0, [name])
-
-
 def students_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after all PUT calls, with the number of patches applied to each record."""
-    location = scratch_score_table(spark, data_dir)
-    outcomes = score_edits.patch_records(read_for_parsing(spark, data_dir, "student_requests"), location)
-    applied = outcomes.filter(F.col("outcome") == "applied")
-    return _with_call_count(read_scores(spark, location), applied, "patches_applied")
+    requests = read_for_parsing(spark, data_dir, "student_requests")
+    return score_edits.patch_records(requests, scratch_score_table(spark, data_dir))
 
 
 def students_update_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after all corrections, with the number of changes that named each record."""
-    location = scratch_score_table(spark, data_dir)
-    outcomes = score_edits.correct_records(read_table(spark, data_dir, "student_changes"), location)
-    return _with_call_count(read_scores(spark, location), outcomes.filter("found"), "changes_applied")
+    changes = read_table(spark, data_dir, "student_changes")
+    return score_edits.correct_records(changes, scratch_score_table(spark, data_dir))
 
 
 def students_delete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +61,17 @@ def students_delete_then_insert(spark: SparkSession, data_dir: str) -> DataFrame
     """The stored table after the deletes and then single inserts; new records show their `seq`."""
     location = scratch_score_table(spark, data_dir)
     score_edits.delete_records(read_table(spark, data_dir, "student_requests"), location)
+    remaining = read_scores(spark, location)
     inserted = score_edits.insert_records(read_table(spark, data_dir, "student_batches"), location)
-    return read_scores(spark, location).join(inserted.select("id", "seq"), "id", "left")
+    return remaining.unionByName(inserted, allowMissingColumns=True)
 
 
 def students_service_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each call of the mixed log is answered, with the record as it stood right afterwards."""
     students = read_table(spark, data_dir, "students")
     calls = checkpointed(record_calls.judge_calls(read_for_parsing(spark, data_dir, "student_requests")).drop("body"))
-    return record_calls.replies(record_calls.replay(students, calls, inserts.largest_id(students)))
+    stored = record_calls.addressed_ids(calls).matching(students)
+    return record_calls.replies(record_calls.replay(stored, calls, inserts.largest_id(students)))
 
 
 def students_service_merge(spark: SparkSession, data_dir: str) -> DataFrame:

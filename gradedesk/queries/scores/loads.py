@@ -71,11 +71,12 @@ def scores_csv_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     last_old_id = largest_id(read_scores(spark, location))
     Replay.of_uploads(lines, scattered_by("file_id")).run(stream_csv_uploads, location=location)
 
-    # The stream knows uploads by name and counts their lines from 1; the archive has numbers of its own for both.
+    # The stream knows uploads by name and counts their records; the archive has numbers of its own for both.
     origins = score_loads.line_origins(spark, location).select(
-        "id", written_file_id(F.col("file_id")).alias("file_id"), F.col("line_no").alias("place")
+        "id", written_file_id(F.col("file_id")).alias("file_id"), (F.col("record_no") + 1).alias("place")
     )
-    archived = numbered_within(lines.select(*uploads.LINE_KEY), "place", ["file_id"], ["line_no"])
+    filled = lines.filter(F.col("line_text") != "").select(*uploads.LINE_KEY)
+    archived = numbered_within(filled, "place", ["file_id"], ["line_no"])
     new = read_scores(spark, location).filter(F.col("id") > last_old_id)
     added = origins.join(archived, ["file_id", "place"]).join(new, "id")
     return added.select(*uploads.LINE_KEY, "id", *SCORE_FIELDS)

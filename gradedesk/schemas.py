@@ -60,7 +60,7 @@ SUBSCRIBER_DIRECTORY = _struct(
 EPISODES = _struct(subscriber=_TEXT, started_at=_TIME, ended_at=_TIME, appeal_count=_LONG, issues=ArrayType(_TEXT))
 HOURLY_COUNTS = _struct(hour_start=_TIME, issue=_TEXT, appeal_count=_LONG, first_received_at=_TIME)
 FACULTY_SUMMARY = _struct(faculty=_TEXT, row_count=_LONG, score_total=_LONG, avg_score=DoubleType())
-LINE_ORIGINS = _struct(id=_LONG, file_id=_TEXT, line_no=_LONG)
+LINE_ORIGINS = _struct(id=_LONG, file_id=_TEXT, line_no=_LONG, record_no=_LONG)
 
 INPUT_TABLES = {
     "students": STUDENTS,
@@ -70,6 +70,7 @@ INPUT_TABLES = {
     "student_changes": STUDENT_CHANGES,
     "report_requests": REPORT_REQUESTS,
     "appeal_requests": APPEAL_REQUESTS,
+    "international_requests": APPEAL_REQUESTS,
     "appeals": APPEALS,
     "appeal_files": APPEAL_FILES,
     "appeal_lookups": APPEAL_LOOKUPS,

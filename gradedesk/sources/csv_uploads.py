@@ -4,12 +4,15 @@ An upload is a file, or a folder called `upload=<name>` whose parts, in name ord
 Its `file_id` is its path below the folder, so uploads load in the order of their names.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gradedesk.functions.csv_fields import csv_record, field_texts, is_well_quoted, leaves_quote_open
 from gradedesk.operators.joins import Summary
-from gradedesk.sources.files import Folder, spread_if_small
-from gradedesk.sources.landing import decoded_path, landing_reader
+from gradedesk.session import shuffle_width
+from gradedesk.sources.csv_spans import join_spanning_lines
+from gradedesk.sources.files import Folder
+from gradedesk.sources.landing import decoded_path, landing_reader, text_rows
 from gradedesk.workspace import checkpointed
 
 _BLOCK = ["path", "block"]
@@ -20,11 +23,10 @@ _SIGN_BIT = -(2**63)
 def scan_text(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
     """The lines of all files with the `path` and `block` that they were read from; see `number_lines`."""
     text = landing_reader(spark, streaming=streaming).text(folder, lineSep="\n")
-    line = F.col("value")
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+        F.col("value").alias("line_text"),
     )
 
 
@@ -33,19 +35,37 @@ def _file_id(path: Column, folder: Folder) -> Column:
     return decoded_path(F.regexp_replace(below_folder, r"((?:\A|/)upload=[^/]+)/[^/]+\z", "$1"))
 
 
+def _with_serials(scanned: DataFrame) -> DataFrame:
+    """Add `line_no`, which rises by one per line of a block, and `record_no`, which skips the empty lines.
+
+    A second serial is taken while every empty line is there twice; its lead is the number of empty lines so far.
+    """
+    is_empty = F.col("line_text").isin("", "\r")
+    return (
+        scanned.withColumn("line_no", F.monotonically_increasing_id())
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), is_empty.cast("int"))))
+        .withColumn("with_copies", F.monotonically_increasing_id())
+        .filter(F.col("copy") == 0)
+        .withColumn("record_no", F.when(~is_empty, F.col("line_no") - (F.col("with_copies") - F.col("line_no"))))
+        .drop("copy", "with_copies")
+    )
+
+
+def _without_carriage_return(line: Column) -> Column:
+    """This cuts a byte rather than a character, so that text which isn't UTF-8 stays as it is."""
+    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
+
+
 def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     """Give the unshuffled rows of `scan_text` their `file_id`, `line_no` and `record_no`.
 
     `line_no` counts a file's lines from 1, and `record_no` its non-empty ones from 0. Large files
     are read in many blocks at once. A line's number is its place in its block plus the sizes of the
-    blocks before it, so the lines themselves are never sorted.
+    blocks before it, so lines are sorted only in files where a quoted field may span several.
     """
-    # A serial advances only where it is evaluated, so the second one skips the empty lines.
-    serials = {
-        "line_no": F.monotonically_increasing_id(),
-        "record_no": F.when(F.col("line_text") != "", F.monotonically_increasing_id()),
-    }
-    lines = checkpointed(spread_if_small(scanned.withColumns(serials), folder))
+    quotes, is_open = Observation(), leaves_quote_open(F.col("line_text"))
+    lines = checkpointed(_with_serials(scanned).observe(quotes, F.count_if(is_open).alias("open")))
     file_id = _file_id(F.col("path"), Folder(lines.sparkSession, folder))
     in_file = Window.partitionBy(file_id).orderBy(F.length("path"), "path", "block")
 
@@ -55,19 +75,36 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     blocks = lines.groupBy(_BLOCK).agg(
         file_id.alias("file_id"), (shift("line_no") + 1).alias("line_shift"), shift("record_no").alias("record_shift")
     )
-    return Summary(blocks, _BLOCK).attach_to(lines, spread_by=["line_no"]).select(
+    counted = Summary(blocks, _BLOCK).attach_to(lines, spread_by=["line_no"]).select(
         "file_id",
         (F.col("line_no") + F.col("line_shift")).alias("line_no"),
         (F.col("record_no") + F.col("record_shift")).alias("record_no"),
         "line_text",
     )
+    if quotes.get["open"]:
+        files = Summary(counted.filter(is_open).select("file_id", F.lit(True).alias("spans")).distinct(), ["file_id"])
+        marked = files.attach_to(counted, spread_by=["line_no"], how="left")
+        joined = join_spanning_lines(marked.filter("spans").drop("spans"))
+        counted = marked.filter(F.isnull("spans")).drop("spans").unionByName(joined)
+    return counted.withColumn("line_text", _without_carriage_return(F.col("line_text")))
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every upload in `folder`, numbered from 1 within their file."""
+    """The lines of every upload in `folder`, numbered from 1 within their file. A record is always one row."""
     return number_lines(scan_text(spark, folder), folder)
 
 
+def list_uploads(scanned: DataFrame, folder: str) -> DataFrame:
+    """The `file_id` of every upload behind `scan_text`, even an empty one, and whether it is `hidden`.
+
+    Spark opens no file whose name starts with `_` or a dot, as such names mark unfinished files.
+    """
+    spark = scanned.sparkSession
+    visible = text_rows(spark, scanned.inputFiles(), "path").select(_file_id(F.col("path"), Folder(spark, folder)))
+    hidden = text_rows(spark, Folder(spark, folder).hidden_entries(), "file_id")
+    return hidden.withColumn("hidden", F.lit(True)).union(visible.distinct().withColumn("hidden", F.lit(False)))
+
+
 def _upload_name(file_id: Column) -> Column:
     """Sixteen hex digits that sort as the signed ids do."""
     return F.lpad(F.hex(file_id.bitwiseXOR(_SIGN_BIT)), 16, "0")
@@ -78,27 +115,28 @@ def written_file_id(path: Column) -> Column:
     return F.conv(F.substring_index(path, "upload=", -1), 16, -10).cast("long").bitwiseXOR(_SIGN_BIT)
 
 
-def _keep_leading_marks(lines: DataFrame) -> DataFrame:
-    """Readers drop a byte-order mark at the start of a file, so one that belongs to the text is doubled."""
+def _keep_leading_marks(parts: DataFrame) -> DataFrame:
+    """Readers drop a byte-order mark at the start of every part, so one that belongs to the text is doubled."""
     text = F.col("line_text")
-    if lines.filter(text.startswith(_BYTE_ORDER_MARK)).isEmpty():
-        return lines
-    firsts = Summary(lines.groupBy("file_id").agg(F.min("line_no").alias("first_no")), ["file_id"])
-    marked = (F.col("line_no") == F.col("first_no")) & text.startswith(_BYTE_ORDER_MARK)
-    kept = F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
-    return firsts.attach_to(lines, spread_by=["line_no"]).withColumn("line_text", kept)
+    fixed = checkpointed(parts.withColumn("part", F.spark_partition_id())).repartitionById(shuffle_width(parts), "part")
+    is_first = F.row_number().over(Window.partitionBy("part", "file_id").orderBy("line_no")) == 1
+    doubled = F.when(is_first & text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), text))
+    return fixed.withColumn("line_text", doubled.otherwise(text))
 
 
 def write_uploads(lines: DataFrame, folder: str, *partition_by: str) -> None:
-    """Restore archived `lines` with numeric file ids as uploads in a new folder, in the order of those ids.
+    """Write `lines` with numeric file ids, one record each, as uploads in a new folder, in the order of those ids.
 
-    A large file is written in parts by several tasks. `partition_by` adds levels of subfolders.
+    A large file is written in parts by several tasks. `partition_by` adds levels of subfolders. A record that
+    a reader would cut short or run on, for a bare line feed or an unclosed quote, is quoted anew.
     """
-    ordered = (
-        _keep_leading_marks(lines)
-        .withColumn("upload", _upload_name(F.col("file_id")))
-        .repartitionByRange("file_id", "line_no")
-        .sortWithinPartitions(*partition_by, "upload", "line_no")
-    )
-    files = ordered.select(*partition_by, "upload", "line_text")
-    files.write.partitionBy(*partition_by, "upload").text(folder, lineSep="\r\n")
+    text = F.col("line_text")
+    parts = lines.repartitionByRange("file_id", "line_no")
+    ambiguous = (text.contains("\n") | leaves_quote_open(text)) & ~is_well_quoted(text)
+    requoted = F.when(ambiguous, F.nullif(csv_record(field_texts(text)), F.lit("")))
+    parts = parts.withColumn("line_text", F.coalesce(requoted.otherwise(text), F.lit('""')))
+    if not lines.filter(text.contains(_BYTE_ORDER_MARK)).isEmpty():
+        parts = _keep_leading_marks(parts)
+    named = parts.withColumn("upload", _upload_name(F.col("file_id")))
+    files = named.sortWithinPartitions(*partition_by, "upload", "line_no").select(*partition_by, "upload", "line_text")
+    files.write.option("maxRecordsPerFile", 0).partitionBy(*partition_by, "upload").text(folder, lineSep="\r\n")

@@ -1,5 +1,7 @@
 """File operations that DataFrames don't offer, and sizing partitions to suit the files read and written."""
 
+import re
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,8 @@ from gradedesk.session import merges_small_partitions
 
 _SPLIT_BYTES = 128 * 1024**2
 _SMALLEST_TASK_BYTES = 256 * 1024
+# Markers, checksums, what lies inside a hidden folder, and partition names, which Spark does read.
+_NOT_AN_UPLOAD = re.compile(r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|[_.][^/]*/|_[^/]*=)")
 
 
 class Folder:
@@ -56,6 +60,17 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def hidden_entries(self) -> list[str]:
+        """The paths below this folder that Spark skips for their names, except success markers and checksums."""
+        found, prefix = [], len(self._path.toString()) + 1
+        escaped = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self._path.toString())
+        for level in (escaped + "/*" * depth for depth in count()):
+            if not self._system.globStatus(self._make_path(f"{level}/*")):
+                break
+            hidden = self._system.globStatus(self._make_path(f"{level}/[_.]*"))
+            found += (status.getPath().toString()[prefix:] for status in hidden)
+        return [path for path in found if not _NOT_AN_UPLOAD.search(path)]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._child(name))

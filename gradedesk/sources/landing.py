@@ -1,11 +1,21 @@
 """Landing folders, in which other systems drop JSON files for batch and streaming jobs to pick up."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gradedesk.operators.columns import select_once
 from gradedesk.schemas import APPEAL_REQUESTS
+from gradedesk.sources.files import Folder
+from gradedesk.sources.stored_table import StoredTable
+from gradedesk.workspace import checkpointed
+
+DAMAGED = "damaged"
+DAMAGED_LINES = "damaged_lines"
 
 
 def landing_reader(spark: SparkSession, *, streaming: bool) -> DataFrameReader | DataStreamReader:
@@ -16,8 +26,23 @@ def landing_reader(spark: SparkSession, *, streaming: bool) -> DataFrameReader |
 
 
 def read_records(spark: SparkSession, landing: str, schema: StructType, *, streaming: bool = False) -> DataFrame:
-    """Typed records landed as JSON lines. A line that doesn't fit `schema` is an error, never a silent loss."""
-    return landing_reader(spark, streaming=streaming).json(landing, schema=schema, mode="FAILFAST")
+    """Typed records landed as JSON lines.
+
+    A line that doesn't fit `schema` has its text in the further column `DAMAGED`, and nulls in all others.
+    """
+    layout = StructType([*schema, StructField(DAMAGED, StringType())])
+    lines = landing_reader(spark, streaming=streaming).json(landing, schema=layout, columnNameOfCorruptRecord=DAMAGED)
+    # Whether a line fits must not depend on which of its columns a job happens to use.
+    return select_once(lines, *(F.when(F.isnull(DAMAGED), F.col(name)).alias(name) for name in schema.names), DAMAGED)
+
+
+def set_damaged_aside(table: StoredTable, records: DataFrame) -> DataFrame:
+    """Log the damaged lines among `records` under `DAMAGED_LINES`, and return the sound records."""
+    records = checkpointed(records)
+    damaged = records.filter(F.isnotnull(DAMAGED)).select(F.col(DAMAGED).alias("line"))
+    if not damaged.isEmpty():
+        table.log(DAMAGED_LINES, damaged)
+    return records.filter(F.isnull(DAMAGED)).drop(DAMAGED)
 
 
 def read_appeal_requests(spark: SparkSession, landing: str, *, streaming: bool = False) -> DataFrame:
@@ -25,16 +50,25 @@ def read_appeal_requests(spark: SparkSession, landing: str, *, streaming: bool =
 
     A damaged line becomes a request without an id whose body is the whole line, so it ends in quarantine.
     """
-    schema = StructType([*APPEAL_REQUESTS, StructField("damaged", StringType())])
-    lines = landing_reader(spark, streaming=streaming).json(landing, schema=schema, columnNameOfCorruptRecord="damaged")
-    request_id = F.when(F.isnull("damaged"), F.col("request_id"))
-    return lines.select(request_id.alias("request_id"), "received_at", F.coalesce("damaged", "body").alias("body"))
+    lines = read_records(spark, landing, APPEAL_REQUESTS, streaming=streaming)
+    return lines.select("request_id", "received_at", F.coalesce(DAMAGED, "body").alias("body"))
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `file_text` of every non-empty file directly in a folder of small UTF-8 files."""
-    name = decoded_path(F.col("_metadata.file_name"))
-    return spark.read.text(folder, wholetext=True).select(name.alias("file_name"), F.col("value").alias("file_text"))
+    """`file_name` and `file_text` of every file directly in a folder of small UTF-8 files.
+
+    Spark opens no file whose name starts with `_` or a dot, so those come with an empty text.
+    """
+    texts = spark.read.text(folder, wholetext=True)
+    hidden = [path for path in Folder(spark, folder).hidden_entries() if "/" not in path]
+    names = text_rows(spark, [*hidden, *(unquote(uri.rpartition("/")[2]) for uri in texts.inputFiles())], "file_name")
+    read = texts.select(decoded_path(F.col("_metadata.file_name")), "value").toDF("file_name", "file_text")
+    return names.join(read, "file_name", "left").fillna("")
+
+
+def text_rows(spark: SparkSession, texts: list[str], name: str) -> DataFrame:
+    """A column of the given texts, such as a folder's listing."""
+    return spark.createDataFrame(pa.table({name: pa.array(texts, pa.string())}))
 
 
 def decoded_path(path: Column) -> Column:

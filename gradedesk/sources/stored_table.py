@@ -1,39 +1,43 @@
 """Parquet or JSON tables whose changes become visible all at once.
 
-Plain Spark can't update Parquet, and overwriting a folder destroys it before the new rows are safe.
-So every write goes to a new folder under `<location>/data`, and a small file under
-`<location>/versions` then lists the folders that make up the table. A job that stops halfway leaves
-the previous version readable, and a change costs a write of the changed rows, not of the table.
+Overwriting a folder destroys it before the new rows are safe. So every write goes to a new folder under
+`<location>/data`, and a small file under `<location>/versions` then points to the folders that make up the
+table and its logs. A read is a plain scan of those, and a job that stops halfway leaves no trace in either.
 
 A table has one writer at a time. Nothing is ever overwritten or removed.
 """
 
 import json
+import zlib
 from bisect import bisect_left
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from copy import deepcopy
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from gradedesk.sources import json_lines
 from gradedesk.sources.files import Folder, in_full_files
 
-REMOVED = "_removed"
-_LAYER = "_layer"
-_MAX_LAYERS = 12
+_ROWS = "rows"
+_BUCKET = "bucket"
 
-# Named numbers that are committed together with the rows and stay until a later write changes them.
-Marks = dict[str, int | None]
+
+class Buckets(NamedTuple):
+    """Spreads a table's rows over `number` subfolders by the CRC-32 of a text column."""
+
+    column: str
+    number: int
 
 
 class Step(NamedTuple):
     """Names one piece of a writer's work, such as a stream's batch. Each writer's numbers increase.
 
-    A write that carries a step is skipped if the table has already seen that step or a later one.
+    A table records the step of each commit, so that a writer can skip what it has already done.
     """
 
     writer: str
@@ -56,12 +60,17 @@ def _newest_version(versions: Folder) -> int:
     return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
 
-class StoredTable:
-    """The newest version of the table at `location`.
+def _dataset(schema: StructType) -> dict:
+    return {"schema": schema.toNullable().jsonValue(), "format": "parquet", "buckets": None, "folders": []}
 
-    The folders are kept in layers. Every layer but the first begins with a folder of changes,
-    whose keys hide the rows of all earlier layers; appended folders join the newest layer.
-    """
+
+def _is_adopted(folder: str) -> bool:
+    """The table's own folders are listed by name, and a starting dataset by its URI."""
+    return ":" in folder
+
+
+class StoredTable:
+    """The newest version of the table at `location`: its rows, its named Parquet logs and its marks."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -69,6 +78,7 @@ class StoredTable:
         self._versions = Folder(spark, f"{location}/versions")
         self._number = _newest_version(self._versions)
         self._state = json.loads(self._versions.read_text(_version_file(self._number))) if self._number else None
+        self._drafting = False
 
     @classmethod
     def open(
@@ -79,6 +89,7 @@ class StoredTable:
         *,
         key: Sequence[str] = (),
         file_format: str = "parquet",
+        buckets: Buckets | None = None,
         start_from: str | None = None,
     ) -> "StoredTable":
         """Open the table, creating it if it is absent. An existing table is left untouched.
@@ -89,8 +100,9 @@ class StoredTable:
         table = cls(spark, location)
         if not table.exists():
             folders = [Folder(spark, start_from).existing_uri()] if start_from else []
-            layout = {"schema": schema.toNullable().jsonValue(), "key": list(key), "format": file_format}
-            table._publish(layout | {"layers": [folders], "marks": {}})
+            rows = _dataset(schema) | {"format": file_format, "buckets": buckets, "folders": folders}
+            table._state = {"key": list(key), "datasets": {_ROWS: rows}, "marks": {}}
+            table._commit()
         elif table.schema.simpleString() != schema.simpleString():
             raise ValueError(f"{location} holds {table.schema.simpleString()}, not {schema.simpleString()}")
         return table
@@ -102,109 +114,125 @@ class StoredTable:
     @property
     def schema(self) -> StructType:
         """The columns that the table was created with."""
-        if not self.exists():
-            raise FileNotFoundError(f"there is no table at {self.location}")
-        return StructType.fromJson(self._state["schema"])
+        return StructType.fromJson(self._datasets[_ROWS]["schema"])
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that identify a row, if the table was created with any."""
+        return self._state["key"]
 
     def mark(self, name: str) -> int | None:
-        """A number that an earlier write recorded together with its rows, such as a writer's last step."""
+        """A number that an earlier commit recorded, such as a writer's last step."""
         return self._state["marks"].get(name) if self.exists() else None
 
     def has_seen(self, step: Step | None) -> bool:
-        """Whether `step` has already been written."""
+        """Whether `step`, or a later one of its writer, has been committed."""
         reached = self.mark(step.writer) if step else None
         return reached is not None and reached >= step.number
 
     def read(self) -> DataFrame:
-        """All rows of this version. Later writes don't affect the returned DataFrame."""
-        columns = self.schema.names
-        return self._newest(self._state["layers"]).select(columns)
-
-    def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
-        """Add `rows`, whose keys must be new, and return them as they were stored."""
-        if self.has_seen(step):
-            return self._scan([]).drop(REMOVED)
-        folder = self._write(rows.select(self.schema.names).to(self.schema))
-        *earlier, newest = self._state["layers"]
-        self._commit([*earlier, [*newest, folder]], step)
-        return self._scan([folder]).drop(REMOVED)
-
-    def merge(self, changes: DataFrame, step: Step | None = None, marks: Marks | None = None) -> None:
-        """Insert or replace one row per key, or delete it where the optional column `REMOVED` is true."""
-        if not self._state["key"]:
-            raise ValueError(f"{self.location} has no key to merge on")
-        if self.has_seen(step):
-            return
-        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
-        rows = changes.select(*self.schema.names, removed.alias(REMOVED)).to(self._change_schema())
-        folder = self._write(in_full_files(rows))
-        first, *later = [*self._state["layers"], [folder]]
-        if len(later) >= _MAX_LAYERS:
-            later = [[self._write(self._net_changes(later))]]
-        self._commit([first, *later], step, marks)
-
-    def delete(self, keys: DataFrame) -> None:
-        """Remove the rows with the given keys. Unknown keys do no harm."""
-        self.merge(keys.select(self._state["key"]).to(self.schema).withColumn(REMOVED, F.lit(True)))
-
-    def truncate(self, marks: Marks | None = None) -> None:
-        """Remove all rows and keep the table."""
-        self._commit([[]], marks=marks)
-
-    def compact(self) -> None:
-        """Rewrite the table as one plain folder, which speeds up reads after many writes."""
-        self._commit([[self._write(self.read())]])
-
-    def log(self, name: str, rows: DataFrame, step: Step | None = None) -> DataFrame:
-        """Append to the table's companion `<location>/<name>`, such as its quarantine or receipts."""
-        return StoredTable.open(self.spark, f"{self.location}/{name}", rows.schema).append(in_full_files(rows), step)
-
-    def companion(self, name: str) -> "StoredTable":
-        """The table that `log` writes under `name`."""
-        return StoredTable(self.spark, f"{self.location}/{name}")
-
-    def _change_schema(self) -> StructType:
-        return StructType([*self.schema, StructField(REMOVED, BooleanType())])
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = self._change_schema()
-        if not folders:
+        """All rows of this version. Later writes don't affect the returned DataFrame.
+
+        A table that a stream is changing by key is read with `net_changes.current_rows` instead.
+        """
+        return self._scan(self._datasets[_ROWS])
+
+    def find(self, value: str) -> DataFrame:
+        """The rows that have `value` in the table's bucket column. Only that value's bucket is read."""
+        rows = self._datasets[_ROWS]
+        column, number = rows["buckets"]
+        bucket, data = f"{_BUCKET}={zlib.crc32(value.encode()) % number}", Folder(self.spark, f"{self.location}/data")
+        narrowed = [folder if _is_adopted(folder) else f"{folder}/{bucket}" for folder in rows["folders"]]
+        present = [folder for folder in narrowed if _is_adopted(folder) or data.has(folder)]
+        return self._scan(rows | {"folders": present}).filter(F.col(column) == value)
+
+    def has_log(self, name: str) -> bool:
+        """Whether anything, even an empty batch, has been logged under `name`."""
+        return name in self._datasets
+
+    def read_log(self, name: str) -> DataFrame:
+        """All rows of a log, such as the table's receipts or refusals."""
+        if not self.has_log(name):
+            raise FileNotFoundError(f"{self.location} has no log called {name}")
+        return self._scan(self._datasets[name])
+
+    @contextmanager
+    def one_commit(self, step: Step | None = None) -> Iterator[None]:
+        """Make all writes of the block, and `step`, visible together or not at all.
+
+        Outside such a block every write is a commit of its own.
+        """
+        before, outermost = deepcopy(self._state), not self._drafting
+        self._drafting = True
+        try:
+            yield
+            if step:
+                self._state["marks"][step.writer] = step.number
+            if outermost:
+                self._commit()
+        except BaseException:
+            self._state = before
+            raise
+        finally:
+            self._drafting = not outermost
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows` and return them as stored, with any further columns, which the table itself doesn't show."""
+        further = (field for field in rows.schema if field.name not in self.schema.names)
+        return self._add(_ROWS, rows.to(StructType([*self.schema, *further])))
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like `append`, but `rows` take the place of all present ones, from which they may be computed."""
+        with self.one_commit():
+            self.truncate()
+            return self.append(rows)
+
+    def truncate(self) -> None:
+        """Remove all rows and keep the table, its logs and its marks."""
+        with self.one_commit():
+            self._datasets[_ROWS]["folders"] = []
+
+    def log(self, name: str, rows: DataFrame, *, regroup: bool = True) -> DataFrame:
+        """Add `rows` to the log called `name`, by default regrouped into full files, and return them as stored."""
+        return self._add(name, in_full_files(rows) if regroup else rows)
+
+    def drop_log(self, name: str) -> None:
+        """Forget the log called `name`, if there is one."""
+        with self.one_commit():
+            self._datasets.pop(name, None)
+
+    def set_mark(self, name: str, value: int | None) -> None:
+        """Record a number, which stays until it is set again."""
+        with self.one_commit():
+            self._state["marks"][name] = value
+
+    @property
+    def _datasets(self) -> dict[str, dict]:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.location}")
+        return self._state["datasets"]
+
+    def _scan(self, dataset: dict) -> DataFrame:
+        schema = StructType.fromJson(dataset["schema"])
+        if not dataset["folders"]:
             return self.spark.range(0).select().to(schema).limit(0)
-        paths = [folder if "/" in folder else f"{self.location}/data/{folder}" for folder in folders]
-        return self.spark.read.load(paths, format=self._state["format"], schema=schema, mode="FAILFAST")
-
-    def _stack(self, layers: dict[int, list[str]]) -> DataFrame:
-        scans = (self._scan(folders).withColumn(_LAYER, F.lit(number)) for number, folders in layers.items())
-        return reduce(DataFrame.unionByName, scans)
-
-    def _newest(self, layers: list[list[str]]) -> DataFrame:
-        if len(layers) == 1:
-            return self._scan(layers[0])
-        rows = self._stack(dict(enumerate(layers))).filter(~F.col(REMOVED).eqNullSafe(True)).alias("stored")
-        changes = self._stack({number: layer[:1] for number, layer in enumerate(layers) if number}).alias("changes")
-        same_key = [F.col(f"stored.{name}") == F.col(f"changes.{name}") for name in self._state["key"]]
-        hidden = [*same_key, F.col(f"stored.{_LAYER}") < F.col(f"changes.{_LAYER}")]
-        return rows.join(changes, hidden, "left_anti").drop(_LAYER)
-
-    def _net_changes(self, layers: list[list[str]]) -> DataFrame:
-        """Several layers as one folder of changes with the same effect."""
-        key = self._state["key"]
-        live = self._newest(layers)
-        touched = self._scan([layer[0] for layer in layers]).select(key).distinct()
-        gone = touched.join(live, key, "left_anti").withColumn(REMOVED, F.lit(True))
-        return live.unionByName(gone, allowMissingColumns=True)
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"{self._number + 1:010d}-{uuid4().hex}"
-        options = json_lines.WRITE_OPTIONS if self._state["format"] == "json" else {}
-        rows.write.save(f"{self.location}/data/{folder}", format=self._state["format"], **options)
-        return folder
-
-    def _commit(self, layers: list[list[str]], step: Step | None = None, marks: Marks | None = None) -> None:
-        reached = {step.writer: step.number} if step else {}
-        self._publish(self._state | {"layers": layers, "marks": self._state["marks"] | (marks or {}) | reached})
-
-    def _publish(self, state: dict) -> None:
-        self._versions.publish_text(_version_file(self._number + 1), json.dumps(state))
+        paths = [folder if _is_adopted(folder) else f"{self.location}/data/{folder}" for folder in dataset["folders"]]
+        return self.spark.read.load(paths, dataset["format"], schema, mode="FAILFAST", recursiveFileLookup=True)
+
+    def _add(self, name: str, rows: DataFrame) -> DataFrame:
+        folder = f"{self._number + 1:010d}-{name}-{uuid4().hex}"
+        with self.one_commit():
+            dataset = self._datasets.setdefault(name, _dataset(rows.schema))
+            writer = rows.write
+            if dataset["buckets"]:
+                column, number = dataset["buckets"]
+                bucketed = rows.withColumn(_BUCKET, F.crc32(column) % number)
+                writer = bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+            options = json_lines.WRITE_OPTIONS if dataset["format"] == "json" else {}
+            writer.save(f"{self.location}/data/{folder}", dataset["format"], **options)
+            dataset["folders"].append(folder)
+        return self._scan(_dataset(rows.schema) | {"format": dataset["format"], "folders": [folder]})
+
+    def _commit(self) -> None:
+        self._versions.publish_text(_version_file(self._number + 1), json.dumps(self._state))
         self._number += 1
-        self._state = state

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gradedesk.operators.appeals import episodes, trends, validation
 from gradedesk.plans.appeal_store import take_in
 from gradedesk.schemas import APPEALS, EPISODES, HOURLY_COUNTS
-from gradedesk.sources.landing import read_appeal_requests, read_records
-from gradedesk.sources.stored_table import REMOVED, Step, StoredTable
-from gradedesk.streaming.batches import for_each_batch, for_each_update
-from gradedesk.workspace import checkpointed
+from gradedesk.sources.landing import read_appeal_requests, read_records, set_damaged_aside
+from gradedesk.sources.net_changes import REMOVED, current_rows, defer, rewrite
+from gradedesk.sources.stored_table import Step, StoredTable
+from gradedesk.streaming.batches import committed_to, for_each_batch, for_each_update
 
 
 def stream_intake(
@@ -26,8 +26,8 @@ def stream_intake(
 ) -> StreamingQuery:
     """Take in appeal requests as they land. Each ends in the store or in the quarantine, once."""
 
-    def store_batch(requests: DataFrame, step: Step) -> None:
-        take_in(requests, store, quarantine, international_emails, step=step)
+    def store_batch(requests: DataFrame, _step: Step) -> None:
+        take_in(requests, store, quarantine, international_emails)
 
     return for_each_batch(read_appeal_requests(spark, landing, streaming=True), store_batch, checkpoint, interval)
 
@@ -43,10 +43,7 @@ def stream_hourly_counts(
     """Keep a stored count of accepted requests per reason and hour of the problem."""
     counts = StoredTable.open(spark, location, HOURLY_COUNTS, key=["hour_start", "issue"])
     appeals = validation.accepted(validation.judge(read_appeal_requests(spark, landing, streaming=True)))
-
-    def update(changed: DataFrame, step: Step) -> None:
-        counts.merge(checkpointed(changed), step)
-
+    update = committed_to(counts, lambda changed: rewrite(counts, changed))
     return for_each_update(trends.hourly_counts(appeals), update, checkpoint, interval, state_partitions)
 
 
@@ -60,8 +57,10 @@ def stream_episodes(
     """
     stored = StoredTable.open(spark, location, EPISODES, key=["subscriber", "started_at"])
 
-    def extend(appeals: DataFrame, step: Step) -> None:
-        changes = episodes.episode_changes(stored.read(), appeals)
-        stored.merge(changes.withColumnRenamed("absorbed", REMOVED), step)
+    def extend(landed: DataFrame) -> None:
+        contacts = episodes.daily_contacts(set_damaged_aside(stored, landed))
+        changes = episodes.episode_changes(current_rows(stored, contacts), contacts.rows)
+        defer(stored, changes.withColumnRenamed("absorbed", REMOVED))
 
-    return for_each_batch(read_records(spark, landing, APPEALS, streaming=True), extend, checkpoint, interval)
+    appeals = read_records(spark, landing, APPEALS, streaming=True)
+    return for_each_batch(appeals, committed_to(stored, extend), checkpoint, interval)

@@ -6,10 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradedesk.session import SHUFFLE_PARTITIONS, settings, shuffle_width
-from gradedesk.sources.stored_table import Step
+from gradedesk.sources.stored_table import Step, StoredTable
+from gradedesk.workspace import checkpointed
 
 BatchJob = Callable[[DataFrame, Step], None]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def committed_to(table: StoredTable, write: Callable[[DataFrame], object]) -> BatchJob:
+    """A job that makes all that `write` does to `table` one commit, and skips a batch that the table already has."""
+
+    def job(batch: DataFrame, step: Step) -> None:
+        if not table.has_seen(step):
+            with table.one_commit(step):
+                write(batch)
+
+    return job
+
 
 def _start(writer: DataStreamWriter, job: BatchJob, checkpoint: str, interval: str | None) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -25,7 +40,7 @@ def for_each_batch(stream: DataFrame, job: BatchJob, checkpoint: str, interval:
 
     With an `interval` such as "1 minute" the stream runs until it is stopped; without one it takes
     what has landed and ends. After a failure Spark delivers the last batch again. It then comes with
-    the same step, so stored tables that already have it skip the write.
+    the same step, by which a job can tell that it is done.
     """
     return _start(stream.writeStream, job, checkpoint, interval)
 
@@ -35,8 +50,18 @@ def for_each_update(
 ) -> StreamingQuery:
     """Like `for_each_batch` for a streaming aggregate, whose batches hold the groups that have changed.
 
-    The job must read each batch exactly once, as that updates the state. The first start fixes the
-    number of `state_partitions` for good; it defaults to the session's shuffle width.
+    The state is kept off the heap, in RocksDB, unless the session names another store. The first start
+    fixes the number of `state_partitions` for good; it defaults to the session's shuffle width.
     """
-    with settings(aggregate.sparkSession, {SHUFFLE_PARTITIONS: str(state_partitions or shuffle_width(aggregate))}):
-        return _start(aggregate.writeStream.outputMode("update"), job, checkpoint, interval)
+
+    def update(batch: DataFrame, step: Step) -> None:
+        # Reading a batch updates the state, so it is read exactly once, even if the job skips it.
+        job(checkpointed(batch), step)
+
+    spark = aggregate.sparkSession
+    state = {
+        SHUFFLE_PARTITIONS: str(state_partitions or shuffle_width(aggregate)),
+        _STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKS_DB),
+    }
+    with settings(spark, state):
+        return _start(aggregate.writeStream.outputMode("update"), update, checkpoint, interval)

@@ -15,6 +15,7 @@ from gradedesk.workspace import scratch_folder
 
 _DELIVERY = "delivery"
 _DELIVERIES = 3
+_SAMPLED_KEYS = 1000
 _BYTES_PER_STATE_PARTITION = 2 * 1024**2
 
 
@@ -25,8 +26,10 @@ def scattered_by(key: str, deliveries: int = _DELIVERIES) -> Column:
 
 def ascending_by(rows: DataFrame, key: str, deliveries: int = _DELIVERIES) -> Column:
     """Cut all rows into deliveries of about equal size, each with higher keys than the one before."""
-    cuts = rows.agg(F.percentile_approx(key, [cut / deliveries for cut in range(1, deliveries + 1)])).first()[0]
-    return sum(((F.col(key) > cut).cast("int") for cut in (cuts or [])[:-1]), F.lit(0))
+    sample = rows.select(key).sample(min(1.0, _SAMPLED_KEYS / max(1, rows.count())), seed=0).dropna()
+    keys = sorted(value for (value,) in sample.collect())
+    cuts = [keys[(len(keys) * cut - 1) // deliveries] for cut in range(1, deliveries) if keys]
+    return sum(((F.col(key) > cut).cast("int") for cut in cuts), F.lit(0))
 
 
 @dataclass(frozen=True)

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradedesk.functions.averages import mean_score
+from gradedesk.operators.joins import Summary
 from gradedesk.operators.scores import corrections, statistics
-from gradedesk.plans.score_edits import apply_calls, set_late_calls_aside
+from gradedesk.plans.score_edits import take_calls
 from gradedesk.plans.score_loads import load_whole_files
-from gradedesk.plans.score_table import open_score_table
+from gradedesk.plans.score_table import open_for_batch, open_score_table
 from gradedesk.schemas import FACULTY_SUMMARY, STUDENT_CHANGES, STUDENT_REQUESTS
 from gradedesk.sources.csv_uploads import number_lines, scan_text
 from gradedesk.sources.files import in_full_files
-from gradedesk.sources.landing import read_records
-from gradedesk.sources.stored_table import REMOVED, Step, StoredTable
-from gradedesk.streaming.batches import for_each_batch, for_each_update
+from gradedesk.sources.landing import DAMAGED, read_records, set_damaged_aside
+from gradedesk.sources.net_changes import REMOVED, current_rows, defer, rewrite
+from gradedesk.sources.stored_table import Step, StoredTable
+from gradedesk.streaming.batches import committed_to, for_each_batch, for_each_update
 from gradedesk.workspace import checkpointed
 
 
@@ -25,10 +27,8 @@ def stream_csv_uploads(
 
     An upload must appear complete, for example by being renamed into the folder.
     """
-
-    def load(text: DataFrame, step: Step) -> None:
-        load_whole_files(number_lines(text, landing), location, step=step, trace_lines=True)
-
+    table = open_for_batch(spark, location)
+    load = committed_to(table, lambda text: load_whole_files(table, number_lines(text, landing), trace_lines=True))
     return for_each_batch(scan_text(spark, landing, streaming=True), load, checkpoint, interval)
 
 
@@ -38,20 +38,17 @@ def stream_calls(
     """Apply create, patch and delete calls as they land.
 
     Later files should hold higher seqs than earlier ones. A call that lands after its turn can't be
-    applied any more and is set aside.
+    applied any more and is set aside, as is a damaged line. A call that lands twice counts once.
     """
-
-    def apply_batch(calls: DataFrame, step: Step) -> None:
-        set_late_calls_aside(calls, location, step)
-        apply_calls(calls, location)
-
-    calls = read_records(spark, landing, STUDENT_REQUESTS, streaming=True)
-    return for_each_batch(calls, apply_batch, checkpoint, interval)
+    table = open_score_table(spark, location)
+    take = committed_to(table, lambda landed: take_calls(table, set_damaged_aside(table, landed.distinct()), defer))
+    return for_each_batch(read_records(spark, landing, STUDENT_REQUESTS, streaming=True), take, checkpoint, interval)
 
 
 def _merge_totals(summary: StoredTable, totals: DataFrame, step: Step) -> None:
     rows = F.col("row_count")
-    summary.merge(totals.withColumns({"avg_score": mean_score(F.col("score_total"), rows), REMOVED: rows == 0}), step)
+    means = totals.withColumns({"avg_score": mean_score(F.col("score_total"), rows), REMOVED: rows == 0})
+    committed_to(summary, lambda changes: rewrite(summary, changes))(means, step)
 
 
 def stream_corrections(
@@ -71,15 +68,20 @@ def stream_corrections(
     table = open_score_table(spark, location)
     summary = StoredTable.open(spark, faculty_summary, FACULTY_SUMMARY, key=["faculty"]) if faculty_summary else None
     if summary:
-        _merge_totals(summary, statistics.faculty_totals(table.read()), Step("first count", 1))
-
-    def correct(newest: DataFrame, step: Step) -> None:
-        touched = corrections.touched_records(table.read(), newest)
-        # The summary goes first: should the batch be repeated, it still needs the records as they were.
-        if summary:
-            touched = checkpointed(in_full_files(touched))
-            _merge_totals(summary, corrections.shifted_totals(summary.read(), touched), step)
-        table.merge(corrections.corrected_records(touched), step)
+        _merge_totals(summary, statistics.faculty_totals(current_rows(table)), Step("first count", 1))
+
+    def correct(updated: DataFrame, step: Step) -> None:
+        if table.has_seen(step):
+            return
+        with table.one_commit(step):
+            newest = Summary(set_damaged_aside(table, updated), ["id"])
+            touched = newest.onto(current_rows(table, newest))
+            # The summary goes first: should the batch be repeated, it still needs the records as they were.
+            if summary:
+                touched = checkpointed(in_full_files(touched))
+                _merge_totals(summary, corrections.shifted_totals(summary.read(), touched), step)
+            defer(table, corrections.corrected_records(touched).withColumn(REMOVED, F.lit(False)))
 
     changes = read_records(spark, landing, STUDENT_CHANGES, streaming=True)
-    return for_each_update(corrections.newest_values(changes), correct, checkpoint, interval, state_partitions)
+    values = changes.groupBy(F.col("student_id").alias("id"), DAMAGED).agg(corrections.newest_of())
+    return for_each_update(values, correct, checkpoint, interval, state_partitions)

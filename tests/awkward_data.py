@@ -78,6 +78,8 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
         [*repeated, ""],
         ['Оценка,"Курс",Факультет,Имя,Фамилия', *records(30, lambda record: record[::-1])],
         [f"Оценка,№,{HEADER},", *records(30, lambda record: ["нет", 1, *record])],
+        [HEADER, 'а,"б\n\n""в""\r\n",г,"\n",1', 'а,б,в,г,"2', 'а\nб,в,г,"д",3', *records(5)],
+        [HEADER, *(f"\ufeffа,б,в,г,{score}" for score in range(200))],
         [HEADER],
         ["", HEADER, *records(2)],
         ["\ufeff" + HEADER, *records(2)],
@@ -221,7 +223,7 @@ def _appeal_files(appeals: list[tuple]) -> list[tuple]:
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """Rows for all ten input tables, with hot keys, 64-bit ids, ties, repeats and every kind of bad value."""
+    """Rows for the input tables, with hot keys, 64-bit ids, ties, repeats and every kind of bad value."""
     rng = random.Random(seed)
     ids = [_TOP_ID, -(2**63), *range(-3, 400), *rng.sample(range(2**33, 2**34), 145)]
     appeals = _appeals(rng)

@@ -73,8 +73,8 @@ def serve(students: Iterable[tuple], requests: Iterable[tuple]) -> tuple[list[tu
 
 
 def csv_fields(line: str) -> list[str]:
-    """The fields of one CSV line."""
-    return next(csv.reader([line])) or [""]
+    """The fields of one CSV record, in which a line feed is text even outside quotes."""
+    return [field.replace("\f", "\n") for field in next(csv.reader([line.replace("\n", "\f")]))] or [""]
 
 
 def loadable_records(lines: Iterable[tuple]) -> list[tuple]:

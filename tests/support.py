@@ -2,6 +2,7 @@
 
 import io
 import itertools
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -15,6 +16,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,11 +48,11 @@ def write_data_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+def write_files(folder: Path, texts: Mapping[str, str | bytes]) -> str:
     """Write UTF-8 files, exactly as given, under their relative paths."""
     for name, text in texts.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
+        (folder / name).write_bytes(text if isinstance(text, bytes) else text.encode())
     return str(folder)
 
 
@@ -98,6 +100,23 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(job: Callable[[], DataFrame | None]) -> list[float]:
+    """The rows, to three digits, in each shuffle behind all that `job` writes, checkpoints or returns."""
+    computed = []
+
+    def recording(use: Callable) -> Callable:
+        return lambda rows: computed.append(rows) or use(rows)
+
+    write, checkpoint = property(recording(ClassicFrame.write.fget)), recording(ClassicFrame.checkpoint)
+    with mock.patch.multiple(ClassicFrame, write=write, checkpoint=checkpoint):
+        computed.append(job())
+    counts = []
+    for rows in (rows.select("*") for rows in computed if rows is not None):
+        rows.collect()
+        counts += map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", physical_plan(rows)))
+    return counts
+
+
 class SimulatedStop(Exception):
     """Stands for a job being killed."""
 
@@ -106,14 +125,14 @@ class SimulatedStop(Exception):
 def stopped_before_commit(location: str, after: int = 0) -> Iterator[None]:
     """Stop the enclosed job when its rows for the table at `location` are written but not yet visible.
 
-    The first `after` commits to that table go through.
+    The table's creation and the first `after` commits to it go through.
     """
     commit, commits = StoredTable._commit, itertools.count()
 
-    def commit_or_stop(table: StoredTable, *arguments: object) -> None:
-        if table.location == location and next(commits) >= after:
+    def commit_or_stop(table: StoredTable) -> None:
+        if table.location == location and StoredTable(table.spark, location).exists() and next(commits) >= after:
             raise SimulatedStop("simulated stop")
-        commit(table, *arguments)
+        commit(table)
 
     with mock.patch.object(StoredTable, "_commit", commit_or_stop):
         with pytest.raises((SimulatedStop, StreamingQueryException), match="simulated stop"):

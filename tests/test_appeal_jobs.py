@@ -49,7 +49,8 @@ def test_every_valid_request_is_stored_under_an_id_of_its_own(request, spark, fa
 
 def test_accepted_and_quarantined_requests_add_up_to_the_input(spark, awkward_dir, quarantine, caplog):
     caplog.set_level("INFO", "gradedesk")
-    appeal_store.quarantine_rejected(read_table(spark, awkward_dir, "appeal_requests"), quarantine)
+    for _run in range(2):
+        appeal_store.quarantine_rejected(read_table(spark, awkward_dir, "appeal_requests"), quarantine)
     requests = read_rows(awkward_dir, "appeal_requests")
     accepted = {row[0] for row in run_sql(awkward_dir, duckdb_sql("accepted_appeals"))[1]}
     rejected = [row for row in requests if row[0] not in accepted]
@@ -60,7 +61,7 @@ def test_accepted_and_quarantined_requests_add_up_to_the_input(spark, awkward_di
 def test_the_store_holds_the_receipts_as_plain_json_lines(spark, tmp_path, store, quarantine):
     landing = write_files(tmp_path / "landing", {"1.json": request_line(1, appeal_body())})
     receipt = appeal_store.run_intake(spark, landing, store, quarantine).first()
-    [line] = [line for path in tmp_path.glob("store/data/*/*.json") for line in path.read_text("utf-8").splitlines()]
+    [line] = [line for path in tmp_path.glob("store/data/**/*.json") for line in path.read_text("utf-8").splitlines()]
     assert "Ёлкина" in line
     assert json.loads(line) == {
         "request_id": 1,
@@ -112,13 +113,38 @@ def test_intake_runs_store_nothing_twice_even_after_a_stop(spark, tmp_path, stor
     )
 
 
+def test_a_request_that_lands_twice_is_stored_once_and_no_run_reads_stored_json(spark, tmp_path, store, quarantine):
+    lines = request_line(1, appeal_body()) + request_line(2, "{")
+    landing = write_files(tmp_path / "landing", {"1.json": lines, "2.json": lines})
+    assert_same_rows(appeal_store.run_intake(spark, landing, store, quarantine).select("request_id"), [(1,)])
+    assert StoredTable(spark, quarantine).read().count() == 1
+
+    stored_files = [*tmp_path.glob("store/data/**/*.json"), *tmp_path.glob("quarantine/data/**/*.json")]
+    assert len(stored_files) >= 2
+    for path in stored_files:
+        path.write_text("reading this would fail")
+    write_files(tmp_path / "landing", {"3.json": lines + request_line(3, appeal_body())})
+    assert_same_rows(appeal_store.run_intake(spark, landing, store, quarantine).select("request_id"), [(3,)])
+
+
+def test_a_single_fetch_reads_one_bucket_also_for_appeals_from_the_intake(spark, awkward_dir, store, quarantine):
+    appeal_store.store_appeals(read_table(spark, awkward_dir, "appeals"), store)
+    receipt = appeal_store.take_in(read_table(spark, awkward_dir, "appeal_requests"), store, quarantine).first()
+    all_files = StoredTable(spark, store).read().inputFiles()
+    for appeal_id, expected in ((receipt.appeal_id, [receipt]), (receipt.appeal_id.upper(), [])):
+        fetched = appeal_store.fetch_appeal(spark, store, appeal_id)
+        assert_same_rows(fetched, expected)
+        assert len(fetched.inputFiles()) <= 2 < len(all_files) / 10
+
+
 def test_a_second_import_of_an_old_folder_adds_nothing(spark, tmp_path, store, quarantine):
     document = appeal_body(appeal_id="один", created_at="2023-03-02").replace(", ", ",\n")
     files = {"appeal_один.json": document, "appeal_один (1).json": document, "notes.txt": "позвонить"}
+    files |= {"empty+%20.json": "", "_hidden.json": ""}
     folder = write_files(tmp_path / "old", files)
     for outcome in ("imported", "present"):
         outcomes = appeal_store.import_folder(spark, folder, store, quarantine).select("file_name", "outcome")
-        assert_same_rows(outcomes, zip(files, [outcome, "misnamed", "unreadable"], strict=True))
+        assert_same_rows(outcomes, zip(files, [outcome, "misnamed", *["unreadable"] * 3], strict=True))
         appeals = StoredTable(spark, store).read()
         assert_same_rows(appeals.select("appeal_id", "phone"), [("один", "+7 (000) 555-01-00")])
         assert_same_rows(StoredTable(spark, quarantine).read().drop("outcome"), list(files.items())[1:])
@@ -126,7 +152,7 @@ def test_a_second_import_of_an_old_folder_adds_nothing(spark, tmp_path, store, q
 
 def test_a_stored_document_has_the_nine_members(spark, awkward_dir, tmp_path, store):
     appeal_store.store_appeals(read_table(spark, awkward_dir, "appeals"), store)
-    lines = [line for path in tmp_path.glob("store/data/*/*.json") for line in path.read_bytes().splitlines()]
+    lines = [line for path in tmp_path.glob("store/data/*/bucket=*/*.json") for line in path.read_bytes().splitlines()]
     assert {tuple(json.loads(line)) for line in lines} == {tuple(APPEALS.names)}
 
 

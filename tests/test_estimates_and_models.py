@@ -198,7 +198,10 @@ def test_volume_forecast(spark, data_dir, appeals):
 
     baseline = sum(abs(weekday_mean(day, issue) - actual) for day, issue, actual, _forecast in found)
     assert all(0 <= row.forecast_count < math.inf for row in found)
-    assert sum(abs(row.forecast_count - row.actual_count) for row in found) <= 1.25 * baseline
+    error = sum(abs(row.forecast_count - row.actual_count) for row in found)
+    assert error <= 1.25 * baseline
+    reported = forecast.backtest_volume(read_table(spark, data_dir, "appeals")).measures.fillna(0).first()
+    assert tuple(reported) == pytest.approx((len(found), error, baseline))
 
 
 @pytest.mark.parametrize("horizon_days", [14, 88])

@@ -4,6 +4,7 @@ import itertools
 import random
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from gradedesk.functions import csv_fields, json_members, times
@@ -13,7 +14,8 @@ from tests import brute_force
 from tests.support import evaluate, frame
 
 
-def test_json_objects_are_read_as_strictly_as_python_reads_them(spark):
+@pytest.mark.parametrize("filler", ["", f'"long": {"1" * 1001}, '], ids=["plain", "past a size cap"])
+def test_json_objects_are_read_as_strictly_as_python_reads_them(spark, filler):
     rng = random.Random(3)
     sound = '{"a": "x\\u0416\\n", "b": ["y", "z"], "c": {"a": 1.5e3, "a": null}, "a": "last"}'
     texts = [None, "", " ", "null", "[]", "[{}]", "{},{}", "{}]", "{},1]", "{} x", "{}{}", " {}\n", "{'a': 'x'}"]
@@ -22,6 +24,7 @@ def test_json_objects_are_read_as_strictly_as_python_reads_them(spark):
     for _ in range(3000):
         place = rng.randrange(len(sound))
         texts.append(sound[:place] + rng.choice([*'{}[]",:\\ 1e-\n', ""]) + sound[place + rng.randrange(4) :])
+    texts = [text and text.replace("{", "{" + filler, 1) for text in texts]
 
     def expected(text):
         document = brute_force.strict_object(text)
@@ -40,16 +43,36 @@ def test_json_objects_are_read_as_strictly_as_python_reads_them(spark):
     assert {text: tuple(found) for text, *found in parsed.collect()} == {text: expected(text) for text in texts}
 
 
+def read_member(spark, texts):
+    rows = frame(spark, enumerate(texts), "place long, text string")
+    parsed = json_members.with_members(rows, F.col("text"), ["a"])
+    return [a for _place, a in sorted(parsed.select("place", json_members.as_text(F.col("members.a"))).collect())]
+
+
+def test_unknown_members_of_any_size_change_nothing_unless_they_are_broken(spark):
+    deep = '[{"b":' * 50_000 + "1" + "}]" * 50_000
+    sound = [f'"b": {"9" * 100_000}', f'"b": {deep}', f'"{"n" * 50_001}": 1', f'"b": {{"{"n" * 50_001}": "x\\":"}}']
+    broken = [f'"b": {deep[:-2]}]]', f'"{"n" * 50_001}\\x": 1', f'"b": 0{"9" * 2000}']
+    texts = [f'{{{member}, "a": "kept"}}' for member in sound + broken]
+    assert read_member(spark, texts) == ["kept"] * len(sound) + [None] * len(broken)
+
+
+def test_only_unpaired_surrogate_escapes_are_replaced(spark):
+    expected = {r"\ud83d\ude00": "😀", r"\uD83Dx\ude00": "\ufffdx\ufffd", r"\ud83d\ud83d\ude00": "\ufffd😀"}
+    expected |= {r"\\ud83d": r"\ud83d", r"\\\ude00": "\\\ufffd", r"\ud7ff": "\ud7ff"}
+    assert read_member(spark, [f'{{"a": "{text}"}}' for text in expected]) == list(expected.values())
+
+
 def test_csv_lines_split_as_in_the_csv_module(spark):
     lines = ["".join(marks) for length in range(7) for marks in itertools.product('я", ', repeat=length)]
     lines += ['"' + 'я"",' * 20_000 + '",конец', "\\,\\\",\t"]
-    found = evaluate(spark, lines, csv_fields.column_names)
+    found = evaluate(spark, lines, csv_fields.field_texts)
     assert found == {line: brute_force.csv_fields(line) for line in lines}
 
 
 def test_the_last_of_repeated_csv_columns_counts(spark):
     expected = {"a,b,a": 2, '"a",b': 0, "A, a": None}
-    found = evaluate(spark, expected, lambda header: csv_fields.column_index(csv_fields.column_names(header), "a"))
+    found = evaluate(spark, expected, lambda header: csv_fields.column_index(csv_fields.field_texts(header), "a"))
     assert found == expected
 
 

@@ -7,12 +7,16 @@ import pytest
 from gradedesk.operators.appeals import validation
 from gradedesk.operators.joins import Summary
 from gradedesk.operators.scores import uploads
+from gradedesk.plans import score_edits, score_table
 from gradedesk.queries.catalog import QUERIES
+from gradedesk.queries.scores.inputs import scratch_score_table
+from gradedesk.schemas import STUDENT_REQUESTS
 from gradedesk.session import settings
 from gradedesk.sources.csv_uploads import read_uploads
+from gradedesk.sources.net_changes import defer
 from gradedesk.sources.tables import read_table
-from tests.awkward_data import HEADER
-from tests.support import physical_plan, write_files
+from tests.awkward_data import HEADER, NOW
+from tests.support import frame, physical_plan, read_rows, shuffled_rows, write_files
 
 
 @pytest.fixture(autouse=True)
@@ -46,6 +50,35 @@ def test_csv_files_get_their_ids_without_a_shuffle_of_their_lines(spark, tmp_pat
     assert not re.search(r"\bExchange", plan)
 
 
+def test_a_read_after_batch_edits_is_a_plain_scan(spark, awkward_dir):
+    location, requests = scratch_score_table(spark, awkward_dir), read_table(spark, awkward_dir, "student_requests")
+    for edit in (score_edits.patch_records, score_edits.delete_records, score_edits.apply_calls):
+        edit(requests, location)
+        assert not re.search("Join|Exchange|Union", physical_plan(score_table.read_scores(spark, location)))
+
+
+def test_a_small_stream_batch_shuffles_neither_the_table_nor_many_earlier_changes(spark, sample_dir):
+    ids = sorted(row[0] for row in read_rows(sample_dir, "students"))
+    table = score_table.open_score_table(spark, scratch_score_table(spark, sample_dir))
+
+    def patch(chosen, first_seq):
+        calls = [(seq, NOW, "PUT", key, '{"score": 1}') for seq, key in enumerate(chosen, first_seq)]
+        with table.one_commit():
+            score_edits.take_calls(table, frame(spark, calls, STUDENT_REQUESTS), defer)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        patch(ids[::5], first_seq=0)
+        counts = shuffled_rows(lambda: patch([ids[0], ids[-1]], first_seq=len(ids)))
+    assert 0 < max(counts) < 100
+
+
+@pytest.mark.parametrize("name", ["students_patch", "students_update_non_null", "students_paged_export"])
+def test_whole_records_are_shuffled_once_when_nothing_can_be_broadcast(spark, sample_dir, as_if_large, name):
+    counts = shuffled_rows(lambda: QUERIES[name](spark, sample_dir))
+    id_only_shuffles = 0 if name == "students_paged_export" else 1
+    assert sum(count >= len(read_rows(sample_dir, "students")) for count in counts) == 1 + id_only_shuffles
+
+
 def test_previews_are_cut_down_before_the_shuffle(spark, sample_dir):
     assert re.search(r"row_number\(\), 5, Partial", physical_plan(QUERIES["faculty_previews"](spark, sample_dir)))
 

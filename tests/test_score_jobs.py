@@ -43,7 +43,7 @@ def csv_folder(tmp_path):
 
 
 def logged(spark, location, name):
-    return open_score_table(spark, location).companion(name).read()
+    return open_score_table(spark, location).read_log(name)
 
 
 def calls(spark, *rows):
@@ -170,6 +170,33 @@ def test_a_log_applies_once_however_often_it_is_stopped_repeated_or_extended(spa
     assert_same_rows(refused, [(3, "not_found"), (6, "ignored")])
 
 
+def test_an_unseen_call_whose_turn_has_gone_is_set_aside_once(spark, location):
+    def posts(*seqs):
+        return frame(spark, [(seq, NOW, "POST", None, record_body(score=seq)) for seq in seqs], STUDENT_REQUESTS)
+
+    for seqs in ([10], [5, 11], [5, 10, 11]):
+        score_edits.apply_calls(posts(*seqs), location)
+    assert_same_rows(read_scores(spark, location).filter("id > 7").select("id", "score"), [(8, 10), (9, 11)])
+    assert_same_rows(logged(spark, location, score_edits.LATE_CALLS), posts(5))
+
+
+@pytest.mark.parametrize("log", [score_loads.LOAD_RECEIPTS, score_edits.PATCH_OUTCOMES, score_edits.CORRECTION_OUTCOMES])
+def test_a_stopped_job_leaves_no_outcome_and_its_rerun_one_per_input(spark, csv_folder, location, log):
+    patch, change = calls(spark, ("PUT", 3, '{"score": 0}')), frame(spark, [(1, 3, *NEW)], STUDENT_CHANGES)
+    job, inputs = {
+        score_loads.LOAD_RECEIPTS: (lambda: score_loads.load_csv_folder(spark, csv_folder, location), len(UPLOADS)),
+        score_edits.PATCH_OUTCOMES: (lambda: score_edits.patch_records(patch, location), 1),
+        score_edits.CORRECTION_OUTCOMES: (lambda: score_edits.correct_records(change, location), 1),
+    }[log]
+    with stopped_before_commit(location):
+        job()
+    assert_same_rows(read_scores(spark, location), OLD)
+    assert not open_score_table(spark, location).has_log(log)
+    job()
+    assert logged(spark, location, log).count() == inputs
+    assert sorted(read_scores(spark, location).collect()) != OLD
+
+
 def test_replaying_a_log_equals_serving_its_calls_one_by_one(spark, awkward_dir, as_if_large):
     replies, table = brute_force.serve(read_rows(awkward_dir, "students"), read_rows(awkward_dir, "student_requests"))
     assert len({outcome for _seq, outcome, *_record in replies}) == 8
@@ -185,7 +212,7 @@ def test_a_restarted_cycle_goes_on_without_loading_twice(spark, awkward_dir, tmp
         return score_cycle.run_cycle(table_path(awkward_dir, "students"), lines, requests, location)
 
     for _stage in ("loaded", "changed"):
-        with stopped_before_commit(f"{location}/{score_cycle.STAGE_STATISTICS}", after=1):
+        with stopped_before_commit(location, after=2):
             run()
     _columns, expected = run_sql(awkward_dir, duckdb_sql("students_service_end_to_end"))
     assert_same_rows(run(), expected)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gradedesk.sources.stored_table import REMOVED, Step, StoredTable
+from gradedesk.sources.net_changes import REMOVED, current_rows, defer, rewrite
+from gradedesk.sources.stored_table import Step, StoredTable
+from gradedesk.streaming.batches import committed_to
 from tests.support import assert_same_rows, frame
 
 LAYOUT = "id long, name string"
@@ -39,9 +41,12 @@ def test_an_absent_table_or_dataset_or_another_schema_is_an_error(spark, table,
 def test_a_failed_write_leaves_the_old_version(spark, table):
     table.append(frame(spark, [(1, "a")], LAYOUT))
     failing = spark.range(100, numPartitions=4).withColumn("name", F.when(F.col("id") == 99, F.raise_error("stop")))
-    with pytest.raises(PySparkException):
-        table.merge(failing.to(table.schema))
-    assert_same_rows(reopened(table).read(), [(1, "a")])
+    with pytest.raises(PySparkException), table.one_commit(Step("a", 1)):
+        table.log("outcomes", spark.range(3))
+        table.replace(failing)
+    for version in (table, reopened(table)):
+        assert_same_rows(version.read(), [(1, "a")])
+        assert not version.has_log("outcomes") and not version.has_seen(Step("a", 1))
 
 
 def test_a_second_writer_is_refused(spark, table):
@@ -54,7 +59,8 @@ def test_a_second_writer_is_refused(spark, table):
 
 def test_a_step_is_written_once(spark, table):
     for row_id, step in enumerate([Step("a", 0), Step("a", 0), Step("a", 2), Step("a", 1), Step("b", 0)]):
-        reopened(table).append(frame(spark, [(row_id, step.writer)], LAYOUT), step)
+        version = reopened(table)
+        committed_to(version, version.append)(frame(spark, [(row_id, step.writer)], LAYOUT), step)
     assert_same_rows(reopened(table).read(), [(0, "a"), (2, "a"), (4, "b")])
 
 
@@ -64,7 +70,7 @@ def test_a_starting_dataset_and_earlier_reads_are_unaffected_by_changes(spark, t
     rows.write.parquet(start)
     table = StoredTable.open(spark, str(tmp_path / "table"), rows.schema, key=["id"], start_from=start)
     before = table.read()
-    table.delete(frame(spark, [(1,), (9,), (None,)], "id long"))
+    rewrite(table, frame(spark, [(key, None, True) for key in (1, 9, None)], f"{LAYOUT}, {REMOVED} boolean"))
     assert_same_rows(table.read(), [(2, "b")])
     table.truncate()
     assert table.read().count() == 0
@@ -78,15 +84,15 @@ def test_many_mixed_writes_equal_a_dictionary(spark, table):
     for write in range(20):
         if write % 4 == 0:
             rows = [(key, f"added {write}") for key in range(12) if key not in expected]
-            table.append(frame(spark, rows, LAYOUT).coalesce(1))
+            rewrite(table, frame(spark, rows, LAYOUT).coalesce(1))
             expected.update(rows)
         else:
             changes = [(key, f"merged {write}", rng.random() < 0.5) for key in rng.sample(range(14), 2)]
-            table.merge(frame(spark, changes, f"{LAYOUT}, {REMOVED} boolean").coalesce(1))
+            defer(table, frame(spark, changes, f"{LAYOUT}, {REMOVED} boolean").coalesce(1))
             expected |= {key: name for key, name, _removed in changes}
             for key in [key for key, _name, removed in changes if removed]:
                 del expected[key]
         if write in (7, 15, 19):
-            assert_same_rows(table.read(), expected.items())
-    table.compact()
+            assert_same_rows(current_rows(table), expected.items())
+    rewrite(table)
     assert_same_rows(reopened(table).read(), expected.items())

@@ -10,13 +10,15 @@ from gradedesk.queries.catalog import QUERIES
 from gradedesk.queries.scores.inputs import scratch_score_table
 from gradedesk.queries.sql import duckdb_sql
 from gradedesk.schemas import SCORE_FIELDS, STUDENT_REQUESTS
+from gradedesk.sources.landing import DAMAGED_LINES
+from gradedesk.sources.net_changes import current_rows
 from gradedesk.sources.stored_table import StoredTable
 from gradedesk.sources.tables import read_table
 from gradedesk.streaming import appeals, scores
 from gradedesk.streaming.replay import Replay, ascending_by, scattered_by
 from tests import brute_force
 from tests.awkward_data import NOW, VALID_RECORD, record_body
-from tests.support import assert_same_rows, frame, read_rows, run_sql, stopped_before_commit
+from tests.support import assert_same_rows, frame, read_rows, run_sql, stopped_before_commit, write_files
 
 
 def killed_once(stream_job, location):
@@ -55,20 +57,20 @@ def test_hourly_counts(spark, scattered, expected, tmp_path):
     location = str(tmp_path / "counts")
     job = killed_once(appeals.stream_hourly_counts, location)
     scattered("appeal_requests", "request_id").run(job, location=location)
-    assert_same_rows(StoredTable(spark, location).read(), expected("issue_hourly_counts_stream"))
+    assert_same_rows(current_rows(StoredTable(spark, location)), expected("issue_hourly_counts_stream"))
 
 
 def test_episodes(spark, scattered, expected, tmp_path):
     location = str(tmp_path / "episodes")
     scattered("appeals", "appeal_id").run(killed_once(appeals.stream_episodes, location), location=location)
-    assert_same_rows(StoredTable(spark, location).read(), expected("appeal_episodes_stream"))
+    assert_same_rows(current_rows(StoredTable(spark, location)), expected("appeal_episodes_stream"))
 
 
 def test_corrections_with_their_summary(spark, awkward_dir, scattered, expected, tmp_path):
     location, summary = scratch_score_table(spark, awkward_dir), str(tmp_path / "summary")
     job = killed_once(scores.stream_corrections, location)
     scattered("student_changes", "seq").run(job, location=location, faculty_summary=summary)
-    assert_same_rows(StoredTable(spark, location).read(), expected("students_update_stream"))
+    assert_same_rows(current_rows(StoredTable(spark, location)), expected("students_update_stream"))
     assert_same_rows(StoredTable(spark, summary).read().drop("score_total"), expected("faculty_average_stream"))
 
 
@@ -101,11 +103,11 @@ def test_calls(spark, awkward_dir):
     replay.run(killed_once(scores.stream_calls, location), location=location)
 
     replies, table = brute_force.serve(read_rows(awkward_dir, "students"), read_rows(awkward_dir, "student_requests"))
-    assert_same_rows(StoredTable(spark, location).read(), table)
-    refused = StoredTable(spark, location).companion(score_edits.REFUSED_CALLS).read().select("seq", "outcome")
+    assert_same_rows(current_rows(StoredTable(spark, location)), table)
+    refused = StoredTable(spark, location).read_log(score_edits.REFUSED_CALLS).select("seq", "outcome")
     served = ("created", "applied", "deleted", "found")
     assert_same_rows(refused, [(seq, outcome) for seq, outcome, *_record in replies if outcome not in served])
-    assert StoredTable(spark, location).companion(score_edits.LATE_CALLS).read().isEmpty()
+    assert StoredTable(spark, location).read_log(score_edits.LATE_CALLS).isEmpty()
 
 
 def test_a_call_that_lands_after_its_turn_is_set_aside(spark, tmp_path):
@@ -113,8 +115,24 @@ def test_a_call_that_lands_after_its_turn_is_set_aside(spark, tmp_path):
     calls = frame(spark, [(seq, NOW, "POST", None, record_body(score=seq)) for seq in (1, 2)], STUDENT_REQUESTS)
     Replay.of_records(calls, -calls.seq).run(scores.stream_calls, location=location)
     table = StoredTable(spark, location)
-    assert_same_rows(table.read().select("id", "score"), [(1, 2)])
-    assert_same_rows(table.companion(score_edits.LATE_CALLS).read(), calls.filter("seq = 1"))
+    assert_same_rows(current_rows(table).select("id", "score"), [(1, 2)])
+    assert_same_rows(table.read_log(score_edits.LATE_CALLS), calls.filter("seq = 1"))
+
+
+@pytest.mark.parametrize("job", [scores.stream_calls, scores.stream_corrections, appeals.stream_episodes])
+def test_a_torn_line_is_set_aside_and_the_others_go_through(spark, tmp_path, job):
+    # One made-up line that is a call, a correction and an appeal at once, and a copy torn on purpose.
+    members = {"seq": 1, "student_id": 1, "http_method": "PUT", "body": '{"score": 1}', "score": 1}
+    line = json.dumps(members | {"phone": "8", "issues": [], "created_at": NOW.isoformat()})
+    landing, location = write_files(tmp_path / "landing", {"1.json": f"{line[:30]}\n{line}\n"}), str(tmp_path / "table")
+    if job is not appeals.stream_episodes:
+        single_records.add_record(spark, location, **VALID_RECORD)
+    job(spark, landing, location, str(tmp_path / "progress")).awaitTermination()
+
+    table = StoredTable(spark, location)
+    assert_same_rows(table.read_log(DAMAGED_LINES), [(line[:30],)])
+    assert_same_rows(current_rows(table).select("appeal_count" if job is appeals.stream_episodes else "score"), [(1,)])
+    assert ("RocksDB" in (tmp_path / "progress/offsets/0").read_text()) == (job is scores.stream_corrections)
 
 
 def test_csv_uploads(spark, awkward_dir, tmp_path):
@@ -125,7 +143,7 @@ def test_csv_uploads(spark, awkward_dir, tmp_path):
     table, records = StoredTable(spark, location), brute_force.loadable_records(lines)
     assert_same_rows(table.read().select(*SCORE_FIELDS), [record[2:] for record in records])
     assert_same_rows(table.read().select("id"), zip(range(1, len(records) + 1)))
-    assert table.companion(score_loads.LOAD_RECEIPTS).read().count() == len({line[0] for line in lines})
+    assert table.read_log(score_loads.LOAD_RECEIPTS).count() == len({line[0] for line in lines})
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
