@@ -77,7 +77,8 @@ JOBS = {
 }
 
 
-def _add_commands(commands, functions: dict[str, Callable]) -> None:
+def add_commands(commands, functions: dict[str, Callable]) -> None:
+    """Give each function a subcommand, with an option for each of its arguments."""
     for name, function in functions.items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -108,9 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs and, under `query`, all ready-made queries."""
     parser = argparse.ArgumentParser(prog="gradedesk", description="Spark jobs for score records and support appeals.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    _add_commands(commands, JOBS)
+    add_commands(commands, JOBS)
     query = commands.add_parser("query", help="Run a ready-made query over the tables of a data folder.")
-    _add_commands(query.add_subparsers(required=True, metavar="NAME"), QUERIES)
+    add_commands(query.add_subparsers(required=True, metavar="NAME"), QUERIES)
     return parser
 
 
@@ -126,7 +127,11 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = build_parser().parse_args(arguments)
+    run_command(build_parser().parse_args(arguments))
+
+
+def run_command(options: argparse.Namespace) -> None:
+    """Call the function of a parsed subcommand, and write, show or await its result."""
     logging.basicConfig()
     logging.getLogger("gradedesk").setLevel(logging.INFO)
     spark = build_session()

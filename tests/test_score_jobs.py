@@ -180,7 +180,9 @@ def test_an_unseen_call_whose_turn_has_gone_is_set_aside_once(spark, location):
     assert_same_rows(logged(spark, location, score_edits.LATE_CALLS), posts(5))
 
 
-@pytest.mark.parametrize("log", [score_loads.LOAD_RECEIPTS, score_edits.PATCH_OUTCOMES, score_edits.CORRECTION_OUTCOMES])
+@pytest.mark.parametrize(
+    "log", [score_loads.LOAD_RECEIPTS, score_edits.PATCH_OUTCOMES, score_edits.CORRECTION_OUTCOMES]
+)
 def test_a_stopped_job_leaves_no_outcome_and_its_rerun_one_per_input(spark, csv_folder, location, log):
     patch, change = calls(spark, ("PUT", 3, '{"score": 0}')), frame(spark, [(1, 3, *NEW)], STUDENT_CHANGES)
     job, inputs = {
