@@ -11,6 +11,7 @@ costs the same wherever it occurs. Bits are therefore handled once per distinct
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -25,7 +26,7 @@ _SEAM_BYTES = _SEAM_CONTEXT + _SEAM_PREDICTED
 _SPACE = 0x20
 
 # The bytes that each predictor looks back. One more predictor sees the whole fragment so far.
-_ORDERS = (1, 2, 3, 5)
+_ORDERS = (2, 4, 6)
 PREDICTORS = len(_ORDERS) + 1
 _LEVELS = 8
 _GATES = 2 * _LEVELS**2
@@ -117,7 +118,11 @@ class Mixer:
 
     def _mix(self, step: Step, *, counted: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The predictors' log-odds, the gates, the mixed log-odds and the refiner's cells."""
-        zeros, ones = np.moveaxis(self.counts.take(step.slots, axis=0), -1, 0)
+        seen = self.counts.take(step.slots, axis=0)
+        # A context can't have occurred more often than a shorter one within it; any excess is a hash collision.
+        for shorter, longer in pairwise(seen):
+            np.minimum(shorter, longer, out=longer)
+        zeros, ones = np.moveaxis(seen, -1, 0)
         if counted:
             zeros, ones = zeros - (1 - step.value), ones - step.value
         inputs = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))

@@ -119,10 +119,10 @@ def _priced(fragments: DataFrame, open_mixer: Callable[[], Mixer]) -> pa.Table:
     return map_batches(fragments, price, "fragment binary, count long, bits double").toArrow().combine_chunks()
 
 
-def train_language_model(docs: DataFrame, *, max_table_bits: int = 20, max_frequent: int = 2**19) -> LanguageModel:
+def train_language_model(docs: DataFrame, *, max_table_bits: int = 21, max_frequent: int = 2**19) -> LanguageModel:
     """Learn from every whole `text` of `docs`. A null text is empty, and a repeated row counts each time.
 
-    The predictors' hash tables grow with the corpus up to `2**max_table_bits` slots each, 40 MiB in all by
+    The predictors' hash tables grow with the corpus up to `2**max_table_bits` slots each, 64 MiB in all by
     default; beyond that more contexts share a slot. Up to `max_frequent` fragments of at most 32 bytes are
     broadcast, which changes the cost of scoring but no result. Without any text every bit costs one bit.
     """

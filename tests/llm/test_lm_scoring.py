@@ -34,12 +34,20 @@ def test_counts_and_base_scores_of_odd_texts_are_exact(spark, tmp_path):
     rows = by_id(language_model_scores(spark, write_corpus(tmp_path, documents=docs)))
     assert held_out and rows.keys() == tokens.keys()
     for doc_id, own in tokens.items():
-        assert rows[doc_id][1:5] == (doc_id in held_out, len(own), sum(token in counts for token in own), counts.total())
+        known = sum(token in counts for token in own)
+        assert rows[doc_id][1:5] == (doc_id in held_out, len(own), known, counts.total())
         base = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in own)
         assert rows[doc_id].base_score == pytest.approx(base, rel=1e-9)
         assert -math.inf < rows[doc_id].score < 0
 
 
+def test_on_held_out_documents_the_model_beats_a_base_that_pays_for_unseen_words(spark, sample_dir):
+    # The base gives all unseen words one shared chance, while the model spells them. One byte each is a low price.
+    held_out = language_model_scores(spark, sample_dir).filter("held_out").collect()
+    base = sum(row.base_score - (row.n_tokens - row.n_known) * math.log10(256) for row in held_out)
+    assert sum(row.score for row in held_out) > base
+
+
 def test_the_size_of_the_broadcast_changes_no_score(spark, model, as_if_large):
     docs = documents(spark, odd_documents(10))
     joined = by_id(score_documents(docs, train_language_model(documents(spark, TRAINING), max_frequent=0)))
