@@ -69,11 +69,10 @@ class HashForest:
     def calibrate(self, queries: np.ndarray, k: int, recall: float) -> int:
         """How many candidates a query needs for this recall, measured by brute force on a few of the `queries`."""
         probes = queries[:: -(-len(queries) // _CALIBRATION_QUERIES)]
-        truths = [self.best(query, np.arange(len(self.vectors)), k)[0] for query in probes]
+        truths = [(query, self.best(query, np.arange(len(self.vectors)), k)[0]) for query in probes]
         wanted = 4 * k
         while wanted < len(self.vectors):
-            found = [np.isin(truth, self.candidates(query, wanted)) for query, truth in zip(probes, truths, strict=True)]
-            if np.mean(found) >= recall:
+            if np.mean([np.isin(truth, self.candidates(query, wanted)) for query, truth in truths]) >= recall:
                 break
             wanted += wanted // 2
         return wanted

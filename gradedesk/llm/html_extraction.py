@@ -23,7 +23,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
     def parse(batches: Batches) -> Batches:
         for batch in batches:
-            shapes, texts = zip(*(outline(page.decode(errors="replace")) for page in to_list(batch["html"])), strict=True)
+            sources = (page.decode(errors="replace") for page in to_list(batch["html"]))
+            shapes, texts = zip(*map(outline, sources), strict=True)
             parsed = batch.drop_columns("html").append_column("shape", pa.array(shapes, pa.string()))
             yield parsed.append_column("texts", pa.array(texts, pa.list_(pa.string())))
 
@@ -55,7 +56,8 @@ def _templates(digests: DataFrame, layouts: DataFrame, min_share: float) -> Data
     fillings = aligned.select("host", "host_pages", F.inline(F.arrays_zip("slots", "marks")))
     counted = fillings.groupBy(fillings.columns).count()
     constants = counted.filter((F.col("count") >= 2) & (F.col("count") >= min_share * F.col("host_pages")))
-    return constants.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("slots", "marks"))).alias("template"))
+    template = F.map_from_entries(F.collect_list(F.struct("slots", "marks")))
+    return constants.groupBy("host").agg(template.alias("template"))
 
 
 def induce_wrappers(pages: DataFrame, *, min_share: float = 0.6) -> DataFrame:

@@ -23,7 +23,8 @@ def measured_recall(result, vectors, queries, k):
         scores = vectors @ vectors[query]
         scores[query] = -np.inf
         assert [row.rank for row in rows] == list(range(1, k + 1))
-        assert [row.score for row in rows] == pytest.approx(sorted(scores[[row.vec_id for row in rows]])[::-1], abs=1e-9)
+        exact = [scores[row.vec_id] for row in rows]
+        assert [row.score for row in rows] == pytest.approx(exact, abs=1e-9) and exact == sorted(exact, reverse=True)
         hits += len({row.vec_id for row in rows} & set(np.argsort(-scores)[:k]))
     return hits / (k * len(found))
 
@@ -50,9 +51,10 @@ def test_clustered_vectors_need_few_candidates():
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0]), (1, [-1.0, 0.0]), (4, [9.0, 9.0, 9.0])]
+    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0]), (1, [-1.0, 0.0]), (4, [9.0] * 3)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [float("-inf"), 1.0]]
-    rows = with_clashes(frame(spark, [*usable, *zip(range(20, 200, 20), unusable, strict=False), (None, [5.0, 5.0])], SCHEMA))
+    left_out = [(None, [5.0, 5.0]), *((20 * n, vector) for n, vector in enumerate(unusable, 1))]
+    rows = with_clashes(frame(spark, usable + left_out, SCHEMA))
     found = nearest_neighbours(rows, rows.filter("vec_id % 20 = 0"), 20)
     assert_same_rows(found, [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)])
 

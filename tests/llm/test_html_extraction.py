@@ -25,7 +25,7 @@ TABLE = """<table><tr><td class=l><ul><li><a href=/a>First {n}</a><li><a href=/b
 
 
 def story_page(template, n):
-    blocks = [f"Title {n}", *(" ".join(prose(100 * n + k, 30).split()) for k in range(1 + n % 4)), "A shared last line."]
+    blocks = [f"Title {n}", *(" ".join(prose(100 * n + k, 30).split()) for k in range(1 + n % 4)), "A shared ending."]
     extra = "<div class=box><div>Breaking</div></div>" if n % 3 == 0 else ""
     body = "".join(f"<p>{block}" for block in blocks[1:])
     return template.format(n=n, title=blocks[0], body=body, extra=extra), "\n".join(blocks)
@@ -87,5 +87,5 @@ def test_the_sample_pages_yield_their_articles(spark, sample_dir):
         blocks = re.split("</?(?:h1|p|br)>", page.split("<article>")[1].split("</article>")[0].replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
-    expected = [(page_id, url, text := article(page), len(text)) for page_id, url, page in read_rows(sample_dir, "pages")]
+    expected = [(*key, text := article(page), len(text)) for *key, page in read_rows(sample_dir, "pages")]
     assert_same_rows(page_texts(spark, sample_dir), expected)

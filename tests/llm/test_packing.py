@@ -73,7 +73,8 @@ def test_a_sequence_of_class_k_has_k_pieces(spark, as_if_large, capacity):
 def test_odd_documents_can_be_read_back_from_the_sequences(spark, ids_of):
     docs = [*odd_documents(), (None, "no id"), (900, "twice"), (900, "twice")]
     ids, seen = {doc_id: ids_of(text) for doc_id, text in docs}, 0
-    for sequence in pack_documents(documents(spark, docs), vocabulary_path(VOCABULARY), 64, end_id=0, pad_id=7).collect():
+    sequences = pack_documents(documents(spark, docs), vocabulary_path(VOCABULARY), 64, end_id=0, pad_id=7)
+    for sequence in sequences.collect():
         content = [n for span in sequence.spans for n in ids[span.doc_id][span.start : span.start + span.length]]
         assert sequence.ids == packed(content + [7] * (64 - len(content)))
         seen += sequence.n_tokens

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from gradedesk.llm import queries
+from gradedesk.llm.__main__ import main
 from gradedesk.llm.tables import read_table
 from gradedesk.workspace import written
 from tests.llm.corpus import prose, with_clashes, write_corpus
@@ -33,6 +34,12 @@ def test_the_rows_stay_in_the_jvm(spark, sample_dir, query):
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", physical_plan(query(spark, sample_dir)))
 
 
+def test_the_command_line_writes_a_whole_result(spark, tmp_path):
+    folder, output = write_corpus(tmp_path, documents=[(1, "one"), (2, "two")]), str(tmp_path / "shards")
+    main(["stratified_shards", "--sf-dir", folder, "--output", output])
+    assert spark.read.parquet(output).count() == 2
+
+
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     clean = [(n, prose(n, 150)) for n in range(200)]
     junk = [(n, prose(n, 150).replace(" ", "$$$ ")) for n in range(200, 250)]

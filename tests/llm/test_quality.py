@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gradedesk.llm.quality_classifier import estimate_prior, keep_good, minimize_risk, train_quality_model
 from gradedesk.llm.quality_rules import Condition, judge_documents, keep_passing, learn_rules
@@ -34,7 +33,8 @@ def distinct_words(count):
 
 
 def test_statistics_of_odd_texts_are_exact_and_without_labels_only_the_base_decides(spark, tmp_path):
-    at_the_limits = [distinct_words(9), distinct_words(10), *(f"a b # d e {distinct_words(n)} a b # d e" for n in (39, 40))]
+    at_the_limits = [distinct_words(9), distinct_words(10)]
+    at_the_limits += [f"a b # d e {distinct_words(n)} a b # d e" for n in (39, 40)]
     docs = odd_documents() + list(enumerate(at_the_limits, 1000))
     expected = [(doc_id, *(found := plain_statistics(text)), not found[-1], None) for doc_id, text in docs]
     assert [row[-2] for row in expected[-4:]] == [False, True, False, True]
@@ -44,8 +44,8 @@ def test_statistics_of_odd_texts_are_exact_and_without_labels_only_the_base_deci
 def test_learned_rules_hold_on_labels_that_they_have_not_seen(spark, sample_dir):
     docs, labels = read_table(spark, sample_dir, "documents"), read_table(spark, sample_dir, "labels")
     rules = learn_rules(docs, labels.filter("doc_id % 4 != 0"))
-    rows = judge_documents(docs, rules).join(labels.filter("doc_id % 4 = 0"), "doc_id").filter("NOT base_failed").collect()
-    assert np.mean([row.kept == row.quality for row in rows]) >= 0.98
+    rows = judge_documents(docs, rules).join(labels.filter("doc_id % 4 = 0"), "doc_id").filter("NOT base_failed")
+    assert np.mean([row.kept == row.quality for row in rows.collect()]) >= 0.98
 
 
 def test_a_conjunction_is_learned_despite_noisy_null_and_repeated_labels(spark):
@@ -61,7 +61,8 @@ def test_a_conjunction_is_learned_despite_noisy_null_and_repeated_labels(spark):
 
 
 def test_the_first_rule_that_rejects_is_named_for_every_repeated_row(spark):
-    rules = [(Condition("digit_share", True, 0.3), Condition("echo_share", False, 0.1)), (Condition("digit_share", True, 0),)]
+    rules = [(Condition("digit_share", True, 0.3), Condition("echo_share", False, 0.1))]
+    rules.append((Condition("digit_share", True, 0),))
     judged = judge_documents(documents(spark, [(None, distinct_words(50))] * 2), rules).select("doc_id", "kept", "rule")
     assert_same_rows(judged, [(None, False, "digit_share >= 0.3 AND echo_share < 0.1")] * 2)
 
@@ -69,8 +70,8 @@ def test_the_first_rule_that_rejects_is_named_for_every_repeated_row(spark):
 def test_the_classifier_holds_on_the_held_out_fold(spark, sample_dir):
     rows = {row.doc_id: row for row in quality_scores(spark, sample_dir).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in rows.items())
-    labels = read_rows(sample_dir, "labels")
-    assert np.mean([rows[doc_id].predicted == quality for doc_id, quality, _ in labels if rows[doc_id].held_out]) >= 0.97
+    labelled = [(rows[doc_id], quality) for doc_id, quality, _toxic in read_rows(sample_dir, "labels")]
+    assert np.mean([row.predicted == quality for row, quality in labelled if row.held_out]) >= 0.97
 
 
 def test_held_out_and_bad_labels_change_no_score_of_odd_texts(spark, tmp_path_factory):

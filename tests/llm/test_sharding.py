@@ -29,7 +29,8 @@ def test_every_shard_and_its_first_half_have_the_mixture(spark, as_if_large):
     assert_even_and_gapless(rows, 16)
     for parts, chosen in ((16, rows), (32, [row for row in rows if row.slot < len(ROWS) / 32])):
         found = Counter((row.shard, row.source) for row in chosen)
-        assert all(abs(found[shard, name] - size / parts) < 2.5 for name, size in MIXTURE.items() for shard in range(16))
+        for name, size in MIXTURE.items():
+            assert all(abs(found[shard, name] - size / parts) < 2.5 for shard in range(16))
 
 
 def test_the_seed_decides_the_order_and_the_partitioning_does_not(spark):

@@ -47,8 +47,8 @@ def test_tiles_lose_no_link_in_crowded_buckets_or_long_chains(spark, as_if_large
     for step in range(60):
         chain.append(flipped(chain[-1], rng, 5 if step == 30 else 4))
     values = {value - 2**63 for value in [*chain, *(flipped(centre, rng, rng.randint(3, 6)) for _ in range(700))]}
-    found = defaultdict(set)
-    for value, component in fingerprint_components(frame(spark, zip(values), "fingerprint long"), 4, tile_size=32).collect():
+    found, distinct = defaultdict(set), frame(spark, zip(values), "fingerprint long")
+    for value, component in fingerprint_components(distinct, 4, tile_size=32).collect():
         found[component].add(value)
     assert set(map(frozenset, found.values())) == {group for group in plain_groups(values) if len(group) > 1}
 
