@@ -2,17 +2,24 @@
 
 Cut into b blocks, two fingerprints that differ in at most d bits agree on b - d whole blocks. Grouping the
 fingerprints by every choice of b - d blocks therefore brings each close pair together at least once.
+
+A large family of near copies crowds a few of those buckets. They are compared tile by tile, and the very largest
+aren't compared at all but linked through midpoints, so the work per fingerprint stays bounded and no link is lost.
 """
 
+from collections.abc import Iterable
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from gradedesk.llm.batches import Batches, id_and_bytes, map_batches, to_list
+from gradedesk.operators.columns import array_literal
 from gradedesk.operators.components import connected_components
 from gradedesk.operators.joins import Summary
 from gradedesk.workspace import written
@@ -48,37 +55,38 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return map_batches(texts, compute, "doc_id long, text_hash long, fingerprint long")
 
 
+def _signed(masks: Iterable[int]) -> list[int]:
+    return [mask - (mask >> 63 << 64) for mask in masks]
+
+
 def block_masks(max_distance: int, fingerprints: int) -> list[int]:
     """One signed mask per choice of blocks. More fingerprints get more blocks, which keeps the buckets small."""
     wanted_bits = fingerprints.bit_length() - _BUCKET_BITS
     blocks = next((b for b in range(max_distance + 1, 64) if 64 * (b - max_distance) >= wanted_bits * b), 64)
     block_bits = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-    masks = map(sum, combinations(block_bits, blocks - max_distance))
-    return [mask - (mask >> 63 << 64) for mask in masks]
-
+    return _signed(map(sum, combinations(block_bits, blocks - max_distance)))
 
-def _candidate_groups(distinct: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
-    """Lists of `members`, about two tiles long at most, such that every close pair is together in one.
 
-    A crowded bucket is dealt into tiles, and every two of its tiles form a list. A sample finds the
-    crowded buckets; it affects only the balance.
-    """
-    masks = F.posexplode(F.lit(block_masks(max_distance, distinct.count())).cast("array<long>"))
-    bucket = F.xxhash64("choice", F.col("fingerprint").bitwiseAND(F.col("mask")))
+def _bucketed(distinct: DataFrame, masks: list[int]) -> DataFrame:
+    chosen = distinct.select("fingerprint", F.posexplode(array_literal(masks, LongType())).alias("choice", "mask"))
+    shared_bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    return chosen.select("fingerprint", F.xxhash64("choice", shared_bits).alias("bucket"))
 
-    def bucketed(rows: DataFrame) -> DataFrame:
-        return rows.select("fingerprint", masks.alias("choice", "mask")).select("fingerprint", bucket.alias("bucket"))
 
+def _crowded_buckets(distinct: DataFrame, masks: list[int], tile_size: int) -> Summary:
+    """The number of `tiles` in each crowded `bucket`. It comes from a sample, which affects only the balance."""
     step = max(1, tile_size // _SAMPLES_PER_TILE)
-    sampled = bucketed(distinct.filter(F.pmod(F.hash("fingerprint"), F.lit(step)) == 0))
+    sampled = _bucketed(distinct.filter(F.pmod(F.hash("fingerprint"), F.lit(step)) == 0), masks)
     sizes = sampled.groupBy("bucket").agg(F.ceil(F.count("*") * step / tile_size).alias("tiles"))
-    crowded = Summary(sizes.filter("tiles > 2"), ["bucket"])
+    return Summary(sizes.filter("tiles > 2"), ["bucket"])
 
+
+def _candidate_groups(bucketed: DataFrame) -> DataFrame:
+    """The `members` of each plain bucket, and of every two tiles of a crowded one."""
     own = F.pmod(F.xxhash64("fingerprint"), "tiles")
     others = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), own)
     return (
-        crowded.attach_to(bucketed(distinct), spread_by=["fingerprint"], how="left")
-        .withColumn("other", F.explode_outer(others))
+        bucketed.withColumn("other", F.explode_outer(others))
         .groupBy("bucket", F.least(own, "other"), F.greatest(own, "other"))
         .agg(F.collect_list("fingerprint").alias("members"))
         .filter(F.size("members") > 1)
@@ -86,6 +94,20 @@ def _candidate_groups(distinct: DataFrame, max_distance: int, tile_size: int) ->
     )
 
 
+def _midpoint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Links that connect all close fingerprints, at a fixed cost for each however many are near it.
+
+    Two fingerprints are close exactly if some value lies within half the distance of both, rounded down for
+    one and up for the other. So all fingerprints around a value are linked to one of its nearer ones.
+    """
+    bits, near, far = [1 << bit for bit in range(64)], max_distance // 2, (max_distance + 1) // 2
+    flips = _signed(sum(chosen) for count in range(far + 1) for chosen in combinations(bits, count))
+    around = distinct.select("fingerprint", F.explode(array_literal(flips, LongType()))).toDF("one", "flip")
+    hub = F.min(F.when(F.bit_count("flip") <= near, F.col("one")))
+    midpoint = Window.partitionBy(F.col("one").bitwiseXOR(F.col("flip")))
+    return around.select("one", hub.over(midpoint).alias("other")).filter("one != other")
+
+
 def _unite(root: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
     """Merge the sets of the given pairs in a flat union-find forest."""
     while (apart := root[ones] != root[others]).any():
@@ -111,15 +133,27 @@ def _spanning_links(groups: pa.Array, max_distance: int) -> pa.RecordBatch:
     return pa.record_batch({"one": values[linked], "other": values[root[linked]]})
 
 
-def fingerprint_components(distinct: DataFrame, max_distance: int, *, tile_size: int = 512) -> DataFrame:
-    """`fingerprint` and `component` for those of the distinct fingerprints that are close to another one."""
+def fingerprint_components(
+    distinct: DataFrame, max_distance: int, *, tile_size: int = 512, max_tiles: int | None = None
+) -> DataFrame:
+    """`fingerprint` and `component` for those of the distinct fingerprints that are close to another one.
+
+    Buckets of over `max_tiles` tiles are linked through midpoints, by default where that is cheaper. Neither
+    size changes the result.
+    """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
+    masks = block_masks(max_distance, distinct.count())
+    max_tiles = max_tiles or comb(64, (max_distance + 1) // 2) // len(masks)
+    crowded, is_giant = _crowded_buckets(distinct, masks, tile_size), (F.col("tiles") > max_tiles).eqNullSafe(True)
+    bucketed = crowded.attach_to(_bucketed(distinct, masks), spread_by=["fingerprint"], how="left")
 
     def verify(batches: Batches) -> Batches:
         return (_spanning_links(batch["members"], max_distance) for batch in batches)
 
-    links = map_batches(_candidate_groups(distinct, max_distance, tile_size), verify, "one long, other long")
+    links = map_batches(_candidate_groups(bucketed.filter(~is_giant)), verify, "one long, other long")
+    if not crowded.rows.filter(is_giant).isEmpty():
+        links = links.union(_midpoint_links(bucketed.filter(is_giant).select("fingerprint").distinct(), max_distance))
     return connected_components(links.distinct()).withColumnRenamed("node", "fingerprint")
 
 

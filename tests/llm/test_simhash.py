@@ -41,14 +41,15 @@ def test_the_query_equals_all_pairs_on_odd_texts_and_near_copies(spark, tmp_path
     assert_same_rows(found, [(doc_id, f"{value:016x}", smallest[value]) for doc_id, value in prints.items()])
 
 
-def test_tiles_lose_no_link_in_crowded_buckets_or_long_chains(spark, as_if_large):
+@pytest.mark.parametrize("max_tiles", [None, 3], ids=["tiles", "midpoints"])
+def test_no_link_is_lost_in_crowded_buckets_or_long_chains(spark, as_if_large, max_tiles):
     rng = random.Random(0)
     centre, chain = rng.getrandbits(64), [rng.getrandbits(64)]
     for step in range(60):
         chain.append(flipped(chain[-1], rng, 5 if step == 30 else 4))
     values = {value - 2**63 for value in [*chain, *(flipped(centre, rng, rng.randint(3, 6)) for _ in range(700))]}
     found, distinct = defaultdict(set), frame(spark, zip(values), "fingerprint long")
-    for value, component in fingerprint_components(distinct, 4, tile_size=32).collect():
+    for value, component in fingerprint_components(distinct, 4, tile_size=32, max_tiles=max_tiles).collect():
         found[component].add(value)
     assert set(map(frozenset, found.values())) == {group for group in plain_groups(values) if len(group) > 1}
 
