@@ -14,6 +14,7 @@ from gradedesk.llm.sharding import interleave_shards
 from gradedesk.llm.simhash import near_duplicate_groups
 from gradedesk.llm.tables import read_table, read_texts
 from gradedesk.llm.url_filter import SiteRule, judge_urls, mine_block_rules, url_host, url_path
+from gradedesk.operators.joins import salted_join
 from gradedesk.workspace import written
 
 SHARDS = 16
@@ -79,7 +80,8 @@ def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     url = F.col("url")
     unwanted = url_host(url).rlike(rf"(?<![a-z])({'|'.join(UNWANTED_HOST_WORDS)})(?![a-z])")
     doc_id = F.regexp_extract(url_path(url), r"(?<![0-9])([0-9]++)[^0-9]*+$", 1).try_cast("long")
-    reviewed = pages.select("url", doc_id.alias("doc_id")).distinct().join(labels, "doc_id")
+    numbered = pages.select("page_id", "url", doc_id.alias("doc_id"))
+    reviewed = salted_join(numbered, labels, ["doc_id"], spread_by=["page_id"])
     by_review = reviewed.select("url", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
     return by_review.union(pages.filter(unwanted).select("url", F.lit(True)))
 
