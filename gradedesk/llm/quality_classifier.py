@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradedesk.llm.sampling import sample_documents
+from gradedesk.llm.sampling import sample_ids, with_texts
 from gradedesk.llm.text_statistics import FEATURES, feature_vector
 
 _STEPS = 600
@@ -114,11 +114,15 @@ def minimize_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) ->
     return _descend(partial(gradient, _sigmoid_loss), start)
 
 
-def _sample_matrix(docs: DataFrame, ids: DataFrame, limit: int, seed: int) -> np.ndarray:
-    """One row of inputs, ending in a constant 1, for each of at most `limit` of the ids."""
-    sample = sample_documents(docs, ids.select("doc_id").dropna().distinct(), limit, seed=seed)
-    inputs = sample.groupBy("doc_id").agg(F.min(_inputs(F.col("text"))))
-    return np.array([[*values, 1.0] for _doc_id, values in sorted(inputs.collect())])
+def _sample_matrices(docs: DataFrame, trusted: DataFrame, limit: int, seed: int) -> list[np.ndarray]:
+    """The inputs, each ending in a constant 1, of at most `limit` trusted and as many unlabelled documents."""
+    positive, unlabelled = (
+        sample_ids(ids.select("doc_id").dropna().distinct(), limit, seed=seed + side).withColumn("side", F.lit(side))
+        for side, ids in enumerate((trusted, docs))
+    )
+    texts = with_texts(positive.union(unlabelled), docs)
+    rows = sorted(texts.groupBy("side", "doc_id").agg(F.min(_inputs(F.col("text"))).alias("inputs")).collect())
+    return [np.array([[*row.inputs, 1.0] for row in rows if row.side == side]) for side in range(2)]
 
 
 def train_quality_model(
@@ -129,8 +133,7 @@ def train_quality_model(
     At most `max_examples` of each are used. The prior is estimated unless given. Only texts are inputs of a
     score. Null ids take no part, and a repeated id counts once. Without positives every score is 0.5.
     """
-    positive = _sample_matrix(docs, trusted, max_examples, seed)
-    unlabelled = _sample_matrix(docs, docs, max_examples, seed + 1)
+    positive, unlabelled = _sample_matrices(docs, trusted, max_examples, seed)
     if not len(positive):
         return QualityModel()
     prior = estimate_prior(positive, unlabelled) if prior is None else prior

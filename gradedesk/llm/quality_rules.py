@@ -14,7 +14,7 @@ from operator import and_, itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradedesk.llm.sampling import sample_documents
+from gradedesk.llm.sampling import sample_ids, with_texts
 from gradedesk.llm.text_statistics import FEATURES, counts_behind, text_counts
 from gradedesk.operators.columns import let, select_once
 from gradedesk.sources.files import in_full_files
@@ -129,7 +129,7 @@ def learn_rules(
     bad examples, or without good ones, the list is empty.
     """
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg((F.max("quality") == 0).alias("bad"))
-    examples = sample_documents(docs, known, max_examples, seed=seed).select(
+    examples = with_texts(sample_ids(known, max_examples, seed=seed), docs).select(
         "bad",
         (F.pmod(F.hash("doc_id", F.lit(seed)), F.lit(3)) == 0).alias("pruning"),
         text_counts(F.col("text"), counts_behind(FEATURES)).alias("counts"),

@@ -13,13 +13,16 @@ def in_fold(number: int, *, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(number)
 
 
-def sample_documents(docs: DataFrame, candidates: DataFrame, limit: int, *, seed: int) -> DataFrame:
-    """At most `limit` of the `candidates`, which have one row per `doc_id`, with their `text` from `docs`.
+def sample_ids(candidates: DataFrame, limit: int, *, seed: int) -> DataFrame:
+    """At most `limit` of the `candidates`, which have one row per `doc_id`.
 
-    The ids with the lowest seeded hashes are taken. They are few enough to broadcast, so the texts
-    aren't shuffled, and all but about `2 * limit` are ruled out before anything is sorted.
+    The ids with the lowest seeded hashes are taken. All but about `2 * limit` are ruled out before any are sorted.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_DRAWS))
     share = min(1.0, (2 * limit + 100) / max(1, candidates.count()))
-    chosen = written(candidates.filter(draw < share * _DRAWS).orderBy(draw, "doc_id").limit(limit))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return written(candidates.filter(draw < share * _DRAWS).orderBy(draw, "doc_id").limit(limit))
+
+
+def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the `text` to rows from `sample_ids`. Their limit lets them be broadcast, so no text is shuffled."""
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
