@@ -109,8 +109,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Batches) -> Batches:
-        encoder = TreeEncoder(shared_ranks.value)
-        memo = SegmentMemo(lambda segments: map(encoder.encode, segments))
+        memo = SegmentMemo(TreeEncoder(shared_ranks.value).encode)
         for batch in batches:
             ids, bounds = memo.encode(batch["text"])
             token_ids = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)

@@ -5,7 +5,9 @@ takes exactly k pieces. A piece's place thus follows from its number within its
 free room, and workers need not know of each other.
 """
 
+import codecs
 import json
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +21,9 @@ from gradedesk.llm.segments import SegmentMemo
 
 CLASSES = 12
 _DOCUMENTS_PER_LANE = 2000
+# Byte-level vocabularies spell a byte as its Latin-1 character, and the invisible ones as U+0100 onwards.
+_INVISIBLE_BYTES = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
+_BYTE_SYMBOLS = "".join(chr(256 + _INVISIBLE_BYTES.index(n) if n in _INVISIBLE_BYTES else n) for n in range(256))
 
 
 def piece_lengths(tokens: int, capacity: int, slack: int) -> list[int]:
@@ -48,6 +53,23 @@ def _read_tokenizer(path: str) -> str:
     return text
 
 
+def _segment_encoder(definition: str) -> Callable[[bytes], list[int]]:
+    """A space and letters are one match of the split pattern, so they skip the costly splitter."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
+
+    def encode(segment: bytes) -> list[int]:
+        text = segment.decode(errors="replace")
+        if text.removeprefix(" ").isalpha():
+            return [token.id for token in merge(codecs.charmap_decode(segment, "strict", _BYTE_SYMBOLS)[0])]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, *, end_id: int, slack: int = 32) -> DataFrame:
     """Tokenize every whole `text`, append `end_id`, and cut the ids by `piece_lengths`.
 
@@ -60,16 +82,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, *, end_id: i
     definition = docs.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_path))
 
     def cut(batches: Batches) -> Batches:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode_segments(segments: list[bytes]) -> list[list[int]]:
-            texts = (segment.decode(errors="replace") for segment in segments)
-            return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-
-        memo = SegmentMemo(encode_segments)
+        memo = SegmentMemo(_segment_encoder(definition.value))
         for batch in batches:
             ids, bounds = memo.encode(batch["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")

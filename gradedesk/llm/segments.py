@@ -7,7 +7,7 @@ whose ids don't depend on their surroundings and can be remembered.
 
 import os
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,6 @@ _STARTS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, (0xC2, 0xE1, 0xE2, 0xE3))
 
 _MEMO_BYTES = 80 * 1024**2
 _MEMO_ENTRY_BYTES = 130
-_SEGMENTS_PER_CALL = 4096
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -44,10 +43,10 @@ def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 
 class SegmentMemo:
-    """Turns a function that encodes segments into one that encodes whole texts, in bounded memory."""
+    """Turns a function that encodes a segment into one that encodes whole texts, in bounded memory."""
 
-    def __init__(self, encode_segments: Callable[[list[bytes]], Iterable[Sequence[int]]]):
-        self._encode_segments = encode_segments
+    def __init__(self, encode_segment: Callable[[bytes], list[int]]):
+        self._encode_segment = encode_segment
         self._packed_ids: dict[bytes, bytes] = {}
         self._size = 0
 
@@ -65,8 +64,7 @@ class SegmentMemo:
             known.clear()
             self._size = 0
         new = [segment for segment in segments if segment not in known]
-        for start in range(0, len(new), _SEGMENTS_PER_CALL):
-            part = new[start : start + _SEGMENTS_PER_CALL]
-            known.update(zip(part, (array("i", ids).tobytes() for ids in self._encode_segments(part)), strict=True))
+        for segment in new:
+            known[segment] = array("i", self._encode_segment(segment)).tobytes()
         self._size += _MEMO_ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
         return pa.array(list(map(known.__getitem__, segments)), pa.large_binary())

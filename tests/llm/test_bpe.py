@@ -50,8 +50,7 @@ def test_joining_two_encodings_encodes_the_joined_bytes_in_any_vocabulary(merges
 @REPEATABLE
 @given(st.lists(TRICKY_TEXTS, min_size=1, max_size=5))
 def test_cutting_texts_into_segments_changes_no_id(ranks, library_ids, texts):
-    encoder = TreeEncoder(ranks)
-    ids, bounds = SegmentMemo(lambda segments: map(encoder.encode, segments)).encode(pa.array(texts))
+    ids, bounds = SegmentMemo(TreeEncoder(ranks).encode).encode(pa.array(texts))
     assert [ids[start:end].tolist() for start, end in itertools.pairwise(bounds)] == list(map(library_ids, texts))
 
 
@@ -63,7 +62,8 @@ def test_a_huge_word_is_encoded_exactly(ranks, library_ids):
 def test_the_query_matches_the_library_on_odd_texts(spark, tmp_path, library_ids):
     def digests(doc_id, text):
         ids = library_ids(text)
-        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text))
+        parts = " ".join(map(str, ids)), text
+        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in parts)
 
     docs = odd_documents()
     found = bpe_round_trip(spark, write_corpus(tmp_path, documents=docs))
