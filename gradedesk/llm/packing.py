@@ -123,7 +123,7 @@ def place_pieces(pieces: DataFrame, capacity: int, lanes: int) -> DataFrame:
     )
     queue = Window.partitionBy("lane", "size_class").orderBy("piece.doc_id", "piece.start", "piece.length")
     queue = queue.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    queued = classed.withColumns(
+    queued = classed.repartition("lane").withColumns(
         {"pieces_before": F.count("*").over(queue) - 1, "tokens_before": F.sum(length).over(queue) - length}
     )
     by_count = F.floor(F.col("pieces_before") / F.col("size_class"))
