@@ -38,6 +38,8 @@ _FURNITURE_WORDS = _names(
     "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related search share sidebar social sponsor sponsored subscribe toolbar topbar widget"
 )
+_STORY_WORDS = _names("article entry post story")
+_SHORTEST_UNDECLARED_STORY = 500
 _STATE_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _DEEPEST = 200
 
@@ -76,6 +78,8 @@ def _classify(tag: str, attribute_text: str) -> tuple[str, frozenset[str], bool]
     described = " ".join(found.get(name, "") for name in ("class", "id", "role"))
     words = re.findall("[a-z]+", _STATE_CLASS.sub("", described))
     reasons = _FURNITURE_WORDS.intersection(words) | (_FURNITURE | _CONTROLS) & {tag}
+    if tag in _HEADINGS or not _STORY_WORDS.isdisjoint(words):
+        reasons -= {"header"}
     if tag in _HEADINGS and "class" not in found:
         reasons = frozenset()
     if "hidden" in found or "display:none" in found.get("style", "").replace(" ", ""):
@@ -145,12 +149,14 @@ class _TreeBuilder:
             and element.link_characters > 0.7 * element.characters
         )
         # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-        if (element.furniture or is_menu) and not element.has_story or not (element.children or element.main):
+        prose = element.characters - element.link_characters
+        wraps_story = element.has_story or (element.has_headline and prose >= _SHORTEST_UNDECLARED_STORY)
+        if ((element.furniture or is_menu) and not wraps_story) or not (element.children or element.main):
             return element
         parent.characters += element.characters
         parent.link_characters += element.link_characters
         parent.has_headline |= element.has_headline
-        parent.has_story |= element.has_story or element.tag == "main" or element.main and element.has_headline
+        parent.has_story |= element.has_story or element.tag == "main" or (element.main and element.has_headline)
         is_run = element.tag in _PROSE and element.tag != "h1" and all(isinstance(c, list) for c in element.children)
         before = parent.children[-1] if parent.children else None
         if is_run and element.children and not element.name:

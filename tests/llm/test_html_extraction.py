@@ -46,10 +46,11 @@ def assert_extracted(spark, cases):
         ("<p>one <span class=ad>buy <span>it</span> now</span>two<button>Go</button><p hidden>no", "one two"),
         ("<ul><li>a<li>b<ul><li>c</ul></ul></div></p><table><tr><td>d<td>e</table>", "a\nb\nc\nd\ne"),
         ("<p>see <a href=x>this long link</a></p><h2 id=related>Related work</h2>", "see this long link\nRelated work"),
+        ("<div class=left-sidebar><div class=post-header><h1>T</h1></div><p>" + "x" * 600, "T\n" + "x" * 600),
         ("<div>" * 5000 + "deep" + "</div>" * 5000 + "after", "deep\nafter"),
         ("&#" + "9" * 5000 + "; <a href='open", "\ufffd"),
     ],
-    ids=["spaces", "references", "scripts", "inline furniture", "implied ends", "links", "deep", "broken"],
+    ids=["spaces", "references", "scripts", "inline furniture", "implied ends", "links", "wrapped", "deep", "broken"],
 )
 def test_markup_is_read_into_blocks(page, text):
     assert "\n".join(outline(page)[1]) == text
