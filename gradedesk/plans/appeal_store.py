@@ -3,11 +3,10 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gradedesk.operators.appeals import archive, validation
-from gradedesk.operators.joins import unseen
 from gradedesk.schemas import QUARANTINED_REQUESTS, STORED_APPEALS
 from gradedesk.sources.landing import read_appeal_requests, read_whole_files
 from gradedesk.sources.stored_table import Buckets, StoredTable
@@ -48,26 +47,26 @@ def _judged(requests: DataFrame, international_emails: bool = False) -> DataFram
     return judged
 
 
-def _identities(requests: DataFrame) -> DataFrame:
-    """What each request is known by: its id or, for a damaged line without one, the digest of its text."""
-    digest = F.when(F.isnull("request_id"), F.sha2(F.concat_ws("", "body"), 256))
-    return requests.withColumn("line_digest", digest)
+def _known_as() -> Column:
+    """The number by which a request is known: its id or, for a damaged line without one, the hash of its text."""
+    return F.coalesce("request_id", F.xxhash64(F.lit("line"), "body")).alias("known_as")
 
 
 def _unhandled(requests: DataFrame, *tables: StoredTable) -> DataFrame:
     """The earliest delivery of each request that none of the `tables` holds."""
-    earliest = F.min(F.struct("received_at", "body")).alias("earliest")
-    new = _identities(requests).groupBy("request_id", "line_digest").agg(earliest)
+    earliest = F.min(F.struct("received_at", "body", "request_id")).alias("earliest")
+    new = requests.groupBy(_known_as()).agg(earliest).select("known_as", "earliest.*")
     if histories := [table.read_log(_HANDLED) for table in tables if table.has_log(_HANDLED)]:
-        new, handled, damaged = checkpointed(new), reduce(DataFrame.union, histories), F.isnull("request_id")
-        new_lines = new.filter(damaged).join(handled.filter(damaged), "line_digest", "left_anti")
-        new = unseen(new.filter(~damaged), handled, "request_id").unionByName(new_lines)
-    return new.select("request_id", "earliest.*")
+        ids, request_id = Observation(), F.col("request_id")
+        new = checkpointed(new.observe(ids, F.min(request_id).alias("lowest"), F.max(request_id).alias("highest")))
+        in_range = request_id.between(ids.get["lowest"], ids.get["highest"]) | request_id.isNull()
+        new = new.join(reduce(DataFrame.union, histories).filter(in_range).select("known_as"), "known_as", "left_anti")
+    return new.drop("known_as")
 
 
 def _append_requests(table: StoredTable, rows: DataFrame, judged: DataFrame) -> DataFrame:
     with table.one_commit():
-        table.log(_HANDLED, _identities(judged).select("request_id", "line_digest"))
+        table.log(_HANDLED, judged.select(_known_as(), "request_id"), regroup=False)
         return table.append(rows)
 
 
