@@ -77,11 +77,15 @@ def file_receipts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def with_unread_files(receipts: DataFrame, listing: DataFrame) -> DataFrame:
-    """Add receipts for the files of `listing(file_id, hidden)` that gave no line: `hidden_name` or `empty_file`."""
+def unread_files(listing: DataFrame, read: DataFrame) -> DataFrame:
+    """The files of `listing(file_id, hidden)` that aren't among those `read`, as `hidden_name` or `empty_file`."""
     outcome = first_code(hidden_name=F.col("hidden")).otherwise("empty_file").alias("outcome")
-    unread = listing.join(receipts, "file_id", "left_anti").select("file_id", outcome)
-    complete = receipts.unionByName(unread, allowMissingColumns=True)
+    return listing.join(read, "file_id", "left_anti").select("file_id", outcome)
+
+
+def with_unread_files(receipts: DataFrame, listing: DataFrame) -> DataFrame:
+    """`receipts` with one more for each of the `unread_files`."""
+    complete = receipts.unionByName(unread_files(listing, receipts), allowMissingColumns=True)
     return complete.fillna(0, ["record_count", "rows_loaded", "bad_lines"])
 
 

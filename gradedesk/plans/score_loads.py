@@ -8,7 +8,7 @@ from gradedesk.functions.score_rules import LOW_SCORE
 from gradedesk.operators.scores import listings, selection, uploads
 from gradedesk.operators.scores.inserts import assign_ids, largest_id
 from gradedesk.plans.score_table import clear_scores, open_for_batch, read_scores
-from gradedesk.sources.csv_uploads import list_uploads, number_lines, read_uploads, scan_text, write_uploads
+from gradedesk.sources.csv_uploads import list_uploads, number_lines, scan_text, write_uploads
 from gradedesk.sources.stored_table import StoredTable
 from gradedesk.workspace import checkpointed
 
@@ -50,17 +50,19 @@ def line_origins(spark: SparkSession, location: str) -> DataFrame:
     return table.read_log(LINE_ORIGINS)
 
 
-def load_sound_lines(lines: DataFrame, location: str) -> DataFrame:
+def load_sound_lines(lines: DataFrame, location: str, unread: DataFrame | None = None) -> DataFrame:
     """Append every record among `lines` that is well-formed and within bounds, whatever else its file holds.
 
-    The others are logged with their text under `REFUSED_LINES`. Returns every record's outcome,
-    with the id and fields of the loaded ones.
+    The others are logged with their text under `REFUSED_LINES`, as are any `unread` files. Returns
+    every record's outcome, with the id and fields of the loaded ones.
     """
     table = open_for_batch(lines.sparkSession, location)
     judged = checkpointed(uploads.judge_records(lines))
     is_sound = F.col("outcome") == "loaded"
     new = assign_ids(judged.filter(is_sound).drop("line_text"), uploads.LINE_KEY, table.read())
     refused = judged.filter(~is_sound).select(*uploads.LINE_KEY, "line_text", "outcome")
+    if unread is not None:
+        refused = refused.unionByName(unread, allowMissingColumns=True)
     with table.one_commit():
         table.log(REFUSED_LINES, _for_log(refused))
         stored = table.append(new)
@@ -92,7 +94,8 @@ def export_faculty_files(students: DataFrame, csv_folder: str) -> None:
 
 def load_csv_folder_checked(spark: SparkSession, csv_folder: str, location: str) -> DataFrame:
     """Load the sound lines of all uploads, set the others aside, and return every line's outcome."""
-    return load_sound_lines(read_uploads(spark, csv_folder), location)
+    lines, listing = _lines_and_listing(spark, csv_folder)
+    return load_sound_lines(lines, location, uploads.unread_files(listing, lines.filter(F.col("line_no") == 1)))
 
 
 def reload_csv_folder(spark: SparkSession, csv_folder: str, location: str) -> DataFrame:

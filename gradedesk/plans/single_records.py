@@ -1,25 +1,36 @@
-"""Changing one score record by hand. Each call is a commit of its own, so use `score_edits` for more than a few."""
+"""Changing one score record by hand.
+
+Like a stream's, these changes wait beside the table, which isn't rewritten for them. Each call is a commit of
+its own, so use `score_edits` for more than a few.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradedesk.operators.scores import selection
-from gradedesk.plans import score_edits
-from gradedesk.plans.score_table import read_scores
-from gradedesk.schemas import STUDENT_CHANGES
+from gradedesk.operators.scores.inserts import largest_id
+from gradedesk.operators.scores.selection import by_id
+from gradedesk.plans.score_table import open_score_table
+from gradedesk.schemas import SCORE_FIELDS, STUDENTS
+from gradedesk.sources.net_changes import REMOVED, current_rows, defer
 
 
-def _one_change(spark: SparkSession, **values: str | int | None) -> DataFrame:
-    row = spark.range(1, numPartitions=1).toDF("seq")
-    return row.withColumns({name: F.lit(value) for name, value in values.items()}).to(STUDENT_CHANGES)
+def _with_values(record: DataFrame, *values: str | int | None) -> DataFrame:
+    given = {name: F.lit(value) for name, value in zip(SCORE_FIELDS, values, strict=True) if value is not None}
+    return record.withColumns(given).to(STUDENTS)
 
 
 def add_record(
     spark: SparkSession, location: str, lastname: str, firstname: str, faculty: str, course: str, score: int
 ) -> DataFrame:
     """Insert one record, without checking its bounds, and return it with its new id."""
-    record = _one_change(spark, lastname=lastname, firstname=firstname, faculty=faculty, course=course, score=score)
-    return score_edits.insert_records(record, location).drop("seq")
+    values = lastname, firstname, faculty, course, score
+    if None in values:
+        raise ValueError("a new record needs all five fields")
+    table = open_score_table(spark, location)
+    new_id = largest_id(current_rows(table)) + 1
+    record = _with_values(spark.range(new_id, new_id + 1, numPartitions=1), *values)
+    defer(table, record.withColumn(REMOVED, F.lit(False)))
+    return record
 
 
 def update_record(
@@ -33,11 +44,15 @@ def update_record(
     score: int | None = None,
 ) -> DataFrame:
     """Set the given fields of one record and return it; no rows if the id is unknown."""
-    fields = {"lastname": lastname, "firstname": firstname, "faculty": faculty, "course": course, "score": score}
-    score_edits.correct_records(_one_change(spark, student_id=student_id, **fields), location)
-    return selection.by_id(read_scores(spark, location), student_id)
+    table = open_score_table(spark, location)
+    record = _with_values(by_id(current_rows(table), student_id), lastname, firstname, faculty, course, score)
+    defer(table, record.withColumn(REMOVED, F.lit(False)))
+    return record
 
 
 def remove_record(spark: SparkSession, location: str, student_id: int) -> DataFrame:
     """Delete one record and return whether it existed."""
-    return score_edits.delete_ids(_one_change(spark, student_id=student_id), location).drop("seq")
+    table = open_score_table(spark, location)
+    record = by_id(current_rows(table), student_id)
+    defer(table, record.withColumn(REMOVED, F.lit(True)))
+    return record.agg(F.lit(student_id).cast("long").alias("student_id"), (F.count("*") > 0).alias("deleted"))

@@ -1,5 +1,6 @@
 """Landing folders, in which other systems drop JSON files for batch and streaming jobs to pick up."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -25,15 +26,20 @@ def landing_reader(spark: SparkSession, *, streaming: bool) -> DataFrameReader |
     return reader.option("recursiveFileLookup", True)
 
 
-def read_records(spark: SparkSession, landing: str, schema: StructType, *, streaming: bool = False) -> DataFrame:
+def read_records(
+    spark: SparkSession, landing: str, schema: StructType, *, required: Sequence[str] = (), streaming: bool = False
+) -> DataFrame:
     """Typed records landed as JSON lines.
 
-    A line that doesn't fit `schema` has its text in the further column `DAMAGED`, and nulls in all others.
+    A line that doesn't fit `schema`, or lacks a `required` value, has its text in the further column `DAMAGED`
+    and nulls in all others.
     """
     layout = StructType([*schema, StructField(DAMAGED, StringType())])
     lines = landing_reader(spark, streaming=streaming).json(landing, schema=layout, columnNameOfCorruptRecord=DAMAGED)
+    damaged = F.coalesce(DAMAGED, *(F.when(F.isnull(name), F.to_json(F.struct(*schema.names))) for name in required))
+    values = (F.when(damaged.isNull(), F.col(name)).alias(name) for name in schema.names)
     # Whether a line fits must not depend on which of its columns a job happens to use.
-    return select_once(lines, *(F.when(F.isnull(DAMAGED), F.col(name)).alias(name) for name in schema.names), DAMAGED)
+    return select_once(lines, *values, damaged.alias(DAMAGED))
 
 
 def set_damaged_aside(table: StoredTable, records: DataFrame) -> DataFrame:

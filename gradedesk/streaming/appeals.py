@@ -62,5 +62,5 @@ def stream_episodes(
         changes = episodes.episode_changes(current_rows(stored, contacts), contacts.rows)
         defer(stored, changes.withColumnRenamed("absorbed", REMOVED))
 
-    appeals = read_records(spark, landing, APPEALS, streaming=True)
+    appeals = read_records(spark, landing, APPEALS, required=["phone", "created_at"], streaming=True)
     return for_each_batch(appeals, committed_to(stored, extend), checkpoint, interval)

@@ -42,7 +42,8 @@ def stream_calls(
     """
     table = open_score_table(spark, location)
     take = committed_to(table, lambda landed: take_calls(table, set_damaged_aside(table, landed.distinct()), defer))
-    return for_each_batch(read_records(spark, landing, STUDENT_REQUESTS, streaming=True), take, checkpoint, interval)
+    calls = read_records(spark, landing, STUDENT_REQUESTS, required=["seq", "http_method"], streaming=True)
+    return for_each_batch(calls, take, checkpoint, interval)
 
 
 def _merge_totals(summary: StoredTable, totals: DataFrame, step: Step) -> None:
@@ -82,6 +83,6 @@ def stream_corrections(
                 _merge_totals(summary, corrections.shifted_totals(summary.read(), touched), step)
             defer(table, corrections.corrected_records(touched).withColumn(REMOVED, F.lit(False)))
 
-    changes = read_records(spark, landing, STUDENT_CHANGES, streaming=True)
+    changes = read_records(spark, landing, STUDENT_CHANGES, required=["seq"], streaming=True)
     values = changes.groupBy(F.col("student_id").alias("id"), DAMAGED).agg(corrections.newest_of())
     return for_each_update(values, correct, checkpoint, interval, state_partitions)

@@ -68,6 +68,8 @@ def test_every_file_gets_a_receipt_and_only_utf8_loads(spark, tmp_path):
     assert_same_rows(score_loads.check_csv_folder(spark, folder), expected)
     assert_same_rows(score_loads.load_csv_folder(spark, folder, location), expected)
     assert_same_rows(read_scores(spark, location), [(1, "А", "а", "Ф", "К", 1)])
+    by_line = score_loads.load_csv_folder_checked(spark, folder, location).filter("outcome != 'loaded'")
+    assert_same_rows(by_line.select("file_id", "outcome"), [receipt[:2] for receipt in expected[1:]])
 
 
 @pytest.mark.parametrize("partitions", ["1", "8"])

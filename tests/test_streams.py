@@ -124,13 +124,14 @@ def test_a_torn_line_is_set_aside_and_the_others_go_through(spark, tmp_path, job
     # One made-up line that is a call, a correction and an appeal at once, and a copy torn on purpose.
     members = {"seq": 1, "student_id": 1, "http_method": "PUT", "body": '{"score": 1}', "score": 1}
     line = json.dumps(members | {"phone": "8", "issues": [], "created_at": NOW.isoformat()})
-    landing, location = write_files(tmp_path / "landing", {"1.json": f"{line[:30]}\n{line}\n"}), str(tmp_path / "table")
+    landing = write_files(tmp_path / "landing", {"1.json": "\n".join([line[:30], line, "{}"])})
+    location = str(tmp_path / "table")
     if job is not appeals.stream_episodes:
         single_records.add_record(spark, location, **VALID_RECORD)
     job(spark, landing, location, str(tmp_path / "progress")).awaitTermination()
 
     table = StoredTable(spark, location)
-    assert_same_rows(table.read_log(DAMAGED_LINES), [(line[:30],)])
+    assert_same_rows(table.read_log(DAMAGED_LINES), [(line[:30],), ("{}",)])
     assert_same_rows(current_rows(table).select("appeal_count" if job is appeals.stream_episodes else "score"), [(1,)])
     assert ("RocksDB" in (tmp_path / "progress/offsets/0").read_text()) == (job is scores.stream_corrections)
 
