@@ -1,6 +1,7 @@
 """Statistics of whole texts, as built-in Spark expressions. A null text counts as an empty one."""
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -21,17 +22,28 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
 
 
-def _repeated_starts(windows: Column) -> Column:
-    """The ascending positions of all windows that occur more than once. Sorting makes equal ones neighbours."""
+def _with_a_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another one shares. Sorting, which must go by the key first, makes those neighbours."""
 
-    def beside_an_equal(ordered: Column) -> Column:
-        def has_equal(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, at - 1))) | (key(entry) == key(F.get(ordered, at + 1)))
 
-        return F.sort_array(F.filter(ordered, has_equal)["start"])
+        return F.filter(ordered, has_twin)
 
-    entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-    return let(F.sort_array(entries), beside_an_equal)
+    return let(F.sort_array(entries), beside_a_twin)
+
+
+def _suspect_starts(word_hashes: Column) -> Column:
+    """The positions of the windows whose 32-bit hash recurs. Hash and position are sorted together in one long."""
+
+    def entry(first: Column, at: Column) -> Column:
+        shifted = (F.shiftleft(word_hashes[at + step], 5 * step) for step in range(1, _WINDOW_WORDS))
+        return reduce(lambda mixed, more: mixed.bitwiseXOR(more), shifted, first).bitwiseAND(-(2**32)).bitwiseOR(at)
+
+    firsts = F.slice(word_hashes, 1, F.greatest(F.size(word_hashes) - (_WINDOW_WORDS - 1), F.lit(0)))
+    suspects = _with_a_twin(F.transform(firsts, entry), lambda packed: F.shiftright(packed, 32))
+    return F.transform(suspects, lambda packed: packed.bitwiseAND(2**32 - 1).cast("int"))
 
 
 def _covered_words(starts: Column) -> Column:
@@ -40,16 +52,15 @@ def _covered_words(starts: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a five-word window that occurs twice or more."""
-
-    def window(first: Column, at: Column) -> Column:
-        return F.concat_ws(" ", first, *(words[at + step] for step in range(1, _WINDOW_WORDS)))
+    """How many words lie in a five-word window that occurs twice or more. Hashes only narrow the exact comparison."""
 
-    def covered(windows: Column) -> Column:
-        return F.when(_repeats(windows) == 0, 0).otherwise(let(_repeated_starts(windows), _covered_words))
+    def entry(start: Column) -> Column:
+        window = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW_WORDS)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
-    return let(F.transform(firsts, window), covered)
+    suspects = let(F.transform(words, lambda word: F.xxhash64(word)), _suspect_starts)
+    repeated = _with_a_twin(F.transform(suspects, entry), lambda found: found["window"])
+    return let(F.sort_array(repeated["start"]), _covered_words)
 
 
 def _characters(pattern: str) -> Callable[[Column, Column], Column]:
