@@ -98,17 +98,22 @@ def _train_mixer(fragments: DataFrame, counts: np.ndarray, mean_count: float, le
         "fragment", (F.col("count") / showings).alias("weight"), F.explode(F.sequence(F.lit(1), showings)).alias("turn")
     )
     dealt = stream.repartitionById(learners, F.pmod(F.hash("fragment", "turn"), F.lit(learners)))
-    shared_counts = fragments.sparkSession.sparkContext.broadcast(counts)
+    # Every executor keeps a broadcast on its disk, and most slots hold small numbers or none.
+    size, packed = counts.nbytes, pa.compress(counts.data, "zstd", asbytes=True)
+    shared_counts = fragments.sparkSession.sparkContext.broadcast(packed)
+
+    def untrained() -> Mixer:
+        return Mixer(np.frombuffer(pa.decompress(shared_counts.value, size, "zstd"), np.float32).reshape(-1, 2))
 
     def learn(batches: Batches) -> np.ndarray:
-        learner = Mixer(shared_counts.value)
+        learner = untrained()
         for batch in batches:
             for step in steps(batch["fragment"], learner.table_bits):
                 learner.learn(step, batch["weight"].to_numpy())
         return learner.experience()
 
     experience = _summed_over_tasks(dealt.sortWithinPartitions(F.xxhash64("fragment", "turn")), learn)
-    return lambda: Mixer(shared_counts.value).adopt(experience)
+    return lambda: untrained().adopt(experience)
 
 
 def _priced(fragments: DataFrame, open_mixer: Callable[[], Mixer]) -> pa.Table:
