@@ -8,6 +8,8 @@ The vectors are dealt into shards and the queries into blocks, both of bounded s
 in one shard's forest, and Spark merges the shards' answers.
 """
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +21,18 @@ from gradedesk.workspace import written
 
 _HASH_BITS = 32
 _VALUES_PER_SIDE = 2**20
-_CALIBRATION_QUERIES = 32
+_VALUES_IN_CACHE = 2**15
+_CALIBRATION_NEIGHBOURS = 640
+
+
+def _direction(query: np.ndarray) -> np.ndarray:
+    """The query at length 1, with a zero in the coordinate that the indexed vectors gain."""
+    scaled = query / np.abs(query).max()
+    return np.append(scaled / np.linalg.norm(scaled), 0).astype(np.float32)
+
+
+def _hash_strings(projections: np.ndarray) -> np.ndarray:
+    return np.packbits(projections > 0).view(">u4").astype(np.int64)
 
 
 class HashForest:
@@ -27,55 +40,61 @@ class HashForest:
 
     def __init__(self, vectors: np.ndarray, trees: int, seed: int):
         self.vectors = vectors
-        # One more coordinate makes all vectors equally long, so that a small angle means a large inner product.
+        # One more coordinate gives all vectors length 1, so that a small angle means a large inner product.
         scaled = vectors / np.abs(vectors).max()
         squares = np.einsum("ij,ij->i", scaled, scaled)
-        lifted = np.c_[scaled, np.sqrt(squares.max() - squares)].astype(np.float32)
-        self._planes = np.random.default_rng(seed).standard_normal((trees, _HASH_BITS, lifted.shape[1]), np.float32)
-        self._tree_keys = np.arange(trees, dtype=np.int64)[:, None] << _HASH_BITS
-        hashes = np.array([self._pack(lifted @ planes.T) for planes in self._planes])
+        self._lifted = (np.c_[scaled, np.sqrt(squares.max() - squares)] / np.sqrt(squares.max())).astype(np.float32)
+        shape = trees * _HASH_BITS, self._lifted.shape[1]
+        self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
+        self._tree_keys = np.arange(trees, dtype=np.int64) << _HASH_BITS
+        hashes = np.array([_hash_strings(self._lifted @ planes.T) for planes in np.split(self._planes, trees)])
         order = np.argsort(hashes, axis=1)
-        self._keys = (self._tree_keys + np.take_along_axis(hashes, order, axis=1)).ravel()
+        self._keys = (self._tree_keys[:, None] + np.take_along_axis(hashes, order, axis=1)).ravel()
         self._rows = order.ravel()
 
-    @staticmethod
-    def _pack(projections: np.ndarray) -> np.ndarray:
-        return np.packbits(projections > 0, axis=1).view(">u4")[:, 0].astype(np.int64)
-
     def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """The ascending numbers of at least `wanted` rows, or of all, whose hashes start most like the query's."""
-        direction = (query / np.abs(query).max()).astype(np.float32)
-        keys = self._tree_keys[:, 0] + self._pack(self._planes[:, :, :-1] @ direction)
+        keys = self._tree_keys + _hash_strings(self._planes @ _direction(query))
         places = np.searchsorted(self._keys, keys)
         closest = (self._keys.take([places - 1, places], mode="clip") ^ keys).min()
-        found = np.zeros(len(self.vectors), bool)
-        for cut_bits in range(int(closest).bit_length(), _HASH_BITS):
+
+        def ranges(cut_bits: int) -> np.ndarray:
             prefixes = keys >> cut_bits << cut_bits
-            starts, ends = np.searchsorted(self._keys, [prefixes, prefixes + (1 << cut_bits)])
-            sizes = ends - starts
-            if (hits := sizes.sum()) >= wanted:
-                found[self._rows[np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(hits)]] = True
-                if np.count_nonzero(found) >= wanted:
-                    return np.flatnonzero(found)
+            return np.searchsorted(self._keys, prefixes[:, None] + (0, 1 << cut_bits))
+
+        # Levels that hold too few entries, even with repeats, are passed without reading any.
+        levels = range(int(closest).bit_length(), _HASH_BITS)
+        found = np.zeros(len(self.vectors), bool)
+        for cut_bits in levels[bisect_left(levels, wanted, key=lambda level: np.diff(ranges(level)).sum()) :]:
+            found[np.concatenate([self._rows[start:end] for start, end in ranges(cut_bits).tolist()])] = True
+            if np.count_nonzero(found) >= wanted:
+                return np.flatnonzero(found)
         return np.arange(len(self.vectors))
 
     def best(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` of the ascending `rows` with the largest inner products, ties to the earlier row, and those."""
-        scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
-        contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(rows) > k else np.arange(len(rows))
-        top = contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
+        """The `k` of the ascending `rows` with the largest inner products, ties to the earlier row, and those.
+
+        Single precision first rules out the rows that trail by more than its rounding error.
+        """
+        if len(rows) > k:
+            direction, step = _direction(query), _VALUES_IN_CACHE // len(query) + 1
+            parts = (self._lifted.take(rows[at : at + step], axis=0) for at in range(0, len(rows), step))
+            rough = np.concatenate([part @ direction for part in parts])
+            rows = rows[rough >= np.partition(rough, -k)[-k] - 4 * len(direction) * np.finfo(np.float32).eps]
+        scores = np.einsum("ij,j->i", self.vectors[rows], query)
+        top = np.argsort(-scores, kind="stable")[:k]
         return rows[top], scores[top]
 
     def calibrate(self, queries: np.ndarray, k: int, recall: float) -> int:
         """How many candidates a query needs for this recall, measured by brute force on a few of the `queries`."""
-        probes = queries[:: -(-len(queries) // _CALIBRATION_QUERIES)]
+        probes = queries[:: -(-len(queries) * k // _CALIBRATION_NEIGHBOURS)]
         truths = [(query, self.best(query, np.arange(len(self.vectors)), k)[0]) for query in probes]
-        wanted = 4 * k
-        while wanted < len(self.vectors):
-            if np.mean([np.isin(truth, self.candidates(query, wanted)) for query, truth in truths]) >= recall:
-                break
-            wanted += wanted // 2
-        return wanted
+
+        def recall_with(wanted: int) -> float:
+            return np.mean([np.isin(truth, self.candidates(query, wanted)) for query, truth in truths])
+
+        ladder = np.geomspace(k, max(k, len(self.vectors)), 32).round().astype(int)
+        return ladder[bisect_left(ladder[:-1], recall, key=recall_with)]
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -95,14 +114,15 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
 
 
-def _search(group: pa.Table, k: int, trees: int, recall: float, seed: int) -> pa.Table:
+def _search(group: pa.Table, k: int, shards: int, trees: int, recall: float, seed: int) -> pa.Table:
     """The neighbours of one block of queries within one shard."""
     asked, indexed = group.filter(group["is_query"]), group.filter(pc.invert(group["is_query"]))
     answers = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(asked) and len(indexed):
         (query_ids, queries), (ids, vectors) = _matrix(asked), _matrix(indexed)
         forest = HashForest(vectors, trees, seed)
-        wanted = forest.calibrate(queries, k + 1, recall)
+        # A shard holds only its share of the k nearest overall. Its very nearest are found with fewer candidates.
+        wanted = max(4 * k, forest.calibrate(queries, -(-k // shards) + 1, recall))
         for query_id, query in zip(query_ids, queries, strict=True):
             rows = forest.candidates(query, wanted)
             rows, scores = forest.best(query, rows[ids[rows] != query_id], k)
@@ -123,7 +143,7 @@ def nearest_neighbours(
     """For every query, the `k` nearest found: `query_id`, `rank` from 1, `vec_id` and the exact inner product `score`.
 
     Both inputs have `vec_id` and `embedding`; other columns are ignored. Every vector is indexed, and each task
-    takes as many candidates as 32 of its queries need to reach `recall`. A task holds about `values_per_task`
+    takes as many candidates as a sample of its queries needs to reach `recall`. A task holds about `values_per_task`
     vector components of either input. A query never finds its own id, and ties go to the smaller id.
 
     Rows with a null id take no part, nor do vectors that are null, zero or hold a null or non-finite component.
@@ -141,7 +161,7 @@ def nearest_neighbours(
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     def search(group: pa.Table) -> pa.Table:
-        return _search(group, k, trees, recall, seed)
+        return _search(group, k, shards, trees, recall, seed)
 
     sides = (
         indexed.withColumn("block", each_of(blocks)).withColumns({"shard": one_of(shards), "is_query": F.lit(False)}),
