@@ -194,7 +194,9 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 4, max_distan
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row, with all its columns, of each group of `near_duplicate_groups`: one with the smallest id."""
-    keepers = _with_keepers(docs, shingle_words, max_distance).filter("identity = keeper").select("identity")
-    rows = docs.select(F.struct("*").alias("row"), _identity(F.xxhash64("text")).alias("identity"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    return rows.withColumn("copy", copy).filter("copy = 1").join(keepers, "identity", "left_semi").select("row.*")
+    # With a plain key the join shares the window's shuffle, so the texts move once.
+    keepers = _with_keepers(docs, shingle_words, max_distance).filter("identity = keeper")
+    keys = keepers.select(F.col("identity").cast("string").alias("key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), _identity(F.xxhash64("text")).cast("string").alias("key"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.withColumn("copy", copy).filter("copy = 1").join(keys, "key").select("row.*")

@@ -1,6 +1,7 @@
 """SimHash groups, against comparing all pairs."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -9,7 +10,7 @@ import xxhash
 from gradedesk.llm.queries import simhash_groups
 from gradedesk.llm.simhash import block_masks, drop_near_duplicates, fingerprint_components, near_duplicate_groups
 from tests.llm.corpus import documents, lower_words, odd_documents, prose, write_corpus
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 
 def plain_fingerprint(text):
@@ -69,3 +70,8 @@ def test_one_row_of_each_group_stays_even_with_repeated_and_null_ids(spark):
     assert_same_rows(near_duplicate_groups(docs).drop("fingerprint"), components)
     kept = documents(spark, [(5, one), (5, two), (None, three), (8, None), (7, four)])
     assert_same_rows(drop_near_duplicates(docs), kept)
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(spark, as_if_large):
+    plan = physical_plan(drop_near_duplicates(documents(spark, [(1, "one"), (2, "two")])))
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|row)#", plan)) == 1
