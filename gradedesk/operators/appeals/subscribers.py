@@ -10,7 +10,6 @@ from gradedesk.functions.sketches import distinct_estimate, distinct_sketch, mer
 from gradedesk.operators.components import connected_components
 from gradedesk.operators.joins import Summary
 from gradedesk.schemas import CONTACT_FIELDS
-from gradedesk.session import shuffle_width
 from gradedesk.workspace import checkpointed
 
 _TRAILING_DAYS = (1, 7, 28)
@@ -109,14 +108,18 @@ def frequent_subscribers(appeals: DataFrame, share: float = 0.002) -> DataFrame:
 
     A frequent-items sketch avoids shuffling a row for each of the many rare subscribers. With m
     counters its counts are off by at most 3.5 / m of the total, which is kept under a quarter of `share`.
+    The tasks' sketches are merged in two steps, so the scan may be of any width.
     """
-    most_frequent = F.call_function(
-        "approx_top_k", subscriber_of(F.col("phone")), F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
-    )
-    # One sketch per task is merged at the end, so their number is tied to the cluster rather than to the input.
+    counters = F.lit(math.ceil(20 / share))
+    sketch = F.call_function("approx_top_k_accumulate", subscriber_of(F.col("phone")), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    most_frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
+    # The constant key makes an empty table give no group, rather than a merge of no sketches.
     return (
-        appeals.coalesce(shuffle_width(appeals))
-        .agg(most_frequent.alias("top"), F.count("*").alias("total_appeals"))
-        .select(F.inline("top").alias("subscriber", "appeal_estimate"), "total_appeals")
+        appeals.groupBy(sketch_shard())
+        .agg(sketch.alias("sketch"), F.count("*").alias("appeals"))
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("appeals").alias("total_appeals"))
+        .select(F.inline(most_frequent).alias("subscriber", "appeal_estimate"), "total_appeals")
         .filter(F.col("appeal_estimate") > 0.75 * share * F.col("total_appeals"))
     )

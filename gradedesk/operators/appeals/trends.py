@@ -1,11 +1,11 @@
 """What is reported, by whom and when. An appeal counts once for each distinct reason that it names."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradedesk.functions.appeal_rules import issue_set, subscriber_of
+from gradedesk.functions.sketches import sketch_shard
 from gradedesk.functions.times import age_in_years, epoch_micros, hour_start, whole_seconds
-from gradedesk.session import shuffle_width
 
 _HOURS_PER_WEEK = 168
 _MICROS_PER_HOUR = 3_600_000_000
@@ -61,14 +61,23 @@ def outage_spikes(appeals: DataFrame, min_subscribers: int = 5, factor: int = 8)
     )
 
 
-def report_delay_quantiles(appeals: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def report_delay_quantiles(appeals: DataFrame, sketch_size: int = 2**14) -> DataFrame:
     """Per reason, estimated percentiles of the seconds between noticing a problem and reporting it.
 
-    Each is a delay that occurs, at a rank within `1 / accuracy` of the exact one.
+    Each is a delay that occurs. It comes from a KLL sketch, whose rank is within about `3 / sketch_size` of the
+    exact one 99 times in 100. The tasks' sketches are merged in two steps, so the scan may be of any width.
     """
     delay = whole_seconds(F.col("issue_datetime"), F.col("created_at"))
-    estimates = F.percentile_approx("delay", [percent / 100 for percent in _DELAY_PERCENTILES], accuracy)
-    columns = (estimates[place].alias(f"p{percent}_seconds") for place, percent in enumerate(_DELAY_PERCENTILES))
-    # A reason's summaries, one per task, are merged in one place, so their number is tied to the cluster.
-    delays = per_issue(appeals.coalesce(shuffle_width(appeals)).select("issues", delay.alias("delay")))
-    return delays.groupBy("issue").agg(F.count("*").alias("appeal_count"), *columns)
+    merged = (
+        per_issue(appeals.select("issues", delay.alias("delay")))
+        .groupBy("issue", sketch_shard())
+        .agg(F.count("*").alias("appeals"), F.kll_sketch_agg_bigint("delay", sketch_size).alias("sketch"))
+        .groupBy("issue")
+        .agg(F.sum("appeals").alias("appeal_count"), F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch"))
+    )
+
+    def estimate(percent: int) -> Column:
+        quantile = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        return F.when(F.kll_sketch_get_n_bigint("sketch") > 0, quantile).alias(f"p{percent}_seconds")
+
+    return merged.select("issue", "appeal_count", *map(estimate, _DELAY_PERCENTILES))

@@ -3,6 +3,7 @@
 `spread_by` always names columns that tell the rows of one key apart; their hash is the salt.
 """
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -15,6 +16,8 @@ from gradedesk.workspace import checkpointed
 
 _SALT = "_salt"
 _SMALLEST_HOT_SHARE = 1e-4
+_SAMPLED_SHARE = 1 / 32
+_FEWEST_SIGHTINGS = 4
 # Salts reach the tasks by hash, and only a few of them would land unevenly.
 _FEWEST_SALTS = 64
 
@@ -36,17 +39,24 @@ def lookup(
     return salted.join(answers.repartition(*key, _SALT), [*key, _SALT], how).drop(_SALT)
 
 
+def _hot_values(rows: DataFrame, value: Column) -> list:
+    """The values that could fill half a task. They are counted in a sample, which affects only the balance."""
+    share, sample = max(0.5 / shuffle_width(rows), _SMALLEST_HOT_SHARE), Observation()
+    sampled = rows.select(value.alias("value")).sample(_SAMPLED_SHARE, seed=0)
+    counts = sampled.observe(sample, F.count("*").alias("size")).groupBy("value").agg(F.count("*").alias("seen"))
+    commonest = counts.filter(F.col("seen") >= _FEWEST_SIGHTINGS).orderBy(F.desc("seen")).limit(math.ceil(1 / share))
+    return [row.value for row in commonest.collect() if row.seen >= share * sample.get["size"]]
+
+
 def salted_join(
     details: DataFrame, table: DataFrame, key: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `details` to a large `table` with one row per key, spreading the hot keys over all tasks.
 
-    A first pass over the keys, in bounded memory, finds every one that could fill half a task.
+    Every row is joined; a first pass over the keys only decides which of them are spread.
     """
-    width = shuffle_width(details)
     key_hash = F.xxhash64(*(F.col(name).cast(details.schema[name].dataType) for name in key))
-    hashes = details.select(key_hash.alias("hash")).coalesce(width)
-    hot = hashes.freqItems(["hash"], max(0.5 / width, _SMALLEST_HOT_SHARE)).first()[0]
+    hot = _hot_values(details, key_hash)
     salts = F.when(key_hash.isin(hot), _salt_count(details)).otherwise(1).cast("long")
     spread = details.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

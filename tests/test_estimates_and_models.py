@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gradedesk.operators.appeals import forecast, subscribers
+from gradedesk.operators.appeals import forecast, subscribers, trends
 from gradedesk.operators.scores import difficulty, people, prediction
 from gradedesk.queries.catalog import QUERIES
 from gradedesk.schemas import APPEALS, PERSON, STUDENTS
@@ -102,6 +102,21 @@ def test_frequent_subscribers_among_more_than_the_sketch_can_hold(spark):
     assert_frequent(subscribers.frequent_subscribers(phones.toDF("phone")).collect(), counts)
 
 
+def test_sketches_of_hundreds_of_tasks_merge_within_their_errors(spark):
+    size, row, start = 200_000, F.col("id"), F.lit("2023-10-02").cast("timestamp_ntz")
+    appeals = spark.range(size, numPartitions=300).select(
+        F.when(row % 3 == 0, row % 50).otherwise(row).cast("string").alias("phone"),
+        F.array(F.lit("reason")).alias("issues"),
+        start.alias("issue_datetime"),
+        F.timestamp_add("second", row, start).alias("created_at"),
+    )
+    counts = Counter(str(n if n % 3 else n % 50) for n in range(size))
+    assert_frequent(subscribers.frequent_subscribers(appeals).collect(), counts)
+    [(_issue, count, *estimates)] = trends.report_delay_quantiles(appeals).collect()
+    assert count == size
+    assert estimates == pytest.approx([0.5 * size, 0.9 * size, 0.99 * size], abs=0.001 * size)
+
+
 def test_identity_groups(spark, data_dir, appeals):
     edges = []
     for appeal in appeals:

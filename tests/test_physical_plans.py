@@ -89,3 +89,8 @@ def test_previews_are_cut_down_before_the_shuffle(spark, sample_dir):
 def test_ordered_work_never_gathers_in_one_task_or_pairs_all_rows(spark, awkward_dir, as_if_large, name):
     plan = physical_plan(QUERIES[name](spark, awkward_dir))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|Python", plan)
+
+
+@pytest.mark.parametrize("name", ["frequent_subscribers_approx", "report_delay_quantiles_approx"])
+def test_sketches_leave_the_scan_at_its_full_width(spark, sample_dir, name):
+    assert "Coalesce" not in physical_plan(QUERIES[name](spark, sample_dir))
