@@ -104,6 +104,11 @@ def _squash(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-logits))
 
 
+def _evidence_levels(totals: np.ndarray) -> np.ndarray:
+    """The number of base-4 digits of each count, up to the last level. It is read off the float's exponent."""
+    return (((totals.view(np.int32) >> 23) - 125) >> 1).clip(0, _LEVELS - 1)
+
+
 class Mixer:
     """The gated weights and the refiner, over fixed `counts`."""
 
@@ -126,7 +131,7 @@ class Mixer:
         if counted:
             zeros, ones = zeros - (1 - step.value), ones - step.value
         inputs = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
-        levels = np.minimum((np.frexp(zeros[-2:] + ones[-2:])[1] + 1) // 2, _LEVELS - 1)
+        levels = _evidence_levels(zeros[-2:] + ones[-2:])
         gates = ((step.in_word * _LEVELS + levels[0]) * _LEVELS + levels[1]).astype(np.intp)
         logits = (inputs * self._weights.take(gates, axis=1)).sum(axis=0).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)
         bands = np.minimum((logits + _LOGIT_LIMIT).astype(np.intp), _REFINER_BANDS - 1)
@@ -165,7 +170,7 @@ class Mixer:
         corrections = (self._errors / (self._variances + 20)).clip(-1, 1).astype(np.float32)
         for step in steps(fragments, self.table_bits):
             _inputs, _gates, logits, cells = self._mix(step, counted=False)
-            surprise = np.log1p(np.exp((logits + corrections[cells]) * (1 - 2 * step.value)))
-            first, last = step.fragment[[0, -1]]
-            total[first : last + 1] += np.bincount(step.fragment - first, surprise)
+            surprise = np.log(1 + np.exp((logits + corrections.take(cells)) * (1 - 2 * step.value)))
+            by_byte, owners = np.einsum("ij->i", surprise.reshape(-1, 8)), step.fragment[::8]
+            total[owners[0] : owners[-1] + 1] += np.bincount(owners - owners[0], by_byte)
         return total / np.log(2)
