@@ -8,7 +8,8 @@ up in a broadcast of bounded size, and joins all other words to the table, so th
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, batched
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from gradedesk.operators.joins import salted_join
 from gradedesk.session import shuffle_width
 from gradedesk.workspace import written
 
+_BATCHES_COUNTED_TOGETHER = 8
 _FEWEST_TABLE_BITS = 12
 _LONGEST_FREQUENT_FRAGMENT = 32
 _FRAGMENTS_PER_LEARNER = 100_000
@@ -41,22 +43,41 @@ class LanguageModel:
     distinct_tokens: int
 
 
+class _PackedVector(NamedTuple):
+    """Single-precision numbers as Zstandard frames, which can be laid end to end without being unpacked."""
+
+    frames: bytes
+    length: int
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> Self:
+        return cls(pa.compress(values.astype(np.float32).data, "zstd", asbytes=True), len(values))
+
+    def unpack(self) -> np.ndarray:
+        return np.frombuffer(pa.decompress(self.frames, 4 * self.length, "zstd"), np.float32)
+
+
 def _count_fragments(docs: DataFrame) -> DataFrame:
+    def counts_in(batch: pa.RecordBatch) -> pa.Table:
+        fragments, _tokens = split_fragments(to_list(batch["text"]))
+        return pa.table({"fragment": fragments.dictionary, "count": np.bincount(fragments.indices.to_numpy())})
+
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            fragments, _tokens = split_fragments(to_list(batch["text"]))
-            distinct, counts = fragments.dictionary, np.bincount(fragments.indices.to_numpy())
-            yield pa.record_batch({"fragment": distinct, "is_word": are_words(distinct), "count": counts})
+        for tables in batched(map(counts_in, batches), _BATCHES_COUNTED_TOGETHER):
+            totals = pa.concat_tables(tables).group_by("fragment", use_threads=False).aggregate([("count", "sum")])
+            for part in totals.to_batches():
+                distinct, counts = part["fragment"], part["count_sum"]
+                yield pa.record_batch({"fragment": distinct, "is_word": are_words(distinct), "count": counts})
 
     partial = map_batches(docs.select(id_and_bytes()), count, "fragment binary, is_word boolean, count long")
     return partial.groupBy("fragment", "is_word").agg(F.sum("count").alias("count"))
 
 
-def _summed_over_tasks(rows: DataFrame, vector_of: Callable[[Batches], np.ndarray]) -> np.ndarray:
-    """The sum of one fixed-length vector per partition. It is added up stripe by stripe on the executors."""
+def _summed_over_tasks(rows: DataFrame, vector_of: Callable[[Batches], np.ndarray]) -> _PackedVector:
+    """The sum of one fixed-length vector per partition. It is added up and packed stripe by stripe on the executors."""
 
     def as_row(stripe: int, values: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"stripe": [stripe], "values": [values.astype(np.float32).tobytes()]})
+        return pa.RecordBatch.from_pylist([{"stripe": stripe, **_PackedVector.of(values)._asdict()}])
 
     def emit(batches: Batches) -> Batches:
         vector = vector_of(batches)
@@ -65,18 +86,18 @@ def _summed_over_tasks(rows: DataFrame, vector_of: Callable[[Batches], np.ndarra
     def add(batches: Batches) -> Batches:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for stripe, values in zip(to_list(batch["stripe"]), to_list(batch["values"]), strict=True):
-                totals[stripe] = totals.get(stripe, 0) + np.frombuffer(values, np.float32).astype(float)
+            for stripe, frames, length in zip(*map(to_list, batch.columns), strict=True):
+                totals[stripe] = totals.get(stripe, 0) + _PackedVector(frames, length).unpack().astype(float)
         return (as_row(*entry) for entry in totals.items())
 
-    schema = "stripe long, values binary"
+    schema = "stripe long, frames binary, length long"
     stripes = map_batches(map_batches(rows, emit, schema).repartition("stripe"), add, schema).collect()
     if not stripes:
-        return vector_of(iter(())).astype(np.float32)
-    return np.concatenate([np.frombuffer(values, np.float32) for _stripe, values in sorted(stripes)])
+        return _PackedVector.of(vector_of(iter(())))
+    return _PackedVector(b"".join(row.frames for row in sorted(stripes)), sum(row.length for row in stripes))
 
 
-def _count_bits(fragments: DataFrame, table_bits: int, learners: int) -> np.ndarray:
+def _count_bits(fragments: DataFrame, table_bits: int, learners: int) -> _PackedVector:
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros((PREDICTORS << table_bits, 2))
         for batch in batches:
@@ -84,10 +105,10 @@ def _count_bits(fragments: DataFrame, table_bits: int, learners: int) -> np.ndar
                 count_bits(counts, step, batch["count"].to_numpy())
         return counts.reshape(-1)
 
-    return _summed_over_tasks(fragments.repartition(learners), count).reshape(-1, 2)
+    return _summed_over_tasks(fragments.repartition(learners), count)
 
 
-def _train_mixer(fragments: DataFrame, counts: np.ndarray, mean_count: float, learners: int) -> Callable[[], Mixer]:
+def _train_mixer(fragments: DataFrame, counts: _PackedVector, mean_count: float, learners: int) -> Callable[[], Mixer]:
     """One online pass over all fragments in a shuffled order, by several learners whose results are averaged.
 
     A frequent fragment is shown many times with a share of its weight, so that every step resembles the corpus.
@@ -98,12 +119,10 @@ def _train_mixer(fragments: DataFrame, counts: np.ndarray, mean_count: float, le
         "fragment", (F.col("count") / showings).alias("weight"), F.explode(F.sequence(F.lit(1), showings)).alias("turn")
     )
     dealt = stream.repartitionById(learners, F.pmod(F.hash("fragment", "turn"), F.lit(learners)))
-    # Every executor keeps a broadcast on its disk, and most slots hold small numbers or none.
-    size, packed = counts.nbytes, pa.compress(counts.data, "zstd", asbytes=True)
-    shared_counts = fragments.sparkSession.sparkContext.broadcast(packed)
+    shared_counts = fragments.sparkSession.sparkContext.broadcast(counts)
 
     def untrained() -> Mixer:
-        return Mixer(np.frombuffer(pa.decompress(shared_counts.value, size, "zstd"), np.float32).reshape(-1, 2))
+        return Mixer(shared_counts.value.unpack().reshape(-1, 2))
 
     def learn(batches: Batches) -> np.ndarray:
         learner = untrained()
@@ -113,7 +132,7 @@ def _train_mixer(fragments: DataFrame, counts: np.ndarray, mean_count: float, le
         return learner.experience()
 
     experience = _summed_over_tasks(dealt.sortWithinPartitions(F.xxhash64("fragment", "turn")), learn)
-    return lambda: untrained().adopt(experience)
+    return lambda: untrained().adopt(experience.unpack())
 
 
 def _priced(fragments: DataFrame, open_mixer: Callable[[], Mixer]) -> pa.Table:
