@@ -1,17 +1,19 @@
 """Logistic context mixing over the bits of a text (Mahoney, 2005), on whole arrays of bits at a time.
 
-Each predictor hashes a context, the last few bytes and the known bits of the current one, to a slot that
-counts zeros and ones. A mixer adds the predictors' log-odds with weights learned online; a gate picks the
+Each predictor counts the zeros and ones that follow a context, the last few bytes and the known bits of the
+current one. A mixer adds the predictors' log-odds with weights learned online; a gate picks the
 weight set by how much evidence the contexts have. A last adaptive stage corrects the mixer's remaining bias.
 
 The text is lower-cased words, each followed by a space, and then an end token. A token's first two bytes
 are predicted from the end of the token before it, and its other bytes from the token itself. So a text
 falls into two *fragments* per token, a seam such as `the qu` and a word such as `quick `, and a fragment
 costs the same wherever it occurs. Bits are therefore handled once per distinct fragment, with a weight.
+
+An *event* is a predicted byte with its contexts, as a column of two longs: a window of the six bytes before it and
+the byte itself, and a 64-bit hash of any earlier bytes of the fragment. *Counted* events have their count below.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -24,6 +26,8 @@ _END_TOKEN = b"\n\n\n"
 _SEAM_CONTEXT, _SEAM_PREDICTED = 4, 2
 _SEAM_BYTES = _SEAM_CONTEXT + _SEAM_PREDICTED
 _SPACE = 0x20
+# Fills a window before the start of its fragment, which never holds a tab.
+_PADDING = 0x09
 
 # The bytes that each predictor looks back. One more predictor sees the whole fragment so far.
 _ORDERS = (2, 4, 6)
@@ -34,6 +38,8 @@ _REFINER_BANDS = 24
 _LOGIT_LIMIT = 12.0
 _LEARNING_RATE = 0.08
 _BYTES_PER_STEP = 2048
+_BYTES_PER_LOOKUP = 2**16
+_BYTES_PER_SLICE = 2**19
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
 # For each byte and each of its bits, the bits before it behind a leading 1.
@@ -61,43 +67,119 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * _GOLDEN_RATIO
 
 
+def events_of(fragments: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All events of the fragments, slice by slice, and the number of each one's fragment."""
+    data, bounds = flat_bytes(fragments)
+    owner = np.repeat(np.arange(len(fragments), dtype=np.int32), np.diff(bounds))
+    depth = np.arange(len(data)) - bounds[owner]
+    prefix_sums = np.r_[np.uint64(0), np.cumsum(_scramble(_scramble((256 * depth + data + 1).view(np.uint64))))]
+    predicted = np.flatnonzero(depth >= np.where(are_words(fragments), _SEAM_PREDICTED, _SEAM_CONTEXT)[owner])
+
+    for first in range(0, len(predicted), _BYTES_PER_SLICE):
+        at = predicted[first : first + _BYTES_PER_SLICE]
+        reach, windows = depth[at], np.zeros(len(at), np.int64)
+        for back in range(_ORDERS[-1], -1, -1):
+            windows = windows << 8 | np.where(back <= reach, data.take(at - back, mode="clip"), _PADDING)
+        earlier = prefix_sums[at - np.minimum(reach, _ORDERS[-1])] - prefix_sums[at - reach]
+        yield np.array([windows, earlier.view(np.int64)]), owner[at]
+
+
+def last_bytes(windows: np.ndarray, count: int) -> np.ndarray:
+    """The last `count` bytes of each window."""
+    return windows & ((1 << 8 * count) - 1)
+
+
+def bucket_of(events: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each event. Events that share any context but the shortest get the same."""
+    hashes = _scramble(last_bytes(events[0] >> 8, _ORDERS[1]).view(np.uint64))
+    return (hashes >> np.uint64(32)).view(np.int64) % buckets
+
+
+def _distinct_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns in order, and the place of every column among them."""
+    order = np.lexsort(matrix[::-1])
+    ordered, is_new, places = matrix.take(order, axis=1), np.ones(len(order), bool), np.empty_like(order)
+    is_new[1:] = (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)
+    places[order] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new, axis=1), places
+
+
+def merged(counted: np.ndarray) -> np.ndarray:
+    """Add up the counts, in the last row, of columns that are otherwise equal."""
+    distinct, places = _distinct_columns(counted[:-1])
+    return np.vstack([distinct, np.bincount(places, counted[-1]).astype(np.int64)])
+
+
+class ByteCounts:
+    """One predictor's counts. A key is the number of a context followed by a byte."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self._keys, places = np.unique(keys, return_inverse=True)
+        self._before = np.r_[0, np.cumsum(np.bincount(places, counts))]
+
+    def _below(self, keys: np.ndarray) -> np.ndarray:
+        return self._before[np.searchsorted(self._keys, keys)]
+
+    def seen(self, keys: np.ndarray) -> np.ndarray:
+        """The zeros and ones counted at every bit of the keys' bytes. Bytes that start alike are neighbours."""
+        keys, places = np.unique(keys, return_inverse=True)
+        seen = np.empty((len(keys), 8, 2), np.float32)
+        low, high = self._below(keys & -256), self._below((keys | 255) + 1)
+        for place in range(8):
+            bit = 128 >> place
+            middle, is_one = self._below(keys & -bit | bit), (keys & bit) > 0
+            seen[:, place, 0], seen[:, place, 1] = middle - low, high - middle
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return seen.take(places, axis=0).reshape(-1, 2)
+
+
+def _rank(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Each value's place in `ordered`, counted from 1, or 0 if it isn't there."""
+    after = np.searchsorted(ordered, values, "right")
+    return after * (ordered[after - 1] == values) if len(ordered) else after
+
+
+class ContextCounts:
+    """All predictors' counts for one bucket: from its `counted` events, and the `shortest` contexts of all buckets."""
+
+    def __init__(self, counted: np.ndarray, shortest: ByteCounts):
+        windows, earlier, counts = counted
+        self._histories, self._earlier = np.unique_counts(windows >> 8).values, np.unique_counts(earlier).values
+        self._predictors = [shortest, *(ByteCounts(keys, counts) for keys in self._keys(windows, earlier)[1:])]
+
+    def _keys(self, windows: np.ndarray, earlier: np.ndarray) -> list[np.ndarray]:
+        whole = _rank(windows >> 8, self._histories) * (len(self._earlier) + 1) + _rank(earlier, self._earlier)
+        return [*(last_bytes(windows, order + 1) for order in _ORDERS), whole << 8 | last_bytes(windows, 1)]
+
+    def seen(self, events: np.ndarray) -> np.ndarray:
+        """For each predictor and each bit of the events, the zeros and ones that followed that very context."""
+        return np.array([counts.seen(keys) for counts, keys in zip(self._predictors, self._keys(*events), strict=True)])
+
+
 class Step(NamedTuple):
-    """Some thousand predicted bits: the `fragment` of each, its `value`, its `known` bits and its `slots`."""
+    """Some thousand predicted bits: the `event` of each, its `value`, its `known` bits and the counts `seen`."""
 
-    fragment: np.ndarray
+    event: np.ndarray
     in_word: np.ndarray
     value: np.ndarray
     known: np.ndarray
-    slots: np.ndarray
+    seen: np.ndarray
 
 
-def steps(fragments: pa.Array, table_bits: int) -> Iterator[Step]:
-    """All predicted bits of the fragments, for tables of `2**table_bits` slots per predictor."""
-    data, bounds = flat_bytes(fragments)
-    words = are_words(fragments)
-    owner = np.repeat(np.arange(len(fragments)), np.diff(bounds))
-    depth = np.arange(len(data)) - bounds[owner]
-    prefix_sums = np.r_[np.uint64(0), np.cumsum(_scramble((256 * depth + data + 1).astype(np.uint64)))]
-    last_eight = np.lib.stride_tricks.sliding_window_view(np.r_[np.zeros(8, np.uint8), data], 8)
-    predicted = np.flatnonzero(depth >= np.where(words, _SEAM_PREDICTED, _SEAM_CONTEXT)[owner])
-    table_starts = np.arange(PREDICTORS)[:, None] << table_bits
-
-    for first in range(0, len(predicted), _BYTES_PER_STEP):
-        at = predicted[first : first + _BYTES_PER_STEP]
-        history = last_eight[at].view(">u8")[:, 0]
-        contexts = [history & ((1 << 8 * np.minimum(depth[at], order)) - 1).astype(np.uint64) for order in _ORDERS]
-        contexts.append(prefix_sums[at] - prefix_sums[at - depth[at]])
-        homes = (_scramble(np.array(contexts)) >> np.uint64(64 - table_bits)).astype(np.intp) + table_starts
-        known, fragment = _KNOWN_BITS[data[at]], np.repeat(owner[at], 8)
-        slots = (homes[:, :, None] ^ known).reshape(PREDICTORS, -1)
-        yield Step(fragment, words[fragment], _BITS[data[at]].ravel(), known.ravel(), slots)
-
-
-def count_bits(counts: np.ndarray, step: Step, occurrences: np.ndarray) -> None:
-    """Add a step to `counts`, which has a row of zeros and ones per slot. `occurrences` is by fragment."""
-    weights, flat = occurrences[step.fragment].astype(counts.dtype), counts.reshape(-1)
-    for cells in 2 * step.slots + step.value.astype(np.intp):
-        np.add.at(flat, cells, weights)
+def _steps(events: np.ndarray, counts: ContextCounts) -> Iterator[Step]:
+    for start in range(0, events.shape[1], _BYTES_PER_LOOKUP):
+        part = events[:, start : start + _BYTES_PER_LOOKUP]
+        seen = counts.seen(part)
+        for first in range(0, part.shape[1], _BYTES_PER_STEP):
+            windows = part[0, first : first + _BYTES_PER_STEP]
+            byte, last, second_last = (windows >> shift & 255 for shift in (0, 8, 16))
+            yield Step(
+                np.repeat(start + first + np.arange(len(windows)), 8),
+                np.repeat((last != _SPACE) & (second_last != _SPACE), 8),
+                _BITS[byte].ravel(),
+                _KNOWN_BITS[byte].ravel(),
+                seen[:, 8 * first : 8 * (first + _BYTES_PER_STEP)],
+            )
 
 
 def _squash(logits: np.ndarray) -> np.ndarray:
@@ -110,11 +192,9 @@ def _evidence_levels(totals: np.ndarray) -> np.ndarray:
 
 
 class Mixer:
-    """The gated weights and the refiner, over fixed `counts`."""
+    """The gated weights and the refiner."""
 
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
-        self.table_bits = (len(counts) // PREDICTORS).bit_length() - 1
+    def __init__(self):
         self._weights = np.full((PREDICTORS, _GATES), 1 / PREDICTORS, np.float32)
         self._squared_slopes = np.full((PREDICTORS, _GATES), 1.0)
         self._gate_use = np.zeros(_GATES)
@@ -123,11 +203,7 @@ class Mixer:
 
     def _mix(self, step: Step, *, counted: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The predictors' log-odds, the gates, the mixed log-odds and the refiner's cells."""
-        seen = self.counts.take(step.slots, axis=0)
-        # A context can't have occurred more often than a shorter one within it; any excess is a hash collision.
-        for shorter, longer in pairwise(seen):
-            np.minimum(shorter, longer, out=longer)
-        zeros, ones = np.moveaxis(seen, -1, 0)
+        zeros, ones = np.moveaxis(step.seen, -1, 0)
         if counted:
             zeros, ones = zeros - (1 - step.value), ones - step.value
         inputs = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
@@ -137,13 +213,24 @@ class Mixer:
         bands = np.minimum((logits + _LOGIT_LIMIT).astype(np.intp), _REFINER_BANDS - 1)
         return inputs, gates, logits, step.known * _REFINER_BANDS + bands
 
-    def learn(self, step: Step, occurrences: np.ndarray) -> None:
+    def learn(self, counted: np.ndarray, counts: ContextCounts, *, seed: int) -> None:
+        """One online pass over the `counted` events, in a shuffled order.
+
+        A frequent event is shown many times with a share of its weight, so that every step resembles the whole.
+        """
+        showings = np.ceil(counted[2] / (2 * counted[2].mean())).astype(np.intp)
+        order = np.random.default_rng(seed).permutation(np.repeat(np.arange(len(showings)), showings))
+        occurrences = (counted[2] / showings)[order]
+        for step in _steps(counted[:2].take(order, axis=1), counts):
+            self._learn_step(step, occurrences)
+
+    def _learn_step(self, step: Step, occurrences: np.ndarray) -> None:
         """Predict a step of training bits, then update the weights (AdaGrad) and the refiner from the errors.
 
         Each bit is first taken out of the counts, or the longest context would seem to know everything.
         """
         inputs, gates, logits, cells = self._mix(step, counted=True)
-        weight, chance = occurrences[step.fragment], _squash(logits)
+        weight, chance = occurrences[step.event], _squash(logits)
         error = weight * (step.value - chance)
         slopes = np.array([np.bincount(gates, error * row, _GATES) for row in inputs])
         self._squared_slopes += slopes**2
@@ -164,13 +251,13 @@ class Mixer:
         self._weights[:, used] = weighted.reshape(PREDICTORS, _GATES)[:, used] / self._gate_use[used]
         return self
 
-    def costs(self, fragments: pa.Array) -> np.ndarray:
-        """The bits that each fragment takes."""
-        total = np.zeros(len(fragments))
+    def costs(self, events: np.ndarray, counts: ContextCounts) -> np.ndarray:
+        """The bits that each event takes."""
+        distinct, places = _distinct_columns(events)
+        bits = np.zeros(distinct.shape[1])
         corrections = (self._errors / (self._variances + 20)).clip(-1, 1).astype(np.float32)
-        for step in steps(fragments, self.table_bits):
+        for step in _steps(distinct, counts):
             _inputs, _gates, logits, cells = self._mix(step, counted=False)
-            surprise = np.log(1 + np.exp((logits + corrections.take(cells)) * (1 - 2 * step.value)))
-            by_byte, owners = np.einsum("ij->i", surprise.reshape(-1, 8)), step.fragment[::8]
-            total[owners[0] : owners[-1] + 1] += np.bincount(owners - owners[0], by_byte)
-        return total / np.log(2)
+            surprise = np.log2(1 + np.exp((logits + corrections.take(cells)) * (1 - 2 * step.value)))
+            bits[step.event[::8]] = np.einsum("ij->i", surprise.reshape(-1, 8))
+        return bits[places]

@@ -1,15 +1,13 @@
 """Training a context-mixing language model on a corpus, and scoring documents with it.
 
 Training counts every fragment of every training text into a distributed table that grows with the corpus.
-The bit counts and the mixer are then learned from that table, in parallel. Scoring looks frequent fragments
-up in a broadcast of bounded size, and joins all other words to the table, so the texts are never shuffled.
+The context counts, another such table, and the mixer are then learned from it in parallel. Scoring looks frequent
+fragments up in a broadcast of bounded size, and joins all others to the tables, so the texts are never shuffled.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate, batched
-from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradedesk.llm.batches import Batches, id_and_bytes, map_batches, to_list
-from gradedesk.llm.context_mixing import PREDICTORS, Mixer, are_words, count_bits, split_fragments, steps
+from gradedesk.llm.context_mixing import Mixer, are_words, split_fragments
+from gradedesk.llm.context_table import ContextTable, count_contexts, train_mixer, with_bits
 from gradedesk.operators.joins import salted_join
 from gradedesk.session import shuffle_width
 from gradedesk.workspace import written
 
 _BATCHES_COUNTED_TOGETHER = 8
-_FEWEST_TABLE_BITS = 12
 _LONGEST_FREQUENT_FRAGMENT = 32
 _FRAGMENTS_PER_LEARNER = 100_000
-_STRIPE_VALUES = 2**14
-_MOST_SHOWINGS = 2**20
 
 
 @dataclass(frozen=True)
@@ -37,26 +33,13 @@ class LanguageModel:
     """A trained model. `fragments` has `fragment`, `is_word` and `count`; `frequent` also has each one's `bits`."""
 
     fragments: DataFrame
-    open_mixer: Callable[[], Mixer]
+    contexts: ContextTable
+    mixer: Mixer
     frequent: Broadcast
     train_tokens: int
     distinct_tokens: int
 
 
-class _PackedVector(NamedTuple):
-    """Single-precision numbers as Zstandard frames, which can be laid end to end without being unpacked."""
-
-    frames: bytes
-    length: int
-
-    @classmethod
-    def of(cls, values: np.ndarray) -> Self:
-        return cls(pa.compress(values.astype(np.float32).data, "zstd", asbytes=True), len(values))
-
-    def unpack(self) -> np.ndarray:
-        return np.frombuffer(pa.decompress(self.frames, 4 * self.length, "zstd"), np.float32)
-
-
 def _count_fragments(docs: DataFrame) -> DataFrame:
     def counts_in(batch: pa.RecordBatch) -> pa.Table:
         fragments, _tokens = split_fragments(to_list(batch["text"]))
@@ -73,81 +56,10 @@ def _count_fragments(docs: DataFrame) -> DataFrame:
     return partial.groupBy("fragment", "is_word").agg(F.sum("count").alias("count"))
 
 
-def _summed_over_tasks(rows: DataFrame, vector_of: Callable[[Batches], np.ndarray]) -> _PackedVector:
-    """The sum of one fixed-length vector per partition. It is added up and packed stripe by stripe on the executors."""
-
-    def as_row(stripe: int, values: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"stripe": stripe, **_PackedVector.of(values)._asdict()}])
-
-    def emit(batches: Batches) -> Batches:
-        vector = vector_of(batches)
-        return (as_row(at, vector[at : at + _STRIPE_VALUES]) for at in range(0, len(vector), _STRIPE_VALUES))
-
-    def add(batches: Batches) -> Batches:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for stripe, frames, length in zip(*map(to_list, batch.columns), strict=True):
-                totals[stripe] = totals.get(stripe, 0) + _PackedVector(frames, length).unpack().astype(float)
-        return (as_row(*entry) for entry in totals.items())
-
-    schema = "stripe long, frames binary, length long"
-    stripes = map_batches(map_batches(rows, emit, schema).repartition("stripe"), add, schema).collect()
-    if not stripes:
-        return _PackedVector.of(vector_of(iter(())))
-    return _PackedVector(b"".join(row.frames for row in sorted(stripes)), sum(row.length for row in stripes))
-
-
-def _count_bits(fragments: DataFrame, table_bits: int, learners: int) -> _PackedVector:
-    def count(batches: Batches) -> np.ndarray:
-        counts = np.zeros((PREDICTORS << table_bits, 2))
-        for batch in batches:
-            for step in steps(batch["fragment"], table_bits):
-                count_bits(counts, step, batch["count"].to_numpy())
-        return counts.reshape(-1)
-
-    return _summed_over_tasks(fragments.repartition(learners), count)
-
-
-def _train_mixer(fragments: DataFrame, counts: _PackedVector, mean_count: float, learners: int) -> Callable[[], Mixer]:
-    """One online pass over all fragments in a shuffled order, by several learners whose results are averaged.
-
-    A frequent fragment is shown many times with a share of its weight, so that every step resembles the corpus.
-    The result builds the trained mixer, on any executor.
-    """
-    showings = F.least(F.ceil(F.col("count") / (2 * mean_count)), F.lit(_MOST_SHOWINGS)).cast("int")
-    stream = fragments.select(
-        "fragment", (F.col("count") / showings).alias("weight"), F.explode(F.sequence(F.lit(1), showings)).alias("turn")
-    )
-    dealt = stream.repartitionById(learners, F.pmod(F.hash("fragment", "turn"), F.lit(learners)))
-    shared_counts = fragments.sparkSession.sparkContext.broadcast(counts)
-
-    def untrained() -> Mixer:
-        return Mixer(shared_counts.value.unpack().reshape(-1, 2))
-
-    def learn(batches: Batches) -> np.ndarray:
-        learner = untrained()
-        for batch in batches:
-            for step in steps(batch["fragment"], learner.table_bits):
-                learner.learn(step, batch["weight"].to_numpy())
-        return learner.experience()
-
-    experience = _summed_over_tasks(dealt.sortWithinPartitions(F.xxhash64("fragment", "turn")), learn)
-    return lambda: untrained().adopt(experience.unpack())
-
-
-def _priced(fragments: DataFrame, open_mixer: Callable[[], Mixer]) -> pa.Table:
-    def price(batches: Batches) -> Batches:
-        mixer = open_mixer()
-        return (batch.append_column("bits", pa.array(mixer.costs(batch["fragment"]))) for batch in batches)
-
-    return map_batches(fragments, price, "fragment binary, count long, bits double").toArrow().combine_chunks()
-
-
-def train_language_model(docs: DataFrame, *, max_table_bits: int = 21, max_frequent: int = 2**19) -> LanguageModel:
+def train_language_model(docs: DataFrame, *, max_frequent: int = 2**19) -> LanguageModel:
     """Learn from every whole `text` of `docs`. A null text is empty, and a repeated row counts each time.
 
-    The predictors' hash tables grow with the corpus up to `2**max_table_bits` slots each, 64 MiB in all by
-    default; beyond that more contexts share a slot. Up to `max_frequent` fragments of at most 32 bytes are
+    Every context keeps its own counts, however many there are. Up to `max_frequent` fragments of at most 32 bytes are
     broadcast, which changes the cost of scoring but no result. Without any text every bit costs one bit.
     """
     fragments = written(_count_fragments(docs))
@@ -161,31 +73,30 @@ def train_language_model(docs: DataFrame, *, max_table_bits: int = 21, max_frequ
     classes = sorted(by_magnitude.agg(*(value.alias(name) for name, value in measures.items())).collect(), reverse=True)
     distinct, words, tokens = (sum(row[name] for row in classes) for name in measures)
 
-    learners = min(shuffle_width(docs), distinct // _FRAGMENTS_PER_LEARNER + 1)
-    table_bits = max(_FEWEST_TABLE_BITS, min(max_table_bits, (32 * distinct).bit_length()))
-    counts = _count_bits(fragments, table_bits, learners // 8 + 1)
-    open_mixer = _train_mixer(fragments, counts, max(1, 2 * tokens) / max(1, distinct), learners)
+    contexts = count_contexts(fragments)
+    mixer = train_mixer(contexts, min(shuffle_width(docs), distinct // _FRAGMENTS_PER_LEARNER + 1))
 
     so_far = accumulate(row.fragments for row in classes)
     affordable = [row.magnitude for row, total in zip(classes, so_far, strict=True) if total <= max_frequent]
     frequent = fragments.filter(magnitude.isin(affordable) & (F.length("fragment") <= _LONGEST_FREQUENT_FRAGMENT))
-    priced = _priced(frequent.select("fragment", "count"), open_mixer)
-    return LanguageModel(fragments, open_mixer, docs.sparkSession.sparkContext.broadcast(priced), tokens, words)
+    priced = with_bits(frequent.select("fragment", "count"), contexts, mixer).toArrow().combine_chunks()
+    return LanguageModel(fragments, contexts, mixer, docs.sparkSession.sparkContext.broadcast(priced), tokens, words)
 
 
-def _tally(batch: pa.RecordBatch, mixer: Mixer, frequent: pa.Table) -> pa.RecordBatch:
-    """Each document's bits, its sums over the frequent words, and its other words, whose counts aren't at hand."""
+def _tally(batch: pa.RecordBatch, frequent: pa.Table) -> pa.RecordBatch:
+    """Each document's sums over the frequent fragments, and its other fragments, whose figures aren't at hand."""
     fragments, tokens = split_fragments(to_list(batch["text"]))
     distinct = fragments.dictionary
     found = frequent.select(["count", "bits"]).take(pc.index_in(distinct, frequent["fragment"]))
-    counts, bits = found["count"].fill_null(0).to_numpy(), found["bits"].fill_null(0).to_numpy().copy()
+    counts, bits = found["count"].fill_null(0).to_numpy(), found["bits"].fill_null(0).to_numpy()
     rare = counts == 0
-    bits[rare] = mixer.costs(distinct.filter(rare))
 
     words, seams = np.split(fragments.indices.to_numpy(), 2)
     firsts = np.cumsum(tokens) - tokens
     rare_tokens = np.add.reduceat(rare[words], firsts, dtype=np.int64)
-    rare_bounds = np.r_[0, np.cumsum(rare_tokens)].astype(np.int32)
+    rare_seams = np.add.reduceat(rare[seams], firsts, dtype=np.int64)
+    rare_bounds = np.r_[0, np.cumsum(rare_tokens + rare_seams)].astype(np.int32)
+    in_order = np.c_[seams, words].ravel()
     columns = {
         "doc_id": batch["doc_id"],
         "n_tokens": tokens,
@@ -193,7 +104,7 @@ def _tally(batch: pa.RecordBatch, mixer: Mixer, frequent: pa.Table) -> pa.Record
         "bits": np.add.reduceat(bits[words] + bits[seams], firsts),
         "n_known": tokens - rare_tokens,
         "log_counts": np.add.reduceat(np.log10(counts + 1)[words], firsts),
-        "rare_words": pa.ListArray.from_arrays(rare_bounds, distinct.take(words[rare[words]])),
+        "rare_fragments": pa.ListArray.from_arrays(rare_bounds, distinct.take(in_order[rare[in_order]])),
     }
     return pa.record_batch(columns)
 
@@ -207,20 +118,23 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     under add-one unigram counts, `n_known` counts the tokens seen in training, and `train_tokens` all training
     tokens. Repeated rows and null ids are scored like any others; other columns are ignored.
     """
-    open_mixer, frequent = model.open_mixer, model.frequent
+    frequent = model.frequent
 
     def tally(batches: Batches) -> Batches:
-        mixer = open_mixer()
-        return (_tally(batch, mixer, frequent.value) for batch in batches)
+        return (_tally(batch, frequent.value) for batch in batches)
 
     sums = "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, log_counts double"
-    tallied = map_batches(docs.select(id_and_bytes()), tally, f"{sums}, rare_words array<binary>")
+    tallied = map_batches(docs.select(id_and_bytes()), tally, f"{sums}, rare_fragments array<binary>")
     tallies = written(tallied.withColumn("row", F.monotonically_increasing_id()))
 
-    rare_words = tallies.select("row", F.posexplode("rare_words").alias("place", "fragment"))
-    counted = salted_join(rare_words, model.fragments.filter("is_word"), ["fragment"], spread_by=["row", "place"])
+    uses = tallies.select("row", F.posexplode("rare_fragments").alias("place", "fragment"))
+    words = model.fragments.filter("is_word").select("fragment", "count").hint("merge")
+    priced = with_bits(uses.select("fragment").distinct().join(words, "fragment", "left"), model.contexts, model.mixer)
+    counted = salted_join(uses, priced.hint("merge"), ["fragment"], spread_by=["row", "place"])
     rare = counted.groupBy("row").agg(
-        F.count("*").alias("rare_n_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts")
+        F.count("count").alias("rare_n_known"),
+        F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
+        F.sum("bits").alias("rare_bits"),
     )
 
     def total(name: str) -> Column:
@@ -233,6 +147,6 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         total("n_known").alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         (total("log_counts") - F.col("n_tokens") * log_denominator).alias("base_score"),
-        (-math.log10(2) * F.col("bits")).alias("score"),
-        (F.col("bits") / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+        (-math.log10(2) * total("bits")).alias("score"),
+        (total("bits") / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
     )

@@ -6,13 +6,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from gradedesk.llm.context_mixing import Mixer, split_fragments
+from gradedesk.llm import context_table
+from gradedesk.llm.context_mixing import ByteCounts, ContextCounts, Mixer, events_of, last_bytes, split_fragments
 from gradedesk.llm.lm_scoring import score_documents, train_language_model
 from gradedesk.llm.queries import language_model_scores
 from tests.llm.corpus import documents, lower_words, odd_documents, prose, write_corpus
+from tests.support import frame
 
 TRAINING = [(n, prose(n, 400)) for n in range(150)]
 
@@ -26,6 +27,15 @@ def by_id(scores):
     return {row.doc_id: row for row in scores.collect()}
 
 
+def costs(spark, fragments, contexts, mixer):
+    priced = context_table.with_bits(frame(spark, enumerate(fragments), "n long, fragment binary"), contexts, mixer)
+    return priced.toArrow().sort_by("n")["bits"].to_numpy()
+
+
+def fragments_of(text):
+    return split_fragments([text.encode()])[0].dictionary_decode()
+
+
 def test_counts_and_base_scores_of_odd_texts_are_exact(spark, tmp_path):
     docs = odd_documents()
     tokens = {doc_id: [*lower_words(text), None] for doc_id, text in docs}
@@ -62,14 +72,49 @@ def test_unseen_prose_costs_far_less_than_its_shuffled_letters(spark, model):
     assert rows[1].bits_per_byte < 2.2 and rows[2].bits_per_byte > 5
 
 
-def test_the_chances_of_all_continuations_add_up_to_one(model):
-    seams = pa.array([b"aba " + pair.to_bytes(2) for pair in range(2**16)])
-    assert np.exp2(-model.open_mixer().costs(seams)).sum() == pytest.approx(1, abs=1e-4)
+def test_the_chances_of_all_continuations_add_up_to_one(spark, model):
+    seams = [b"aba " + pair.to_bytes(2) for pair in range(2**16)]
+    assert np.exp2(-costs(spark, seams, model.contexts, model.mixer)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_learned_weights_beat_equal_ones_on_unseen_prose(spark, model):
+    fragments = fragments_of(prose(1000, 2000)).to_pylist()
+    trained, equal = (costs(spark, fragments, model.contexts, mixer).sum() for mixer in (model.mixer, Mixer()))
+    assert trained < 0.98 * equal
+
+
+def test_unseen_contexts_borrow_no_counts_from_others(spark, model):
+    # No training text has these letters, so their order can't matter to the familiar ending.
+    ending = "".join(prose(0, 60).split())
+    words = [f"qq{''.join(random.Random(n).sample('cjqwxy' * 20, 120))}qqqqqq{ending}" for n in range(5)]
+    scores = [row.score for row in score_documents(documents(spark, enumerate(words)), model).collect()]
+    assert scores == pytest.approx([scores[0]] * 5, rel=1e-6)
+
+
+def test_the_counts_of_every_context_equal_plain_counting():
+    def bits_in_context(fragments, order):
+        for fragment in fragments.to_pylist():
+            for at in range(4 if b" " in fragment[:-1] else 2, len(fragment)):
+                bits = f"{fragment[at]:08b}"
+                yield from ((fragment[:at][-order:], bits[:place], bits[place]) for place in range(8))
+
+    training, asked = (fragments_of(f"{prose(n, 500)} abc \0abd {n}-same-ending") for n in range(2))
+    ((events, _owners),), ((questions, _owners),) = events_of(training), events_of(asked)
+    ones = np.ones(events.shape[1], np.int64)
+    counts = ContextCounts(np.vstack([events, ones]), ByteCounts(last_bytes(events[0], 3), ones))
+    for order, seen in zip((2, 4, 6, 1000), counts.seen(questions), strict=True):
+        plain = Counter(bits_in_context(training, order))
+        assert seen.tolist() == [[plain[*found[:2], bit] for bit in "01"] for found in bits_in_context(asked, order)]
 
 
-def test_learned_weights_beat_equal_ones_on_unseen_prose(model):
-    trained, fragments = model.open_mixer(), split_fragments([prose(1000, 2000).encode()])[0].dictionary_decode()
-    assert trained.costs(fragments).sum() < 0.98 * Mixer(trained.counts).costs(fragments).sum()
+def test_the_table_grows_by_buckets_and_neither_they_nor_their_copies_change_a_cost(spark, model, monkeypatch):
+    fragments = fragments_of(prose(1000, 2000)).to_pylist()
+    expected = costs(spark, fragments, model.contexts, model.mixer)
+    monkeypatch.setattr(context_table, "_FRAGMENT_BYTES_PER_BUCKET", 4096)
+    divided = context_table.count_contexts(model.fragments)
+    assert divided.buckets > 10 * model.contexts.buckets
+    for contexts in (divided, model.contexts):
+        assert costs(spark, fragments, contexts, model.mixer) == pytest.approx(expected, rel=1e-5)
 
 
 def test_an_untrained_model_scores_repeated_rows_and_null_ids_at_a_bit_per_bit(spark):
