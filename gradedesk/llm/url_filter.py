@@ -1,7 +1,8 @@
 """URL filtering by a list of site rules, and by association rules mined from labelled URLs for all others."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -59,25 +60,116 @@ def _matches(rows: DataFrame, itemsets: DataFrame) -> DataFrame:
     return listed.filter(F.size(F.array_except("items", "tokens")) == 0)
 
 
-def _frequent_itemsets(baskets: DataFrame, least_count: int, max_tokens: int) -> DataFrame:
-    """`items` and `anchor` of the token combinations that at least `least_count` blocked URLs have."""
-    by_token = baskets.withColumn("token", F.explode("tokens"))
-    totals = by_token.groupBy("token").agg(F.sum("urls").alias("seen"), F.sum("blocked").alias("hits"))
-    frequent = Summary(totals.filter(F.col("hits") >= least_count), ["token"])
-    entry = F.struct((F.col("seen") / F.col("hits")).alias("dilution"), F.struct("seen", "token").alias("item"))
-    telling = F.slice(F.sort_array(F.collect_list(entry)), 1, max_tokens)["item"]
-    transactions = written(
-        frequent.attach_to(by_token.filter("blocked > 0"), spread_by=["tokens", "batch"])
-        .groupBy("tokens", "batch", "blocked")
-        .agg(telling.alias("items"))
-        .select(F.explode(F.array_repeat("items", F.col("blocked").cast("int"))).alias("items"))
+def _measured(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """The itemsets with the number of URLs in which they are `seen`, and of blocked ones among those as `hits`."""
+    matched = _matches(baskets, itemsets).groupBy(*itemsets.columns)
+    return matched.agg(F.sum("urls").alias("seen"), F.sum("blocked").alias("hits"))
+
+
+def _frequent_items(baskets: DataFrame, least_count: int) -> DataFrame:
+    """The frequent tokens with `seen` and `hits`. One `token` stands for all `twins` that occur in the same URLs.
+
+    Twins are known by two sums of 64-bit hashes of their baskets.
+    """
+    marks = {name: F.xxhash64(F.lit(name), "tokens", "batch").cast("decimal(20, 0)") for name in ("mark", "check")}
+    by_token = baskets.withColumns(marks).withColumn("token", F.explode("tokens")).groupBy("token")
+    totals = by_token.agg(
+        F.sum("urls").alias("seen"), F.sum("blocked").alias("hits"), *(F.sum(name).alias(name) for name in marks)
     )
-    if (size := transactions.count()) < least_count:
-        found = transactions.limit(0)
-    else:
+    alike = totals.filter(F.col("hits") >= least_count).groupBy("seen", "hits", *marks)
+    return alike.agg(F.min("token").alias("token"), F.collect_list("token").alias("twins")).drop(*marks)
+
+
+def _items_and_anchor(entries: Column) -> list[Column]:
+    return [F.sort_array(entries["token"]).alias("items"), F.array_min(entries)["token"].alias("anchor")]
+
+
+def _by_fp_growth(baskets: DataFrame, sources: DataFrame, least_count: int) -> Iterator[DataFrame]:
+    """The combinations of `entries` that are frequent within `sources` alone, measured on all baskets."""
+    copies = F.array_repeat("entries", F.col("blocked").cast("int"))
+    transactions = sources.select(F.explode(copies).alias("items"))
+    if (size := transactions.count()) >= least_count:
         miner = FPGrowth(minSupport=(least_count - 0.5) / size, numPartitions=tasks_for(transactions, size))
-        found = miner.fit(transactions).freqItemsets
-    return found.select(F.sort_array("items.token").alias("items"), F.array_min("items")["token"].alias("anchor"))
+        yield _measured(baskets, miner.fit(transactions).freqItemsets.select(*_items_and_anchor(F.col("items"))))
+
+
+def _level_by_level(
+    baskets: DataFrame, sources: DataFrame, singles: DataFrame, least_count: int, confident: Column
+) -> Iterator[DataFrame]:
+    """The frequent combinations that occur in any of `sources` and may be shortest rules, measured on all baskets.
+
+    A combination grows only while it isn't confident and each of its tokens rules out an allowed URL. A token that
+    rules out none could be left out of every larger combination too, at no loss of confidence.
+    """
+    allowed, items = F.col("seen") - F.col("hits"), F.col("items")
+    rows = sources.select("entries", F.col("entries.token").alias("tokens")).distinct()
+    growing = singles.select(F.array("token").alias("items"), F.col("token").alias("anchor"), "seen", "hits")
+    if sources.isEmpty():
+        return
+    while not growing.isEmpty():
+        # Entries go from rare to common. Adding only those before the anchor makes each combination in one way.
+        rarer = F.slice("tokens", 1, (F.array_position("tokens", F.col("anchor")) - 1).cast("int"))
+        extended = _matches(rows, growing).select("items", F.explode(rarer).alias("anchor")).distinct()
+        longer = extended.withColumn("items", F.sort_array(F.array_append(items, F.col("anchor"))))
+        parts = longer.withColumn("part", F.explode(F.transform(items, lambda item: F.array_remove(items, item))))
+        candidates = (
+            parts.join(growing.select(items.alias("part"), allowed.alias("allowed")), "part")
+            .groupBy("items", "anchor")
+            .agg(F.count("*").alias("parts"), F.min("allowed").alias("allowed_before"))
+            .filter(F.col("parts") == F.size(items))
+        )
+        useful = (F.col("hits") >= least_count) & (allowed < F.col("allowed_before"))
+        level = written(_measured(baskets, candidates).filter(useful).select(growing.columns))
+        yield level
+        growing = level.filter(~confident)
+
+
+def _shortest(rules: DataFrame) -> DataFrame:
+    """The rules that contain no other. Most go by a plain join, for containing one with a single token fewer."""
+    shortened = rules.select("items", F.explode("items").alias("item"))
+    shortened = shortened.select("items", F.array_except("items", F.array("item")).alias("shorter"))
+    redundant = shortened.join(rules.select(F.col("items").alias("shorter")), "shorter", "left_semi")
+    rest = rules.join(redundant, "items", "left_anti")
+    containing = _matches(rest.select(F.col("items").alias("tokens")), rest).filter(F.size("items") < F.size("tokens"))
+    return rest.join(containing.select(F.col("tokens").alias("items")), "items", "left_anti")
+
+
+def _with_twins(rules: DataFrame, singles: DataFrame) -> DataFrame:
+    """Each rule once for every choice among the twins of its tokens."""
+
+    def extend(choices: Column, entry: Column) -> Column:
+        def with_each_twin(chosen: Column) -> Column:
+            return F.transform(entry["twins"], lambda twin: F.array_append(chosen, twin))
+
+        return F.flatten(F.transform(choices, with_each_twin))
+
+    twins = singles.select("token", F.struct("seen", "token", "twins").alias("entry"))
+    by_rule = rules.withColumn("token", F.explode("items")).join(twins, "token").groupBy("items", "seen", "hits")
+    listed = by_rule.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    choices = F.aggregate("entries", F.array(F.array()).cast("array<array<string>>"), extend)
+    chosen = listed.select(F.explode(choices).alias("chosen"), "seen", "hits")
+    return chosen.select(F.sort_array("chosen").alias("items"), F.col("chosen")[0].alias("anchor"), "seen", "hits")
+
+
+def _combined_rules(
+    baskets: DataFrame, singles: DataFrame, least_count: int, confident: Column, max_tokens: int
+) -> Iterator[DataFrame]:
+    """The shortest confident combinations of the `singles`, none of which is confident alone."""
+    by_token = baskets.filter("blocked > 0").withColumn("token", F.explode("tokens"))
+    sources = written(
+        Summary(singles.select("token", "seen"), ["token"])
+        .attach_to(by_token, spread_by=["tokens", "batch"])
+        .groupBy("tokens", "batch", "blocked")
+        .agg(F.sort_array(F.collect_list(F.struct("seen", "token"))).alias("entries"))
+    )
+    # A frequent combination either occurs in a long basket, or is frequent among the short ones alone.
+    is_long = F.size("entries") > max_tokens
+    found = [
+        *_by_fp_growth(baskets, sources.filter(~is_long), least_count),
+        *_level_by_level(baskets, sources.filter(is_long), singles, least_count, confident),
+    ]
+    if found and not (rules := written(reduce(DataFrame.unionByName, found).filter(confident).distinct())).isEmpty():
+        yield _with_twins(_shortest(rules), singles)
 
 
 def mine_block_rules(
@@ -90,11 +182,13 @@ def mine_block_rules(
 ) -> DataFrame:
     """Mine rules "a URL with all these tokens is blocked" from rows of `url` and a boolean `blocked`.
 
-    FP-growth proposes the combinations that are frequent among blocked URLs. A rule must hold for `min_count`
-    blocked URLs and for `min_support` of all labelled ones, `min_confidence` of the URLs that it matches must
-    be blocked, and no rule with one token fewer may exist. FP-growth sees each URL's `max_tokens` most telling
-    tokens, since n tokens that always occur together make 2**n combinations; `support` and `confidence` are
-    then counted over all tokens of all labelled URLs. The rules' other columns are `items` and `anchor`.
+    A rule must hold for `min_count` blocked URLs and for `min_support` of all labelled ones, `min_confidence` of
+    the URLs that it matches must be blocked, and it may contain no other rule. All such rules are returned, as
+    `items`, `anchor`, `support` and `confidence`.
+
+    Tokens that are rules alone are set aside, and tokens that always occur together count as one. FP-growth then
+    mines the blocked URLs that have up to `max_tokens` frequent tokens left. Since n tokens make 2**n combinations,
+    longer ones are searched level by level, which can stop early. So `max_tokens` changes the cost but no result.
 
     Rows with a null are ignored. A URL counts once, and as blocked if any of its rows says so.
     """
@@ -108,16 +202,14 @@ def mine_block_rules(
     )
     total = baskets.agg(F.sum("urls")).first()[0] or 1
     least_count = max(min_count, math.ceil(min_support * total), 1)
-    measured = (
-        _matches(baskets, _frequent_itemsets(baskets, least_count, max_tokens))
-        .groupBy("items", "anchor")
-        .agg((F.sum("blocked") / total).alias("support"), (F.sum("blocked") / F.sum("urls")).alias("confidence"))
-    )
-    rules = written(measured.filter(F.col("confidence") >= min_confidence))
-    shortened = rules.select("items", F.explode("items").alias("item"))
-    shortened = shortened.select("items", F.array_except("items", F.array("item")).alias("shorter"))
-    redundant = shortened.join(rules.select(F.col("items").alias("shorter")), "shorter", "left_semi")
-    return rules.join(redundant, "items", "left_anti")
+    confidence = F.col("hits") / F.col("seen")
+    confident = confidence >= min_confidence
+    singles = written(_frequent_items(baskets, least_count))
+    alone = singles.filter(confident).withColumn("anchor", F.explode("twins"))
+    alone = alone.select(F.array("anchor").alias("items"), "anchor", "seen", "hits")
+    combined = _combined_rules(baskets, singles.filter(~confident), least_count, confident, max_tokens)
+    measures = (F.col("hits") / total).alias("support"), confidence.alias("confidence")
+    return reduce(DataFrame.unionByName, combined, alone).select("items", "anchor", *measures)
 
 
 def _longest_fitting(site_rules: Sequence[SiteRule], host: Column, path: Column) -> Column:
