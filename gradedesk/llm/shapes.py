@@ -1,10 +1,14 @@
 """Page shapes as trees: aligning two of them, and finding the content region of one."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
-# Long rows of siblings are aligned stretch by stretch, which keeps the quadratic table small.
-_STRETCH = 128
+import numpy as np
+
+# A table of more cells is worth shrinking, and isn't held in memory all at once.
+_SMALL_TABLE = 2**14
 _DOMINANT_SHARE = 0.6
 _TEMPLATE_WEIGHT = 1e-3
 
@@ -38,27 +42,108 @@ def parse_shape(shape: str) -> list[Node]:
     return nodes
 
 
+class _Matcher:
+    """Largest matchings between subtrees. Identical subtrees have one *form*, a number, and are compared once."""
+
+    def __init__(self):
+        self._forms: dict[tuple[str, tuple[int, ...]], int] = {}
+        self._matched: dict[tuple[int, int], int] = {}
+        self.labels: list[str] = []
+        self.children: list[tuple[int, ...]] = []
+
+    def form_of(self, node: Node) -> int:
+        children = tuple([self.form_of(child) for child in node.children])
+        form = self._forms.setdefault((node.label, children), len(self.labels))
+        if form == len(self.labels):
+            self.labels.append(node.label)
+            self.children.append(children)
+            self._matched[form, form] = 1 + sum(self._matched[child, child] for child in children)
+        return form
+
+    def size(self, one: int, other: int) -> int:
+        """The number of pairs in a largest matching of two forms that have the same label."""
+        if (one, other) not in self._matched:
+            table = _Table(self, self.children[other])
+            best = table.last_row
+            for child in reversed(self.children[one]):
+                best = table.row_above(best, child)
+            self._matched[one, other] = 1 + int(best[0])
+        return self._matched[one, other]
+
+    def aligned(self, rows: Sequence[int], columns: Sequence[int]) -> Iterator[tuple[int, int]]:
+        """The places of the partners in two whole lists of siblings. Pairing identical ends never loses anything."""
+        start, height, width = 0, len(rows), len(columns)
+        while start < min(height, width) and rows[start] == columns[start]:
+            yield start, start
+            start += 1
+        if height * width > _SMALL_TABLE:
+            while start < min(height, width) and rows[height - 1] == columns[width - 1]:
+                height, width = height - 1, width - 1
+                yield height, width
+        rows, columns, j = rows[start:height], columns[start:width], 0
+        if not rows or not columns:
+            return
+        for i, (best, below) in enumerate(_Table(self, columns).downwards(rows)):
+            while best[j]:
+                gain = self.size(rows[i], columns[j]) if self.labels[rows[i]] == self.labels[columns[j]] else 0
+                if best[j] == below[j + 1] + gain:
+                    if gain:
+                        yield start + i, start + j
+                    j += 1
+                    break
+                if best[j] == below[j]:
+                    break
+                j += 1
+
+
+class _Table:
+    """Cell (i, j) is the size of a largest matching between the rows from i on and the `columns` from j on."""
+
+    def __init__(self, matcher: _Matcher, columns: Sequence[int]):
+        places = {form: place for place, form in enumerate(dict.fromkeys(columns))}
+        self._matcher, self._distinct = matcher, len(places)
+        self._places = np.array([places[form] for form in columns], np.intp)
+        self._by_label: dict[str, list[tuple[int, int]]] = {}
+        for form, place in places.items():
+            self._by_label.setdefault(matcher.labels[form], []).append((form, place))
+        self.last_row = np.zeros(len(columns) + 1, np.int32)
+
+    def row_above(self, below: np.ndarray, form: int) -> np.ndarray:
+        if not (partners := self._by_label.get(self._matcher.labels[form])):
+            return below
+        gains, best = np.zeros(self._distinct, np.int32), below.copy()
+        for partner, place in partners:
+            gains[place] = self._matcher.size(form, partner)
+        np.maximum(below[:-1], below[1:] + gains[self._places], out=best[:-1])
+        return np.maximum.accumulate(best[::-1])[::-1]
+
+    def downwards(self, rows: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each row with the one below. Of a large table only some rows are kept, and the others computed again."""
+        stride = math.isqrt(len(rows)) if len(rows) * len(self._places) > _SMALL_TABLE else len(rows)
+        kept = {len(rows): (best := self.last_row)}
+        for i in reversed(range(stride, len(rows))):
+            best = self.row_above(best, rows[i])
+            if i % stride == 0:
+                kept[i] = best
+        for first in range(0, len(rows), stride):
+            block = [kept.pop(min(first + stride, len(rows)))]
+            for form in reversed(rows[first : first + stride]):
+                block.append(self.row_above(block[-1], form))
+            yield from pairwise(reversed(block))
+
+
 def simple_tree_matching(one: Node, other: Node) -> list[tuple[Node, Node]]:
     """A largest set of node pairs that keeps labels, parents and the order of siblings (Yang, 1991)."""
-    if one.label != other.label:
-        return []
-    pairs = [(one, other)]
-    for start in range(0, min(len(one.children), len(other.children)), _STRETCH):
-        rows, columns = one.children[start : start + _STRETCH], other.children[start : start + _STRETCH]
-        matches = [[simple_tree_matching(row, column) for column in columns] for row in rows]
-        best = [[0] * (len(columns) + 1) for _row in range(len(rows) + 1)]
-        for i in reversed(range(len(rows))):
-            for j in reversed(range(len(columns))):
-                best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + len(matches[i][j]))
-        i = j = 0
-        while best[i][j]:
-            if best[i][j] == best[i + 1][j + 1] + len(matches[i][j]):
-                pairs += matches[i][j]
-                i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
-                i += 1
-            else:
-                j += 1
+    matcher, pairs = _Matcher(), []
+
+    def pair(mine: Node, theirs: Node, my_form: int, their_form: int) -> None:
+        pairs.append((mine, theirs))
+        rows, columns = matcher.children[my_form], matcher.children[their_form]
+        for i, j in sorted(matcher.aligned(rows, columns)):
+            pair(mine.children[i], theirs.children[j], rows[i], columns[j])
+
+    if one.label == other.label:
+        pair(one, other, matcher.form_of(one), matcher.form_of(other))
     return pairs
 
 

@@ -1,6 +1,7 @@
 """Wrapper induction on pages whose main text is known. All pages are made up for the test."""
 
 import html
+import random
 import re
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from gradedesk.llm.dom import outline
 from gradedesk.llm.html_extraction import extract_main_text, induce_wrappers
 from gradedesk.llm.queries import page_texts
-from gradedesk.llm.shapes import leaf_slots
+from gradedesk.llm.shapes import leaf_slots, parse_shape, simple_tree_matching
 from tests.llm.corpus import prose, with_clashes
 from tests.support import assert_same_rows, frame, read_rows
 
@@ -63,6 +64,41 @@ def test_alignment_sees_past_an_inserted_sibling():
     assert others == leaf_slots(pivot, pivot) and new not in others
 
 
+@pytest.mark.parametrize("lengths", [(6, 9), (300, 5), (5, 300), (150, 190)])
+def test_the_matching_is_as_large_as_that_of_the_plain_recurrence(lengths):
+    def largest(one, other):
+        if one.label != other.label:
+            return 0
+        best = [0] * (len(other.children) + 1)
+        for child in one.children:
+            above = best.copy()
+            for j, partner in enumerate(other.children):
+                best[j + 1] = max(best[j], above[j + 1], above[j] + largest(child, partner))
+        return 1 + best[-1]
+
+    def lines(depth, count):
+        for _child in range(count):
+            yield f"{depth} {rng.choice('abc')}"
+            yield from lines(depth + 1, rng.randint(0, 3 - depth))
+
+    rng = random.Random(0)
+    trees = [parse_shape("\n".join(["0 root", *lines(1, length), "1 tail"])) for length in lengths]
+    pairs = simple_tree_matching(trees[0][0], trees[1][0])
+    assert len(pairs) == largest(trees[0][0], trees[1][0]) and all(one.label == other.label for one, other in pairs)
+    for side, nodes in enumerate(trees):
+        paths = [pair[side].path for pair in pairs]
+        assert paths == [node.path for node in nodes if node.path in paths]
+
+
+def test_a_template_line_after_hundreds_of_sibling_blocks_is_removed(spark):
+    def case(n, length):
+        blocks = [f"Paragraph {k} of story {n}" for k in range(length)]
+        page = "".join(f"<div>{block}</div>" for block in blocks) + "<div class=tail>Tell your friends</div>"
+        return n, f"http://long.test/{n}", page, "\n".join(blocks)
+
+    assert_extracted(spark, [*(case(n, 3) for n in range(8)), case(8, 300)])
+
+
 def test_templates_are_removed_with_and_without_telling_markup(spark, as_if_large):
     templates = {"plain": UNMARKED, "marked": MARKED, "table": TABLE}
     cases = [(n, f"http://{host}.test/{n}", *story_page(page, n)) for host, page in templates.items() for n in range(9)]
