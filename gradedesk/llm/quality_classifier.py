@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradedesk.llm.sampling import sample_ids, with_texts
+from gradedesk.llm.sampling import sample_ids
 from gradedesk.llm.text_statistics import FEATURES, feature_vector
+from gradedesk.workspace import written
 
 _STEPS = 600
 _LEARNING_RATE = 0.5
@@ -25,6 +27,9 @@ _PRIOR_RANGE = (0.01, 0.99)
 _BOUND_FAILURE_CHANCE = 1e-4
 _SURELY_GOOD = 0.9
 
+# From parameters and n rising cuts to the numbers of unlabelled margins in the n + 1 bins. A cut starts its bin.
+Histogram = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -58,18 +63,36 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], parameters: np.ndarra
     return parameters
 
 
-def _best_bin(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -> float:
+def _margins(rows: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """Added up term by term as in `_corpus_histogram`, so that equal inputs tie exactly on both sides."""
+    return sum(rows[:, at] * weight for at, weight in enumerate(parameters))
+
+
+def _matrix_histogram(rows: np.ndarray, parameters: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.searchsorted(cuts, _margins(rows, parameters), "right"), minlength=len(cuts) + 1)
+
+
+def _corpus_histogram(corpus: DataFrame, parameters: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    margin = sum(F.col("inputs")[at] * weight for at, weight in enumerate(parameters.tolist()))
+    bins = Bucketizer(splits=[-math.inf, *cuts.tolist(), math.inf], inputCol="margin", outputCol="bin")
+    counts = dict(bins.transform(corpus.select(margin.alias("margin"))).groupBy(F.floor("bin")).count().collect())
+    return np.array([counts.get(number, 0) for number in range(len(cuts) + 1)])
+
+
+def _best_bin(positive: np.ndarray, histogram: Histogram, parameters: np.ndarray, highest_cut: float) -> float:
     """The share of unlabelled rows above a cut over the share of positives there, where its upper bound is lowest."""
-    cuts, others = np.sort(positive_scores), np.sort(unlabelled_scores)
-    positive_share = 1 - np.searchsorted(cuts, cuts) / len(cuts)
-    unlabelled_share = 1 - np.searchsorted(others, cuts) / len(others)
-    sampling_error = sum(math.sqrt(math.log(4 / _BOUND_FAILURE_CHANCE) / (2 * len(rows))) for rows in (cuts, others))
+    cuts, below = np.unique(np.sort(np.minimum(_margins(positive, parameters), highest_cut)), return_index=True)
+    counts = histogram(parameters, cuts)
+    positive_share = 1 - below / len(positive)
+    unlabelled_share = 1 - np.cumsum(counts)[:-1] / counts.sum()
+    sizes = len(positive), counts.sum()
+    sampling_error = sum(math.sqrt(math.log(4 / _BOUND_FAILURE_CHANCE) / (2 * size)) for size in sizes)
     best = np.argmin((unlabelled_share + sampling_error) / positive_share)
     return float(np.clip(unlabelled_share[best] / positive_share[best], *_PRIOR_RANGE))
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of good documents among the unlabelled ones.
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, histogram: Histogram | None = None) -> float:
+    """The share of good documents among all that `histogram` counts, by default the `unlabelled` ones.
 
     Above a high enough score there are only good documents, so the two samples' shares there differ by the
     prior. A model that tells the samples apart gives a first estimate. The classifier for that estimate gives
@@ -80,9 +103,10 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
         pull = _sigmoid(-positive @ parameters) @ positive / len(positive)
         return _sigmoid(unlabelled @ parameters) @ unlabelled / len(unlabelled) - pull
 
+    histogram = histogram or partial(_matrix_histogram, unlabelled)
     ranking = _descend(gradient, np.zeros(positive.shape[1]))
-    draft = minimize_risk(positive, unlabelled, _best_bin(positive @ ranking, unlabelled @ ranking))
-    return _best_bin(*(np.minimum(_sigmoid(rows @ draft), _SURELY_GOOD) for rows in (positive, unlabelled)))
+    draft = minimize_risk(positive, unlabelled, _best_bin(positive, histogram, ranking, math.inf))
+    return _best_bin(positive, histogram, draft, math.log(_SURELY_GOOD / (1 - _SURELY_GOOD)))
 
 
 def _logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,15 +138,21 @@ def minimize_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) ->
     return _descend(partial(gradient, _sigmoid_loss), start)
 
 
-def _sample_matrices(docs: DataFrame, trusted: DataFrame, limit: int, seed: int) -> list[np.ndarray]:
-    """The inputs, each ending in a constant 1, of at most `limit` trusted and as many unlabelled documents."""
+def _corpus_inputs(docs: DataFrame) -> DataFrame:
+    """The `inputs`, ending in a constant 1, of every `doc_id`."""
+    rows = docs.dropna(subset="doc_id").select("doc_id", F.array_append(_inputs(F.col("text")), 1.0).alias("inputs"))
+    return written(rows).groupBy("doc_id").agg(F.min("inputs").alias("inputs"))
+
+
+def _sample_matrices(corpus: DataFrame, trusted: DataFrame, limit: int, seed: int) -> list[np.ndarray]:
+    """The inputs of at most `limit` trusted and as many unlabelled documents."""
     positive, unlabelled = (
         sample_ids(ids.select("doc_id").dropna().distinct(), limit, seed=seed + side).withColumn("side", F.lit(side))
-        for side, ids in enumerate((trusted, docs))
+        for side, ids in enumerate((trusted, corpus))
     )
-    texts = with_texts(positive.union(unlabelled), docs)
-    rows = sorted(texts.groupBy("side", "doc_id").agg(F.min(_inputs(F.col("text"))).alias("inputs")).collect())
-    return [np.array([[*row.inputs, 1.0] for row in rows if row.side == side]) for side in range(2)]
+    sample = corpus.join(F.broadcast(positive.union(unlabelled)), "doc_id")
+    rows = sorted(sample.select("side", "doc_id", "inputs").collect())
+    return [np.array([row.inputs for row in rows if row.side == side]) for side in range(2)]
 
 
 def train_quality_model(
@@ -130,13 +160,15 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit on the `docs` whose `doc_id` is in `trusted` as positives, and on all `docs` as unlabelled text.
 
-    At most `max_examples` of each are used. The prior is estimated unless given. Only texts are inputs of a
-    score. Null ids take no part, and a repeated id counts once. Without positives every score is 0.5.
+    The weights are fitted on at most `max_examples` of each. The prior, unless given, is estimated from the scores
+    of all `docs`. Only texts are inputs of a score. Null ids take no part, and a repeated id counts once. Without
+    positives every score is 0.5.
     """
-    positive, unlabelled = _sample_matrices(docs, trusted, max_examples, seed)
+    corpus = _corpus_inputs(docs)
+    positive, unlabelled = _sample_matrices(corpus, trusted, max_examples, seed)
     if not len(positive):
         return QualityModel()
-    prior = estimate_prior(positive, unlabelled) if prior is None else prior
+    prior = estimate_prior(positive, unlabelled, partial(_corpus_histogram, corpus)) if prior is None else prior
     *weights, bias = minimize_risk(positive, unlabelled, prior).tolist()
     return QualityModel(tuple(weights), bias, prior)
 

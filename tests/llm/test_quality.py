@@ -101,6 +101,14 @@ def test_the_prior_and_the_boundary_are_recovered_from_a_mixture(prior):
     assert np.mean(points(1000, 0.2) @ parameters > 0) > 0.97 and np.mean(points(1000, 0.8) @ parameters < 0) > 0.95
 
 
+def test_the_prior_counts_the_documents_outside_the_fitted_sample(spark):
+    # Made-up junk. No sample of 100 can hold the good texts' share of 0.705.
+    texts = [(n, distinct_words(30) if n < 705 else "BUY NOW !!! $$$ " * 10) for n in range(1000)]
+    docs = documents(spark, [*texts, *texts[-50:], (None, "")])
+    model = train_quality_model(docs, docs.filter("doc_id < 200"), max_examples=100)
+    assert model.prior == pytest.approx(0.705)
+
+
 def test_without_positives_the_classifier_keeps_every_row(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, None)])
     assert_same_rows(keep_good(docs, train_quality_model(docs, docs.limit(0)), 0.3), docs)
