@@ -6,11 +6,13 @@
 import math
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from gradedesk.operators.key_filter import KeyFilter
 from gradedesk.session import shuffle_width
 from gradedesk.workspace import checkpointed
 
@@ -85,12 +87,13 @@ class Summary:
 
     Spark can't estimate the size of an aggregate and would shuffle the large table before it found
     out. A summary is broadcast only if it proves to be within the session's
-    `spark.sql.autoBroadcastJoinThreshold`, and joined through a shuffle if not.
+    `spark.sql.autoBroadcastJoinThreshold`, and joined through a shuffle if not. Where only its keys
+    matter, a `KeyFilter` then keeps most of the table out of that shuffle.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self.key = list(key)
-        measures = {"row_bytes": _total_bytes(rows.columns), "key_bytes": _total_bytes(key)}
+        measures = {"row_bytes": _total_bytes(rows.columns), "key_bytes": _total_bytes(key), "size": F.count("*")}
         if isinstance(rows.schema[key[0]].dataType, IntegralType):
             measures |= {"lowest": F.min(key[0]), "highest": F.max(key[0])}
         observation = Observation()
@@ -98,6 +101,7 @@ class Summary:
         measured, limit = observation.get, _broadcast_limit(rows.sparkSession)
         self._rows_are_small = measured["row_bytes"] <= limit
         self._keys_are_small = measured["key_bytes"] <= limit
+        self._size, self._limit = measured["size"], limit
         self._key_range = (measured["lowest"], measured["highest"]) if "lowest" in measured else None
 
     def attach_to(self, details: DataFrame, *, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -118,12 +122,22 @@ class Summary:
 
     def matching(self, table: DataFrame) -> DataFrame:
         """The rows of `table` whose key is in the summary."""
+        if self._filter:
+            return self._filter.matching(self._in_key_range(table))
         return self._in_key_range(table).join(self._keys(), self.key, "left_semi")
 
     def not_matching(self, table: DataFrame) -> DataFrame:
-        """The rows of `table` whose key isn't in the summary."""
+        """The rows of `table` whose key isn't in the summary. `table` may be read twice."""
+        if self._filter:
+            return self._filter.not_matching(table)
         return table.join(self._keys(), self.key, "left_anti")
 
+    @cached_property
+    def _filter(self) -> KeyFilter | None:
+        if self._keys_are_small or self._limit <= 0:
+            return None
+        return KeyFilter(self.rows.select(self.key), self._size, self._limit)
+
     def _in_key_range(self, table: DataFrame) -> DataFrame:
         """Unlike a join, this filter reaches the scan, which then skips the row groups of far-off ids."""
         return table.filter(F.col(self.key[0]).between(*self._key_range)) if self._key_range else table

@@ -14,7 +14,7 @@ from gradedesk.operators.scores import corrections, inserts, record_calls
 from gradedesk.operators.scores.record_calls import creates_record, method_is
 from gradedesk.plans.score_table import LAST_CREATED_ID, open_for_batch
 from gradedesk.schemas import SCORE_FIELDS
-from gradedesk.sources.net_changes import REMOVED, current_rows, rewrite
+from gradedesk.sources.net_changes import REMOVED, current_rows, current_view, rewrite
 from gradedesk.sources.stored_table import StoredTable
 from gradedesk.workspace import checkpointed
 
@@ -130,7 +130,7 @@ def take_calls(table: StoredTable, requests: DataFrame, store: Callable[[StoredT
     if tally.get["last_seq"] is None:
         return
 
-    last_id = inserts.largest_id(current_rows(table), table.mark(LAST_CREATED_ID))
+    last_id = inserts.largest_id(current_view(table), table.mark(LAST_CREATED_ID))
     stored = current_rows(table, record_calls.addressed_ids(calls))
     replayed = checkpointed(record_calls.replay(stored, calls, last_id).filter(F.col("outcome") != "found"))
     refused = replayed.filter(F.col("outcome").isin(*record_calls.REFUSALS))

@@ -11,7 +11,7 @@ from gradedesk.operators.scores.inserts import largest_id
 from gradedesk.operators.scores.selection import by_id
 from gradedesk.plans.score_table import open_score_table
 from gradedesk.schemas import SCORE_FIELDS, STUDENTS
-from gradedesk.sources.net_changes import REMOVED, current_rows, defer
+from gradedesk.sources.net_changes import REMOVED, current_view, defer
 
 
 def _with_values(record: DataFrame, *values: str | int | None) -> DataFrame:
@@ -27,7 +27,7 @@ def add_record(
     if None in values:
         raise ValueError("a new record needs all five fields")
     table = open_score_table(spark, location)
-    new_id = largest_id(current_rows(table)) + 1
+    new_id = largest_id(current_view(table)) + 1
     record = _with_values(spark.range(new_id, new_id + 1, numPartitions=1), *values)
     defer(table, record.withColumn(REMOVED, F.lit(False)))
     return record
@@ -45,7 +45,7 @@ def update_record(
 ) -> DataFrame:
     """Set the given fields of one record and return it; no rows if the id is unknown."""
     table = open_score_table(spark, location)
-    record = _with_values(by_id(current_rows(table), student_id), lastname, firstname, faculty, course, score)
+    record = _with_values(by_id(current_view(table), student_id), lastname, firstname, faculty, course, score)
     defer(table, record.withColumn(REMOVED, F.lit(False)))
     return record
 
@@ -53,6 +53,6 @@ def update_record(
 def remove_record(spark: SparkSession, location: str, student_id: int) -> DataFrame:
     """Delete one record and return whether it existed."""
     table = open_score_table(spark, location)
-    record = by_id(current_rows(table), student_id)
+    record = by_id(current_view(table), student_id)
     defer(table, record.withColumn(REMOVED, F.lit(True)))
     return record.agg(F.lit(student_id).cast("long").alias("student_id"), (F.count("*") > 0).alias("deleted"))

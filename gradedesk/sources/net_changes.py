@@ -17,8 +17,8 @@ def _surviving(changes: DataFrame) -> DataFrame:
     return changes.filter(~F.col(REMOVED)).drop(REMOVED) if REMOVED in changes.columns else changes
 
 
-def current_rows(table: StoredTable, among: Summary | None = None) -> DataFrame:
-    """The table's rows as a stream's changes leave them; a plain scan if there are none.
+def current_view(table: StoredTable, among: Summary | None = None) -> DataFrame:
+    """Like `current_rows`, for a few rows or columns. Nothing is computed before the caller has chosen them.
 
     Both sides are first narrowed to the keys of `among`, so a small batch never makes either shuffle.
     """
@@ -29,6 +29,17 @@ def current_rows(table: StoredTable, among: Summary | None = None) -> DataFrame:
     return narrowed(table.read()).join(changes, table.key, "left_anti").unionByName(_surviving(changes))
 
 
+def current_rows(table: StoredTable, among: Summary | None = None) -> DataFrame:
+    """The table's rows, or those with the keys of `among`, as a stream's changes leave them.
+
+    This is a plain scan if there are none. Otherwise only the rows that may have changed are shuffled.
+    """
+    if among or not table.has_log(NET_CHANGES):
+        return current_view(table, among)
+    changes = table.read_log(NET_CHANGES)
+    return Summary(changes.select(table.key), table.key).not_matching(table.read()).unionByName(_surviving(changes))
+
+
 def defer(table: StoredTable, changes: DataFrame) -> None:
     """Fold a stream's `changes` into the net changes. The table's rows aren't touched."""
     if table.has_log(NET_CHANGES):

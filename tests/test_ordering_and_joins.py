@@ -92,3 +92,15 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
         groups[component].append(node)
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, brute_force.components(edges)))
     assert all(component in nodes for component, nodes in groups.items())
+
+
+@pytest.mark.parametrize("limit", ["8", "2k"])
+@pytest.mark.parametrize("key", [["key"], ["text", "key"]])
+def test_keys_too_many_to_broadcast_match_exactly_however_full_their_filter_is(spark, limit, key):
+    values = [None, *range(-1500, 1500), 3, 3, 4, 4]
+    table = frame(spark, [(n, v, f"{v}") for n, v in enumerate([*values, 2**62])], "n long, key long, text string")
+    keys = frame(spark, [(v, f"{v}") for v in values if not v or v % 3 == 0], "key int, text string").select(key)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        summary = Summary(keys, key)
+        assert_same_rows(summary.matching(table), table.join(keys, key, "left_semi"))
+        assert_same_rows(summary.not_matching(table), table.join(keys, key, "left_anti"))

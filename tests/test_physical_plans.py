@@ -10,13 +10,25 @@ from gradedesk.operators.scores import uploads
 from gradedesk.plans import score_edits, score_table
 from gradedesk.queries.catalog import QUERIES
 from gradedesk.queries.scores.inputs import scratch_score_table
+from gradedesk.queries.sql import duckdb_sql
 from gradedesk.schemas import STUDENT_REQUESTS
 from gradedesk.session import settings
 from gradedesk.sources.csv_uploads import read_uploads
 from gradedesk.sources.net_changes import defer
 from gradedesk.sources.tables import read_table
 from tests.awkward_data import HEADER, NOW
-from tests.support import frame, physical_plan, read_rows, shuffled_rows, write_files
+from tests.support import (
+    assert_same_rows,
+    frame,
+    physical_plan,
+    read_rows,
+    run_sql,
+    shuffled_rows,
+    write_data_folder,
+    write_files,
+)
+
+MANY_ROWS = 10_000
 
 
 @pytest.fixture(autouse=True)
@@ -94,3 +106,25 @@ def test_ordered_work_never_gathers_in_one_task_or_pairs_all_rows(spark, awkward
 @pytest.mark.parametrize("name", ["frequent_subscribers_approx", "report_delay_quantiles_approx"])
 def test_sketches_leave_the_scan_at_its_full_width(spark, sample_dir, name):
     assert "Coalesce" not in physical_plan(QUERIES[name](spark, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory):
+    """Made-up records, of which made-up calls patch or delete every tenth, in no order."""
+    students = [(key, f"Ф{key}", "И", "Ф", "К", key % 101) for key in range(1, MANY_ROWS + 1)]
+    kinds = [("PUT", '{"score": 1}'), ("DELETE", None), ("PUT", '{"course": "Л"}')]
+    chosen = [(seq, *kinds[seq % 3], seq * 7910 % MANY_ROWS) for seq in range(MANY_ROWS // 10)]
+    calls = [(seq, NOW, method, key, body) for seq, method, body, key in chosen]
+    return write_data_folder(tmp_path_factory.mktemp("busy"), students=students, student_requests=calls)
+
+
+def assert_table_stays_in_place(spark, data_dir, name):
+    results = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        counts = shuffled_rows(lambda: results.append(QUERIES[name](spark, data_dir)) or results[0])
+    assert 0 < max(counts) < MANY_ROWS / 2
+    assert_same_rows(results[0], run_sql(data_dir, duckdb_sql(name))[1])
+
+
+def test_streamed_calls_on_too_many_ids_to_broadcast_leave_the_table_unshuffled(spark, busy_dir):
+    assert_table_stays_in_place(spark, busy_dir, "students_service_stream")
