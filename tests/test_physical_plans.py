@@ -132,3 +132,7 @@ def test_streamed_calls_on_too_many_ids_to_broadcast_leave_the_table_unshuffled(
 
 def test_a_cycle_with_too_many_ids_to_broadcast_leaves_the_table_unshuffled(spark, busy_dir):
     assert_table_stays_in_place(spark, busy_dir, "students_service_end_to_end")
+
+
+def test_a_merge_of_too_many_ids_to_broadcast_leaves_the_table_unshuffled(spark, busy_dir):
+    assert_table_stays_in_place(spark, busy_dir, "students_service_merge")
