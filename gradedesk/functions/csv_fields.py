@@ -15,9 +15,14 @@ _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
 _OPEN_AT_END = rf'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
+def _may_open_quote(line: Column) -> Column:
+    """A search of the bytes, which spares most lines the decoding that a pattern needs."""
+    return line.startswith('"') | line.contains(',"')
+
+
 def leaves_quote_open(line: Column) -> Column:
     """Whether a line that starts a record ends inside a quoted field."""
-    return line.contains('"') & line.rlike(rf"\A{_OPEN_AT_END}")
+    return _may_open_quote(line) & line.rlike(rf"\A{_OPEN_AT_END}")
 
 
 def is_well_quoted(record: Column) -> Column:
@@ -32,22 +37,25 @@ def has_single_quote_mark(line: Column) -> Column:
 
 def closes_quote(line: Column) -> Column:
     """Whether a line that starts inside a quoted field ends that field, with a quote before a comma or its own end."""
-    return line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,|\r?\z)')
+    may_close = line.contains('",') | line.endswith('"') | line.endswith('"\r')
+    return may_close & line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,|\r?\z)')
 
 
 def reopens_quote(line: Column) -> Column:
     """Whether such a line goes on to end inside another quoted field."""
-    return line.rlike(rf'\A{_INSIDE_QUOTES}",{_OPEN_AT_END}')
+    return _may_open_quote(line) & line.rlike(rf'\A{_INSIDE_QUOTES}",{_OPEN_AT_END}')
 
 
-def csv_record(texts: Column) -> Column:
-    """An array of texts as one record, with quotes where they are needed."""
+def csv_field(text: Column) -> Column:
+    """A text as one field, with quotes if they are needed. Null gives an empty field."""
+    escaped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = text.contains(",") | text.contains("\n") | text.contains('"') | text.contains("\r")
+    return F.when(needs_quotes, escaped).otherwise(F.coalesce(text, F.lit("")))
 
-    def quoted(text: Column) -> Column:
-        escaped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike(r'[",\r\n]'), escaped).otherwise(text)
 
-    return F.array_join(F.transform(texts, quoted), ",", "")
+def csv_record(texts: Column) -> Column:
+    """An array of texts as one record, with quotes where they are needed."""
+    return F.array_join(F.transform(texts, csv_field), ",")
 
 
 def raw_fields(line: Column) -> Column:
@@ -60,7 +68,9 @@ def unquote(field: Column) -> Column:
     """The text of a raw field. Anything after the closing quote is kept as it stands."""
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    between = F.substring(field.cast("binary"), 2, F.octet_length(field) - 2).cast("string")
+    text = F.when(field.endswith('"') & ~between.contains('"'), between).otherwise(F.concat(inside, after))
+    return F.when(field.startswith('"'), text).otherwise(field)
 
 
 def field_texts(line: Column) -> Column:

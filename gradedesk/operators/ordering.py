@@ -10,7 +10,7 @@ The input is read more than once, so checkpoint it if it is costly. Key columns
 booleans or strings; nulls sort first.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from gradedesk.operators.columns import array_literal, with_column_once
-from gradedesk.session import tasks_for
+from gradedesk.session import tasks_for, tasks_to_hold
 
 _SLICE = "_slice"
 _SAMPLES_PER_SLICE = 60
 
 
-def _choose_cuts(keys: DataFrame) -> list[Row]:
-    """Distinct, ascending keys that divide the rows evenly into at most one slice per shuffle partition."""
+def _choose_cuts(keys: DataFrame, tasks: Callable[[DataFrame, int], int]) -> list[Row]:
+    """Distinct, ascending keys that divide the rows evenly into at most one slice for each of their `tasks`."""
     size = keys.count()
-    slices = tasks_for(keys, size)
+    slices = tasks(keys, size)
     if slices == 1:
         return []
     sample = keys.sample(min(1.0, _SAMPLES_PER_SLICE * slices / size), seed=0).collect()
@@ -38,9 +38,9 @@ def _choose_cuts(keys: DataFrame) -> list[Row]:
 class _Slices:
     """Consecutive key ranges of a DataFrame. Slice n ends just before `cuts[n]`."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], tasks: Callable[[DataFrame, int], int] = tasks_for):
         key_rows = rows.select(*keys)
-        cuts = _choose_cuts(key_rows)
+        cuts = _choose_cuts(key_rows, tasks)
         self.count = len(cuts) + 1
         self.cuts = array_literal([cut.asDict() for cut in cuts], key_rows.schema)
         # A binary search for each row's slice, unrolled so that it stays in generated code.
@@ -61,6 +61,11 @@ class _Slices:
         return list(accumulate((totals.get(index, 0) for index in range(self.count - 1)), initial=0))
 
 
+def in_ranges(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Partition `rows` into ranges of `order` that a task can sort in memory, numbered in the new column `name`."""
+    return _Slices(rows, order, tasks_to_hold).distributed().withColumnRenamed(_SLICE, name)
+
+
 def numbered(
     rows: DataFrame, name: str, order: Sequence[str], *, first: int = 1, weight: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ record's place in its file. That saves searching for the header and sorting the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradedesk.functions.csv_fields import column_index, csv_record, field_texts, raw_fields, unquote
+from gradedesk.functions.csv_fields import column_index, csv_field, field_texts, raw_fields, unquote
 from gradedesk.functions.errors import first_code
 from gradedesk.functions.score_rules import csv_score, first_bounds_code
 from gradedesk.operators.joins import Summary
@@ -92,7 +92,7 @@ def with_unread_files(receipts: DataFrame, listing: DataFrame) -> DataFrame:
 def faculty_files(students: DataFrame) -> DataFrame:
     """The lines of one CSV file per faculty, in id order after a header. A file's id is the lowest id in it."""
     files = Summary(students.groupBy("faculty").agg(F.min("id").alias("file_id")), ["faculty"])
-    record = csv_record(F.array(*(F.col(field).cast("string") for field in SCORE_FIELDS)))
+    record = F.concat_ws(",", *(csv_field(F.col(field).cast("string")) for field in SCORE_FIELDS))
     records = files.attach_to(students, spread_by=["id"]).select("file_id", F.col("id").alias("line_no"), record)
     # A null line number sorts before every id.
     headers = files.rows.select("file_id", F.lit(None), F.lit(",".join(CSV_COLUMNS.values())))

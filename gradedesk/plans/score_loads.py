@@ -37,7 +37,7 @@ def load_whole_files(
         receipts = uploads.with_unread_files(receipts, listing)
     with table.one_commit():
         if trace_lines:
-            table.log(LINE_ORIGINS, _for_log(new).select(schemas.LINE_ORIGINS.names))
+            table.log(LINE_ORIGINS, _for_log(new).select(schemas.LINE_ORIGINS.names), regroup=False)
         table.append(new.select(schemas.STUDENTS.names))
         return table.log(LOAD_RECEIPTS, _for_log(receipts))
 

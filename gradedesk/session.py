@@ -1,5 +1,6 @@
 """Building a Spark session, and reading the settings by which the jobs size their work."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -7,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _FEWEST_ROWS_PER_TASK = 25_000
+_USUAL_ROWS_PER_TASK = 250_000
+_MOST_ROWS_PER_TASK = 1_000_000
+# Into more partitions than this, Spark by default buffers and sorts all that a task shuffles.
+_WIDEST_UNBUFFERED_SHUFFLE = 200
 _SETTINGS = {
     # Jobs checkpoint intermediate results; a long-running stream would otherwise keep them all.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -53,3 +58,9 @@ def tasks_for(rows: DataFrame, row_count: int) -> int:
     """How many tasks should share that many rows: the shuffle width, or fewer if each would get too little."""
     useful = row_count // _FEWEST_ROWS_PER_TASK if merges_small_partitions(rows) else row_count
     return max(1, min(shuffle_width(rows), useful))
+
+
+def tasks_to_hold(rows: DataFrame, row_count: int) -> int:
+    """Like `tasks_for`, but beyond the shuffle width if needed, so that each task can keep its rows in memory."""
+    usual = min(math.ceil(row_count / _USUAL_ROWS_PER_TASK), _WIDEST_UNBUFFERED_SHUFFLE)
+    return max(tasks_for(rows, row_count), usual, math.ceil(row_count / _MOST_ROWS_PER_TASK))

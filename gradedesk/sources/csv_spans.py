@@ -3,8 +3,18 @@
 A line starts either inside or outside quotes. Most lines pass that state on. The others either flip it, or end in
 the same state whichever way they start. So a line's state follows from the last line of the second kind and the
 number of flips since, and both are running values.
+
+The task that reads a block therefore knows the state everywhere but at the block's edges, and joins the records in
+between. It leaves *pieces*, which are such records or single lines, in *stretches*. A stretch is either one
+*unsettled* line, whose quotes can't be read without its neighbours, or a run of pieces that passes the state on.
+Only one row per stretch is then put in order across the blocks.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +24,91 @@ from gradedesk.operators.ordering import numbered, with_preceding
 from gradedesk.workspace import checkpointed
 
 _LINE = ["file_id", "line_no"]
+_BYTES_JOINED_AT_ONCE = 32 * 1024**2
+_PIECES = """
+    stretch long, serial long, place long, unsettled boolean, line_text binary,
+    summary struct<path: string, block: long, lines: long, records: long, opens: boolean>
+"""
+
+
+def _classified(scanned: DataFrame) -> DataFrame:
+    """The lines as bytes, with a `serial` that rises by one within a block, and with what their quotes do."""
+    text, opens, closes = F.col("line_text"), F.col("opens"), F.col("closes")
+    return scanned.withColumns({"opens": leaves_quote_open(text), "closes": closes_quote(text)}).withColumns(
+        {
+            "serial": F.monotonically_increasing_id(),
+            "turns": opens | closes | has_single_quote_mark(text),
+            "stays_open": F.when(closes, reopens_quote(text)).otherwise(opens),
+            "filled": ~text.isin("", "\r"),
+            "line_text": text.cast("binary"),
+        }
+    )
+
+
+def join_within_blocks(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pieces and stretches of the unshuffled `scanned(path, block, line_text)`.
+
+    A piece has the `serial` of its first line and, unless it is empty, its `place` among those of its `stretch`.
+    A stretch is named by its first serial. It tells its `lines`, its `records` and whether any `opens` a quote.
+    """
+
+    # These functions are nested so that they reach executors on which the library isn't installed.
+    def pieces_of(lines: pa.RecordBatch) -> pa.RecordBatch:
+        names = "serial", "turns", "opens", "closes", "stays_open", "filled"
+        serial, turns, opens, closes, stays_open, filled = (np.asarray(lines[name]) for name in names)
+        at = np.arange(len(lines))
+        anchor = np.maximum.accumulate(np.where(turns & (opens == stays_open), at, -1))
+        flips = np.logical_xor.accumulate(opens & ~stays_open)
+        ends_inside = opens[anchor] ^ flips[anchor] ^ flips
+        ends_outside = np.flatnonzero((anchor >= 0) & ~ends_inside)
+        settled = (at > ends_outside.min(initial=len(at))) & (at <= ends_outside.max(initial=-1))
+        next_turn_closes = np.append(closes[turns], False)[np.cumsum(turns) - turns]
+        starts = np.flatnonzero(~(settled & np.roll(ends_inside, 1) & next_turn_closes))
+        texts = pa.ListArray.from_arrays(np.append(starts, len(at)), lines["line_text"])
+
+        unsettled = turns & ~settled
+        # The first line may be a header, so it is a stretch of its own.
+        is_head = unsettled | np.roll(unsettled, 1) | (at < 2)
+        heads, stretch = np.flatnonzero(is_head), np.cumsum(is_head)[starts] - 1
+        records = np.bincount(stretch[filled[starts]], minlength=len(heads))
+        place = np.cumsum(filled[starts]) - 1 - (np.cumsum(records) - records)[stretch]
+        summaries = {
+            "path": lines["path"].take(heads),
+            "block": lines["block"].take(heads),
+            "lines": np.diff(heads, append=len(at)),
+            "records": records,
+            "opens": np.logical_or.reduceat(opens, heads),
+        }
+        return pa.record_batch(
+            {
+                "stretch": serial[heads][stretch],
+                "serial": serial[starts],
+                "place": pa.array(place, mask=~filled[starts]),
+                "unsettled": unsettled[starts],
+                "line_text": pc.binary_join(texts, pa.scalar(b"\n", texts.type.value_type)),
+                "summary": pa.record_batch(summaries).to_struct_array().take(pa.array(stretch, mask=~is_head[starts])),
+            }
+        )
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_block, held_bytes = [], None, 0
+        for batch in batches:
+            ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in ("path", "block")))
+            for start, end in zip([0, *ends], ends):
+                block = batch["path"][start].as_py(), batch["block"][start].as_py()
+                if held and (block != held_block or held_bytes >= _BYTES_JOINED_AT_ONCE):
+                    yield pieces_of(pa.concat_batches(held))
+                    held, held_bytes = [], 0
+                held.append(batch[start:end])
+                held_block, held_bytes = block, held_bytes + held[-1].nbytes
+        if held:
+            yield pieces_of(pa.concat_batches(held))
+
+    pieces = _classified(scanned).mapInArrow(join, _PIECES).withColumn("line_text", F.col("line_text").cast("string"))
+    pieces = checkpointed(pieces)
+    quotes = F.when(F.col("unsettled"), F.col("line_text")).otherwise("").alias("line_text")
+    stretches = pieces.filter(F.isnotnull("summary")).select("stretch", "unsettled", quotes, "summary.*")
+    return pieces.drop("summary", "unsettled"), checkpointed(stretches)
 
 
 def _continuations(lines: DataFrame) -> DataFrame:
@@ -37,17 +132,39 @@ def _continuations(lines: DataFrame) -> DataFrame:
     )
 
 
-def join_spanning_lines(lines: DataFrame) -> DataFrame:
-    """`lines`, which still have their carriage returns, as whole records, without the empty lines between those.
+def _placed(stretches: DataFrame) -> DataFrame:
+    """Add whether each stretch `continues` a record, and the number of that record or else of its own first."""
+    stretches = stretches.withColumn("line_no", F.col("stretch") + F.col("line_shift"))
+    marked = stretches.join(_continuations(stretches).withColumn("continues", F.lit(True)), _LINE, "left")
+    marked = marked.fillna(False, ["continues"]).drop("path", "line_text")
+    is_header = F.col("line_no") == 1
+    started = F.when(F.col("continues"), 0).when(is_header & F.col("spans"), 1).otherwise(F.col("records"))
+    counted = numbered(checkpointed(marked.withColumn("records", started)), "earlier", _LINE, weight="records")
+    counted = checkpointed(counted)
+    headers = Summary(counted.filter(is_header).select("file_id", F.col("earlier").alias("header")), ["file_id"])
+    first_record = F.col("earlier") - F.col("header") - F.col("continues").cast("int")
+    return headers.attach_to(counted, spread_by=["line_no"]).withColumn("first_record", first_record)
+
 
-    A record has the `line_no` of its first line, and a `record_no` that counts from 0 for the header.
+def join_across_blocks(pieces: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The `pieces`, which still have their carriage returns, as whole records.
+
+    `stretches` must also tell their `file_id`, the `line_shift` from serials to line numbers, and whether anything
+    in their file `spans` lines. Such a file loses the empty lines between its records. A record has the `line_no`
+    of its first line, and a `record_no` that counts from 0 for the header.
     """
-    marked = lines.drop("record_no").join(_continuations(lines).withColumn("starts", F.lit(0)), _LINE, "left")
-    kept = marked.filter(F.isnotnull("starts") | (F.col("line_no") == 1) | ~F.col("line_text").isin("", "\r"))
-    placed = numbered(checkpointed(kept.fillna(1, ["starts"])), "earlier", _LINE, weight="starts")
+
+    def pieces_in(chosen: DataFrame) -> DataFrame:
+        places = Summary(chosen.select("stretch", "file_id", "line_shift", "first_record", "spans"), ["stretch"])
+        attached = places.attach_to(pieces, spread_by=["serial"])
+        return attached.withColumn("line_no", F.col("serial") + F.col("line_shift"))
+
+    placed, is_partial = _placed(stretches), F.col("unsettled") | F.col("continues")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
-    by_record = placed.groupBy("file_id", (F.col("earlier") + F.col("starts")).alias("serial"))
-    records = checkpointed(by_record.agg(F.min("line_no").alias("line_no"), text.alias("line_text")))
-    headers = Summary(records.filter("line_no = 1").select("file_id", F.col("serial").alias("header")), ["file_id"])
-    record_no = (F.col("serial") - F.col("header")).alias("record_no")
-    return headers.attach_to(records, spread_by=["line_no"]).select(*_LINE, record_no, "line_text")
+    by_record = pieces_in(placed.filter(is_partial)).groupBy("file_id", F.col("first_record").alias("record_no"))
+    joined = checkpointed(by_record.agg(F.min("line_no").alias("line_no"), text.alias("line_text")))
+
+    record_no = F.when(F.col("spans") & (F.col("line_no") == 1), 0).otherwise(F.col("first_record") + F.col("place"))
+    whole = pieces_in(placed.filter(~is_partial)).withColumn("record_no", record_no)
+    kept = whole.filter(F.isnotnull("record_no") | ~F.col("spans"))
+    return kept.select(*_LINE, "record_no", "line_text").unionByName(joined)

@@ -4,13 +4,13 @@ An upload is a file, or a folder called `upload=<name>` whose parts, in name ord
 Its `file_id` is its path below the folder, so uploads load in the order of their names.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradedesk.functions.csv_fields import csv_record, field_texts, is_well_quoted, leaves_quote_open
 from gradedesk.operators.joins import Summary
-from gradedesk.session import shuffle_width
-from gradedesk.sources.csv_spans import join_spanning_lines
+from gradedesk.operators.ordering import in_ranges
+from gradedesk.sources.csv_spans import join_across_blocks, join_within_blocks
 from gradedesk.sources.files import Folder
 from gradedesk.sources.landing import decoded_path, landing_reader, text_rows
 from gradedesk.workspace import checkpointed
@@ -57,35 +57,47 @@ def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
-def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
-    """Give the unshuffled rows of `scan_text` their `file_id`, `line_no` and `record_no`.
+def _in_earlier_blocks(amount: Column, file_id: Column) -> Column:
+    """The sum of a block's `amount` over the blocks before it in its file."""
+    return F.sum(amount).over(Window.partitionBy(file_id).orderBy(F.length("path"), "path", "block")) - amount
 
-    `line_no` counts a file's lines from 1, and `record_no` its non-empty ones from 0. Large files
-    are read in many blocks at once. A line's number is its place in its block plus the sizes of the
-    blocks before it, so lines are sorted only in files where a quoted field may span several.
-    """
-    quotes, is_open = Observation(), leaves_quote_open(F.col("line_text"))
-    lines = checkpointed(_with_serials(scanned).observe(quotes, F.count_if(is_open).alias("open")))
-    file_id = _file_id(F.col("path"), Folder(lines.sparkSession, folder))
-    in_file = Window.partitionBy(file_id).orderBy(F.length("path"), "path", "block")
 
+def _number_plain_lines(scanned: DataFrame, file_id: Column) -> DataFrame:
     def shift(serial: str) -> Column:
-        return F.sum(F.count(serial)).over(in_file) - F.count(serial) - F.min(serial)
+        return _in_earlier_blocks(F.count(serial), file_id) - F.min(serial)
 
+    lines = checkpointed(_with_serials(scanned))
     blocks = lines.groupBy(_BLOCK).agg(
         file_id.alias("file_id"), (shift("line_no") + 1).alias("line_shift"), shift("record_no").alias("record_shift")
     )
-    counted = Summary(blocks, _BLOCK).attach_to(lines, spread_by=["line_no"]).select(
+    return Summary(blocks, _BLOCK).attach_to(lines, spread_by=["line_no"]).select(
         "file_id",
         (F.col("line_no") + F.col("line_shift")).alias("line_no"),
         (F.col("record_no") + F.col("record_shift")).alias("record_no"),
         "line_text",
     )
-    if quotes.get["open"]:
-        files = Summary(counted.filter(is_open).select("file_id", F.lit(True).alias("spans")).distinct(), ["file_id"])
-        marked = files.attach_to(counted, spread_by=["line_no"], how="left")
-        joined = join_spanning_lines(marked.filter("spans").drop("spans"))
-        counted = marked.filter(F.isnull("spans")).drop("spans").unionByName(joined)
+
+
+def _number_spanning_lines(scanned: DataFrame, file_id: Column) -> DataFrame:
+    pieces, stretches = join_within_blocks(scanned)
+    blocks = stretches.groupBy(_BLOCK).agg(
+        file_id.alias("file_id"),
+        (_in_earlier_blocks(F.sum("lines"), file_id) - F.min("stretch") + 1).alias("line_shift"),
+        F.max(F.max("opens")).over(Window.partitionBy(file_id)).alias("spans"),
+    )
+    return join_across_blocks(pieces, Summary(blocks, _BLOCK).attach_to(stretches, spread_by=["stretch"]))
+
+
+def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
+    """Give the unshuffled rows of `scan_text` their `file_id`, `line_no` and `record_no`.
+
+    `line_no` counts a file's lines from 1, and `record_no` its non-empty ones from 0. Large files
+    are read in many blocks at once. A line's number is its place in its block plus the sizes of the
+    blocks before it, so lines are shuffled only where a quoted field may cross the edge of a block.
+    """
+    is_plain = scanned.filter(leaves_quote_open(F.col("line_text"))).isEmpty()
+    number = _number_plain_lines if is_plain else _number_spanning_lines
+    counted = number(scanned, _file_id(F.col("path"), Folder(scanned.sparkSession, folder)))
     return counted.withColumn("line_text", _without_carriage_return(F.col("line_text")))
 
 
@@ -118,10 +130,9 @@ def written_file_id(path: Column) -> Column:
 def _keep_leading_marks(parts: DataFrame) -> DataFrame:
     """Readers drop a byte-order mark at the start of every part, so one that belongs to the text is doubled."""
     text = F.col("line_text")
-    fixed = checkpointed(parts.withColumn("part", F.spark_partition_id())).repartitionById(shuffle_width(parts), "part")
-    is_first = F.row_number().over(Window.partitionBy("part", "file_id").orderBy("line_no")) == 1
+    is_first = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_no")) == 1
     doubled = F.when(is_first & text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), text))
-    return fixed.withColumn("line_text", doubled.otherwise(text))
+    return parts.withColumn("line_text", doubled.otherwise(text))
 
 
 def write_uploads(lines: DataFrame, folder: str, *partition_by: str) -> None:
@@ -131,12 +142,10 @@ def write_uploads(lines: DataFrame, folder: str, *partition_by: str) -> None:
     a reader would cut short or run on, for a bare line feed or an unclosed quote, is quoted anew.
     """
     text = F.col("line_text")
-    parts = lines.repartitionByRange("file_id", "line_no")
+    parts = in_ranges(lines, "part", ["file_id", "line_no"])
     ambiguous = (text.contains("\n") | leaves_quote_open(text)) & ~is_well_quoted(text)
     requoted = F.when(ambiguous, F.nullif(csv_record(field_texts(text)), F.lit("")))
     parts = parts.withColumn("line_text", F.coalesce(requoted.otherwise(text), F.lit('""')))
-    if not lines.filter(text.contains(_BYTE_ORDER_MARK)).isEmpty():
-        parts = _keep_leading_marks(parts)
-    named = parts.withColumn("upload", _upload_name(F.col("file_id")))
+    named = _keep_leading_marks(parts).withColumn("upload", _upload_name(F.col("file_id")))
     files = named.sortWithinPartitions(*partition_by, "upload", "line_no").select(*partition_by, "upload", "line_text")
     files.write.option("maxRecordsPerFile", 0).partitionBy(*partition_by, "upload").text(folder, lineSep="\r\n")

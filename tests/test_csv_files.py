@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 
 import pytest
 
@@ -10,9 +11,10 @@ from gradedesk.plans import score_loads
 from gradedesk.plans.score_table import read_scores
 from gradedesk.schemas import SCORE_CSV_LINES, STUDENTS
 from gradedesk.session import SHUFFLE_PARTITIONS, settings
+from gradedesk.sources import csv_spans
 from gradedesk.sources.csv_uploads import read_uploads, scan_text, write_uploads
 from tests.awkward_data import HEADER
-from tests.support import assert_same_rows, frame, write_files
+from tests.support import assert_same_rows, frame, shuffled_rows, write_files
 
 
 def awkward_records(count):
@@ -38,6 +40,46 @@ def test_quoted_line_ends_load_from_a_file_that_is_read_in_many_blocks(spark, tm
     assert_same_rows(read_scores(spark, location), expected)
 
 
+def test_records_that_span_lines_are_shuffled_only_at_the_edges_of_blocks(spark, tmp_path):
+    records = [HEADER, *(f'А,а,Ф,"К\n\nк {score}",{score}' for score in range(3000))]
+    folder, found = write_files(tmp_path / "uploads", {"a.csv": "\r\n".join(records)}), []
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        counts = shuffled_rows(lambda: found.append(read_uploads(spark, folder)) or found[0])
+    assert max(counts) < 100
+    assert_same_rows(found[0].select("record_no", "line_text"), enumerate(records))
+
+
+def records_in_turn(lines):
+    """The line number, record number and text of each record, found by reading one line after the other."""
+    inside = r'(?:[^"]|"")*+'
+    opening = rf'(?:(?:"{inside}"|(?!"))[^,]*+,)*+"{inside}'
+    records, open_at = [], None
+    for line_no, line in enumerate(lines, 1):
+        records.append((line_no, line))
+        if open_at is not None and re.match(rf'{inside}"(,|\r?\Z)', line):
+            records[open_at:] = [(records[open_at][0], "\n".join(text for _, text in records[open_at:]))]
+            open_at = open_at if re.fullmatch(rf'{inside}",{opening}', line) else None
+        elif not re.fullmatch(inside, line):
+            open_at = len(records) - 1 if re.fullmatch(opening, line) else None
+    kept = [(line_no, text.removesuffix("\r")) for line_no, text in records if line_no == 1 or text not in ("", "\r")]
+    return [(line_no, record_no, text) for record_no, (line_no, text) in enumerate(kept)]
+
+
+@pytest.mark.parametrize("block_bytes", ["300", "1m"])
+def test_stray_quotes_read_alike_wherever_blocks_and_batches_end(spark, tmp_path, monkeypatch, block_bytes):
+    # Deliberately corrupted lines, made up for the test.
+    rng, marks = random.Random(0), ["я", '"', ',"', '",', '""', ",", "\r"]
+    files = {f"{n}.csv": ["".join(rng.choices(marks, k=rng.randrange(4))) for _ in range(400)] for n in range(4)}
+    files |= {"flips.csv": ["", *'"' * 301], "long.csv": ['a,"b', *["я", ""] * 300, 'c",d', *["я", ""] * 300]}
+    texts = {name: "\n".join(lines) + "\n" for name, lines in files.items()} | {"plain.csv": "a\n\nb\n"}
+    expected = [(name, *record) for name, lines in files.items() for record in records_in_turn(lines)]
+    expected += [("plain.csv", 1, 0, "a"), ("plain.csv", 2, None, ""), ("plain.csv", 3, 1, "b")]
+    monkeypatch.setattr(csv_spans, "_BYTES_JOINED_AT_ONCE", 4000)
+    cuts = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, cuts):
+        assert_same_rows(read_uploads(spark, write_files(tmp_path / "uploads", texts)), expected)
+
+
 def test_a_quote_that_is_never_closed_ends_with_its_line(spark, tmp_path):
     lines = [HEADER, 'А,а,Ф,К,"1', "Б,б,Ф,К,2", '"В",в,Ф,"К', 'к",3', 'Г,г,Ф,К,"4', "Д,д,Ф,К,5"]
     found = read_uploads(spark, write_files(tmp_path / "uploads", {"a.csv": "\n".join(lines)}))
