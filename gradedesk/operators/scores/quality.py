@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gradedesk.functions.labels import folded
 from gradedesk.functions.score_rules import bounds_code, first_bounds_code, measured
+from gradedesk.operators.grouping import aggregate_in_parts
 from gradedesk.operators.scores.selection import DEFAULT_PAGE_SIZE, with_position
 from gradedesk.schemas import SCORE_FIELDS
 
@@ -21,9 +22,8 @@ def audit(students: DataFrame) -> DataFrame:
 
 def duplicate_records(students: DataFrame) -> DataFrame:
     """Groups of records that are equal in everything but id."""
-    groups = students.groupBy(*SCORE_FIELDS).agg(
-        F.count("*").alias("copies"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
-    )
+    measures = F.count("*").alias("copies"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    groups = aggregate_in_parts(students, SCORE_FIELDS, lambda part: part.groupBy(*SCORE_FIELDS).agg(*measures))
     return groups.filter(F.col("copies") > 1)
 
 
