@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gradedesk.functions.averages import mean_score
 from gradedesk.functions.score_rules import LOW_SCORE, in_bounds
 from gradedesk.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch, sketch_shard
+from gradedesk.operators.grouping import aggregate_in_parts
 from gradedesk.operators.joins import Summary
 from gradedesk.schemas import PERSON
 from gradedesk.workspace import checkpointed
@@ -13,12 +14,15 @@ from gradedesk.workspace import checkpointed
 
 def transcripts(students: DataFrame) -> DataFrame:
     """Per person: rows, courses, retakes, mean, and the courses whose latest score is still low."""
+    return aggregate_in_parts(students, PERSON, _transcripts)
+
+
+def _transcripts(students: DataFrame) -> DataFrame:
     courses = students.groupBy(*PERSON, "course").agg(
         F.count("*").alias("attempts"), F.sum("score").alias("total"), F.max_by("score", "id").alias("latest")
     )
     marked = courses.withColumn("failing", F.when(F.col("latest") < LOW_SCORE, F.col("course")))
-    # A person's courses are scattered by now, so collecting lists before the shuffle would only add a sort.
-    return marked.repartition(*PERSON).groupBy(*PERSON).agg(
+    return marked.groupBy(*PERSON).agg(
         F.sum("attempts").alias("score_rows"),
         F.count("*").alias("course_count"),
         F.count_if(F.col("attempts") > 1).alias("retaken_courses"),

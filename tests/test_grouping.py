@@ -32,3 +32,7 @@ def assert_bounded_tasks(spark, monkeypatch, data_dir, name):
 
 def test_duplicates_are_counted_in_more_tasks_as_the_table_grows(spark, monkeypatch, crowded_dir):
     assert_bounded_tasks(spark, monkeypatch, crowded_dir, "duplicate_score_records")
+
+
+def test_transcripts_are_summed_up_in_more_tasks_as_the_table_grows(spark, monkeypatch, crowded_dir):
+    assert_bounded_tasks(spark, monkeypatch, crowded_dir, "student_transcripts")
