@@ -22,6 +22,8 @@ _SAMPLED_SHARE = 1 / 32
 _FEWEST_SIGHTINGS = 4
 # Salts reach the tasks by hash, and only a few of them would land unevenly.
 _FEWEST_SALTS = 64
+# A filter held to the broadcast limit would soon fill up and let the whole table into the shuffle.
+_FILTER_ALLOWANCE_BYTES = 64 * 1024**2
 
 
 def _salt_count(rows: DataFrame) -> int:
@@ -136,7 +138,7 @@ class Summary:
     def _filter(self) -> KeyFilter | None:
         if self._keys_are_small or self._limit <= 0:
             return None
-        return KeyFilter(self.rows.select(self.key), self._size, self._limit)
+        return KeyFilter(self.rows.select(self.key), self._size, max(self._limit, _FILTER_ALLOWANCE_BYTES))
 
     def _in_key_range(self, table: DataFrame) -> DataFrame:
         """Unlike a join, this filter reaches the scan, which then skips the row groups of far-off ids."""

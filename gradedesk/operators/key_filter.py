@@ -9,19 +9,34 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradedesk.operators.columns import let
 from gradedesk.workspace import checkpointed
 
-_WORD = "_filter_word"
-_BITS = "_filter_bits"
+_BLOCK = "_filter_block"
+_WORDS = "_filter_words"
 _WORD_BYTES = 8
+_WORDS_PER_BLOCK = 64
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 
 
+def _packed(masks: DataFrame) -> DataFrame:
+    """One row per block, with its words as an array. A row per word would be several times as large to broadcast."""
+
+    def in_slot_order(used: Column) -> Column:
+        slots = F.sequence(F.lit(0), F.lit(_WORDS_PER_BLOCK - 1))
+        return F.transform(slots, lambda slot: F.coalesce(F.try_element_at(used, slot), F.lit(0)))
+
+    words = masks.repartition(_BLOCK).groupBy(_BLOCK, "slot").agg(F.bit_or("mask").alias("word"))
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "word")))
+    return words.groupBy(_BLOCK).agg(let(by_slot, in_slot_order).alias(_WORDS))
+
+
 class KeyFilter:
-    """A filter of the `key_count` rows of `keys`, as a table of 64-bit words that hold at most `max_bytes`.
+    """A filter of the `key_count` rows of `keys`, as a table of blocks of 64-bit words.
 
-    Each key sets a few bits of one word, so a single broadcast join tests a row.
+    Each key sets a few bits of one word, so a single broadcast join tests a row. At two bytes per key, under
+    1% of the other rows pass. That share rises only once the words would hold more than `max_bytes`.
     """
 
     def __init__(self, keys: DataFrame, key_count: int, max_bytes: int):
@@ -31,9 +46,11 @@ class KeyFilter:
         places = (F.shiftright(key_hash, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY))
         bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
         self._mask = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
-        self._word = F.shiftrightunsigned(key_hash, 6 * _BITS_PER_KEY) % word_count
-        self._keys = keys.withColumn(_WORD, self._word)
-        self._words = checkpointed(self._keys.groupBy(_WORD).agg(F.bit_or(self._mask).alias(_BITS)))
+        word = F.shiftrightunsigned(key_hash, 6 * _BITS_PER_KEY) % word_count
+        self._block, self._slot = F.floor(word / _WORDS_PER_BLOCK), (word % _WORDS_PER_BLOCK).cast("int")
+        self._keys = keys.withColumn(_BLOCK, self._block)
+        masks = self._keys.select(_BLOCK, self._slot.alias("slot"), self._mask.alias("mask"))
+        self._blocks = checkpointed(_packed(masks))
 
     def matching(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have one of the keys."""
@@ -41,17 +58,17 @@ class KeyFilter:
 
     def not_matching(self, table: DataFrame) -> DataFrame:
         """The other rows of `table`, which is read twice."""
-        ruled_out = self._with_words(table).filter(~self._may_match()).drop(_WORD, _BITS)
+        ruled_out = self._with_words(table).filter(~self._may_match()).drop(_BLOCK, _WORDS)
         return self._compared(table, "left_anti").unionByName(ruled_out)
 
     def _with_words(self, table: DataFrame) -> DataFrame:
-        return table.join(F.broadcast(self._words), self._word == F.col(_WORD), "left")
+        return table.join(F.broadcast(self._blocks), self._block == F.col(_BLOCK), "left")
 
     def _may_match(self) -> Column:
-        return F.col(_BITS).bitwiseAND(self._mask).eqNullSafe(self._mask)
+        return F.get(_WORDS, self._slot).bitwiseAND(self._mask).eqNullSafe(self._mask)
 
     def _compared(self, table: DataFrame, how: str) -> DataFrame:
-        candidates = self._with_words(table).filter(self._may_match()).drop(_BITS)
-        # Were the word not among its columns, Catalyst would move this join below the filter.
+        candidates = self._with_words(table).filter(self._may_match()).drop(_WORDS)
+        # Were the block not among its columns, Catalyst would move this join below the filter.
         columns = self._keys.columns
-        return candidates.join(self._keys.repartition(*columns), columns, how).drop(_WORD)
+        return candidates.join(self._keys.repartition(*columns), columns, how).drop(_BLOCK)

@@ -118,9 +118,9 @@ def busy_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("busy"), students=students, student_requests=calls)
 
 
-def assert_table_stays_in_place(spark, data_dir, name):
+def assert_table_stays_in_place(spark, data_dir, name, broadcast_limit="2k"):
     results = []
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         counts = shuffled_rows(lambda: results.append(QUERIES[name](spark, data_dir)) or results[0])
     assert 0 < max(counts) < MANY_ROWS / 2
     assert_same_rows(results[0], run_sql(data_dir, duckdb_sql(name))[1])
@@ -136,3 +136,7 @@ def test_a_cycle_with_too_many_ids_to_broadcast_leaves_the_table_unshuffled(spar
 
 def test_a_merge_of_too_many_ids_to_broadcast_leaves_the_table_unshuffled(spark, busy_dir):
     assert_table_stays_in_place(spark, busy_dir, "students_service_merge")
+
+
+def test_a_cycle_leaves_the_table_unshuffled_with_ids_far_beyond_the_broadcast_limit(spark, busy_dir):
+    assert_table_stays_in_place(spark, busy_dir, "students_service_end_to_end", broadcast_limit="64")
