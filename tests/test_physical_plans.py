@@ -140,3 +140,7 @@ def test_a_merge_of_too_many_ids_to_broadcast_leaves_the_table_unshuffled(spark,
 
 def test_a_cycle_leaves_the_table_unshuffled_with_ids_far_beyond_the_broadcast_limit(spark, busy_dir):
     assert_table_stays_in_place(spark, busy_dir, "students_service_end_to_end", broadcast_limit="64")
+
+
+def test_a_merge_leaves_the_table_unshuffled_with_ids_far_beyond_the_broadcast_limit(spark, busy_dir):
+    assert_table_stays_in_place(spark, busy_dir, "students_service_merge", broadcast_limit="64")
