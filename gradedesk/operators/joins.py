@@ -90,7 +90,7 @@ class Summary:
     Spark can't estimate the size of an aggregate and would shuffle the large table before it found
     out. A summary is broadcast only if it proves to be within the session's
     `spark.sql.autoBroadcastJoinThreshold`, and joined through a shuffle if not. Where only its keys
-    matter, a `KeyFilter` then keeps most of the table out of that shuffle.
+    matter, a `KeyFilter` of bounded size then keeps most or all of the table out of that shuffle.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
@@ -136,7 +136,7 @@ class Summary:
 
     @cached_property
     def _filter(self) -> KeyFilter | None:
-        if self._keys_are_small or self._limit <= 0:
+        if self._keys_are_small:
             return None
         return KeyFilter(self.rows.select(self.key), self._size, max(self._limit, _FILTER_ALLOWANCE_BYTES))
 
@@ -145,6 +145,4 @@ class Summary:
         return table.filter(F.col(self.key[0]).between(*self._key_range)) if self._key_range else table
 
     def _keys(self) -> DataFrame:
-        keys = self.rows.select(self.key)
-        # Without a shuffle of the keys, the table could be made to follow their few partitions.
-        return F.broadcast(keys) if self._keys_are_small else keys.repartition(*self.key)
+        return F.broadcast(self.rows.select(self.key))

@@ -1,13 +1,15 @@
 """Semi and anti joins of a large table with keys that are too many to broadcast.
 
-A Bloom filter of the keys is broadcast in their place. Rows that it rules out stay where they are, and only the
-others are shuffled and compared with the keys themselves. The filter's size affects that shuffle, never the result.
+Integer keys that lie close enough together are broadcast as an exact bitmap, and no row of the table is shuffled.
+Any other keys send a Bloom filter. Rows that it rules out stay where they are, and only the others are shuffled and
+compared with the keys themselves. The filter's kind and size affect that shuffle, never the result.
 """
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gradedesk.operators.columns import let
 from gradedesk.workspace import checkpointed
@@ -18,6 +20,8 @@ _WORD_BYTES = 8
 _WORDS_PER_BLOCK = 64
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
+# Less than each key would take in the hash table of a broadcast join.
+_MOST_BITMAP_BYTES_PER_KEY = 32
 
 
 def _packed(masks: DataFrame) -> DataFrame:
@@ -32,32 +36,68 @@ def _packed(masks: DataFrame) -> DataFrame:
     return words.groupBy(_BLOCK).agg(let(by_slot, in_slot_order).alias(_WORDS))
 
 
+def _typed(keys: DataFrame) -> list[Column]:
+    """The key columns in the types that they have in `keys`. Equal numbers of different types hash differently."""
+    return [F.col(field.name).try_cast(field.dataType) for field in keys.schema]
+
+
+def _bit(number: Column) -> Column:
+    """A word with the one bit that the last six bits of `number` name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
+def _block_of(word: Column) -> Column:
+    return F.call_function("div", word, F.lit(_WORDS_PER_BLOCK))
+
+
+def _own_bit(keys: DataFrame) -> tuple[Column, Column]:
+    """The word and mask of an integer key in a bitmap, which it shares with no other key."""
+    number = _typed(keys)[0].cast("long")
+    return F.shiftrightunsigned(number, 6), _bit(number)
+
+
+def _hashed_bits(keys: DataFrame, word_count: int) -> tuple[Column, Column]:
+    """The word and mask of a key in a Bloom filter of `word_count` words."""
+    key_hash = F.xxhash64(*_typed(keys))
+    bits = (_bit(F.shiftright(key_hash, 6 * bit)) for bit in range(_BITS_PER_KEY))
+    word = F.shiftrightunsigned(key_hash, 6 * _BITS_PER_KEY) % word_count
+    return word, reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+
+def _bitmap_fits(keys: DataFrame, max_bytes: int) -> bool:
+    """Whether `keys` are single integers whose blocks, counted to a few percent, take at most `max_bytes`."""
+    if len(keys.columns) > 1 or not isinstance(keys.schema[0].dataType, IntegralType):
+        return False
+    word, _ = _own_bit(keys)
+    block_count = keys.agg(F.approx_count_distinct(_block_of(word))).first()[0]
+    return block_count * _WORDS_PER_BLOCK * _WORD_BYTES <= max_bytes
+
+
 class KeyFilter:
     """A filter of the `key_count` rows of `keys`, as a table of blocks of 64-bit words.
 
-    Each key sets a few bits of one word, so a single broadcast join tests a row. At two bytes per key, under
-    1% of the other rows pass. That share rises only once the words would hold more than `max_bytes`.
+    Each key sets bits of only one word, so a single broadcast join tests a row. A bitmap keeps just the blocks that
+    hold a key, and is chosen if they fit in `max_bytes`. A Bloom filter takes two bytes per key and lets under
+    1% of the other rows pass. That share rises only once its words would hold more than `max_bytes`.
     """
 
     def __init__(self, keys: DataFrame, key_count: int, max_bytes: int):
+        self._is_exact = _bitmap_fits(keys, min(key_count * _MOST_BITMAP_BYTES_PER_KEY, max_bytes))
         word_count = max(1, min(key_count // _KEYS_PER_WORD, max_bytes // _WORD_BYTES))
-        # Equal numbers of different types have different hashes.
-        key_hash = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in keys.schema))
-        places = (F.shiftright(key_hash, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY))
-        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-        self._mask = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
-        word = F.shiftrightunsigned(key_hash, 6 * _BITS_PER_KEY) % word_count
-        self._block, self._slot = F.floor(word / _WORDS_PER_BLOCK), (word % _WORDS_PER_BLOCK).cast("int")
+        word, self._mask = _own_bit(keys) if self._is_exact else _hashed_bits(keys, word_count)
+        self._block, self._slot = _block_of(word), (word % _WORDS_PER_BLOCK).cast("int")
         self._keys = keys.withColumn(_BLOCK, self._block)
         masks = self._keys.select(_BLOCK, self._slot.alias("slot"), self._mask.alias("mask"))
-        self._blocks = checkpointed(_packed(masks))
+        self._blocks = checkpointed(_packed(masks.filter(F.col(_BLOCK).isNotNull())))
 
     def matching(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have one of the keys."""
-        return self._compared(table, "left_semi")
+        return self._looked_up(table, present=True) if self._is_exact else self._compared(table, "left_semi")
 
     def not_matching(self, table: DataFrame) -> DataFrame:
-        """The other rows of `table`, which is read twice."""
+        """The other rows of `table`, which a Bloom filter reads twice."""
+        if self._is_exact:
+            return self._looked_up(table, present=False)
         ruled_out = self._with_words(table).filter(~self._may_match()).drop(_BLOCK, _WORDS)
         return self._compared(table, "left_anti").unionByName(ruled_out)
 
@@ -67,6 +107,13 @@ class KeyFilter:
     def _may_match(self) -> Column:
         return F.get(_WORDS, self._slot).bitwiseAND(self._mask).eqNullSafe(self._mask)
 
+    def _looked_up(self, table: DataFrame, *, present: bool) -> DataFrame:
+        key = self._keys.columns[0]
+        # As in a join, neither null nor 3.5 matches 3, and the key becomes the first column.
+        found = (self._may_match() & (F.col(key) == _typed(self._keys)[0])).eqNullSafe(True)
+        chosen = self._with_words(table).filter(found if present else ~found)
+        return chosen.select(key, *(name for name in table.columns if name != key))
+
     def _compared(self, table: DataFrame, how: str) -> DataFrame:
         candidates = self._with_words(table).filter(self._may_match()).drop(_WORDS)
         # Were the block not among its columns, Catalyst would move this join below the filter.

@@ -1,5 +1,6 @@
-"""The Bloom filter of a set of keys stays selective and small, and never changes a result."""
+"""The filter of a set of keys stays selective and small, and never changes a result."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from gradedesk.operators.joins import Summary
@@ -23,3 +24,35 @@ def test_a_filter_with_every_bit_set_still_matches_exactly(spark):
     full = KeyFilter(keys, keys.count(), max_bytes=8)
     assert_same_rows(full.matching(table), table.join(keys, "key", "left_semi"))
     assert_same_rows(full.not_matching(table), table.join(keys, "key", "left_anti"))
+
+
+def assert_equals_plain_joins(key_filter, table, keys):
+    assert_same_rows(key_filter.matching(table), table.join(keys, keys.columns, "left_semi"))
+    assert_same_rows(key_filter.not_matching(table), table.join(keys, keys.columns, "left_anti"))
+
+
+def test_runs_of_integer_keys_anywhere_in_their_range_match_exactly_without_a_shuffle(spark):
+    numbers = [start + step for start in (-(2**63), -2500, 2**60, 2**63 - 5000) for step in range(5000)]
+    table = frame(spark, enumerate([None, *numbers, *numbers[:9]]), "n long, key long")
+    keys = frame(spark, zip([None, *numbers[::3], numbers[0], numbers[-1], 9000]), "key long")
+    bitmap = KeyFilter(keys, keys.count(), max_bytes=8192)
+    assert shuffled_rows(lambda: bitmap.matching(table)) + shuffled_rows(lambda: bitmap.not_matching(table)) == []
+    assert_equals_plain_joins(bitmap, table, keys)
+
+
+@pytest.mark.parametrize(("table_type", "others"), [("long", [2**32 + 4]), ("double", [4.5, -0.5, float("nan")])])
+def test_a_wider_number_matches_only_the_integer_key_that_it_equals(spark, table_type, others):
+    table = frame(spark, enumerate([-2, -1, 0, 4, 5, *others]), f"n long, key {table_type}")
+    bitmap = KeyFilter(frame(spark, zip(range(-200, 200, 2)), "key int"), 200, max_bytes=8192)
+    assert_same_rows(bitmap.matching(table).select("n"), zip([0, 2, 3]))
+    assert_same_rows(bitmap.not_matching(table).select("n"), zip([1, *range(4, 5 + len(others))]))
+
+
+def test_scattered_keys_match_exactly_and_let_under_one_percent_of_the_other_rows_be_shuffled(spark):
+    row_count, key_count = 40_000, 2_000
+    table = spark.range(row_count).withColumn("key", F.xxhash64("id"))
+    keys = table.filter(F.col("id") < key_count).select("key")
+    bloom = KeyFilter(keys, key_count, max_bytes=2**26)
+    counts = shuffled_rows(lambda: bloom.matching(table)) + shuffled_rows(lambda: bloom.not_matching(table))
+    assert key_count <= max(counts) < key_count + (row_count - key_count) / 100
+    assert_equals_plain_joins(bloom, table, keys)

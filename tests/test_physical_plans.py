@@ -144,3 +144,7 @@ def test_a_cycle_leaves_the_table_unshuffled_with_ids_far_beyond_the_broadcast_l
 
 def test_a_merge_leaves_the_table_unshuffled_with_ids_far_beyond_the_broadcast_limit(spark, busy_dir):
     assert_table_stays_in_place(spark, busy_dir, "students_service_merge", broadcast_limit="64")
+
+
+def test_a_merge_leaves_the_table_unshuffled_without_automatic_broadcasts(spark, busy_dir):
+    assert_table_stays_in_place(spark, busy_dir, "students_service_merge", broadcast_limit="-1")
