@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegralType
 
 from gradedesk.operators.key_filter import KeyFilter
 from gradedesk.session import shuffle_width
+from gradedesk.sources.files import in_full_files
 from gradedesk.workspace import checkpointed
 
 _SALT = "_salt"
@@ -134,6 +135,10 @@ class Summary:
             return self._filter.not_matching(table)
         return table.join(self._keys(), self.key, "left_anti")
 
+    def regroup_if_few(self, matches: DataFrame) -> DataFrame:
+        """The `matches` of a few keys regrouped into full files. Those of many keys aren't worth that shuffle."""
+        return in_full_files(matches) if self._keys_are_small else matches
+
     @cached_property
     def _filter(self) -> KeyFilter | None:
         if self._keys_are_small:

@@ -131,7 +131,8 @@ def take_calls(table: StoredTable, requests: DataFrame, store: Callable[[StoredT
         return
 
     last_id = inserts.largest_id(current_view(table), table.mark(LAST_CREATED_ID))
-    stored = current_rows(table, record_calls.addressed_ids(calls))
+    addressed = record_calls.addressed_ids(calls)
+    stored = addressed.regroup_if_few(current_rows(table, addressed))
     replayed = checkpointed(record_calls.replay(stored, calls, last_id).filter(F.col("outcome") != "found"))
     refused = replayed.filter(F.col("outcome").isin(*record_calls.REFUSALS))
     table.log(REFUSED_CALLS, refused.select(_REFUSED_CALL_COLUMNS))

@@ -70,7 +70,8 @@ def students_service_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each call of the mixed log is answered, with the record as it stood right afterwards."""
     students = read_table(spark, data_dir, "students")
     calls = checkpointed(record_calls.judge_calls(read_for_parsing(spark, data_dir, "student_requests")).drop("body"))
-    stored = record_calls.addressed_ids(calls).matching(students)
+    addressed = record_calls.addressed_ids(calls)
+    stored = addressed.regroup_if_few(addressed.matching(students))
     return record_calls.replies(record_calls.replay(stored, calls, inserts.largest_id(students)))
 
 

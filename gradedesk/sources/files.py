@@ -10,6 +10,7 @@ from gradedesk.session import merges_small_partitions
 
 _SPLIT_BYTES = 128 * 1024**2
 _SMALLEST_TASK_BYTES = 256 * 1024
+_FEWEST_FILES_PER_TASK = 4
 # Markers, checksums, what lies inside a hidden folder, and partition names, which Spark does read.
 _NOT_AN_UPLOAD = re.compile(r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|[_.][^/]*/|_[^/]*=)")
 
@@ -44,6 +45,14 @@ class Folder:
         """The bytes of all files beneath."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def has_entry_over(self, size: float) -> bool:
+        """Whether any file or subfolder directly in the folder holds more than `size` bytes."""
+        lengths = (
+            self._system.getContentSummary(entry.getPath()).getLength() if entry.isDirectory() else entry.getLen()
+            for entry in self._system.listStatus(self._path)
+        )
+        return any(length > size for length in lengths)
+
     def create(self) -> None:
         """Make the folder and its parents; an existing one is left alone."""
         self._system.mkdirs(self._path)
@@ -106,8 +115,11 @@ def in_full_files(rows: DataFrame) -> DataFrame:
 def spread_if_small(rows: DataFrame, source: str) -> DataFrame:
     """Deal out `rows` evenly if their files at `source` are too small to give every core a full split.
 
-    That is worth a shuffle only before work that costs far more, such as parsing.
+    That is worth a shuffle only before work that costs far more, such as parsing. If each task
+    gets several whole files, the scan is even enough as it is.
     """
-    size, cores = Folder(rows.sparkSession, source).size(), rows.sparkSession.sparkContext.defaultParallelism
+    files, cores = Folder(rows.sparkSession, source), rows.sparkSession.sparkContext.defaultParallelism
+    size = files.size()
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else rows
+    uneven = tasks > 1 and size < cores * _SPLIT_BYTES and files.has_entry_over(size / tasks / _FEWEST_FILES_PER_TASK)
+    return rows.repartition(tasks) if uneven else rows

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradedesk.operators.appeals import validation
 from gradedesk.operators.joins import Summary
@@ -15,7 +16,7 @@ from gradedesk.schemas import STUDENT_REQUESTS
 from gradedesk.session import settings
 from gradedesk.sources.csv_uploads import read_uploads
 from gradedesk.sources.net_changes import defer
-from gradedesk.sources.tables import read_table
+from gradedesk.sources.tables import read_for_parsing, read_table, table_path
 from tests.awkward_data import HEADER, NOW
 from tests.support import (
     assert_same_rows,
@@ -148,3 +149,29 @@ def test_a_merge_leaves_the_table_unshuffled_with_ids_far_beyond_the_broadcast_l
 
 def test_a_merge_leaves_the_table_unshuffled_without_automatic_broadcasts(spark, busy_dir):
     assert_table_stays_in_place(spark, busy_dir, "students_service_merge", broadcast_limit="-1")
+
+
+@pytest.mark.parametrize("name", ["students_service_merge", "students_service_replies"])
+@pytest.mark.parametrize(("broadcast_limit", "regrouped"), [("10MB", True), ("2k", False)])
+def test_addressed_records_get_a_shuffle_of_their_own_only_if_few(spark, tmp_path, name, broadcast_limit, regrouped):
+    # Made-up records and calls; 700 of the 1,000 addressed ids exist.
+    students = [(key, f"Ф{key}", "И", "Ф", "К", key % 101) for key in range(300, 2000)]
+    calls = [(key, NOW, "GET" if key % 2 else "PUT", key, '{"score": 1}') for key in range(1000)]
+    data_dir, results = write_data_folder(tmp_path, students=students, student_requests=calls), []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        counts = shuffled_rows(lambda: results.append(QUERIES[name](spark, data_dir)) or results[0])
+    assert (700 in counts) == regrouped
+    assert_same_rows(results[0], run_sql(data_dir, duckdb_sql(name))[1])
+
+
+@pytest.mark.parametrize(("files_per_core", "large_files", "dealt_out"), [(8, 0, False), (8, 1, True), (2, 0, True)])
+def test_raw_calls_are_dealt_out_only_from_few_or_uneven_files(spark, tmp_path, files_per_core, large_files, dealt_out):
+    cores = spark.sparkContext.defaultParallelism
+    # Made-up bodies that don't compress away.
+    calls = spark.range(3000 * cores).select(F.col("id").alias("seq"), F.sha2(F.bin("id"), 512).alias("body"))
+    writes = [files_per_core * cores, *[1] * large_files]
+    for file_count in writes:
+        calls.repartition(file_count).write.parquet(table_path(str(tmp_path), "student_requests"), mode="append")
+    read = read_for_parsing(spark, str(tmp_path), "student_requests")
+    assert ("Exchange" in physical_plan(read)) == (dealt_out and cores > 1)
+    assert_same_rows(read.select(calls.columns), calls.collect() * len(writes))
